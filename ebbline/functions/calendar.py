@@ -1,13 +1,20 @@
 """Weeks that start on Sunday. Week n of a year starts on its n-th Sunday; these are not ISO weeks."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def week_start(year: Column, week: Column) -> Column:
+def week_start(year: str = "year", week: str = "week") -> Column:
     """The Sunday on which a week starts. Week 53 can share its date with week 1 of the next year."""
-    first_sunday = F.next_day(F.make_date(year - 1, F.lit(12), F.lit(31)), "SUN")
-    return F.date_add(first_sunday, (week - 1) * 7)
+    return F.expr(f"next_day(make_date(`{year}` - 1, 12, 31), 'SUN') + (`{week}` - 1) * 7")
+
+
+def start_of_week(year: int, week: int) -> date:
+    """`week_start` for plain numbers."""
+    new_year = date(year, 1, 1)
+    return new_year + timedelta(days=7 - new_year.isoweekday(), weeks=week - 1)
 
 
 def sunday_of(day: Column) -> Column:
@@ -15,14 +22,14 @@ def sunday_of(day: Column) -> Column:
     return F.date_sub(day, F.dayofweek(day) - 1)
 
 
-def weeks_between(end: Column, start: Column) -> Column:
+def weeks_between(end: Column | str, start: Column | str) -> Column:
     """The weeks from one date to a later one, a started week counting in full."""
     return F.ceil(F.datediff(end, start) / 7).cast("int")
 
 
 def period_number() -> Column:
     """The `year` and `week` columns as one number that sorts by time, such as 202144."""
-    return F.col("year") * 100 + F.col("week")
+    return F.expr("year * 100 + week")
 
 
 def grid_slot(duration: Column, weeks: range) -> Column:

@@ -1,6 +1,5 @@
 """Arithmetic on columns."""
 
-import sys
 from collections.abc import Iterable
 from fractions import Fraction
 from functools import reduce
@@ -16,14 +15,20 @@ Z_95 = 1.959964
 WIDE_INTEGER = "decimal(38,0)"
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN and the infinities, null for null. Spark sorts NaN above every number."""
-    return value.between(-sys.float_info.max, sys.float_info.max)
+def _finite(column: str) -> str:
+    """Spark sorts NaN above infinity, so two comparisons suffice, and both reach a Parquet scan."""
+    return f"(`{column}` > double('-inf') and `{column}` < double('inf'))"
 
 
-def finite_or(value: Column, replacement: float | None = None) -> Column:
-    """The value, or `replacement` where it is null, NaN or infinite."""
-    return F.when(is_finite(value), value).otherwise(replacement)
+def is_finite(column: str) -> Column:
+    """False for NaN and the infinities, null for null."""
+    return F.expr(_finite(column))
+
+
+def finite_or(column: str, replacement: float | None = None) -> Column:
+    """The column's value, or `replacement` where it is null, NaN or infinite."""
+    otherwise = "null" if replacement is None else f"double('{replacement}')"
+    return F.expr(f"if({_finite(column)}, `{column}`, {otherwise})")
 
 
 def total(terms: Iterable[Column]) -> Column:
@@ -33,8 +38,7 @@ def total(terms: Iterable[Column]) -> Column:
 
 def sum_of_squares(*columns: str) -> Column:
     """The sum of the columns' squares, as a double so that it cannot overflow."""
-    values = [F.col(name).cast("double") for name in columns]
-    return total(value * value for value in values)
+    return F.expr(" + ".join(f"double(`{name}`) * `{name}`" for name in columns))
 
 
 def linear_score(columns: Iterable[str], weights: Iterable[float], centers: Iterable[float]) -> Column:

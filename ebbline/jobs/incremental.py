@@ -115,7 +115,7 @@ class LabelStore:
         """The `latest` period, the `horizon` that follows from it, and the `previous` delivery's horizon."""
         last_tag = self._horizons.last_tag()
         if last_tag != tag:
-            start = F.when(F.bool_or(is_active() & has_tier()), week_start(F.col("year"), F.col("week")))
+            start = F.when(F.bool_or(is_active() & has_tier()), week_start())
             calendar = versions.groupBy(*PERIOD).agg(period_number().alias("period"), start.alias("worked")).collect()
             latest = max((week.period for week in calendar), default=None)
             horizon = max((week.worked for week in calendar if week.worked and week.period < latest), default=None)
@@ -127,14 +127,13 @@ class LabelStore:
     def _affected_riders(self, versions: DataFrame, marks: Row) -> DataFrame:
         """A row at least the gap before both the old and the new horizon keeps its label, unless its rider changed."""
         if marks.horizon and marks.previous:
-            days_before = F.datediff(F.lit(min(marks.horizon, marks.previous)), week_start(F.col("year"), F.col("week")))
+            days_before = F.datediff(F.lit(min(marks.horizon, marks.previous)), week_start())
             versions = versions.where(days_before <= 7 * self._rules.gap_weeks)
         return versions.select("rider_key").union(self._versions.last_written().select("rider_key")).distinct()
 
     def _derive(self, versions: DataFrame, marks: Row) -> DataFrame:
         cleaned = active_weeks(versions.where(period_number() < F.lit(marks.latest)), self._rules, "rider_key")
-        horizon = F.lit(marks.horizon).cast("date")
-        return self._view(label_churn(cleaned, "rider_key", self._rules.gap_weeks, horizon=horizon))
+        return self._view(label_churn(cleaned, "rider_key", self._rules.gap_weeks, horizon=marks.horizon))
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline import schemas
-from ebbline.operators.cleaning import clean_activity, is_warm_up
+from ebbline.operators.cleaning import FeedOutline, clean_activity, is_warm_up
 from ebbline.operators.history import with_effort, with_tenure, with_variations
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.labels import label_churn
@@ -42,7 +42,9 @@ class Activity:
         return clean_activity(self.weeks, self.lookup, self.rules)
 
     def labelled(self) -> DataFrame:
-        return label_churn(self.cleaned(), "rider_id", self.rules.gap_weeks)
+        outline = FeedOutline.measure(self.weeks, self.lookup, self.rules)
+        cleaned = clean_activity(self.weeks, self.lookup, self.rules, outline)
+        return label_churn(cleaned, "rider_id", self.rules.gap_weeks, horizon=outline.evident_horizon)
 
     def with_history(self) -> DataFrame:
         return history_panel(self.labelled(), "rider_id", self.rules)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import period_number, week_start
-from ebbline.operators.cleaning import has_tier, is_active, is_full_week, is_warm_up, latest_period
+from ebbline.operators.cleaning import FeedOutline, has_tier, is_active, is_full_week, is_warm_up
 from ebbline.operators.loading import lookup_copies, null_non_finite
 from ebbline.operators.versions import PRECEDENCE
 from ebbline.schemas import CATEGORIES, MEASURES, PERIOD
@@ -34,7 +34,7 @@ def repeated_keys(weeks: DataFrame) -> DataFrame:
 
 def lookup_coverage(weeks: DataFrame, lookup: DataFrame, rules: PanelRules = PanelRules()) -> DataFrame:
     """One row per rider of either table: what loading does to them, and how far off their listed date is."""
-    worked_on = F.when(is_active() & is_full_week(rules), week_start(F.col("year"), F.col("week")))
+    worked_on = F.when(is_active() & is_full_week(rules), week_start())
     observed = (
         weeks.where("rider_id is not null")
         .groupBy("rider_id")
@@ -72,7 +72,7 @@ def cleaning_funnel(weeks: DataFrame, lookup: DataFrame, rules: PanelRules = Pan
     passes = {
         "loaded": F.lit(True),
         "stub_weeks": is_full_week(rules),
-        "latest_week": period_number() < F.lit(latest_period(weeks, lookup, rules)),
+        "latest_week": period_number() < F.lit(FeedOutline.measure(weeks, lookup, rules).latest_period),
         "repeated_keys": F.lit(True),
         "inactive": is_active(),
         "no_batch": has_tier(),

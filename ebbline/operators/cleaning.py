@@ -1,58 +1,94 @@
 """From raw weekly exports to one dated row per rider and active week."""
 
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.calendar import period_number, week_start
-from ebbline.operators.loading import null_non_finite, of_listed_riders
-from ebbline.operators.versions import latest_versions
+from ebbline.functions.calendar import period_number, start_of_week, week_start
+from ebbline.operators.loading import lookup_copies, null_non_finite, of_listed_riders
+from ebbline.operators.versions import latest_versions, latest_versions_by_rider
 from ebbline.schemas import CATEGORIES, MEASURES, PERIOD
 from ebbline.settings import PanelRules
 
+# No real history comes near this; only copies of the same weeks do.
+MAX_ROWS_PER_RIDER = 2000
+
 
 def is_full_week(rules: PanelRules) -> Column:
     """False for week 0 and the other stubs at the turn of the year."""
-    stubs = [year * 100 + week for year, week in rules.stub_weeks]
-    return F.col("week").between(1, 53) & ~period_number().isin(stubs)
+    stubs = "".join(f" and not (year = {year:d} and week = {week:d})" for year, week in rules.stub_weeks)
+    return F.expr(f"week >= 1 and week <= 53{stubs}")
 
 
 def is_active() -> Column:
-    return F.col("completed_deliveries") > 0
+    return F.expr("completed_deliveries > 0")
 
 
 def has_tier() -> Column:
-    return F.col("batch_number").isNotNull()
+    return F.isnotnull("batch_number")
 
 
 def is_warm_up(rules: PanelRules) -> Column:
     year, week = rules.warm_up_end
-    return (F.col("year") == year) & (F.col("week") < week)
-
-
-def latest_period(weeks: DataFrame, lookup: DataFrame, rules: PanelRules) -> int | None:
-    """The `period_number` of the last week with a listed rider. That week is still being reported."""
-    per_rider = weeks.where(is_full_week(rules)).groupBy("rider_id").agg(F.max(period_number()).alias("last"))
-    return of_listed_riders(per_rider, lookup).agg(F.max("last")).first()[0]
+    return F.expr(f"year = {year:d} and week < {week:d}")
+
+
+@dataclass(frozen=True)
+class FeedOutline:
+    """What cleaning must know beforehand about the raw rows, from one pass over five of their columns."""
+
+    # The `period_number` of the last week with a listed rider, which is still being reported.
+    latest_period: int | None
+    # The latest week start after cleaning, where it is evident without resolving any versions.
+    evident_horizon: date | None
+    # Whether some rider has too many rows to send to one task.
+    crowded: bool
+
+    @classmethod
+    def measure(cls, weeks: DataFrame, lookup: DataFrame, rules: PanelRules) -> "FeedOutline":
+        # Twice the period, plus 1 for a row that cleaning would drop. A rider's maximum is even only if
+        # their last week stays, whichever of its versions wins.
+        mark = period_number() * 2 + F.when(is_active() & has_tier(), 0).otherwise(1)
+        most_rows = dict(
+            weeks.where(is_full_week(rules))
+            .where("rider_id is not null")
+            .withColumn("mark", mark)
+            .groupBy("rider_id")
+            .agg(F.expr("max(mark) as mark"), F.expr("count(*) as rows"))
+            .join(lookup_copies(lookup), "rider_id", "left")
+            .groupBy(F.expr("if(copies is null, 0, mark)"))
+            .max("rows")
+            .collect()
+        )
+        latest = max(most_rows, default=0) // 2
+        horizon = start_of_week(*divmod(latest - 1, 100)) if 2 * (latest - 1) in most_rows else None
+        return cls(latest or None, horizon, max(most_rows.values(), default=0) > MAX_ROWS_PER_RIDER)
 
 
 def active_weeks(versions: DataFrame, rules: PanelRules, entity: str = "rider_id") -> DataFrame:
     """The rows with deliveries and a tier: dated, with tiers merged and missing values as zero."""
-    start = week_start(F.col("year"), F.col("week")).alias("week_start")
+    start = week_start().alias("week_start")
     return (
         versions.where(is_active() & has_tier())
         .select(entity, *PERIOD, start, *CATEGORIES, *MEASURES)
         .replace(dict(rules.merged_tiers), subset="batch_number")
-        .fillna(0)
-        .fillna("0", subset="country_code")
+        .fillna({"country_code": "0", **dict.fromkeys(["city_id", *MEASURES], 0)})
     )
 
 
-def clean_activity(weeks: DataFrame, lookup: DataFrame, rules: PanelRules = PanelRules()) -> DataFrame:
+def clean_activity(
+    weeks: DataFrame, lookup: DataFrame, rules: PanelRules = PanelRules(), outline: FeedOutline | None = None
+) -> DataFrame:
     """One row per listed rider and active, complete week, in its latest version.
 
-    Versions are resolved before the lookup is joined. From then on the calendar bounds the rows of any
-    one rider, so neither the join nor the windows by rider that reuse its shuffle can be skewed.
+    The rows are shuffled once, by rider. The lookup join, the choice of versions, and later the labels and
+    history features, all share that shuffle. If a rider is crowded with copies, versions are resolved by
+    an aggregation beforehand, after which the calendar bounds every rider's rows.
     """
-    complete = is_full_week(rules) & (period_number() < F.lit(latest_period(weeks, lookup, rules)))
-    versions = latest_versions(null_non_finite(weeks.where(complete & F.col("rider_id").isNotNull())))
+    outline = outline or FeedOutline.measure(weeks, lookup, rules)
+    complete = is_full_week(rules) & (period_number() < F.lit(outline.latest_period))
+    rows = null_non_finite(weeks.where(complete).where("rider_id is not null"))
+    versions = latest_versions(rows) if outline.crowded else latest_versions_by_rider(rows)
     return of_listed_riders(active_weeks(versions, rules), lookup)

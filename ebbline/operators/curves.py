@@ -17,7 +17,7 @@ from ebbline.storage.scratch import materialize
 
 def rated_rows(risks: DataFrame) -> DataFrame:
     """The rows whose `risk` is a finite number."""
-    return risks.where(is_finite(F.col("risk")))
+    return risks.where(is_finite("risk"))
 
 
 def up_to_duration(by: Sequence[str]) -> WindowSpec:

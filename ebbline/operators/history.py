@@ -17,7 +17,7 @@ def _history(entity: str) -> WindowSpec:
 def with_tenure(panel: DataFrame, entity: str) -> DataFrame:
     """Add `tenure`: calendar weeks since the entity's first row. Churn does not restart it."""
     so_far = _history(entity).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return panel.withColumn("tenure", weeks_between(F.col("week_start"), F.min("week_start").over(so_far)))
+    return panel.withColumn("tenure", weeks_between("week_start", F.min("week_start").over(so_far)))
 
 
 def with_effort(panel: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def with_variations(panel: DataFrame, entity: str, sources: Mapping[str, str], u
         name: F.when(stayed, F.try_divide(source, F.lag(source).over(history)) - 1)
         for name, source in sources.items()
     }
-    return panel.withColumns(changes).withColumns({name: finite_or(F.col(name), undefined) for name in changes})
+    return panel.withColumns(changes).withColumns({name: finite_or(name, undefined) for name in changes})
 
 
 def with_rolling_mean(panel: DataFrame, entity: str, value: str, rows: int = 3) -> DataFrame:

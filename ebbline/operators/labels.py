@@ -4,6 +4,7 @@ The input has one row per entity and active week, dated by `week_start`.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,17 +23,16 @@ def label_churn(
     entity: str,
     gap_weeks: int,
     order: Sequence[str] = PERIOD,
-    horizon: Column | None = None,
+    horizon: date | None = None,
 ) -> DataFrame:
     """Add `label`: 1 if the entity then stays away for more than `gap_weeks`, else 0.
 
     A last row is churn if the horizon, by default the latest week of all, is at least `gap_weeks` later.
     Closer to the horizon the outcome is unknown and the label is 0. An entity can churn many times.
     """
-    if horizon is None:
-        horizon = activity.select(F.max("week_start")).scalar()
+    last_week = F.lit(horizon.isoformat()).cast("date") if horizon else activity.select(F.max("week_start")).scalar()
     returned_late = F.datediff(next_active_week(entity, order), "week_start") > 7 * gap_weeks
-    stayed_away = F.datediff(horizon, "week_start") >= 7 * gap_weeks
+    stayed_away = F.datediff(last_week, "week_start") >= 7 * gap_weeks
     return activity.withColumn("label", F.coalesce(returned_late, stayed_away).cast("int"))
 
 
@@ -43,7 +43,7 @@ def with_churn_condition(labelled: DataFrame) -> DataFrame:
 
 def churn_events(labelled: DataFrame, entity: str) -> DataFrame:
     """The churn rows, with the week in which the entity came back, if it did, and the weeks until then."""
-    gap = weeks_between(F.col("returned_on"), F.col("week_start"))
+    gap = weeks_between("returned_on", "week_start")
     return (
         labelled.withColumn("returned_on", next_active_week(entity))
         .where("label = 1")
@@ -53,7 +53,7 @@ def churn_events(labelled: DataFrame, entity: str) -> DataFrame:
 
 def gap_distribution(activity: DataFrame, entity: str, gap_weeks: int) -> DataFrame:
     """One row per length of absence: how often it occurs, for how many riders, and the share of longer ones."""
-    gap = weeks_between(next_active_week(entity), F.col("week_start"))
+    gap = weeks_between(next_active_week(entity), "week_start")
     lengths = (
         activity.select(entity, gap.alias("gap_weeks"))
         .where("gap_weeks is not null")

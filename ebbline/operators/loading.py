@@ -15,7 +15,7 @@ def columns_of_type(df: DataFrame, *types: str) -> list[str]:
 
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every floating-point column."""
-    return df.withColumns({name: finite_or(F.col(name)) for name in columns_of_type(df, "double", "float")})
+    return df.withColumns({name: finite_or(name) for name in columns_of_type(df, "double", "float")})
 
 
 def pseudonymize_riders(df: DataFrame) -> DataFrame:

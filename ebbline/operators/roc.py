@@ -22,7 +22,7 @@ _CLASSES = ["positives", "negatives"]
 
 def judged_rows(scored: DataFrame) -> DataFrame:
     """The rows that can be evaluated."""
-    return scored.where(F.col("label").isin(0, 1) & is_finite(F.col("score")))
+    return scored.where(F.col("label").isin(0, 1) & is_finite("score"))
 
 
 def _class_sizes() -> list[Column]:
@@ -100,14 +100,14 @@ def youden_threshold(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def exceeds(threshold: Column) -> Column:
     """Whether the score is strictly above the threshold; null if either is missing or the score failed."""
-    return finite_or(F.col("score")) > threshold
+    return finite_or("score") > threshold
 
 
 def apply_thresholds(scored: DataFrame, thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add the `threshold` of each row's group, if it has one, and the 0/1 class `predicted` at it."""
     matched = join_lookup(scored, materialize(thresholds.select(*by, "threshold")), by, "left")
     predicted = exceeds(F.col("threshold")).cast("int")
-    return matched.withColumns({"score": finite_or(F.col("score")), "predicted": predicted})
+    return matched.withColumns({"score": finite_or("score"), "predicted": predicted})
 
 
 def confusion_cell(name: str) -> Column:

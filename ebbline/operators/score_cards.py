@@ -19,7 +19,7 @@ def apply_score_cards(table: DataFrame, cards: DataFrame, covariates: Sequence[s
     """
     usable = F.col("spread") != 0
     for number in ("center", "spread", "weight"):
-        usable &= is_finite(F.col(number))
+        usable &= is_finite(number)
     term = F.struct("center", "spread", "weight")
     terms = [F.max(F.when(usable & (F.col("feature") == name), term)).alias(f"_{name}") for name in covariates]
     numbered = materialize(with_position(cards.groupBy("model").agg(*terms), [], ["model"]))

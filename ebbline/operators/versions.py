@@ -1,8 +1,9 @@
 """Choosing among the versions of a rider-week that was sent more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbline.functions.calendar import period_number
 from ebbline.schemas import CATEGORIES, MEASURES, PERIOD
 
 # The latest export wins. The other columns break ties, so that the order of arrival never matters.
@@ -20,6 +21,13 @@ def latest_versions(weeks: DataFrame, entity: str = "rider_id") -> DataFrame:
     return winners.select(entity, *PERIOD, *[f"winner.{name}" for name in VALUES])
 
 
+def latest_versions_by_rider(weeks: DataFrame) -> DataFrame:
+    """`latest_versions`, left partitioned by rider and sorted by week. No rider may have very many rows."""
+    winners_first = Window.partitionBy("rider_id").orderBy(*PERIOD, *map(F.desc, PRECEDENCE))
+    marked = weeks.withColumn("_previous", F.lag(period_number(), 1, -1).over(winners_first))
+    return marked.where(F.col("_previous") != period_number()).drop("_previous")
+
+
 def newer_versions(incoming: DataFrame, stored: DataFrame, entity: str = "rider_id") -> DataFrame:
     """The incoming rows that change the stored ones, with the `action` 'inserted' or 'updated'.
 
