@@ -58,8 +58,15 @@ def exact_share(share: float) -> Fraction:
     return fraction
 
 
-def logarithmic_bin(value: Column, bins_per_octave: int) -> Column:
+def rounded(column: str, decimals: int) -> Column:
+    """A double rounded with halves away from zero. Spark's `round` goes through text, at ten times the cost."""
+    scaled = f"(`{column}` * 1e{decimals})"
+    nearest = f"if(abs({scaled} - rint({scaled})) = 0.5D, {scaled} + signum({scaled}) / 2, rint({scaled}))"
+    return F.expr(f"if(abs({scaled}) < {2**53}, {nearest} / 1e{decimals}, `{column}`)")
+
+
+def logarithmic_bin(column: str, bins_per_octave: int) -> Column:
     """A bin number that never falls as the value rises, with bins that narrow towards zero."""
     # The logarithm of the smallest positive double is -1074, so every magnitude gets a positive number.
-    magnitude = F.floor((F.log2(F.abs(value)) + 1100) * bins_per_octave)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+    magnitude = f"floor((log2(abs(`{column}`)) + 1100) * {bins_per_octave})"
+    return F.expr(f"coalesce(signum(`{column}`) * {magnitude}, 0)")

@@ -57,7 +57,7 @@ def _with_score(encoded: DataFrame, model: Model | None) -> DataFrame:
 
 
 def _with_prediction(scored: DataFrame, threshold: float | None) -> DataFrame:
-    return scored.withColumn("predicted", roc.exceeds(F.lit(threshold)).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") > F.lit(threshold)).cast("int"))
 
 
 def _load_model(workspace: Workspace) -> Model | None:

@@ -25,6 +25,12 @@ class Design:
     test: DataFrame
     summary: DataFrame
 
+    @classmethod
+    def load(cls, workspace: Workspace) -> "Design":
+        """Read what `store_design` stored in a workspace."""
+        tables = map(workspace.read, ("train_matrix", "test_matrix", "split_summary"))
+        return cls(FeatureLayout.from_frame(workspace.read("features")), *tables)
+
     def rows(self) -> DataFrame:
         return self.train.unionByName(self.test)
 
@@ -34,7 +40,7 @@ class Design:
 
 
 def split_riders(panel: DataFrame, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
-    """The riders that balancing keeps, each with their `n_rows`, `odds` and side of the `split`."""
+    """The riders that balancing keeps, each with their row counts, `odds` and side of the `split`."""
     kept = balanced_entities(panel, "rider_key", settings.odds_quantile)
     return split_by_train_share(kept, ["rider_key"], settings.train_share, settings.split_seed)
 
@@ -64,15 +70,17 @@ def store_design(features: DataFrame, workspace: Workspace, settings: Classifier
     stored = workspace.store_all(
         train_matrix=lambda: matrix.where("split = 'train'"),
         test_matrix=lambda: matrix.where("split = 'test'"),
-        split_summary=lambda: summarize_splits(balanced),
+        split_summary=lambda: summarize_splits(riders),
     )
     return Design(layout, stored["train_matrix"], stored["test_matrix"], stored["split_summary"])
 
 
-def summarize_splits(rows: DataFrame) -> DataFrame:
-    """The riders, rows and churn share of train and of test, even where one is empty."""
-    sizes = rows.groupBy("split").agg(
-        F.count_distinct("rider_key").alias("riders"), F.count("*").alias("n_rows"), F.avg("label").alias("churn_share")
+def summarize_splits(riders: DataFrame) -> DataFrame:
+    """From `split_riders`: the riders, rows and churn share of train and of test, even if one is empty."""
+    sizes = riders.groupBy("split").agg(
+        F.expr("count(*) as riders"),
+        F.expr("sum(n_rows) as n_rows"),
+        F.expr("sum(churn_rows) / sum(n_rows) as churn_share"),
     )
-    both = local_frame(rows.sparkSession, [(name,) for name in SPLITS], "split string")
+    both = local_frame(riders.sparkSession, [(name,) for name in SPLITS], "split string")
     return both.join(sizes, "split", "left").fillna(0, subset=["riders", "n_rows"])

@@ -19,7 +19,7 @@ from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.workspace import Workspace
 
 
-def run_id_for(spark: SparkSession, folders: Sequence[str], settings: object) -> str:
+def run_id_for(spark: SparkSession, folders: Sequence[str], settings: object = None) -> str:
     """An id that stays the same for as long as the settings and the folders' files do. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([str(path) for path in folders])
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()

@@ -20,7 +20,7 @@ from ebbline.models.cox.model import CoxModel
 from ebbline.models.newton import Derivatives, minimize
 from ebbline.operators.concordance import concordance_index
 from ebbline.operators.scaling import Scaling
-from ebbline.session import concurrently, local_frame
+from ebbline.session import concurrently, local_frame, shuffle_tasks
 from ebbline.settings import PathSettings
 
 # What a fold scores when its fit fails or its concordance is undefined.
@@ -156,4 +156,6 @@ def _held_out_risks(table: DataFrame, covariates: Sequence[str], paths: dict[int
     # At most one row per fold and step.
     models = F.broadcast(local_frame(table.sparkSession, rows, "fold int, step int, slopes array<double>, centers array<double>"))
     risk = " + ".join(f"slopes[{index}] * (`{name}` - centers[{index}])" for index, name in enumerate(covariates))
-    return table.join(models, "fold").selectExpr("fold", "step", "duration", "event", f"{risk} as risk")
+    # Each rider turns into a row per step, so the riders are spread more thinly than their own size asks for.
+    spread = table.repartition(shuffle_tasks(table.sparkSession), *table.columns)
+    return spread.join(models, "fold").selectExpr("fold", "step", "duration", "event", f"{risk} as risk")

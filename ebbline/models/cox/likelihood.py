@@ -106,12 +106,12 @@ def _efron_terms(counts: np.ndarray, at_risk: np.ndarray, tied: np.ndarray, size
     """Efron (1977): of d tied events, the k-th from the end finds k / d of their weight still at risk."""
     terms = []
     for count, everyone, events in zip(counts, at_risk, tied):
-        remaining, weights = _tie_points(int(count))
+        remaining, weights = tie_points(int(count))
         terms.append(weights @ _log_moments(everyone - np.outer(1 - remaining / count, events), size))
     return np.array(terms)
 
 
-def _tie_points(count: int) -> tuple[np.ndarray, np.ndarray]:
+def tie_points(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Points and weights that sum a smooth function over 1..count, using Gauss-Legendre for a long tail."""
     points = np.arange(1.0, min(count, _EXACT_TIES) + 1)
     if count <= _EXACT_TIES:

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import WIDE_INTEGER, logarithmic_bin
+from ebbline.functions.numeric import WIDE_INTEGER, logarithmic_bin, rounded
 from ebbline.operators.curves import rated_rows
 from ebbline.operators.joins import join_lookup
 from ebbline.operators.pair_blocks import ACROSS_BLOCKS, blocks_with_summary, summarize_groups
@@ -21,7 +21,7 @@ _COUNTS = ("riders", "comparable", "concordant", "tied")
 
 
 def rounded_risk() -> Column:
-    return F.round("risk", RISK_DECIMALS)
+    return rounded("risk", RISK_DECIMALS)
 
 
 def _exit() -> Column:
@@ -35,7 +35,8 @@ def concordance_index(risks: DataFrame, by: Sequence[str]) -> DataFrame:
     A rider who churned is compared with everyone who left later. Pair counts beyond 64 bits are returned
     as null; the concordance does not depend on that.
     """
-    cells = rated_rows(risks).groupBy(*by, rounded_risk().alias("risk"), _exit()).agg(F.count("*").alias("riders"))
+    rated = rated_rows(risks).withColumn("risk", rounded_risk())
+    cells = rated.groupBy(*by, "risk", _exit()).agg(F.count("*").alias("riders"))
 
     def count_block(block: dict[str, np.ndarray]) -> dict[str, list]:
         comparable, concordant, tied = count_pairs(block["exit"], block["risk"], block["riders"])
@@ -65,7 +66,7 @@ def approx_concordance(risks: DataFrame, by: Sequence[str], tolerance: float = 0
     A group whose bound exceeds the tolerance is counted exactly.
     """
     rated = rated_rows(risks).withColumn("risk", rounded_risk())
-    cells = rated.groupBy(*by, logarithmic_bin(F.col("risk"), 128).alias("bin"), _exit()).agg(
+    cells = rated.groupBy(*by, logarithmic_bin("risk", 128).alias("bin"), _exit()).agg(
         F.count("*").alias("riders"), F.min("risk").alias("low"), F.max("risk").alias("high")
     )
 

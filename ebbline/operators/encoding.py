@@ -21,10 +21,14 @@ def slot_column(category: str) -> str:
     return f"{category.rsplit('_', 1)[0]}_slot"
 
 
+def _level_counts(df: DataFrame, categories: Sequence[str]) -> DataFrame:
+    texts = F.array(*[F.col(name).cast("string") for name in categories])
+    return df.select(F.posexplode(texts).alias("index", "level")).dropna().groupBy("index", "level").count()
+
+
 def category_levels(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     """One row per category and level: its indicator's `name`, its `slot` from 0, and its rows."""
-    texts = F.array(*[F.col(name).cast("string") for name in categories])
-    counts = df.select(F.posexplode(texts).alias("index", "level")).dropna().groupBy("index", "level").count()
+    counts = _level_counts(df, categories)
     category = F.lit(list(categories))[F.col("index")]
     return with_position(counts, [], ["index", "level"]).select(
         category.alias("category"),
@@ -45,9 +49,10 @@ class FeatureLayout:
 
     @classmethod
     def fit(cls, df: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "FeatureLayout":
-        """The layout for the levels that occur in `df`. None is dropped, however rare."""
-        found = sorted(category_levels(df, categories).select("slot", "category", "level").collect())
-        return cls(tuple(numbers), tuple(categories), tuple((row.category, row.level) for row in found))
+        """The layout for the levels that occur in `df`, in the order of `category_levels`."""
+        found = sorted(_level_counts(df, categories).drop("count").collect())
+        levels = tuple((categories[index], level) for index, level in found)
+        return cls(tuple(numbers), tuple(categories), levels)
 
     @classmethod
     def from_frame(cls, features: DataFrame) -> "FeatureLayout":

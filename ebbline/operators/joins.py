@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ebbline.functions.numeric import total
+from ebbline.session import shuffle_tasks
 
 BROADCAST_SETTING = "spark.ebbline.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -21,6 +21,8 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     The lookup is measured, so it should be cheap to read twice. If it is small it is broadcast. If not,
     both sides are shuffled, with the rows of each hot key spread over many tasks.
     """
+    if not on:
+        return join_null_safe(rows, lookup, on, how)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if size_in_memory(lookup) <= limit:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
@@ -39,19 +41,24 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def size_in_memory(df: DataFrame) -> int:
-    """The uncompressed bytes of a table of numbers, strings and arrays of numbers."""
-    sizes: list[Column] = [F.lit(8 * (len(df.columns) + 1)).cast("long")]
+    """The uncompressed bytes of a table of numbers, strings, and arrays or structs of numbers."""
+    sizes = [f"{8 * (len(df.columns) + 1)}L"]
     for field in df.schema:
         if isinstance(field.dataType, T.StringType | T.BinaryType):
-            sizes.append(F.coalesce(F.octet_length(field.name), F.lit(0)))
+            sizes.append(f"coalesce(octet_length(`{field.name}`), 0)")
         elif isinstance(field.dataType, T.ArrayType):
-            sizes.append(F.coalesce(F.array_size(field.name), F.lit(0)) * 8)
-    return df.agg(F.sum(total(sizes))).first()[0] or 0
+            sizes.append(f"coalesce(array_size(`{field.name}`), 0) * 8L")
+        elif isinstance(field.dataType, T.StructType):
+            sizes.append(f"{8 * len(field.dataType)}")
+    per_row = df.selectExpr(f"{' + '.join(sizes)} as size")
+    if df.isLocal():
+        return sum(row.size for row in per_row.collect())
+    return per_row.agg(F.sum("size")).first()[0] or 0
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(spark)
     counts = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
     fair_share = counts.select(F.sum("_rows") / tasks).scalar()
     # Fewer than `tasks` keys can hold more than one task's fair share.

@@ -9,6 +9,7 @@ from ebbline.operators.joins import join_null_safe
 from ebbline.operators.loading import null_non_finite
 from ebbline.operators.quantiles import exact_quantiles
 from ebbline.schemas import PERIOD
+from ebbline.session import local_frame
 
 
 def stacked(df: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,12 +55,14 @@ def weekly_mean(df: DataFrame, measure: str, name: str) -> DataFrame:
 
 
 def approx_quantiles(
-    df: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 5000
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 2500
 ) -> DataFrame:
     """Per column and percent, a finite value whose rank is off by at most n / accuracy. One pass."""
     shares = [percent / 100 for percent in percents]
+    without_values = local_frame(df.sparkSession, [(name, None) for name in columns], "a string, b double")
     return (
         stacked(null_non_finite(df), columns, "measure")
+        .union(without_values)
         .groupBy("measure")
         .agg(F.count("value").alias("n_values"), F.percentile_approx("value", shares, accuracy).alias("values"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))

@@ -6,7 +6,7 @@ first, which also flattens hot values, and then rank the counts with `running_to
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import exact_share
@@ -31,26 +31,12 @@ def quantiles_of_counts(
     counts: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """`exact_quantiles` from `value_counts`."""
-    quantiles = [_interpolated(value, share).alias(name) for name, share in probabilities.items()]
-    ranked = running_totals(counts, by, [value], ["rows"])
-    return ranked.groupBy(*by).agg(F.sum("rows").alias("n_values"), *quantiles)
-
-
-def _interpolated(value: str, probability: float) -> Column:
-    """Positions are scaled by the probability's denominator, which makes them whole numbers."""
-    share = exact_share(probability)
-    position = f"(total_rows - 1) * {share.numerator}"
-    last_of_value = f"(running_rows - 1) * {share.denominator}"
-    below = f"double(min(if({last_of_value} + {share.denominator} > {position}, `{value}`, null)))"
-    above = f"double(min(if({last_of_value} >= {position}, `{value}`, null)))"
-    fraction = f"(max({position}) % {share.denominator} / {share.denominator})"
-    return F.expr(f"if({above} = {below}, {below}, {below} + ({above} - {below}) * {fraction})")
-
-
-def _ranked_values(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's values, with the zero-based positions `first` of the value and `last` of the group."""
-    ranked = running_totals(value_counts(df, value, by), by, [value], ["rows"])
-    return ranked.select(*by, value, F.expr("running_rows - rows as first"), F.expr("total_rows - 1 as last"))
+    quantiles = []
+    for name, probability in probabilities.items():
+        below, above, fraction = _neighbours(value, probability)
+        between = f"{below} + (double({above}) - {below}) * {fraction}"
+        quantiles.append(F.expr(f"if({above} = {below}, {below}, {between}) as `{name}`"))
+    return _ranked_groups(counts, value, by).agg(F.sum("rows").alias("n_values"), *quantiles)
 
 
 def with_quantile_bucket(
@@ -58,20 +44,12 @@ def with_quantile_bucket(
 ) -> DataFrame:
     """Add the smallest k for which the group's quantile k / buckets is at least the row's value.
 
-    Unlike `ntile`, this gives equal values the same bucket. A quantile reaches a value exactly when its
-    position reaches the value's first position, so whole numbers decide and no cut is ever rounded.
+    Unlike `ntile`, this gives equal values the same bucket. No value lies between a quantile and its lower
+    neighbour, so that neighbour serves as the cut, and nothing is ever rounded.
     """
-    bucket = F.expr(f"int(if(first = 0, 1, (first * {buckets} - 1) div last + 1))")
-    lookup = _ranked_values(df, value, by).select(*by, value, bucket.alias(name))
-    return join_lookup(df, materialize(lookup), [*by, value], "left")
-
-
-def above_quantile(df: DataFrame, value: str, probability: float) -> DataFrame:
-    """The rows whose value is strictly above the column's exact, interpolated quantile."""
-    share = exact_share(probability)
-    beyond = f"first * {share.denominator} > last * {share.numerator}"
-    lowest_kept = _ranked_values(df, value).where(beyond).agg(F.min(value)).first()[0]
-    return df.where(F.col(value) >= F.lit(lowest_kept))
+    lower = ", ".join(_neighbours(value, k / buckets)[0] for k in range(1, buckets))
+    cuts = _ranked_groups(value_counts(df, value, by), value, by).agg(F.expr(f"array({lower}) as _cuts"))
+    return _with_bucket(df, value, cuts, buckets, name, by)
 
 
 def with_approx_quantile_bucket(
@@ -80,5 +58,36 @@ def with_approx_quantile_bucket(
     """`with_quantile_bucket` with cuts from a sketch, whose ranks are off by at most n / accuracy."""
     shares = [k / buckets for k in range(1, buckets)]
     cuts = df.groupBy(*by).agg(F.percentile_approx(value, shares, accuracy).alias("_cuts"))
-    cuts_below = [(F.col("_cuts")[index] < F.col(value)).cast("int") for index in range(len(shares))]
-    return join_lookup(df, materialize(cuts), by).withColumn(name, sum(cuts_below, F.lit(1))).drop("_cuts")
+    return _with_bucket(df, value, cuts, buckets, name, by)
+
+
+def above_quantile(df: DataFrame, value: str, probability: float) -> DataFrame:
+    """The rows whose value is strictly above the column's exact, interpolated quantile."""
+    lower = F.expr(_neighbours(value, probability)[0])
+    (cut,) = _ranked_groups(value_counts(df, value), value, []).agg(lower).first()
+    return df.where(F.col(value) > F.lit(cut))
+
+
+def _ranked_groups(counts: DataFrame, value: str, by: Sequence[str]) -> GroupedData:
+    return running_totals(counts, by, [value], ["rows"]).groupBy(*by)
+
+
+def _neighbours(value: str, probability: float) -> tuple[str, str, str]:
+    """Aggregates in SQL: the values at or next to a quantile's position, and how far it lies between them.
+
+    Positions are scaled by the probability's denominator, which makes them whole numbers.
+    """
+    numerator, denominator = exact_share(probability).as_integer_ratio()
+    position = f"(total_rows - 1) * {numerator}"
+    return (
+        f"min(if(running_rows * {denominator} > {position}, `{value}`, null))",
+        f"min(if((running_rows - 1) * {denominator} >= {position}, `{value}`, null))",
+        f"(max({position}) % {denominator} / {denominator})",
+    )
+
+
+def _with_bucket(
+    df: DataFrame, value: str, cuts: DataFrame, buckets: int, name: str, by: Sequence[str]
+) -> DataFrame:
+    bucket = " + ".join(["1", *[f"int(_cuts[{index}] < `{value}`)" for index in range(buckets - 1)]])
+    return join_lookup(df, materialize(cuts), by, "left").withColumn(name, F.expr(bucket)).drop("_cuts")

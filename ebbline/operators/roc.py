@@ -98,16 +98,16 @@ def youden_threshold(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def exceeds(threshold: Column) -> Column:
-    """Whether the score is strictly above the threshold; null if either is missing or the score failed."""
-    return finite_or("score") > threshold
+def apply_thresholds(
+    scored: DataFrame, thresholds: DataFrame, by: Sequence[str], inclusive: bool = False
+) -> DataFrame:
+    """Add the `threshold` of each row's group, if it has one, and the 0/1 class `predicted` at it.
 
-
-def apply_thresholds(scored: DataFrame, thresholds: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the `threshold` of each row's group, if it has one, and the 0/1 class `predicted` at it."""
+    A score equal to the threshold is class 0, unless `inclusive`, which matches how thresholds are chosen.
+    """
     matched = join_lookup(scored, materialize(thresholds.select(*by, "threshold")), by, "left")
-    predicted = exceeds(F.col("threshold")).cast("int")
-    return matched.withColumns({"score": finite_or("score"), "predicted": predicted})
+    predicted = F.expr(f"int(score {'>=' if inclusive else '>'} threshold)")
+    return matched.withColumn("score", finite_or("score")).withColumn("predicted", predicted)
 
 
 def confusion_cell(name: str) -> Column:
@@ -134,7 +134,7 @@ def approx_roc_auc(scored: DataFrame, by: Sequence[str], tolerance: float = 0.00
     """
     bins = (
         judged_rows(scored)
-        .groupBy(*by, logarithmic_bin(F.col("score"), 256).alias("bin"))
+        .groupBy(*by, logarithmic_bin("score", 256).alias("bin"))
         .agg(*_class_sizes(), F.expr("min(score) < max(score) as mixed"))
     )
     # The range of doubles bounds the bins of a group, whatever its rows.

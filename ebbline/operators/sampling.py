@@ -18,13 +18,13 @@ from ebbline.storage.scratch import materialize
 
 
 def balanced_entities(labelled: DataFrame, entity: str, quantile: float) -> DataFrame:
-    """The entities that churned and whose `odds` are above that quantile of the churners', with their `n_rows`.
+    """The churners whose `odds` are above that quantile of all churners', with their row counts.
 
     Joining them back to the rows lessens the imbalance of the classes. Pass the training rows alone to
     leave the test rows as they are.
     """
     churners = entity_odds(labelled, entity).where("churn_rows > 0")
-    odds = churners.selectExpr(entity, "churn_rows + no_churn_rows as n_rows", "churn_odds as odds")
+    odds = churners.selectExpr(entity, "churn_rows + no_churn_rows as n_rows", "churn_rows", "churn_odds as odds")
     return above_quantile(materialize(odds), "odds", quantile)
 
 

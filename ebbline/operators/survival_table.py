@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.numeric import sum_of_squares
+from ebbline.functions.numeric import rounded, sum_of_squares
 from ebbline.operators.quantiles import with_quantile_bucket
 
 # How each measure is gathered over a rider's first weeks.
@@ -43,5 +43,5 @@ def trim_longest(table: DataFrame, weeks: int) -> DataFrame:
 
 def with_effort_segment(table: DataFrame) -> DataFrame:
     """Add early `effort` and its `segment`: 25, 50, 75 or 100 for the lowest quartile that reaches it."""
-    efforts = table.withColumn("effort", F.round("sqr_orders_working_hours", 6))
+    efforts = table.withColumn("effort", rounded("sqr_orders_working_hours", 6))
     return with_quantile_bucket(efforts, "effort", 4, "segment").withColumn("segment", F.col("segment") * 25)

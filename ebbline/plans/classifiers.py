@@ -21,11 +21,6 @@ def _balanced(panel: DataFrame) -> DataFrame:
     return panel.join(kept.select("rider_key", "odds"), "rider_key")
 
 
-def _split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    panel = inputs.history_columns(spark, data_dir, *ROW_KEY, "label")
-    return panel.join(materialize(design.split_riders(panel).select("rider_key", "split")), "rider_key")
-
-
 def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rider-weeks left after dropping riders who never churned, and the churners with the lowest odds."""
     return _balanced(inputs.history_columns(spark, data_dir, *ROW_KEY, "label"))
@@ -39,17 +34,18 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rider_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced panel's riders, exactly 95% of them drawn for training."""
-    return design.split_riders(inputs.history(spark, data_dir)).drop("odds")
+    return design.split_riders(inputs.history(spark, data_dir)).select("rider_key", "n_rows", "split")
 
 
 def split_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riders, rows and churn share of train and of test, which should be alike in share."""
-    return design.summarize_splits(_split_rows(spark, data_dir))
+    return design.summarize_splits(design.split_riders(inputs.history(spark, data_dir)))
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced rows, with the train rows dealt into three folds of equal churn share."""
-    rows = _split_rows(spark, data_dir)
+    panel = inputs.history_columns(spark, data_dir, *ROW_KEY, "label")
+    rows = materialize(panel.join(design.split_riders(panel).select("rider_key", "split"), "rider_key"))
     held_back = rows.where("split = 'test'").drop("split")
     return design.deal_folds(rows.where("split = 'train'")).unionByName(held_back, allowMissingColumns=True)
 

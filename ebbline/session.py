@@ -13,6 +13,21 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# The library gives the same results under any session. These settings only save time.
+RECOMMENDED_SETTINGS = {
+    # Over TCP a Python task often idles 40 ms on a delayed acknowledgement, which doubles a boosting pass.
+    "spark.python.unix.domain.socket.enabled": "true",
+    # Recording the call site of every column expression takes longer than many small stages do.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A study runs a few hundred distinct stages; the default cache of generated code holds a hundred.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings."""
+    return SparkSession.builder.appName("ebbline").config(map=RECOMMENDED_SETTINGS)
+
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A model-sized list of rows as a DataFrame. Going through Arrow spares its readers a Python task."""
@@ -21,6 +36,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session is tuned to spread a large shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle between stages."""
     actions = list(actions)

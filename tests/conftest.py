@@ -5,20 +5,20 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ebbline.operators.joins import BROADCAST_SETTING
+from ebbline.session import session_builder
 from ebbline.storage.workspace import OUTPUT_SETTING, Workspace
-from tests.support import configured
+from tests.support import CLUSTER_PLANS, configured
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(OUTPUT_SETTING, str(tmp_path_factory.mktemp("output")))
         .getOrCreate()
     )
@@ -48,13 +48,7 @@ def workspace(spark, tmp_path) -> Workspace:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: many blocks, and no lookup small enough to broadcast."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_SETTING: "0",
-    }
-    with configured(spark, settings):
+    with configured(spark, CLUSTER_PLANS):
         yield
 
 

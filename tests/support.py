@@ -1,6 +1,7 @@
 """Helpers for building small inputs and comparing results."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -12,10 +13,18 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from ebbline.operators.joins import BROADCAST_SETTING
 from ebbline.schemas import TABLES
 
 NAN, INF = float("nan"), float("inf")
 
+# Makes small inputs take the paths of large ones: many blocks, and nothing small enough to broadcast.
+CLUSTER_PLANS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "0",
+}
+
 _USUAL_WEEK = {
     "country_code": "xa",
     "city_id": 1,
@@ -64,6 +73,12 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def run_queries(spark: SparkSession, queries: Iterable[Callable], data_dir: str) -> dict[Callable, Future]:
+    """Each query's finished result, or its error. Small queries mostly wait, so they run side by side."""
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries}
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in TABLES:

@@ -21,7 +21,7 @@ from ebbline.plans import (
     survival_sql,
 )
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_same_table, run_sql
+from tests.support import CLUSTER_PLANS, assert_same_table, configured, run_queries, run_sql
 
 STATED_IN_SQL = {
     quality.repeated_key_audit: quality_sql.REPEATED_KEYS,
@@ -85,23 +85,19 @@ STATED_IN_SQL = {
     classifiers.category_levels: classifiers_sql.CATEGORY_LEVELS,
 }
 
-each_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module", params=["sample_tables", "awkward_tables_with_cluster_plans"])
+def results(request, spark, small_tables, tmp_path_factory):
+    if request.param == "sample_tables":
+        return small_tables, run_queries(spark, STATED_IN_SQL, small_tables)
+    data_dir = write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    with configured(spark, CLUSTER_PLANS):
+        return data_dir, run_queries(spark, STATED_IN_SQL, data_dir)
 
-@pytest.fixture(scope="module")
-def awkward_tables(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
-
-@each_query
-def test_on_the_sample_tables(spark, small_tables, query):
-    expected = run_sql(STATED_IN_SQL[query], small_tables)
-    assert len(expected) > 0
-    assert_same_table(query(spark, small_tables), expected)
-
-
-@each_query
-def test_on_awkward_tables_with_the_plans_of_a_cluster(spark, awkward_tables, as_on_a_cluster, query):
-    expected = run_sql(STATED_IN_SQL[query], awkward_tables)
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+def test_query_equals_its_sql(results, query):
+    data_dir, outcomes = results
+    expected = run_sql(STATED_IN_SQL[query], data_dir)
     assert len(expected) > 0
-    assert_same_table(query(spark, awkward_tables), expected)
+    assert_same_table(outcomes[query].result(), expected)
