@@ -66,7 +66,9 @@ def _load_model(workspace: Workspace) -> Model | None:
     return KINDS[kind][0].load(saved, FeatureLayout.from_frame(saved.read("features"))) if fitted else None
 
 
-def fit_model(kind: str, design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()) -> Model | None:
+def fit_model(
+    kind: str, design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
+) -> Model | None:
     """Fit a model and save it, with its feature layout, under `model`; or load it if this run already has."""
     spark, saved = workspace.spark, workspace.child("model")
     if saved.finished("kind"):
@@ -81,7 +83,9 @@ def fit_model(kind: str, design: Design, workspace: Workspace, settings: Classif
     return model
 
 
-def train_classifier(kind: str, design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
+def train_classifier(
+    kind: str, design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
+) -> DataFrame:
     """Fit a model, choose its threshold on the train rows, and return every row with its score and class.
 
     Stores the model, `train_roc`, `auc`, `threshold`, `scored_rows`, and the `evaluation` of each split.
@@ -117,7 +121,9 @@ def train_classifier(kind: str, design: Design, workspace: Workspace, settings:
     return scored
 
 
-def rank_forest_features(design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
+def rank_forest_features(
+    design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
+) -> DataFrame:
     """Store the forest's `feature_importance`, and the `selected_features` that it uses at all."""
     importance = workspace.store(
         "feature_importance",
@@ -127,7 +133,9 @@ def rank_forest_features(design: Design, workspace: Workspace, settings: Classif
     return importance
 
 
-def compare_classifiers(design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
+def compare_classifiers(
+    design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
+) -> DataFrame:
     """Train every kind of classifier in a subfolder of its name, and store their `classifier_report`."""
 
     def evaluate(kind: str) -> DataFrame:
@@ -145,7 +153,9 @@ def compare_classifiers(design: Design, workspace: Workspace, settings: Classifi
     return workspace.store("classifier_report", report)
 
 
-def tune_boosted_model(design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()) -> DataFrame:
+def tune_boosted_model(
+    design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
+) -> DataFrame:
     """Store the random search's `candidates` and `best_settings`, and the best model refitted on all train rows."""
 
     def search() -> DataFrame:
@@ -165,7 +175,9 @@ def list_riders_at_risk(features: DataFrame, classifier: Classifier, workspace:
     def ranked() -> DataFrame:
         year, week = features.agg(F.max(F.struct(*PERIOD))).first()[0] or (None, None)
         latest = features.where((F.col("year") == F.lit(year)) & (F.col("week") == F.lit(week)))
-        scored = materialize(classifier.classify(latest).selectExpr(*ROW_KEY, "city_id", "score", "predicted = 1 as flagged"))
+        scored = materialize(
+            classifier.classify(latest).selectExpr(*ROW_KEY, "city_id", "score", "predicted = 1 as flagged")
+        )
         positions = with_position(scored, ["city_id"], [F.desc("score"), "rider_key"])
         return positions.selectExpr(*scored.columns, "if(score is null, null, position) as position")
 

@@ -50,7 +50,9 @@ def deal_folds(train: DataFrame, search: SearchSettings = SearchSettings()) -> D
     return with_folds(train.select(*ROW_KEY, "label"), ROW_KEY, search.folds, search.fold_seed, ["label"])
 
 
-def store_design(features: DataFrame, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()) -> Design:
+def store_design(
+    features: DataFrame, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
+) -> Design:
     """Store `rider_split`, the ordered `features`, `train_matrix`, `test_matrix` and `split_summary`."""
     spark = workspace.spark
     riders = workspace.store("rider_split", lambda: split_riders(features, settings))

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ebbline.functions.calendar import period_number, week_start
+from ebbline.functions.calendar import period_number, start_of_week, week_start
 from ebbline.operators.cleaning import active_weeks, has_tier, is_active, is_full_week
 from ebbline.operators.labels import label_churn, with_churn_condition
 from ebbline.operators.loading import null_non_finite, of_listed_riders, pseudonymize_riders
@@ -115,10 +115,10 @@ class LabelStore:
         """The `latest` period, the `horizon` that follows from it, and the `previous` delivery's horizon."""
         last_tag = self._horizons.last_tag()
         if last_tag != tag:
-            start = F.when(F.bool_or(is_active() & has_tier()), week_start())
-            calendar = versions.groupBy(*PERIOD).agg(period_number().alias("period"), start.alias("worked")).collect()
-            latest = max((week.period for week in calendar), default=None)
-            horizon = max((week.worked for week in calendar if week.worked and week.period < latest), default=None)
+            worked = dict(versions.groupBy(period_number()).agg(F.bool_or(is_active() & has_tier())).collect())
+            latest = max(worked, default=None)
+            complete = [period for period in worked if worked[period] and period < latest]
+            horizon = start_of_week(*divmod(max(complete), 100)) if complete else None
             previous = self._horizons.read().first().horizon if last_tag else None
             marks = local_frame(self._spark, [(latest, horizon, previous)], "latest int, horizon date, previous date")
             self._horizons.replace(marks, tag)
@@ -138,8 +138,8 @@ class LabelStore:
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     values = F.struct(*[name for name in fresh.columns if name not in ROW_KEY])
-    sides = stored.select(*ROW_KEY, values.alias("old")).join(fresh.select(*ROW_KEY, values.alias("new")), list(ROW_KEY), "full")
-    return sides.where(~F.col("old").eqNullSafe(F.col("new")))
+    old, new = stored.select(*ROW_KEY, values.alias("old")), fresh.select(*ROW_KEY, values.alias("new"))
+    return old.join(new, list(ROW_KEY), "full").where("old is distinct from new")
 
 
 def label_changes(changes: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def fit_components(panel: DataFrame) -> PrincipalComponents:
 def add_panel_features(history: DataFrame) -> tuple[DataFrame, PrincipalComponents]:
     """A pseudonymised `history_panel` with the features that depend on the whole panel, and its components."""
     panel = materialize(history)
-    ranked, components = concurrently(panel.sparkSession, [lambda: with_peer_decile(panel), lambda: fit_components(panel)])
+    ranked, components = concurrently(
+        panel.sparkSession, [lambda: with_peer_decile(panel), lambda: fit_components(panel)]
+    )
     features = components.scaling.minmax(components.project(ranked, schemas.COMPONENT_SCORES), schemas.MINMAX_FEATURES)
     leading = [*schemas.ROW_KEY, "week_start", *schemas.CATEGORIES, *schemas.MEASURES, "label"]
     return features.select(*leading, *[name for name in schemas.NUMERIC_FEATURES if name not in leading]), components

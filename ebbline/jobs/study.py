@@ -13,6 +13,7 @@ from ebbline.jobs.ingest import read_exports
 from ebbline.jobs.panel import history_panel, store_feature_panel
 from ebbline.jobs.survival import study_survival
 from ebbline.operators.loading import pseudonymize_riders
+from ebbline.operators.sampling import balanced_entities
 from ebbline.session import concurrently
 from ebbline.settings import StudySettings
 from ebbline.storage.scratch import scratch_scope
@@ -27,7 +28,11 @@ def run_id_for(spark: SparkSession, folders: Sequence[str], settings: object = N
 
 
 def run_study(
-    spark: SparkSession, activity_folder: str, lookup_folder: str, output_folder: str, settings: StudySettings = StudySettings()
+    spark: SparkSession,
+    activity_folder: str,
+    lookup_folder: str,
+    output_folder: str,
+    settings: StudySettings = StudySettings(),
 ) -> DataFrame:
     """Store the panels, the exploration tables and every model under `output_folder`, and return the `scorecard`.
 
@@ -44,9 +49,14 @@ def run_study(
         labelled = workspace.store("labelled_panel", labelled_panel)
         features = store_feature_panel(lambda: history_panel(labelled, "rider_key", rules), workspace, validate=True)
         exploration, classifiers = workspace.child("exploration"), workspace.child("classifiers")
+
+        def classify() -> DataFrame:
+            design = store_design(features, classifiers, settings.classifiers)
+            return compare_classifiers(design, classifiers, settings.classifiers)
+
         parts = [
-            lambda: compare_classifiers(store_design(features, classifiers, settings.classifiers), classifiers, settings.classifiers),
-            lambda: study_survival(features, workspace.child("survival"), settings.survival),
+            classify,
+            lambda: study_survival(_survival_panel(features, settings), workspace.child("survival"), settings.survival),
             lambda: explore_churn(labelled, exploration, rules),
             lambda: explore_features(features, exploration),
         ]
@@ -57,5 +67,12 @@ def run_study(
         return workspace.store("scorecard", scorecard)
 
 
+def _survival_panel(features: DataFrame, settings: StudySettings) -> DataFrame:
+    if not settings.survival_of_balanced_riders:
+        return features
+    kept = balanced_entities(features, "rider_key", settings.classifiers.odds_quantile)
+    return features.join(kept, "rider_key", "left_semi")
+
+
 def _scores(report: DataFrame, metric: str) -> DataFrame:
     return report.select("model", "split", F.lit(metric).alias("metric"), "riders", F.col(metric).alias("value"))

@@ -50,7 +50,9 @@ def tuning_folds(split: DataFrame, settings: SurvivalSettings = SurvivalSettings
 
 def cross_validate(split: DataFrame, settings: SurvivalSettings = SurvivalSettings()) -> CrossValidation:
     """Cross-validate the tuned model's penalty on the train riders of a split table."""
-    return CrossValidation.run(materialize(tuning_folds(split, settings)), COVARIATES, settings.folds, settings.tuned_path)
+    return CrossValidation.run(
+        materialize(tuning_folds(split, settings)), COVARIATES, settings.folds, settings.tuned_path
+    )
 
 
 def _concordance(risks: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def fit_plain_cox(table: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.store("statistics", statistics)
 
 
-def fit_base_model(table: DataFrame, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()) -> DataFrame:
+def fit_base_model(
+    table: DataFrame, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()
+) -> DataFrame:
     """Fit the unscaled elastic net at the end of its path, and return every rider's `risks`.
 
     Also stores the `penalty_path`, the `model`, its `concordance`, its `baseline_hazard` and `example_curves`.
@@ -91,26 +95,29 @@ def fit_base_model(table: DataFrame, workspace: Workspace, settings: SurvivalSet
     steps = workspace.store("penalty_path", lambda: path().to_frame(spark))
     card = workspace.store("model", lambda: path().at(settings.base_path.steps).to_score_card(spark, "cox_base"))
     risks = workspace.store("risks", lambda: CoxModel.from_score_card(card).transform(split).select(*_RISK_COLUMNS))
+    is_first_rider = F.col("rider_key") == split.select(F.min("rider_key")).scalar()
     workspace.store_all(
         concordance=lambda: _concordance(risks),
         baseline_hazard=lambda: curves.baseline_hazard(risks.where("split = 'train'"), ["split"]),
-        example_curves=lambda: curves_by_penalty(split, steps, settings.curve_weeks),
+        example_curves=lambda: curves_by_penalty(split, steps, is_first_rider, settings.curve_weeks),
     )
     return risks
 
 
-def curves_by_penalty(split: DataFrame, path: DataFrame, weeks: range) -> DataFrame:
-    """The survival curve of the lowest `rider_key` under each of a path's largest penalties."""
+def curves_by_penalty(split: DataFrame, path: DataFrame, shown: Column, weeks: range) -> DataFrame:
+    """The survival curves of the riders for whom `shown` holds, under each of a path's largest penalties."""
     largest = path.where(F.col("step") <= EXAMPLE_PENALTIES)
     cards = largest.selectExpr("step as model", "covariate as feature", "center", "spread", "coefficient as weight")
     risks = apply_score_cards(split, cards, COVARIATES).withColumnRenamed("model", "step")
     baseline = curves.baseline_hazard(risks.where("split = 'train'"), ["step"])
-    example = risks.where(F.col("rider_key") == F.lit(split.agg(F.min("rider_key")).first()[0]))
-    by_step = curves.survival_curves(example, baseline, ["step"], "rider_key", weeks)
-    return largest.select("step", "alpha").distinct().join(by_step, "step")
+    by_step = curves.survival_curves(risks.where(shown), baseline, ["step"], "rider_key", weeks)
+    # One row per penalty shown.
+    return by_step.join(F.broadcast(largest.select("step", "alpha").distinct()), "step")
 
 
-def fit_tuned_model(table: DataFrame, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()) -> DataFrame:
+def fit_tuned_model(
+    table: DataFrame, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()
+) -> DataFrame:
     """Fit the scaled elastic net at its cross-validated penalty, and return every rider's `risks`.
 
     Also stores the `cross_validation` scores, the `penalty_path`, the `model` with its `baseline_hazard`, its
@@ -123,21 +130,31 @@ def fit_tuned_model(table: DataFrame, workspace: Workspace, settings: SurvivalSe
     workspace.store("penalty_path", lambda: tuning().path.to_frame(spark))
     card = workspace.store("model", lambda: tuning().path.at(tuning().best_step).to_score_card(spark, "cox_tuned"))
     alpha = scores.where("best").select("alpha").scalar().alias("alpha")
-    risks = workspace.store("risks", lambda: CoxModel.from_score_card(card).transform(split).select(*_RISK_COLUMNS, alpha))
+    risks = workspace.store(
+        "risks", lambda: CoxModel.from_score_card(card).transform(split).select(*_RISK_COLUMNS, alpha)
+    )
     named = risks.withColumn("model", F.lit("cox_tuned"))
 
     def test_curves() -> DataFrame:
-        baseline = workspace.store("baseline_hazard", lambda: curves.baseline_hazard(named.where("split = 'train'"), _MODEL))
-        return curves.survival_curves(named.where("split = 'test'"), baseline, _MODEL, "rider_key", settings.curve_weeks)
+        baseline = workspace.store(
+            "baseline_hazard", lambda: curves.baseline_hazard(named.where("split = 'train'"), _MODEL)
+        )
+        return curves.survival_curves(
+            named.where("split = 'test'"), baseline, _MODEL, "rider_key", settings.curve_weeks
+        )
 
     def mean_auc() -> DataFrame:
-        return mean_dynamic_auc(workspace.store("weekly_auc", lambda: dynamic_auc(named, _MODEL, settings.auc_weeks)), _MODEL)
+        return mean_dynamic_auc(
+            workspace.store("weekly_auc", lambda: dynamic_auc(named, _MODEL, settings.auc_weeks)), _MODEL
+        )
 
     workspace.store_all(concordance=lambda: _concordance(risks), survival_curves=test_curves, mean_auc=mean_auc)
     return risks
 
 
-def study_survival(panel: DataFrame, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()) -> DataFrame:
+def study_survival(
+    panel: DataFrame, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()
+) -> DataFrame:
     """Store the `survival_table`, its curves, each Cox model in a subfolder, and the `survival_report`."""
 
     def report() -> DataFrame:

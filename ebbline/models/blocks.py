@@ -30,10 +30,10 @@ FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 10
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
+def task_count(rows: int, cores: int) -> int:
     """How many partitions to train on."""
     fewest, most = TASK_ROWS
-    return max(2, min(math.ceil(rows / fewest), spark.sparkContext.defaultParallelism), math.ceil(rows / most))
+    return max(2, min(math.ceil(rows / fewest), cores), math.ceil(rows / most))
 
 
 class RowBlocks:

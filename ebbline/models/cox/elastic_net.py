@@ -67,7 +67,9 @@ class CrossValidation:
     scores: np.ndarray
 
     @classmethod
-    def run(cls, table: DataFrame, covariates: Sequence[str], folds: int, settings: PathSettings = PathSettings()) -> "CrossValidation":
+    def run(
+        cls, table: DataFrame, covariates: Sequence[str], folds: int, settings: PathSettings = PathSettings()
+    ) -> "CrossValidation":
         """Refit the path without each `fold` of the table, scaling on the other folds alone."""
         if table.where("event").isEmpty():
             return cls(PenaltyPath(), np.empty((folds, 0)))
@@ -109,7 +111,9 @@ def _penalties(blocks: RowBlocks, scaling: Scaling, settings: PathSettings) -> n
     return steepest / (scaling.rows * settings.l1_ratio) * np.geomspace(1, settings.min_ratio, settings.steps)
 
 
-def _fit_paths(blocks: RowBlocks, packed: Scaling, scalings: dict[int, Scaling], settings: PathSettings) -> dict[int, PenaltyPath]:
+def _fit_paths(
+    blocks: RowBlocks, packed: Scaling, scalings: dict[int, Scaling], settings: PathSettings
+) -> dict[int, PenaltyPath]:
     """One path per held-out fold, each with its own scaling, on blocks that were standardised by `packed`.
 
     A Cox model ignores shifts of a covariate, and a change of unit only rescales its penalty. So one copy
@@ -128,7 +132,9 @@ def _fit_paths(blocks: RowBlocks, packed: Scaling, scalings: dict[int, Scaling],
     def measure(fits: np.ndarray, coefficients: np.ndarray) -> Derivatives:
         # All the fits of a fold start at 0, and are then measured only once.
         points, copy = np.unique(np.column_stack([held_out[fits], coefficients]), axis=0, return_inverse=True)
-        loss, gradient, hessian = (part[copy.ravel()] for part in negative_log_likelihood(blocks, points[:, 1:], points[:, 0]))
+        loss, gradient, hessian = (
+            part[copy.ravel()] for part in negative_log_likelihood(blocks, points[:, 1:], points[:, 0])
+        )
         free = varying[fits]
         return Derivatives(loss, gradient * free, hessian * free[:, :, None] * free[:, None, :])
 
@@ -140,22 +146,28 @@ def _fit_paths(blocks: RowBlocks, packed: Scaling, scalings: dict[int, Scaling],
     paths = {}
     for fold, scaling in scalings.items():
         fitted = partial(CoxModel, scaling.columns, scaling.mean, _spread(scaling, settings))
-        models = [fitted(weights[fit]) if solution.converged[fit] else CoxModel() for fit in np.flatnonzero(held_out == fold)]
+        models = [
+            fitted(weights[fit]) if solution.converged[fit] else CoxModel() for fit in np.flatnonzero(held_out == fold)
+        ]
         paths[fold] = PenaltyPath(tuple(alphas), tuple(models))
     return paths
 
 
 def _held_out_risks(table: DataFrame, covariates: Sequence[str], paths: dict[int, PenaltyPath]) -> DataFrame:
     """Each rider's risk under every model of their own fold that has a coefficient. Steps count from 0."""
+    slopes = [f"_slope_{index}" for index in range(len(covariates))]
     rows = [
-        (fold, step, list(model.weight / model.spread), list(model.center))
+        (fold, step, model.weight / model.spread @ model.center, *(model.weight / model.spread))
         for fold, path in paths.items()
         for step, model in enumerate(path.models)
         if np.any(model.weight)
     ]
+    ddl = f"fold int, step int, _offset double, {' double, '.join(slopes)} double"
     # At most one row per fold and step.
-    models = F.broadcast(local_frame(table.sparkSession, rows, "fold int, step int, slopes array<double>, centers array<double>"))
-    risk = " + ".join(f"slopes[{index}] * (`{name}` - centers[{index}])" for index, name in enumerate(covariates))
-    # Each rider turns into a row per step, so the riders are spread more thinly than their own size asks for.
+    models = F.broadcast(local_frame(table.sparkSession, rows, ddl))
+    risk = " + ".join(f"{slope} * `{name}`" for slope, name in zip(slopes, covariates, strict=True))
+    # Each rider turns into a row per step, so riders are spread more thinly than their own size asks for.
     spread = table.repartition(shuffle_tasks(table.sparkSession), *table.columns)
-    return spread.join(models, "fold").selectExpr("fold", "step", "duration", "event", f"{risk} as risk")
+    return spread.join(models, "fold").selectExpr(
+        "fold", "step", "duration", "event", f"{risk} - _offset as risk"
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ebbline.models.blocks import Block, RowBlocks, Sums, task_count
 from ebbline.models.newton import Derivatives
 from ebbline.operators.scaling import Scaling
+from ebbline.session import cores
 
 NO_FOLD = -1
 # Rows are weighted in runs of this length, which bounds the matrix of rows by coefficient vectors.
@@ -37,7 +38,8 @@ def survival_blocks(table: DataFrame, scaling: Scaling) -> Iterator[RowBlocks]:
         return {"x": x[order], **{name: columns[name][order] for name in ("duration", "event", "fold")}}
 
     fold = F.col("fold") if "fold" in table.columns else F.lit(0)
-    spread = table.repartitionByRange(task_count(table.sparkSession, scaling.rows), "duration", F.xxhash64(*table.columns))
+    tasks = task_count(scaling.rows, cores(table.sparkSession))
+    spread = table.repartitionByRange(tasks, "duration", F.xxhash64(*table.columns))
     with RowBlocks.pack(spread.select("duration", "event", fold.alias("fold"), *covariates), convert) as blocks:
         yield blocks
 

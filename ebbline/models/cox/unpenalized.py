@@ -65,7 +65,9 @@ class CoxFit:
             for name, coefficient, error in self.estimates
         }
         rows = [(name, *tests.get(name, (None, None, None))) for name in self.covariates]
-        return local_frame(spark, rows, "covariate string, coefficient double, std_error double, p_value double").selectExpr(
+        return local_frame(
+            spark, rows, "covariate string, coefficient double, std_error double, p_value double"
+        ).selectExpr(
             "covariate",
             "coefficient",
             "exp(coefficient) as hazard_ratio",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numeric import WIDE_INTEGER, logarithmic_bin, rounded
 from ebbline.operators.curves import rated_rows
 from ebbline.operators.joins import join_lookup
-from ebbline.operators.pair_blocks import ACROSS_BLOCKS, blocks_with_summary, summarize_groups
+from ebbline.operators.pair_blocks import blocks_with_summary, is_summary, summarize_groups
 from ebbline.operators.ranking import BLOCK
 from ebbline.storage.scratch import materialize
 
@@ -40,7 +40,7 @@ def concordance_index(risks: DataFrame, by: Sequence[str]) -> DataFrame:
 
     def count_block(block: dict[str, np.ndarray]) -> dict[str, list]:
         comparable, concordant, tied = count_pairs(block["exit"], block["risk"], block["riders"])
-        if block[BLOCK][0] == ACROSS_BLOCKS:
+        if is_summary(block):
             counts = (int(block["riders"].sum()), comparable, concordant, 0)
         else:
             counts = (0, 0, concordant, tied)
@@ -96,27 +96,31 @@ def approx_concordance(risks: DataFrame, by: Sequence[str], tolerance: float = 0
 
 
 def count_pairs(exits: np.ndarray, risks: np.ndarray, riders: np.ndarray) -> tuple[int, int, int]:
-    """The comparable, concordant and tied pairs among cells of `riders`, in O(n log n log exits).
+    """The comparable, concordant and tied pairs among distinct cells of `riders`, in O(n log n).
 
-    Two exit ranks first differ in exactly one bit, where the earlier has 0 and the later 1. For each bit,
-    the later cells are sorted by their higher bits and risk, and each earlier event looks up its place.
+    In the order of risk and exit, a concordant pair is an event that comes after a later exit. The ranks of
+    two exits first differ in exactly one bit, so such inversions are counted bit by bit.
     """
-    is_event = exits % 2 == 0
-    distinct_exits, exit_rank = np.unique(exits, return_inverse=True)
-    distinct_risks, risk_rank = np.unique(risks, return_inverse=True)
-    comparable = concordant = tied = 0
-    for bit in range(max(len(distinct_exits) - 1, 0).bit_length()):
-        later = (exit_rank >> bit) % 2 == 1
-        earlier = is_event & ~later
-        start = (exit_rank >> (bit + 1)) * len(distinct_risks)
-        place = start + risk_rank
-        order = np.argsort(place[later])
-        running = np.concatenate([[0], np.cumsum(riders[later][order])])
-        bounds = start[earlier], place[earlier], place[earlier] + 1, start[earlier] + len(distinct_risks)
-        first, lower, equal, last = running[np.searchsorted(place[later][order], bounds)]
-        comparable += _exact_dot(riders[earlier], last - first)
-        concordant += _exact_dot(riders[earlier], lower - first)
-        tied += _exact_dot(riders[earlier], equal - lower)
+    order = np.lexsort((exits, risks))
+    exits, risks, riders = exits[order], risks[order], riders[order]
+    events = riders * (exits % 2 == 0)
+    running = np.cumsum(riders)
+    tied = _exact_dot(events, running[np.searchsorted(risks, risks, side="right") - 1] - running)
+
+    distinct, rank = np.unique(exits, return_inverse=True)
+    per_exit = np.zeros(len(distinct), dtype=np.int64)
+    np.add.at(per_exit, rank, riders)
+    comparable = _exact_dot(events, (per_exit.sum() - np.cumsum(per_exit))[rank])
+
+    concordant = 0
+    rank = rank.astype(np.min_scalar_type(len(distinct)))
+    for bit in range(len(distinct).bit_length()):
+        higher_bits = rank >> bit >> 1
+        grouped, sizes = np.argsort(higher_bits, kind="stable"), np.bincount(higher_bits)
+        later = (rank[grouped] >> bit) % 2
+        seen = np.concatenate([[0], np.cumsum(riders[grouped] * later)])
+        seen_in_group = seen[1:] - seen[np.cumsum(sizes) - sizes].repeat(sizes)
+        concordant += _exact_dot(events[grouped] * (1 - later), seen_in_group)
     return comparable, concordant, tied
 
 

@@ -93,7 +93,12 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 2
     bandwidth = F.stddev_samp(value) * F.pow(F.count(value), -0.2)
     grids = materialize(
         df.groupBy(*by)
-        .agg(F.count(value).alias("n"), bandwidth.alias("bandwidth"), F.min(value).alias("low"), F.max(value).alias("high"))
+        .agg(
+            F.count(value).alias("n"),
+            bandwidth.alias("bandwidth"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
         .where("low < high and bandwidth > 0")
         .selectExpr(
             *by,
@@ -124,7 +129,9 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 2
     )
 
 
-def scatter_grid(df: DataFrame, pairs: Mapping[str, tuple[str, str]], by: Sequence[str], cell: float = 1.0) -> DataFrame:
+def scatter_grid(
+    df: DataFrame, pairs: Mapping[str, tuple[str, str]], by: Sequence[str], cell: float = 1.0
+) -> DataFrame:
     """Rows per square cell, for each named (x, y) pair of columns. Only cells that hold rows appear."""
     cells = [
         f"struct('{name}' as pair, floor(`{x}` / {cell}D) as x_cell, floor(`{y}` / {cell}D) as y_cell)"

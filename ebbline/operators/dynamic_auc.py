@@ -14,7 +14,7 @@ from ebbline.functions.calendar import grid_slot, grid_week
 from ebbline.operators.concordance import rounded_risk
 from ebbline.operators.curves import from_duration, rated_rows, up_to_duration
 from ebbline.operators.joins import join_lookup, join_null_safe
-from ebbline.operators.pair_blocks import ACROSS_BLOCKS, blocks_with_summary, summarize_groups
+from ebbline.operators.pair_blocks import blocks_with_summary, is_summary, summarize_groups
 from ebbline.operators.ranking import BLOCK
 from ebbline.storage.scratch import materialize
 
@@ -105,7 +105,7 @@ def _weighted_wins(rated: DataFrame, durations: DataFrame, by: Sequence[str], we
     def count_block(block: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
         distinct, rank = np.unique(block["risk"], return_inverse=True)
         # Cells of the summary that share a risk share a block, which counts their pairs itself.
-        lost_on_tie = 1.0 if block[BLOCK][0] == ACROSS_BLOCKS else 0.5
+        lost_on_tie = 1.0 if is_summary(block) else 0.5
         cases, controls = np.zeros(len(distinct)), np.bincount(rank, block["riders"])
         wins = np.zeros(len(slots))
         for slot in np.unique(block["slot"]):

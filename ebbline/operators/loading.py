@@ -18,10 +18,10 @@ def null_non_finite(df: DataFrame) -> DataFrame:
     return df.withColumns({name: finite_or(name) for name in columns_of_type(df, "double", "float")})
 
 
-def pseudonymize_riders(df: DataFrame) -> DataFrame:
+def pseudonymize_riders(df: DataFrame, salt: str = "") -> DataFrame:
     """Replace `rider_id` by `rider_key`, its hash."""
     others = [name for name in df.columns if name != "rider_id"]
-    return df.select(pseudonymize(F.col("rider_id")).alias("rider_key"), *others)
+    return df.select(pseudonymize(F.col("rider_id"), salt).alias("rider_key"), *others)
 
 
 def of_listed_riders(df: DataFrame, lookup: DataFrame) -> DataFrame:

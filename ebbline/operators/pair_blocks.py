@@ -14,20 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ebbline.operators.ranking import BLOCK, ordered_blocks
+from ebbline.operators.ranking import BLOCK, block_count, ordered_blocks
 
-ACROSS_BLOCKS = -1
 
-
-def blocks_with_summary(cells: DataFrame, by: Sequence[str], risk: str, time: str, values: Sequence[str]) -> DataFrame:
-    """The cells in blocks of risk, and as block `ACROSS_BLOCKS` one cell per group, block and time."""
+def blocks_with_summary(
+    cells: DataFrame, by: Sequence[str], risk: str, time: str, values: Sequence[str]
+) -> DataFrame:
+    """The cells in blocks of risk, and for each group a summary block with one cell per block and time."""
     blocks = ordered_blocks(cells.select(*by, risk, time, *values), by, [risk])
+    tasks = block_count(blocks)
     summary = (
         blocks.groupBy(*by, F.col(BLOCK).cast("double").alias(risk), time)
         .agg(*[F.sum(name).alias(name) for name in values])
-        .withColumn(BLOCK, F.lit(ACROSS_BLOCKS))
+        .withColumn(BLOCK, -1 - F.pmod(F.hash(F.lit(0), *by), tasks))
     )
-    return blocks.unionByName(summary)
+    return blocks.unionByName(summary).repartitionById(tasks, BLOCK)
+
+
+def is_summary(block: dict[str, np.ndarray]) -> bool:
+    """Whether these columns of `blocks_with_summary` stand for the pairs across blocks."""
+    return block[BLOCK][0] < 0
 
 
 def summarize_groups(

@@ -4,15 +4,18 @@ A window sends each group to one task. Here the sorted rows are cut into consecu
 summed on its own, and only the blocks' totals are carried across.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.operators.joins import join_null_safe
+from ebbline.session import shuffle_tasks
 from ebbline.storage.scratch import materialize
 
 BLOCK = "_block"
+MAX_BLOCK_ROWS = 5_000_000
 
 
 def ordered_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -20,12 +23,22 @@ def ordered_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column | st
 
     Spark chooses range bounds anew on each run, so the result is written down before anyone reads it.
     """
-    return materialize(df.repartitionByRange(*by, *order).withColumn(BLOCK, F.spark_partition_id()))
 
+    def cut(ranged: DataFrame) -> DataFrame:
+        return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
 
-def is_single_block(blocks: DataFrame) -> bool:
-    """Whether the result of `ordered_blocks` is so small that nothing needs carrying between blocks."""
-    return len(blocks.inputFiles()) <= 1
+    blocks = cut(df.repartitionByRange(*by, *order))
+    # Spark merges ranges while they are small. If it has merged none, they may instead be too large.
+    if block_count(blocks) >= shuffle_tasks(df.sparkSession):
+        needed = math.ceil(blocks.count() / MAX_BLOCK_ROWS)
+        if needed > block_count(blocks):
+            return cut(blocks.repartitionByRange(needed, *by, *order))
+    return blocks
+
+
+def block_count(blocks: DataFrame) -> int:
+    """The number of blocks in the result of `ordered_blocks`."""
+    return max(len(blocks.inputFiles()), 1)
 
 
 def running_totals(
@@ -42,8 +55,9 @@ def running_totals(
         "total": in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
     }
     sums = {f"{kind}_{name}": F.sum(name).over(frame) for kind, frame in frames.items() for name in values}
-    summed = blocks.withColumns(sums)
-    if not is_single_block(blocks):
+    tasks = block_count(blocks)
+    summed = blocks.repartitionById(tasks, BLOCK).withColumns(sums)
+    if tasks > 1:
         # Only a block's first and last group can reach into other blocks: at most two rows per block.
         carried = F.broadcast(_carried_sums(blocks, by, values))
         summed = join_null_safe(summed, carried, [*by, BLOCK], "left").withColumns(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.identity import seeded_hash
 from ebbline.functions.numeric import exact_share
 from ebbline.operators.churn_tables import entity_odds
+from ebbline.operators.joins import union_by_name
 from ebbline.operators.quantiles import above_quantile
 from ebbline.operators.ranking import with_position
 from ebbline.storage.scratch import materialize
@@ -23,9 +24,35 @@ def balanced_entities(labelled: DataFrame, entity: str, quantile: float) -> Data
     Joining them back to the rows lessens the imbalance of the classes. Pass the training rows alone to
     leave the test rows as they are.
     """
-    churners = entity_odds(labelled, entity).where("churn_rows > 0")
-    odds = churners.selectExpr(entity, "churn_rows + no_churn_rows as n_rows", "churn_rows", "churn_odds as odds")
-    return above_quantile(materialize(odds), "odds", quantile)
+    return _above_cut(_odds(labelled, entity), quantile)
+
+
+def balancing_funnel(labelled: DataFrame, entity: str, quantile: float) -> DataFrame:
+    """The entities, rows and churn share before balancing and after each of its two steps."""
+    odds = _odds(labelled, entity)
+    steps = {"unbalanced": odds, "never_churned": odds.where("churn_rows > 0"), "low_odds": _above_cut(odds, quantile)}
+    return union_by_name(
+        *[
+            left.selectExpr(
+                f"{step} as step",
+                f"'{rule}' as rule",
+                "count(*) as riders_left",
+                "coalesce(sum(n_rows), 0) as rows_left",
+                "sum(churn_rows) / sum(n_rows) as churn_share",
+                "min(odds) as lowest_odds",
+            )
+            for step, (rule, left) in enumerate(steps.items())
+        ]
+    )
+
+
+def _odds(labelled: DataFrame, entity: str) -> DataFrame:
+    odds = entity_odds(labelled, entity).withColumnRenamed("churn_odds", "odds")
+    return materialize(odds.selectExpr(entity, "churn_rows + no_churn_rows as n_rows", "churn_rows", "odds"))
+
+
+def _above_cut(odds: DataFrame, quantile: float) -> DataFrame:
+    return above_quantile(odds.where("churn_rows > 0"), "odds", quantile)
 
 
 def _shuffled(df: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:

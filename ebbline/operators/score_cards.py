@@ -17,15 +17,19 @@ def apply_score_cards(table: DataFrame, cards: DataFrame, covariates: Sequence[s
 
     Terms that name no covariate, have no spread or hold a number that is not finite add nothing.
     """
-    usable = F.col("spread") != 0
-    for number in ("center", "spread", "weight"):
-        usable &= is_finite(number)
-    term = F.struct("center", "spread", "weight")
-    terms = [F.max(F.when(usable & (F.col("feature") == name), term)).alias(f"_{name}") for name in covariates]
-    numbered = materialize(with_position(cards.groupBy("model").agg(*terms), [], ["model"]))
-    risk = " + ".join(f"coalesce(_{name}.weight * ({name} - _{name}.center) / _{name}.spread, 0)" for name in covariates)
+    usable = cards.withColumn(
+        "usable", is_finite("weight") & is_finite("center") & is_finite("spread") & (F.col("spread") != 0)
+    )
+    # One row per card. A covariate that it does not use gets a neutral term.
+    terms = [
+        F.expr(f"coalesce(max(if(usable and feature = '{name}', {part}, null)), {neutral}) as _{part}_{name}")
+        for name in covariates
+        for part, neutral in (("weight", 0), ("center", 0), ("spread", 1))
+    ]
+    numbered = materialize(with_position(usable.groupBy("model").agg(*terms), [], ["model"]))
+    risk = " + ".join(f"_weight_{name} * ({name} - _center_{name}) / _spread_{name}" for name in covariates)
     every_card = table.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(numbered.count()))))
-    return join_lookup(every_card, numbered, ["position"]).select("model", *table.columns, F.expr(risk).alias("risk"))
+    return join_lookup(every_card, numbered, ["position"]).selectExpr("model", *table.columns, f"{risk} as risk")
 
 
 def rank_score_cards(risks: DataFrame, cards: DataFrame) -> DataFrame:

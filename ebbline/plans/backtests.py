@@ -8,7 +8,7 @@ from ebbline.operators import dynamic_auc as over_time
 from ebbline.schemas import PERIOD
 from ebbline.settings import SurvivalSettings
 from ebbline.sources.tables import read_table
-from ebbline.storage.scratch import materialize
+from ebbline.storage.scratch import materialize, scratch_scope
 from ebbline.storage.workspace import Workspace
 
 _MODEL = ["model"]
@@ -55,6 +55,7 @@ def youden_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.youden_threshold(roc.rank_scores(_scores(spark, data_dir).where("split = 'train'"), _MODEL), _MODEL)
 
 
+@scratch_scope()
 def threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every logged row with its class at its model's train threshold."""
     return Workspace.fresh(spark, "threshold_predictions").store("predictions", lambda: _predictions(spark, data_dir))
@@ -70,10 +71,13 @@ def baseline_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.baseline_hazard(_risks(spark, data_dir).where("split = 'train'"), _MODEL)
 
 
+@scratch_scope()
 def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every test rider's chance of still working at each of weeks 1 to 119, under each model."""
     test = _risks(spark, data_dir).where("split = 'test'")
-    predicted = curves.survival_curves(test, baseline_hazard(spark, data_dir), _MODEL, "rider_id", _SETTINGS.curve_weeks)
+    predicted = curves.survival_curves(
+        test, baseline_hazard(spark, data_dir), _MODEL, "rider_id", _SETTINGS.curve_weeks
+    )
     return Workspace.fresh(spark, "survival_curves").store("survival_curves", lambda: predicted)
 
 
@@ -94,4 +98,6 @@ def dynamic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_dynamic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survival model's weekly AUC in one number, weighted by when test riders churn."""
-    return over_time.mean_dynamic_auc(over_time.dynamic_auc(_risks(spark, data_dir), _MODEL, _SETTINGS.auc_weeks), _MODEL)
+    return over_time.mean_dynamic_auc(
+        over_time.dynamic_auc(_risks(spark, data_dir), _MODEL, _SETTINGS.auc_weeks), _MODEL
+    )

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 
 from ebbline.jobs import classifiers, design
 from ebbline.models.logistic import LogisticModel
-from ebbline.operators import encoding
+from ebbline.operators import encoding, sampling
 from ebbline.operators.churn_tables import class_counts
-from ebbline.operators.sampling import balanced_entities
 from ebbline.plans import inputs
 from ebbline.schemas import CATEGORIES, MEASURES, ROW_KEY
 from ebbline.session import local_frame
 from ebbline.settings import ClassifierSettings
-from ebbline.storage.scratch import materialize
+from ebbline.storage.scratch import materialize, scratch_scope
 from ebbline.storage.workspace import Workspace
 
 
 def _balanced(panel: DataFrame) -> DataFrame:
-    kept = balanced_entities(panel, "rider_key", ClassifierSettings().odds_quantile)
+    kept = sampling.balanced_entities(panel, "rider_key", ClassifierSettings().odds_quantile)
     return panel.join(kept.select("rider_key", "odds"), "rider_key")
 
 
@@ -26,6 +25,12 @@ def balance_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _balanced(inputs.history_columns(spark, data_dir, *ROW_KEY, "label"))
 
 
+def balancing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step of balancing costs in riders and rows, and gains in churn share."""
+    panel = inputs.activity(spark, data_dir).with_history()
+    return sampling.balancing_funnel(panel, "rider_id", ClassifierSettings().odds_quantile)
+
+
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hot indicators of the balanced panel, each with its slot."""
     panel = inputs.history_columns(spark, data_dir, "rider_key", "label", *CATEGORIES)
@@ -50,11 +55,13 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return design.deal_folds(rows.where("split = 'train'")).unionByName(held_back, allowMissingColumns=True)
 
 
+@scratch_scope()
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the train and test matrices, and return them together."""
     return inputs.design(data_dir, Workspace.fresh(spark, "design_matrix")).rows()
 
 
+@scratch_scope()
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each measure, and tenure, does to the weekly odds of churn over the whole panel."""
     layout = encoding.FeatureLayout((*MEASURES, "tenure"))
@@ -62,46 +69,55 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     if all(class_counts(panel).first()):
         terms = LogisticModel.fit(panel, layout).coefficients(spark)
     else:
-        terms = local_frame(spark, [(term, None) for term in (*layout.names, "intercept")], "term string, coefficient double")
+        terms = local_frame(
+            spark, [(term, None) for term in (*layout.names, "intercept")], "term string, coefficient double"
+        )
     return terms.select("term", "coefficient", F.exp("coefficient").alias("odds_ratio"))
 
 
+@scratch_scope()
 def logistic_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test row, scored and classified by the logistic baseline."""
     workspace = Workspace.fresh(spark, "logistic_benchmark")
     return classifiers.train_classifier("logistic", inputs.design(data_dir, workspace), workspace)
 
 
+@scratch_scope()
 def forest_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test row, scored and classified by the benchmark forest."""
     workspace = Workspace.fresh(spark, "forest_benchmark")
     return classifiers.train_classifier("forest", inputs.design(data_dir, workspace), workspace)
 
 
+@scratch_scope()
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """All features, ranked by their importance in the benchmark forest."""
     workspace = Workspace.fresh(spark, "forest_feature_importance")
     return classifiers.rank_forest_features(inputs.design(data_dir, workspace), workspace)
 
 
+@scratch_scope()
 def boosted_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every train and test row, scored and classified by the final boosted model, which is saved."""
     workspace = Workspace.fresh(spark, "boosted_churn_model")
     return classifiers.train_classifier("boosted", inputs.design(data_dir, workspace), workspace)
 
 
+@scratch_scope()
 def boosted_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """47 random settings of the boosted model by cross-validated AUC. The best is refitted and saved."""
     workspace = Workspace.fresh(spark, "boosted_random_search")
     return classifiers.tune_boosted_model(inputs.design(data_dir, workspace), workspace)
 
 
+@scratch_scope()
 def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three classifiers side by side, on train and on test."""
     workspace = Workspace.fresh(spark, "classifier_report")
     return classifiers.compare_classifiers(inputs.design(data_dir, workspace), workspace)
 
 
+@scratch_scope()
 def at_risk_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's riders, ranked in each city by the saved boosted model's chance that they churn."""
     workspace = Workspace.fresh(spark, "at_risk_riders")

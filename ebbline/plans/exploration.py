@@ -9,7 +9,7 @@ from ebbline.operators.loading import pseudonymize_riders
 from ebbline.plans import inputs
 from ebbline.schemas import COMPONENT_INPUTS, COMPONENT_SCORES, PERIOD, VARIATION_FEATURES
 from ebbline.sources.tables import read_table
-from ebbline.storage.scratch import materialize
+from ebbline.storage.scratch import materialize, scratch_scope
 from ebbline.storage.workspace import Workspace
 
 # Customers order only once or twice a year, so their churn takes a much longer silence than a rider's.
@@ -46,7 +46,9 @@ def churn_odds_by_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of deliveries, hours and tenure for each class."""
-    return exploration.class_box_stats(inputs.history(spark, data_dir), ["completed_deliveries", "working_hours", "tenure"])
+    return exploration.class_box_stats(
+        inputs.history(spark, data_dir), ["completed_deliveries", "working_hours", "tenure"]
+    )
 
 
 def tenure_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +73,7 @@ def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.scatter_grid(fit_components(rows).project(rows, COMPONENT_SCORES), pairs, ["label"])
 
 
+@scratch_scope()
 def churn_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first look at churn, and return its shares overall and by week, country and tier."""
     needed = (*PERIOD, "country_code", "batch_number", "completed_deliveries", "working_hours", "label")
@@ -78,6 +81,9 @@ def churn_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.explore_churn(labelled, Workspace.fresh(spark, "churn_exploration_report"))
 
 
+@scratch_scope()
 def feature_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store how the features separate the classes, and return churn by tenure and by decile."""
-    return exploration.explore_features(inputs.features(spark, data_dir), Workspace.fresh(spark, "feature_exploration_report"))
+    return exploration.explore_features(
+        inputs.features(spark, data_dir), Workspace.fresh(spark, "feature_exploration_report")
+    )

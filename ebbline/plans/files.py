@@ -7,7 +7,9 @@ from ebbline.jobs.incremental import ActivityStore
 from ebbline.jobs.study import run_study
 from ebbline.plans import inputs
 from ebbline.sources.csv_folder import ACTIVITY_LAYOUT, audit_csv_folder
+from ebbline.sources.inference import profile_csv_columns
 from ebbline.sources.tables import read_table
+from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.workspace import Workspace
 
 
@@ -28,12 +30,21 @@ def activity_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_csv_folder(spark, inputs.export_folder(spark, data_dir, "activity_files"), ACTIVITY_LAYOUT)
 
 
+def activity_file_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column that the activity exports hold, declared or not, with the type that its values suggest."""
+    return profile_csv_columns(spark, inputs.export_folder(spark, data_dir, "activity_files"))
+
+
+@scratch_scope()
 def load_extract_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the exports' rows of listed riders, under their pseudonyms."""
     workspace = Workspace.fresh(spark, "load_extract_folder")
-    return ingest.store_loaded_activity(ingest.read_exports(*inputs.export_folders(spark, data_dir), workspace), workspace)
+    return ingest.store_loaded_activity(
+        ingest.read_exports(*inputs.export_folders(spark, data_dir), workspace), workspace
+    )
 
 
+@scratch_scope()
 def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the exports into the stored activity, and show what happened to each rider-week."""
     store = ActivityStore(Workspace.fresh(spark, "merge_extracts"))
@@ -41,12 +52,14 @@ def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.merge_files(inputs.export_folder(spark, data_dir, "activity_files"), "exports")
 
 
+@scratch_scope()
 def files_to_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature panel of the exports alone."""
     workspace = Workspace.fresh(spark, "files_to_feature_panel")
     return ingest.files_to_feature_panel(*inputs.export_folders(spark, data_dir), workspace)
 
 
+@scratch_scope()
 def churn_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on the exports, and return each model's AUC or concordance per split."""
     return run_study(spark, *inputs.export_folders(spark, data_dir), Workspace.fresh(spark, "churn_study_run").folder)

@@ -5,6 +5,9 @@ from pyspark.sql import types as T
 from ebbline.plans.panels_sql import FINITE_WEEKS, NEWEST_FIRST, loaded_from
 from ebbline.schemas import ACTIVITY_EXPORT
 
+_MISSING = "('', 'NA', 'NaN', 'nan', 'NULL')"
+_NUMBER = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
+
 
 def _lines_of(archive: str) -> str:
     """Each non-empty line as `fields`, with its `number` in the file and the header's `names`."""
@@ -27,7 +30,7 @@ from parted window file as (partition by file_name order by place)
 
 def _text(name: str) -> str:
     field = f"fields[list_position(names, '{name}')]"
-    return f"if({field} in ('', 'NA', 'NaN', 'nan', 'NULL'), null, {field})"
+    return f"if({field} in {_MISSING}, null, {field})"
 
 
 def _value(column: T.StructField) -> str:
@@ -35,7 +38,7 @@ def _value(column: T.StructField) -> str:
     if isinstance(column.dataType, T.StringType):
         return text
     number = f"try_cast({text} as double)"
-    valid = rf"regexp_full_match({text}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') and isfinite({number})"
+    valid = f"regexp_full_match({text}, {_NUMBER}) and isfinite({number})"
     if isinstance(column.dataType, T.DoubleType):
         return f"if({valid}, {number}, null)"
     return f"if({valid} and {number} % 1 = 0, try_cast({text} as {column.dataType.simpleString()}), null)"
@@ -77,6 +80,27 @@ select file_name, good_lines, bad_lines,
 from per_file
 """
 
+ACTIVITY_FILE_COLUMNS = rf"""
+with cells as (
+    select file_name, column_name, if(is_data and field not in {_MISSING}, field, null) as text,
+           regexp_full_match(text, {_NUMBER}) and isfinite(try_cast(text as double)) as is_number,
+           regexp_full_match(text, '\d\d\d\d-\d\d-\d\d') and try_cast(text as date) >= '0001-01-01' as is_date
+    from (
+        select file_name, fields <> names as is_data, unnest(names) as column_name, unnest(fields) as field
+        from ({_lines_of("activity_files")}) where number = 1 or {_IS_RECORD}
+    )
+)
+select column_name, count(distinct file_name) as files, count(text) as n_values,
+       case when n_values = 0 then 'string'
+            when count(*) filter (is_number) >= 0.99 * n_values
+                then if(bool_and(try_cast(text as double) % 1 = 0) filter (is_number), 'bigint', 'double')
+            when count(*) filter (is_date) >= 0.99 * n_values then 'date' else 'string' end as type,
+       n_values - case type when 'string' then n_values when 'date' then count(*) filter (is_date)
+                            else count(*) filter (is_number) end as misfits
+from cells
+group by column_name
+"""
+
 LOADED_EXPORTS = loaded_from(ACTIVITY_FILE_ROWS, FIRST_ORDER_FILE_ROWS)
 
 MERGED_ACTIVITY = f"""

@@ -49,5 +49,8 @@ def export_folders(spark: SparkSession, data_dir: str) -> list[str]:
     """The folders of the activity exports and of the lookup exports."""
     return concurrently(
         spark,
-        [lambda: export_folder(spark, data_dir, "activity_files"), lambda: export_folder(spark, data_dir, "first_order_files")],
+        [
+            lambda: export_folder(spark, data_dir, "activity_files"),
+            lambda: export_folder(spark, data_dir, "first_order_files"),
+        ],
     )

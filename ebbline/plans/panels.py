@@ -14,6 +14,7 @@ from ebbline.operators.quantiles import exact_quantiles, with_approx_quantile_bu
 from ebbline.operators.scaling import Scaling
 from ebbline.plans import inputs
 from ebbline.schemas import COMPONENT_INPUTS, PEER_GROUP, ROW_KEY
+from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.workspace import Workspace
 
 # A refresh takes in the rows that were exported in this many last days.
@@ -25,6 +26,7 @@ def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_loaded_activity(inputs.activity(spark, data_dir), Workspace.fresh(spark, "load_activity"))
 
 
+@scratch_scope()
 def clean_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one dated row per rider and active week, with profiles from before and after."""
     return panel.store_cleaned_panel(inputs.activity(spark, data_dir), Workspace.fresh(spark, "clean_activity"))
@@ -36,6 +38,7 @@ def label_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace.fresh(spark, "label_churn").store("labelled_panel", lambda: labelled)
 
 
+@scratch_scope()
 def refresh_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled panel as of four weeks ago, bring it up to date, and list the labels that changed."""
     workspace = Workspace.fresh(spark, "refresh_churn_labels")
@@ -96,6 +99,7 @@ def minmax_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return Scaling.fit(rows, list(outputs.values())).minmax(rows, outputs).select(*ROW_KEY, *outputs)
 
 
+@scratch_scope()
 def pca_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three principal components of the measures and effort features, and what they explain."""
     return panel.fit_components(inputs.history_columns(spark, data_dir, *COMPONENT_INPUTS)).summary(spark)
@@ -107,6 +111,7 @@ def pca_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.fit_components(rows).project(rows, schemas.COMPONENT_SCORES).drop(*COMPONENT_INPUTS)
 
 
+@scratch_scope()
 def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the panel with all features, and its principal components."""
     return panel.store_feature_panel(lambda: inputs.history(spark, data_dir), Workspace.fresh(spark, "feature_panel"))

@@ -47,7 +47,9 @@ def weekly_mean_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct riders who delivered in each year and city."""
     worked = read_table(spark, data_dir, "rider_weeks").where(is_active()).where("rider_id is not null")
-    return profiling.approx_distinct(worked.fillna(0, subset="city_id"), "rider_id", ["year", "city_id"], "active_rows", "riders")
+    return profiling.approx_distinct(
+        worked.fillna(0, subset="city_id"), "rider_id", ["year", "city_id"], "active_rows", "riders"
+    )
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

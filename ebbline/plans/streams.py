@@ -6,6 +6,7 @@ from ebbline.jobs.ingest import read_first_order_files
 from ebbline.plans import backtests, inputs
 from ebbline.schemas import TABLES
 from ebbline.sources.tables import read_table, table_path
+from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.workspace import Workspace
 from ebbline.streaming import activity
 from ebbline.streaming.runner import csv_line_stream, parquet_stream
@@ -16,6 +17,7 @@ def _arriving(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return parquet_stream(spark, table_path(data_dir, table), TABLES[table])
 
 
+@scratch_scope()
 def stream_load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the folder of activity exports, and append each file's pseudonymised rows exactly once."""
     workspace = Workspace.fresh(spark, "stream_load_extracts")
@@ -43,6 +45,7 @@ def stream_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.track_churn_events(_arriving(spark, data_dir, "rider_weeks"), lookup, workspace).drain()
 
 
+@scratch_scope()
 def stream_score_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify scores as they arrive, and keep each model's weekly alerts, failures and errors."""
     workspace = Workspace.fresh(spark, "stream_score_monitor")

@@ -18,11 +18,13 @@ from ebbline.schemas import COVARIATES
 from ebbline.session import concurrently
 from ebbline.settings import SurvivalSettings
 from ebbline.sources.tables import read_table
+from ebbline.storage.scratch import materialize, scratch_scope
 from ebbline.storage.workspace import Workspace
 
 _SETTINGS = SurvivalSettings()
 
 
+@scratch_scope()
 def survival_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per rider: time observed, whether they churned, and their first three weeks."""
     return Workspace.fresh(spark, "survival_table").store("survival_table", lambda: inputs.riders(spark, data_dir))
@@ -35,7 +37,9 @@ def survival_split(spark: SparkSession, data_dir: str) -> DataFrame:
     def draw(seed: int) -> DataFrame:
         return survival.split_table(riders, seed).select(F.lit(seed).alias("seed"), "*")
 
-    return union_by_name(*concurrently(spark, [partial(draw, _SETTINGS.base_seed), partial(draw, _SETTINGS.tuned_seed)]))
+    return union_by_name(
+        *concurrently(spark, [partial(draw, _SETTINGS.base_seed), partial(draw, _SETTINGS.tuned_seed)])
+    )
 
 
 def survival_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +75,7 @@ def kaplan_meier_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.kaplan_meier(riders, ["city_id"])
 
 
+@scratch_scope()
 def cox_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each early covariate changes the hazard. The stored `fit_status` says why values are null."""
     fit = CoxFit.fit(inputs.riders(spark, data_dir), COVARIATES)
@@ -78,35 +83,55 @@ def cox_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.summary(spark)
 
 
+@scratch_scope()
 def cox_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpenalised Cox model as a whole: likelihood, AIC, likelihood-ratio test and concordance."""
-    return survival.fit_plain_cox(inputs.riders(spark, data_dir), Workspace.fresh(spark, "cox_fit_statistics")).drop("status")
+    return survival.fit_plain_cox(
+        inputs.riders(spark, data_dir), Workspace.fresh(spark, "cox_fit_statistics")
+    ).drop("status")
 
 
+@scratch_scope()
 def coxnet_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised coefficients over 100 falling penalties, which shows what enters the model first."""
     return PenaltyPath.fit(inputs.riders(spark, data_dir), COVARIATES).to_frame(spark).drop("center", "spread")
 
 
+@scratch_scope()
 def coxnet_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold concordance of each penalty, with the best marked."""
     split = survival.split_table(inputs.riders(spark, data_dir), _SETTINGS.tuned_seed)
     return survival.cross_validate(split).to_frame(spark)
 
 
+@scratch_scope()
 def cox_base_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rider's risk under the unscaled elastic net, which is stored with its assessment."""
     return survival.fit_base_model(inputs.riders(spark, data_dir), Workspace.fresh(spark, "cox_base_model"))
 
 
+def survival_curves_by_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test riders' mean survival curve under each of the base model's five largest penalties, with its range."""
+    split = materialize(survival.split_table(inputs.riders(spark, data_dir), _SETTINGS.base_seed))
+    path = PenaltyPath.fit(split.where("split = 'train'"), COVARIATES, _SETTINGS.base_path).to_frame(spark)
+    predicted = survival.curves_by_penalty(split, path, F.col("split") == "test", _SETTINGS.curve_weeks)
+    return predicted.groupBy("step", "alpha", "week").agg(
+        F.avg("survival").alias("mean_survival"), F.min("survival").alias("lowest"), F.max("survival").alias("highest")
+    )
+
+
+@scratch_scope()
 def cox_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rider's risk under the cross-validated elastic net, which is stored with its assessment."""
     return survival.fit_tuned_model(inputs.riders(spark, data_dir), Workspace.fresh(spark, "cox_tuned_model"))
 
 
+@scratch_scope()
 def survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole survival study, and return each Cox model's concordance per split."""
-    return survival.study_survival(inputs.activity(spark, data_dir).with_history(), Workspace.fresh(spark, "survival_report"))
+    return survival.study_survival(
+        inputs.activity(spark, data_dir).with_history(), Workspace.fresh(spark, "survival_report")
+    )
 
 
 def apply_hazard_models(spark: SparkSession, data_dir: str) -> DataFrame:

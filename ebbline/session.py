@@ -36,6 +36,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def cores(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session is tuned to spread a large shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

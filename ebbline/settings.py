@@ -131,6 +131,8 @@ class StudySettings:
     panel: PanelRules = PanelRules()
     classifiers: ClassifierSettings = ClassifierSettings()
     survival: SurvivalSettings = SurvivalSettings()
+    # Study survival only on the riders that balancing keeps. All of them churned, so none is censored.
+    survival_of_balanced_riders: bool = False
 
 
 def overridden(settings: Settings, changes: Mapping[str, Any]) -> Settings:

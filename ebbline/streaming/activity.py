@@ -39,7 +39,9 @@ def upsert_activity(weeks: DataFrame, workspace: Workspace) -> TableStream:
     return TableStream(weeks, store.upsert, store.table)
 
 
-def track_churn_events(weeks: DataFrame, lookup: DataFrame, workspace: Workspace, rules: PanelRules = PanelRules()) -> TableStream:
+def track_churn_events(
+    weeks: DataFrame, lookup: DataFrame, workspace: Workspace, rules: PanelRules = PanelRules()
+) -> TableStream:
     """Keep `churn_events` current: silence creates them as the horizon moves, and late rows can withdraw them."""
     store = LabelStore(workspace, lookup, rules, "churn_events", partial(churn_events, entity="rider_key"))
     return TableStream(weeks, store.apply, store.table)
@@ -65,7 +67,9 @@ def _unseen_rows(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """A repeat has the export time of its original, so Parquet's statistics skip most of the history."""
     first, last = batch.agg(F.min("exported_at").cast("string"), F.max("exported_at").cast("string")).first()
     bounds = [F.lit(time).cast("timestamp_ntz") for time in (first, last)]
-    return join_null_safe(batch.distinct(), seen.where(F.col("exported_at").between(*bounds)), batch.columns, "left_anti")
+    return join_null_safe(
+        batch.distinct(), seen.where(F.col("exported_at").between(*bounds)), batch.columns, "left_anti"
+    )
 
 
 def _totals(rows: DataFrame) -> DataFrame:

@@ -194,6 +194,9 @@ def _orders(draw: random.Random) -> list[dict]:
         return datetime(1995, 1, 1) + timedelta(weeks=13 * draw.randrange(30), hours=draw.randrange(170))
 
     return [
-        {"o_custkey": draw.choice([None, 1, 1, *[draw.randrange(60)] * 4]), "o_orderdate": draw.choice([None, *[moment()] * 9])}
+        {
+            "o_custkey": draw.choice([None, 1, 1, *[draw.randrange(60)] * 4]),
+            "o_orderdate": draw.choice([None, *[moment()] * 9]),
+        }
         for _ in range(600)
     ]

@@ -27,7 +27,9 @@ def planted():
 
 @pytest.fixture(scope="module")
 def table(spark, planted):
-    listed = [(index, index % 3, *x, int(duration), bool(event)) for index, (x, duration, event) in enumerate(zip(*planted))]
+    listed = [
+        (index, index % 3, *x, int(duration), bool(event)) for index, (x, duration, event) in enumerate(zip(*planted))
+    ]
     ddl = f"id int, fold int, {' double, '.join(NAMES)} double, duration int, event boolean"
     return local_frame(spark, listed, ddl).selectExpr("*", "0.1D as constant")
 
@@ -47,7 +49,9 @@ def test_the_fit_maximises_efrons_likelihood_and_skips_constants(spark, planted,
     fit = CoxFit.fit(table, ["constant", *NAMES])
     summary = fit.summary(spark).toPandas().set_index("covariate")
     assert fit.degrees == 4 and summary.loc["constant"].isna().all()
-    value, gradient, information = brute_force.cox_likelihood(*planted, summary.coefficient[NAMES].to_numpy(), efron=True)
+    value, gradient, information = brute_force.cox_likelihood(
+        *planted, summary.coefficient[NAMES].to_numpy(), efron=True
+    )
     errors = np.sqrt(np.diag(np.linalg.inv(information)))
     assert fit.log_likelihood == pytest.approx(value, rel=1e-12)
     np.testing.assert_allclose(np.linalg.solve(information, gradient) / errors, 0, atol=1e-7)
@@ -66,7 +70,12 @@ def test_very_many_ties_are_summed_without_a_term_for_each(count):
 
 @pytest.mark.parametrize(
     "change, rows_kept",
-    [("2 * up + 1", "true"), ("-duration", "true"), ("int(id = 0 and not event or duration > 21 and not event)", "true"), ("down", "not event")],
+    [
+        ("2 * up + 1", "true"),
+        ("-duration", "true"),
+        ("int(id = 0 and not event or duration > 21 and not event)", "true"),
+        ("down", "not event"),
+    ],
     ids=["collinear", "perfectly_ordered", "rare_and_never_churning", "no_events"],
 )
 def test_a_likelihood_without_a_unique_maximum_is_reported(spark, table, caplog, change, rows_kept):
@@ -77,13 +86,21 @@ def test_a_likelihood_without_a_unique_maximum_is_reported(spark, table, caplog,
 
 
 @pytest.mark.parametrize(
-    "statistic, degrees, tail", [(3.841459, 1, 0.05), (9.210340, 2, 0.01), (16.918978, 9, 0.05), (2.732637, 8, 0.95), (1e7, 9, 0)]
+    "statistic, degrees, tail", [
+        (3.841459, 1, 0.05),
+        (9.210340, 2, 0.01),
+        (16.918978, 9, 0.05),
+        (2.732637, 8, 0.95),
+        (1e7, 9, 0),
+    ]
 )
 def test_chi_squared_tails_equal_the_tables(statistic, degrees, tail):
     assert chi_squared_tail(statistic, degrees) == pytest.approx(tail, abs=1e-7)
 
 
-@pytest.mark.parametrize("settings", [PathSettings(steps=12), PathSettings(0.99, 0.0001, 12, standardize=False)], ids=["scaled", "unscaled"])
+@pytest.mark.parametrize(
+    "settings", [PathSettings(steps=12), PathSettings(0.99, 0.0001, 12, standardize=False)], ids=["scaled", "unscaled"]
+)
 def test_every_point_of_a_path_meets_the_conditions_of_an_optimum(planted, table, settings):
     x, durations, events = planted
     x = (x - x.mean(axis=0)) / (x.std(axis=0) if settings.standardize else 1)

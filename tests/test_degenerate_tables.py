@@ -16,6 +16,7 @@ QUERIES = [
 
 ROWS_WITHOUT_DATA = {
     files.churn_study_run: 11,
+    classifiers.balancing_funnel: 3,
     classifiers.boosted_random_search: 47,
     classifiers.classifier_report: 6,
     classifiers.forest_feature_importance: 23,
@@ -46,7 +47,9 @@ def test_classifiers_are_null_when_every_train_row_is_churn(spark, tmp_path):
     one_week_only = [week(rider, 2021, 1) for rider in range(29)]
     dropped_by_balancing = [week(rider, 2021, n) for rider in range(29, 39) for n in (1, 2, 3, 20, 21)]
     weeks = one_week_only + dropped_by_balancing
-    data_dir = write_tables(tmp_path, rider_weeks=weeks, rider_first_orders=[{"rider_id": rider} for rider in range(39)])
+    data_dir = write_tables(
+        tmp_path, rider_weeks=weeks, rider_first_orders=[{"rider_id": rider} for rider in range(39)]
+    )
     outcomes = run_queries(spark, [classifiers.classifier_report, classifiers.at_risk_riders], data_dir)
     report, listed = (outcome.result().to_pandas() for outcome in outcomes.values())
     assert sorted(report.n_rows) == [1, 1, 1, 28, 28, 28] and (report.churn_share == 1).all()
@@ -56,7 +59,9 @@ def test_classifiers_are_null_when_every_train_row_is_churn(spark, tmp_path):
 
 def test_cox_models_are_null_when_nobody_churns(spark, tmp_path):
     weeks = [week(rider, 2021, n, completed_deliveries=rider) for rider in range(1, 15) for n in range(rider, 16)]
-    data_dir = write_tables(tmp_path, rider_weeks=weeks, rider_first_orders=[{"rider_id": rider} for rider in range(15)])
+    data_dir = write_tables(
+        tmp_path, rider_weeks=weeks, rider_first_orders=[{"rider_id": rider} for rider in range(15)]
+    )
     report = survival.survival_report(spark, data_dir).toPandas()
     assert sorted(report.riders) == [3, 3, 7, 7, 10] and not report.events.any()
     assert report[["concordance", "mean_auc"]].isna().all(axis=None)

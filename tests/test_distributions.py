@@ -10,7 +10,9 @@ VALUES = [1, 1, 1, 1, 2, 3, 5, 8, 13, 40]
 
 
 def grouped(spark, **groups):
-    return local_frame(spark, [(name, float(x)) for name, values in groups.items() for x in values], "g string, x double")
+    return local_frame(
+        spark, [(name, float(x)) for name, values in groups.items() for x in values], "g string, x double"
+    )
 
 
 def test_box_stats(spark):
@@ -82,7 +84,11 @@ def test_scaling_is_fitted_on_some_rows_and_applied_to_others(spark):
 def test_principal_components_equal_a_singular_value_decomposition(spark):
     random = np.random.default_rng(2)
     x = random.normal(size=(500, 4)) @ random.normal(size=(4, 4)) * [1, 10, 1e4, 1e-3] + 1e3
-    frame = local_frame(spark, [(index, *row, 7.0) for index, row in enumerate(x)], "id int, a double, b double, c double, d double, e double")
+    frame = local_frame(
+        spark,
+        [(index, *row, 7.0) for index, row in enumerate(x)],
+        "id int, a double, b double, c double, d double, e double",
+    )
     fitted = PrincipalComponents.fit(frame, Scaling.fit(frame, list("abcde")))
 
     z = (x - x.mean(axis=0)) / x.std(axis=0)

@@ -81,7 +81,9 @@ def score_counts(spark, source, data_dir, workspace):
         pytest.param(score_counts, "scored_weeks", streams_sql.SCORE_COUNTS, id="score_counts"),
     ],
 )
-def test_rows_may_arrive_in_any_order_and_the_stream_may_stop(spark, data_dir, workspace, tmp_path, make_stream, name, sql):
+def test_rows_may_arrive_in_any_order_and_the_stream_may_stop(
+    spark, data_dir, workspace, tmp_path, make_stream, name, sql
+):
     everything = pq.read_table(f"{data_dir}/{name}.parquet")
     order = random.Random(1).sample(range(len(everything)), len(everything))
     (inbox := tmp_path / "inbox").mkdir()

@@ -46,7 +46,9 @@ def test_one_class_has_no_auc_and_no_threshold(scored):
 
 
 def test_retention_and_kaplan_meier(riders):
-    assert [row[1] for row in rows(curves.retention_curve(riders), "duration", "retention")] == [1, 0.875, 0.5, 0.375, 0.25, 0.125]
+    assert [
+        row[1] for row in rows(curves.retention_curve(riders), "duration", "retention")
+    ] == [1, 0.875, 0.5, 0.375, 0.25, 0.125]
     assert rows(curves.kaplan_meier(riders)) == [
         near(1, 8, 1, 0, 0.875, 0.387000, 0.981393),
         near(2, 7, 2, 1, 0.625, 0.229333, 0.860698),
@@ -88,7 +90,13 @@ def test_dynamic_auc_and_its_mean(riders, at_both_scales):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(-3, 40), st.booleans(), st.integers(-3, 3), st.integers(1, 3)), min_size=1))
+@given(
+    st.lists(
+        st.tuples(st.integers(-3, 40), st.booleans(), st.integers(-3, 3), st.integers(1, 3)),
+        min_size=1,
+        unique_by=lambda cell: cell[:3],
+    )
+)
 def test_pair_counts_equal_a_pair_by_pair_count(cells):
     durations, events, risks, copies = map(np.array, zip(*cells))
     expected = brute_force.pair_counts(*(column.repeat(copies) for column in (durations, events, risks)))

@@ -20,19 +20,29 @@ def shuffle_keys(plan: str) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan)]
 
 
-@pytest.mark.parametrize("query", [panels.weekly_variation, panels.rolling_mean_deliveries, exploration.rider_lifetimes])
+@pytest.mark.parametrize(
+    "query", [panels.weekly_variation, panels.rolling_mean_deliveries, exploration.rider_lifetimes]
+)
 def test_activity_and_lookup_are_each_shuffled_once_from_raw_rows_to_features(plan_of, query):
     assert shuffle_keys(plan_of(query)) == ["rider_id", "rider_id"]
 
 
 def test_scans_read_only_what_they_need(plan_of):
-    assert "ReadSchema: struct<year:int,week:int,completed_deliveries:bigint>" in plan_of(quality.weekly_mean_deliveries)
+    assert "ReadSchema: struct<year:int,week:int,completed_deliveries:bigint>" in plan_of(
+        quality.weekly_mean_deliveries
+    )
     pushed = re.search("PushedFilters: .*", plan_of(backtests.baseline_hazard))[0]
     assert "EqualTo(split,train)" in pushed and "LessThan(risk,Infinity)" in pushed
 
 
 @pytest.mark.parametrize(
-    "query", [backtests.roc_curve, backtests.concordance_index, backtests.dynamic_auc, panels.peer_deciles, survival.apply_hazard_models]
+    "query", [
+        backtests.roc_curve,
+        backtests.concordance_index,
+        backtests.dynamic_auc,
+        panels.peer_deciles,
+        survival.apply_hazard_models,
+    ]
 )
 def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan_of(query))

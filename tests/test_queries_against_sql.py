@@ -74,6 +74,7 @@ STATED_IN_SQL = {
     files.read_activity_files: files_sql.ACTIVITY_FILE_ROWS,
     files.read_first_order_files: files_sql.FIRST_ORDER_FILE_ROWS,
     files.activity_file_audit: files_sql.ACTIVITY_FILE_AUDIT,
+    files.activity_file_columns: files_sql.ACTIVITY_FILE_COLUMNS,
     files.load_extract_folder: files_sql.LOADED_EXPORTS,
     files.merge_extracts: files_sql.MERGED_ACTIVITY,
     streams.stream_load_extracts: files_sql.LOADED_EXPORTS,
@@ -82,6 +83,7 @@ STATED_IN_SQL = {
     streams.stream_churn_events: streams_sql.CHURN_EVENTS,
     streams.stream_score_monitor: streams_sql.SCORE_COUNTS,
     classifiers.balance_classes: classifiers_sql.BALANCED_ROWS,
+    classifiers.balancing_funnel: classifiers_sql.BALANCING_FUNNEL,
     classifiers.category_levels: classifiers_sql.CATEGORY_LEVELS,
 }
 

@@ -4,7 +4,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ebbline.plans import backtests, backtests_sql, classifiers, classifiers_sql, exploration, files, panels, panels_sql, quality, survival, survival_sql
+from ebbline.plans import (
+    backtests,
+    backtests_sql,
+    classifiers,
+    classifiers_sql,
+    exploration,
+    files,
+    panels,
+    panels_sql,
+    quality,
+    survival,
+    survival_sql,
+)
 from ebbline.schemas import COMPONENT_INPUTS, COMPONENT_SCORES, COVARIATES, NUMERIC_FEATURES, ROW_KEY
 from tests import brute_force
 from tests.support import assert_same_table, run_queries, run_sql
@@ -24,6 +36,7 @@ QUERIES = [
     classifiers.stratified_folds,
     survival.cox_tuned_model,
     survival.cox_base_model,
+    survival.survival_curves_by_penalty,
     survival.coxnet_cross_validation,
     survival.coxnet_path,
     survival.cox_summary,
@@ -90,16 +103,24 @@ def test_the_feature_panel_holds_each_kind_of_feature(outcomes, small_tables, pa
 
 def test_scatter_grid(result):
     panel, grid = result(panels.feature_panel), result(exploration.scatter_grid)
-    axes = {"hours_deliveries": ("working_hours", "completed_deliveries"), "tenure_hours": ("tenure", "working_hours"), "components": ("pca_2", "pca_1")}
+    axes = {
+        "hours_deliveries": ("working_hours", "completed_deliveries"),
+        "tenure_hours": ("tenure", "working_hours"),
+        "components": ("pca_2", "pca_1"),
+    }
     for pair, (x, y) in axes.items():
         found = grid[grid.pair == pair].set_index(["label", "x_cell", "y_cell"]).n_rows
         assert found.to_dict() == np.floor(panel[["label", x, y]]).value_counts().to_dict()
 
 
 def test_every_job_uses_the_same_rider_split(result):
-    split, matrix, folds = map(result, (classifiers.rider_split, classifiers.design_matrix, classifiers.stratified_folds))
+    split, matrix, folds = map(
+        result, (classifiers.rider_split, classifiers.design_matrix, classifiers.stratified_folds)
+    )
     assert (split.split == "train").sum() == round(0.95 * len(split))
-    assert matrix.groupby(["rider_key", "split"]).size().to_dict() == split.set_index(["rider_key", "split"]).n_rows.to_dict()
+    assert matrix.groupby(
+        ["rider_key", "split"]
+    ).size().to_dict() == split.set_index(["rider_key", "split"]).n_rows.to_dict()
     assert (folds.fold.isna() == (matrix.split == "test")).all()
     assert np.ptp(pd.crosstab(folds.label, folds.fold).to_numpy(), axis=1).max() <= 1
     shares = result(classifiers.split_prevalence).set_index("split").churn_share
@@ -122,7 +143,9 @@ def test_logistic_models(result):
     indicators = np.eye(matrix.width[0] - 23)[matrix[["country_slot", "city_slot", "batch_slot"]]].sum(axis=1)
     x, train = np.column_stack([matrix[list(NUMERIC_FEATURES)], indicators]), matrix.split == "train"
     *weights, intercept = brute_force.logistic_weights(x[train], matrix.label[train].to_numpy())
-    np.testing.assert_allclose(result(classifiers.logistic_benchmark).score, 1 / (1 + np.exp(-x @ weights - intercept)), atol=1e-7)
+    np.testing.assert_allclose(
+        result(classifiers.logistic_benchmark).score, 1 / (1 + np.exp(-x @ weights - intercept)), atol=1e-7
+    )
 
     panel, terms = result(panels_sql.TENURE_PANEL), result(classifiers.logistic_coefficients)
     expected = brute_force.logistic_weights(panel[terms.term[:-1]].to_numpy(float), panel.label.to_numpy())
@@ -152,7 +175,9 @@ def test_the_unpenalised_cox_model(result, riders):
     np.testing.assert_allclose(summary.std_error**2, np.diag(np.linalg.inv(information)), rtol=1e-7)
     assert (statistics.riders, statistics.events, statistics.degrees) == (len(riders[0]), riders[2].sum(), 9)
     assert statistics.log_likelihood == pytest.approx(value)
-    assert statistics.concordance == pytest.approx(brute_force.concordance(*riders[1:], riders[0] @ summary.coefficient))
+    assert statistics.concordance == pytest.approx(
+        brute_force.concordance(*riders[1:], riders[0] @ summary.coefficient)
+    )
 
 
 def assert_optimal(x, durations, events, beta, alpha, l1_ratio):
@@ -188,11 +213,26 @@ def test_elastic_net_risks_come_from_the_optimum_on_the_train_riders(result, rid
         assert_optimal(*fitted, beta, 1e-4 * steepest / train.sum() / 0.99, 0.99)
 
 
+def test_curves_fan_out_from_the_nelson_aalen_curve_as_the_penalty_falls(result):
+    train = result(survival.cox_base_model).query("split == 'train'")
+    jumps = pd.Series(
+        {time: 1 / (train.duration >= time).sum() for time in train.duration}
+    )[train.duration[train.event]]
+    found = result(survival.survival_curves_by_penalty).set_index(["step", "week"]).sort_index()
+    np.testing.assert_allclose(
+        found.mean_survival[1], [np.exp(-jumps[jumps.index <= week].sum()) for week in range(1, 120)]
+    )
+    spread = (found.highest - found.lowest).groupby("step").max()
+    assert spread[1] == 0 and len(spread) == 5 and (spread.diff()[1:] > 0).all()
+
+
 def test_approximate_metrics(outcomes, small_tables):
     exact_auc = run_sql(backtests_sql.MODEL_AUC, small_tables).drop_columns("auc_gain")
     assert_same_table(outcomes[backtests.approx_roc_auc].result(), exact_auc, tolerance=0.001)
     estimates = outcomes[backtests.approx_concordance].result().drop_columns("events")
-    assert_same_table(estimates, run_sql(backtests_sql.CONCORDANCE, small_tables).select(estimates.column_names), tolerance=0.001)
+    assert_same_table(
+        estimates, run_sql(backtests_sql.CONCORDANCE, small_tables).select(estimates.column_names), tolerance=0.001
+    )
 
 
 def test_approximate_profiles(result):

@@ -14,7 +14,9 @@ def labelled(spark, *histories):
 
 def test_balancing_drops_non_churners_and_the_lowest_odds(spark):
     panel = labelled(spark, (0, 5), (1, 9), (1, 4), (1, 2), (2, 2), (1, 0))
-    assert rows(sampling.balanced_entities(panel, "rider", 0.2), "rider", "odds") == [(2, 0.25), (3, 0.5), (4, 1), (5, 1)]
+    assert rows(
+        sampling.balanced_entities(panel, "rider", 0.2), "rider", "odds"
+    ) == [(2, 0.25), (3, 0.5), (4, 1), (5, 1)]
 
 
 def test_equal_odds_everywhere_leave_nothing(spark):

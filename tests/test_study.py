@@ -73,7 +73,9 @@ def test_the_classifier_report_agrees_with_the_stored_rows(study):
         advantage = {t: (churned >= t).sum() * len(stayed) - (stayed >= t).sum() * len(churned) for t in train.score}
         assert line.threshold == max(advantage, key=lambda t: (advantage[t], t))
         assert (side.predicted == (side.score > line.threshold)).all()
-        assert [line.tn, line.fp, line.fn, line.tp] == np.bincount(2 * side.label + side.predicted, minlength=4).tolist()
+        assert [line.tn, line.fp, line.fn, line.tp] == np.bincount(
+            2 * side.label + side.predicted, minlength=4
+        ).tolist()
         assert (line.n_rows, line.churn_share) == (len(side), pytest.approx(side.label.mean()))
         assert line.auc_gain == pytest.approx(line.auc - report.auc["logistic", split])
 
@@ -82,7 +84,9 @@ def test_a_stopped_study_resumes_to_the_same_result_without_repeating_a_table(sp
     write = Table._write
 
     def failing_late(table, *arguments):
-        if table.folder.endswith(("boosted/auc", "forest/scored_rows", "cox_tuned/risks", "cox/model", "tenure_histogram")):
+        if table.folder.endswith(
+            ("boosted/auc", "forest/scored_rows", "cox_tuned/risks", "cox/model", "tenure_histogram")
+        ):
             raise InterruptedError
         return write(table, *arguments)
 
@@ -111,7 +115,9 @@ def test_the_saved_model_ranks_the_latest_weeks_riders(spark, study, folder):
 def test_the_search_saves_its_best_candidate(spark, study, folder):
     run(folder, "search", "unbroken", "search")
     search = Workspace(spark, str(folder / "search"))
-    assert search.read("best_settings").first().mean_auc == max(row.mean_auc for row in search.read("candidates").collect())
+    assert search.read("best_settings").first().mean_auc == max(
+        row.mean_auc for row in search.read("candidates").collect()
+    )
     assert search.read("model/nodes").select("tree").distinct().count() == 5
 
 
