@@ -41,9 +41,9 @@ def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """search the boosted model's settings on a study's train rows"""
-    matrices = Workspace(spark, args.study).child("classifiers")
-    design, settings = Design.load(matrices), args.settings.classifiers
-    run_id = run_id_for(spark, [matrices.table("train_matrix").folder], settings)
+    stored = Workspace(spark, args.study).child("classifiers")
+    design, settings = Design.load(stored), args.settings.classifiers
+    run_id = run_id_for(spark, [stored.table("matrices").folder], settings)
     return tune_boosted_model(design, Workspace(spark, args.output, run_id), settings).orderBy("position")
 
 

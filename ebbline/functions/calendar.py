@@ -29,7 +29,7 @@ def weeks_between(end: Column | str, start: Column | str) -> Column:
 
 def period_number() -> Column:
     """The `year` and `week` columns as one number that sorts by time, such as 202144."""
-    return F.expr("year * 100 + week")
+    return F.expr("year * 100L + week")
 
 
 def grid_slot(duration: Column, weeks: range) -> Column:

@@ -43,8 +43,9 @@ class Classifier:
     @classmethod
     def load(cls, workspace: Workspace) -> "Classifier":
         """Read what `train_classifier` saved in a workspace."""
-        chosen = workspace.read("threshold").first()
-        return cls(_load_model(workspace), chosen.threshold if chosen else None)
+        if workspace.table("model/features").last_tag() != workspace.table("threshold").last_tag():
+            raise ValueError(f"the training in {workspace.folder} is unfinished; resume it before scoring")
+        return cls(_load_model(workspace), _load_threshold(workspace))
 
     def classify(self, features: DataFrame) -> DataFrame:
         """Add `score` and `predicted` to rows of a feature panel."""
@@ -60,6 +61,11 @@ def _with_prediction(scored: DataFrame, threshold: float | None) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") > F.lit(threshold)).cast("int"))
 
 
+def _load_threshold(workspace: Workspace) -> float | None:
+    chosen = workspace.read("threshold").first()
+    return chosen.threshold if chosen else None
+
+
 def _load_model(workspace: Workspace) -> Model | None:
     saved = workspace.child("model")
     kind, fitted = saved.read("kind").first()
@@ -74,11 +80,11 @@ def fit_model(
     if saved.finished("kind"):
         return _load_model(workspace)
     model_class, setting = KINDS[kind]
+    saved.store("features", lambda: design.layout.to_frame(spark))
     model = None
     if design.has_both_classes():
         model = model_class.fit(design.train, design.layout, getattr(settings, setting))
         model.save(saved)
-    saved.store("features", lambda: design.layout.to_frame(spark))
     saved.store("kind", lambda: local_frame(spark, [(kind, model is not None)], "kind string, fitted boolean"))
     return model
 
@@ -94,19 +100,18 @@ def train_classifier(
     @cache
     def scores() -> DataFrame:
         model = fit_model(kind, design, workspace, settings)
-        return materialize(_with_score(design.rows(), model).select(*ROW_KEY, "split", "label", "score"))
+        return materialize(_with_score(design.rows, model).select(*ROW_KEY, "split", "label", "score"))
 
     by = ["split"]
     if not all(map(workspace.finished, ("train_roc", "auc", "threshold"))):
-        ranked = roc.rank_scores(scores(), by)
+        ranked = materialize(roc.rank_scores(scores(), by))
         on_train = ranked.where("split = 'train'")
         workspace.store_all(
             train_roc=lambda: roc.roc_curve(on_train, by),
             auc=lambda: roc.roc_auc(ranked, by),
             threshold=lambda: roc.youden_threshold(on_train, by),
         )
-    chosen = workspace.read("threshold").first()
-    threshold = chosen.threshold if chosen else None
+    threshold = _load_threshold(workspace)
     scored = workspace.store("scored_rows", lambda: _with_prediction(scores(), threshold))
 
     def evaluation() -> DataFrame:

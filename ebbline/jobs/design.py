@@ -21,18 +21,22 @@ class Design:
     """The stored matrices, their feature layout, and a `summary` with one row per split."""
 
     layout: FeatureLayout
-    train: DataFrame
-    test: DataFrame
+    rows: DataFrame
     summary: DataFrame
 
     @classmethod
     def load(cls, workspace: Workspace) -> "Design":
         """Read what `store_design` stored in a workspace."""
-        tables = map(workspace.read, ("train_matrix", "test_matrix", "split_summary"))
-        return cls(FeatureLayout.from_frame(workspace.read("features")), *tables)
+        layout = FeatureLayout.from_frame(workspace.read("features"))
+        return cls(layout, workspace.read("matrices").select(*_columns(layout)), workspace.read("split_summary"))
 
-    def rows(self) -> DataFrame:
-        return self.train.unionByName(self.test)
+    @property
+    def train(self) -> DataFrame:
+        return self.rows.where("split = 'train'")
+
+    @property
+    def test(self) -> DataFrame:
+        return self.rows.where("split = 'test'")
 
     def has_both_classes(self) -> bool:
         """Whether a classifier can be fitted on the train rows."""
@@ -53,28 +57,26 @@ def deal_folds(train: DataFrame, search: SearchSettings = SearchSettings()) -> D
 def store_design(
     features: DataFrame, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
 ) -> Design:
-    """Store `rider_split`, the ordered `features`, `train_matrix`, `test_matrix` and `split_summary`."""
+    """Store `rider_split`, the ordered `features`, the `matrices` with a folder per split, and `split_summary`."""
     spark = workspace.spark
     riders = workspace.store("rider_split", lambda: split_riders(features, settings))
     balanced = features.join(riders.select("rider_key", "split"), "rider_key")
     layout = FeatureLayout.from_frame(
         workspace.store("features", lambda: FeatureLayout.fit(balanced, NUMERIC_FEATURES, CATEGORIES).to_frame(spark))
     )
-    matrix = layout.encode(balanced).select(
-        *ROW_KEY,
-        row_key(*PERIOD, "rider_key").alias("row_key"),
-        "split",
-        "label",
-        *layout.numbers,
-        *layout.slot_columns,
-        F.lit(layout.width).alias("width"),
-    )
-    stored = workspace.store_all(
-        train_matrix=lambda: matrix.where("split = 'train'"),
-        test_matrix=lambda: matrix.where("split = 'test'"),
-        split_summary=lambda: summarize_splits(riders),
-    )
-    return Design(layout, stored["train_matrix"], stored["test_matrix"], stored["split_summary"])
+
+    def matrices() -> DataFrame:
+        traced = balanced.withColumns({"row_key": row_key(*PERIOD, "rider_key"), "width": F.lit(layout.width)})
+        return layout.encode(traced).select(*_columns(layout))
+
+    # Without rows, a partitioned write would leave no file to read the schema from.
+    rows = workspace.store("matrices", matrices, partition_by=["split"] if layout.levels else [])
+    summary = workspace.store("split_summary", lambda: summarize_splits(riders))
+    return Design(layout, rows.select(*_columns(layout)), summary)
+
+
+def _columns(layout: FeatureLayout) -> list[str]:
+    return [*ROW_KEY, "row_key", "split", "label", *layout.numbers, *layout.slot_columns, "width"]
 
 
 def summarize_splits(riders: DataFrame) -> DataFrame:

@@ -120,7 +120,9 @@ class LabelStore:
             complete = [period for period in worked if worked[period] and period < latest]
             horizon = start_of_week(*divmod(max(complete), 100)) if complete else None
             previous = self._horizons.read().first().horizon if last_tag else None
-            marks = local_frame(self._spark, [(latest, horizon, previous)], "latest int, horizon date, previous date")
+            marks = local_frame(
+                self._spark, [(latest, horizon, previous)], "latest bigint, horizon date, previous date"
+            )
             self._horizons.replace(marks, tag)
         return self._horizons.read().first()
 

@@ -5,7 +5,6 @@ the model-sized results in a tree. A boosted model takes about a thousand such p
 DataFrame query for each would cost more than running it, so this one module works on an RDD.
 """
 
-import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -64,12 +63,7 @@ class RowBlocks:
 
     def sum(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: the arrays that `measure` returns for each block, added up by key."""
-
-        def measure_block(block: Block) -> Sums:
-            _spare_imports_from_collection()
-            return measure(block)
-
-        sums = self._rdd.map(measure_block).treeAggregate({}, _add, _add, self._tree_depth)
+        sums = self._rdd.map(measure).treeAggregate({}, _add, _add, self._tree_depth)
         self._release(keep_checkpoints=1)
         return sums
 
@@ -133,9 +127,3 @@ def _add(left: Sums, right: Sums) -> Sums:
         for key in left.keys() & right.keys()
     }
     return {**left, **right, **shared}
-
-
-def _spare_imports_from_collection() -> None:
-    """PySpark collects garbage after every task, and walking the imported modules takes longer than a pass."""
-    if not gc.get_freeze_count():
-        gc.freeze()

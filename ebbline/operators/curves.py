@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.calendar import grid_slot, grid_week
 from ebbline.functions.numeric import Z_95, is_finite
 from ebbline.operators.joins import join_lookup
+from ebbline.session import shuffle_tasks
 from ebbline.storage.scratch import materialize
 
 
@@ -92,8 +93,10 @@ def survival_curves(risks: DataFrame, baseline: DataFrame, by: Sequence[str], ke
         .where("size(steps) > 0")
         .selectExpr(*by, f"transform(sequence(0, {len(weeks) - 1}), index -> {reached}) as hazards")
     )
+    # Each rider turns into a row per week, so riders are spread more thinly than their own size asks for.
+    spread = rated_rows(risks).repartition(shuffle_tasks(risks.sparkSession), key)
     return (
-        join_lookup(rated_rows(risks), materialize(hazards), by)
+        join_lookup(spread, materialize(hazards), by)
         .select(*by, key, F.exp("risk").alias("relative"), "hazards")
         .select(*by, key, "relative", F.posexplode("hazards").alias("slot", "hazard"))
         .select(

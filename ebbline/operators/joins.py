@@ -11,8 +11,7 @@ from ebbline.session import shuffle_tasks
 
 BROADCAST_SETTING = "spark.ebbline.broadcast.maxBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-
-_COPIES_PER_STEP = 4096
+COPIES_PER_STEP = 1024
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -72,17 +71,18 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return join_null_safe(left.drop("_salts"), right.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
-def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
-    """Each row as often as its column `copies` says, in two steps so that no array grows large."""
-    wanted = F.col(copies)
-    starts = F.sequence(F.lit(0), wanted - 1, F.lit(_COPIES_PER_STEP))
-    in_step = F.least(wanted - F.col("_start"), F.lit(_COPIES_PER_STEP)).cast("int")
-    return (
-        df.where(wanted > 0)
-        .withColumn("_start", F.explode(starts))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_step)))
-        .drop(copies, "_start", "_copy")
-    )
+def repeat_rows(df: DataFrame, copies: str, spread: bool = False) -> DataFrame:
+    """Each row as often as its column `copies` says, in two steps so that no array grows large.
+
+    With `spread`, a shuffle between the steps divides the copies of one row among many tasks.
+    """
+    starts = F.expr(f"explode(sequence(0, {copies} - 1, {COPIES_PER_STEP}))")
+    steps = df.where(F.col(copies) > 0).withColumn("_start", starts)
+    if spread:
+        steps = steps.withColumn("_origin", F.spark_partition_id())
+        steps = steps.repartition(shuffle_tasks(df.sparkSession), *steps.columns).drop("_origin")
+    each_copy = F.expr(f"explode(array_repeat(0, int(least({copies} - _start, {COPIES_PER_STEP}))))")
+    return steps.withColumn("_copy", each_copy).drop(copies, "_start", "_copy")
 
 
 def union_by_name(*frames: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.identity import pseudonymize
 from ebbline.functions.numeric import finite_or
-from ebbline.operators.joins import join_lookup, repeat_rows
+from ebbline.operators.joins import COPIES_PER_STEP, join_lookup, repeat_rows
+from ebbline.storage.scratch import materialize
 
 
 def columns_of_type(df: DataFrame, *types: str) -> list[str]:
@@ -36,4 +37,6 @@ def lookup_copies(lookup: DataFrame) -> DataFrame:
 
 def match_lookup(weeks: DataFrame, lookup: DataFrame) -> DataFrame:
     """One activity row per matching lookup row: unlisted riders vanish, and those listed twice double."""
-    return repeat_rows(join_lookup(null_non_finite(weeks), lookup_copies(lookup), ["rider_id"]), "copies")
+    copies = materialize(lookup_copies(lookup))
+    flooded = not copies.where(F.col("copies") > COPIES_PER_STEP).isEmpty()
+    return repeat_rows(join_lookup(null_non_finite(weeks), copies, ["rider_id"]), "copies", spread=flooded)

@@ -7,16 +7,21 @@ summed on its own, and only the blocks' totals are carried across.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ebbline.operators.joins import join_null_safe
+from ebbline.functions.identity import seeded_hash
+from ebbline.operators.joins import join_lookup, join_null_safe
 from ebbline.session import shuffle_tasks
 from ebbline.storage.scratch import materialize
 
 BLOCK = "_block"
+MIN_BLOCK_ROWS = 100_000
 MAX_BLOCK_ROWS = 5_000_000
 
+_CARRIED = "_carried_"
+_POSITIONS = {"running__one": "position", "total__one": "group_size"}
+
 
 def ordered_blocks(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add `BLOCK`, a number that never falls along the order. Rows that tie in the order share a block.
@@ -49,42 +54,71 @@ def running_totals(
     `order` must tell the rows of a group apart: aggregate ties first, or end it with a key.
     """
     blocks = ordered_blocks(df, by, order)
-    in_block = Window.partitionBy(*by, BLOCK).orderBy(*order)
-    frames = {
-        "running": in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "total": in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-    }
-    sums = {f"{kind}_{name}": F.sum(name).over(frame) for kind, frame in frames.items() for name in values}
     tasks = block_count(blocks)
-    summed = blocks.repartitionById(tasks, BLOCK).withColumns(sums)
+    summed = _sums_within_blocks(blocks, tasks, by, order, values)
+    if tasks == 1:
+        return summed.drop(BLOCK)
+    # Only a block's first and last group can reach into other blocks: at most two rows per block.
+    carried = F.broadcast(_carried_sums(blocks, by, values))
+    return _with_carried_added(join_null_safe(summed, carried, [*by, BLOCK], "left"))
+
+
+def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Add `position`, which numbers each group's rows from 1 in a total order, and `group_size`."""
+    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
+    return counted.drop("_one").withColumnsRenamed(_POSITIONS)
+
+
+def with_random_position(df: DataFrame, by: Sequence[str], key: Sequence[str], seed: int) -> DataFrame:
+    """`with_position` in the order of a seeded hash of the unique key. `df` should be cheap to read again.
+
+    Hashes are uniform, so equal slices of their range make even blocks, and one shuffle is enough.
+    """
+    rows = df.count()
+    tasks = max(1, min(rows // MIN_BLOCK_ROWS, shuffle_tasks(df.sparkSession)), math.ceil(rows / MAX_BLOCK_ROWS))
+    drawn = df.withColumns({"_one": F.lit(1), "_draw": seeded_hash(seed, *key)})
+    blocks = drawn.withColumn(BLOCK, F.expr(f"int((_draw / pow(2, 64) + 0.5D) * {tasks})"))
+    counted = _sums_within_blocks(blocks, tasks, by, ["_draw", *key], ["_one"])
     if tasks > 1:
-        # Only a block's first and last group can reach into other blocks: at most two rows per block.
-        carried = F.broadcast(_carried_sums(blocks, by, values))
-        summed = join_null_safe(summed, carried, [*by, BLOCK], "left").withColumns(
-            {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}
-        )
-    return summed.select(*df.columns, *sums)
+        carried = materialize(_carried_sums(blocks, by, ["_one"]))
+        counted = _with_carried_added(join_lookup(counted, carried, [*by, BLOCK], "left"))
+    return counted.withColumnsRenamed(_POSITIONS).select(*df.columns, *_POSITIONS.values())
+
+
+def _sums_within_blocks(
+    blocks: DataFrame, tasks: int, by: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
+) -> DataFrame:
+    in_block = Window.partitionBy(*by, BLOCK).orderBy(*order)
+    return blocks.repartitionById(tasks, BLOCK).withColumns(_sums(in_block, values))
 
 
 def _carried_sums(blocks: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
     """For each block of a group that spans several: the sums over its earlier, and its other, blocks."""
-    group = Window.partitionBy(*by).orderBy(BLOCK)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = _sums(Window.partitionBy(*by).orderBy(BLOCK), values)
     carried = {
-        f"_carried_{kind}_{name}": F.sum(name).over(frame) - F.col(name)
-        for kind, frame in (("running", group), ("total", whole))
+        f"{_CARRIED}{kind}_{name}": sums[f"{kind}_{name}"] - F.col(name)
+        for kind in ("running", "total")
         for name in values
     }
     return (
         blocks.groupBy(*by, BLOCK)
         .agg(*[F.sum(name).alias(name) for name in values])
-        .withColumns({**carried, "_blocks": F.count("*").over(whole)})
+        .withColumns({**carried, "_blocks": F.count("*").over(Window.partitionBy(*by))})
         .where("_blocks > 1")
         .select(*by, BLOCK, *carried)
     )
 
 
-def with_position(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `position`, which numbers each group's rows from 1 in a total order, and `group_size`."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), by, order, ["_one"])
-    return counted.drop("_one").withColumnsRenamed({"running__one": "position", "total__one": "group_size"})
+def _sums(ordered: WindowSpec, values: Sequence[str]) -> dict[str, Column]:
+    ends = {"running": Window.currentRow, "total": Window.unboundedFollowing}
+    return {
+        f"{kind}_{name}": F.sum(name).over(ordered.rowsBetween(Window.unboundedPreceding, end))
+        for kind, end in ends.items()
+        for name in values
+    }
+
+
+def _with_carried_added(joined: DataFrame) -> DataFrame:
+    carried = {name.removeprefix(_CARRIED): name for name in joined.columns if name.startswith(_CARRIED)}
+    added = {name: F.expr(f"`{name}` + coalesce(`{other}`, 0)") for name, other in carried.items()}
+    return joined.withColumns(added).drop(BLOCK, *carried.values())

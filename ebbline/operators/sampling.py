@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.functions.identity import seeded_hash
 from ebbline.functions.numeric import exact_share
 from ebbline.operators.churn_tables import entity_odds
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.quantiles import above_quantile
-from ebbline.operators.ranking import with_position
+from ebbline.operators.ranking import with_random_position
 from ebbline.storage.scratch import materialize
 
 
@@ -55,27 +54,23 @@ def _above_cut(odds: DataFrame, quantile: float) -> DataFrame:
     return above_quantile(odds.where("churn_rows > 0"), "odds", quantile)
 
 
-def _shuffled(df: DataFrame, key: Sequence[str], seed: int, by: Sequence[str] = ()) -> DataFrame:
-    return with_position(df.withColumn("_draw", seeded_hash(seed, *key)), by, ["_draw", *key])
-
-
 def split_by_train_share(df: DataFrame, key: Sequence[str], share: float, seed: int) -> DataFrame:
     """Add `split`: 'train' for share * n of the rows, rounded with halves to even, and 'test' for the rest."""
     fraction = exact_share(share)
-    shortfall = f"2 * group_size * {fraction.numerator} - (2 * position - 1) * {fraction.denominator}"
-    drawn = f"{shortfall} > 0 or {shortfall} = 0 and position % 2 = 0"
-    return _shuffled(df, key, seed).select(*df.columns, F.expr(f"if({drawn}, 'train', 'test') as split"))
+    # Has the sign of share * n - (position - 1/2).
+    room = f"2 * group_size * {fraction.numerator} - (2 * position - 1) * {fraction.denominator}"
+    side = f"if({room} > 0 or {room} = 0 and position % 2 = 0, 'train', 'test') as split"
+    return with_random_position(df, [], key, seed).select(*df.columns, F.expr(side))
 
 
 def split_by_test_share(df: DataFrame, key: Sequence[str], share: float, seed: int) -> DataFrame:
     """Add `split`: 'test' for share * n of the rows, rounded up, and 'train' for the rest."""
     fraction = exact_share(share)
-    drawn = f"(position - 1) * {fraction.denominator} < group_size * {fraction.numerator}"
-    return _shuffled(df, key, seed).select(*df.columns, F.expr(f"if({drawn}, 'test', 'train') as split"))
+    side = f"if((position - 1) * {fraction.denominator} < group_size * {fraction.numerator}, 'test', 'train') as split"
+    return with_random_position(df, [], key, seed).select(*df.columns, F.expr(side))
 
 
-def with_folds(
-    df: DataFrame, key: Sequence[str], folds: int, seed: int, stratify: Sequence[str] = ()
-) -> DataFrame:
+def with_folds(df: DataFrame, key: Sequence[str], folds: int, seed: int, stratify: Sequence[str] = ()) -> DataFrame:
     """Add `fold`, from 0. Within each stratum the folds differ in size by at most one row."""
-    return _shuffled(df, key, seed, stratify).select(*df.columns, F.expr(f"int((position - 1) % {folds}) as fold"))
+    fold = F.expr(f"int((position - 1) % {folds}) as fold")
+    return with_random_position(df, stratify, key, seed).select(*df.columns, fold)

@@ -6,13 +6,18 @@ Fitting is separate from applying: fit on the training rows alone to keep test r
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import linear_score
-from ebbline.session import local_frame
+from ebbline.session import concurrently, local_frame
+
+_STATISTICS = "array(avg({0}), stddev_pop({0}), min({0}), max({0}))"
+# Spark fuses a scan and an aggregation into one loop only up to 100 running values. A column takes 7.
+_COLUMNS_PER_JOB = 14
 
 
 @dataclass(frozen=True)
@@ -28,13 +33,16 @@ class Scaling:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "Scaling":
-        """Measure the columns in one pass."""
-        lists = [
-            f"array({', '.join(f'coalesce(double({statistic}(`{name}`)), 0)' for name in columns)})"
-            for statistic in ("avg", "stddev_pop", "min", "max")
-        ]
-        rows, *values = df.selectExpr("count(*)", *lists).first()
-        mean, deviation, minimum, maximum = np.array(values, dtype=float)
+        """Measure the columns, reading each once."""
+
+        def measure(names: Sequence[str]) -> Row:
+            return df.selectExpr("count(*)", *[_STATISTICS.format(f"double(`{name}`)") for name in names]).first()
+
+        batches = [columns[start : start + _COLUMNS_PER_JOB] for start in range(0, len(columns), _COLUMNS_PER_JOB)]
+        found = concurrently(df.sparkSession, [partial(measure, batch) for batch in batches])
+        rows = found[0][0]
+        statistics = np.array([values for row in found for values in row[1:]], dtype=float)
+        mean, deviation, minimum, maximum = np.nan_to_num(statistics.T)
         return cls(tuple(columns), rows, mean, np.where(maximum > minimum, deviation, 0.0), minimum, maximum)
 
     @property

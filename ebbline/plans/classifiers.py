@@ -58,7 +58,7 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 @scratch_scope()
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the train and test matrices, and return them together."""
-    return inputs.design(data_dir, Workspace.fresh(spark, "design_matrix")).rows()
+    return inputs.design(data_dir, Workspace.fresh(spark, "design_matrix")).rows
 
 
 @scratch_scope()

@@ -68,9 +68,9 @@ class Table:
         """The rows of the latest write alone."""
         return self.spark.read.parquet(self._current_writes()[-1].path)
 
-    def replace(self, rows: DataFrame, tag: str) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full", tag))
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full", tag, partition_by))
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add rows to a table without keys, unless the latest write has this tag."""
@@ -104,10 +104,11 @@ class Table:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         return history[max(index for index, write in enumerate(history) if write.kind == "full") :]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> str:
+    def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()) -> str:
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag holds only letters, digits, underscores and dots: {tag!r}")
         number = max((write.number for write in self.history()), default=0) + 1
         path = f"{self.folder}/{number:06d}-{kind}-{tag}-{uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, partitionBy=list(partition_by) or None)
         return path

@@ -1,6 +1,6 @@
 """The output folder of a job."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -46,9 +46,11 @@ class Workspace:
         """Whether this run has stored the table."""
         return self.table(name).last_tag() == self.run_id
 
-    def store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def store(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
         """The stored table. `build` is called only if this run has not stored it yet."""
-        return self.read(name) if self.finished(name) else self.table(name).replace(build(), self.run_id)
+        if self.finished(name):
+            return self.read(name)
+        return self.table(name).replace(build(), self.run_id, partition_by)
 
     def store_all(self, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """`store` for tables that do not depend on each other, side by side."""

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from ebbline.operators import ranking
 from ebbline.session import session_builder
 from ebbline.storage.workspace import OUTPUT_SETTING, Workspace
 from tests.support import CLUSTER_PLANS, configured
@@ -47,7 +48,8 @@ def workspace(spark, tmp_path) -> Workspace:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark) -> Iterator[None]:
+def as_on_a_cluster(spark, monkeypatch) -> Iterator[None]:
+    monkeypatch.setattr(ranking, "MIN_BLOCK_ROWS", 1)
     with configured(spark, CLUSTER_PLANS):
         yield
 

@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ebbline.operators import quantiles
+from ebbline.operators import quantiles, ranking
 from ebbline.operators.joins import join_lookup, repeat_rows
+from ebbline.operators.loading import match_lookup
 from ebbline.operators.ranking import BLOCK, ordered_blocks, running_totals, with_position
 from ebbline.session import local_frame
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, lookup, rows, table, week
 
 
 @pytest.fixture(scope="module")
@@ -42,9 +43,11 @@ def test_a_hot_key_of_exact_copies_is_spread_over_tasks(spark, as_on_a_cluster):
     assert max(per_task) < 80_000 / 3
 
 
-def test_rows_are_repeated_any_number_of_times(spark):
+@pytest.mark.parametrize("spread", [False, True])
+def test_rows_are_repeated_any_number_of_times(spark, spread):
     copies = local_frame(spark, [("none", 0), ("one", 1), ("even", 4096), ("many", 10_000)], "name string, n bigint")
-    assert rows(repeat_rows(copies, "n").groupBy("name").count()) == [("even", 4096), ("many", 10_000), ("one", 1)]
+    repeated = repeat_rows(copies, "n", spread)
+    assert rows(repeated.groupBy(*repeated.columns).count()) == [("even", 4096), ("many", 10_000), ("one", 1)]
 
 
 def test_a_hot_group_is_cut_into_many_blocks(values, as_on_a_cluster):
@@ -52,6 +55,19 @@ def test_a_hot_group_is_cut_into_many_blocks(values, as_on_a_cluster):
     assert sizes.agg(F.max("count")).first()[0] < values.count() / 4
 
 
+def test_blocks_stay_small_when_the_session_has_too_few_shuffle_partitions(values, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_BLOCK_ROWS", 50)
+    sizes = ordered_blocks(values, ["g"], ["x", "id"]).groupBy(BLOCK).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 50
+
+
+def test_the_rows_of_a_rider_listed_very_often_are_made_by_many_tasks(spark):
+    loaded = match_lookup(table(spark, "rider_weeks", [week(1, 2021, 1)]), lookup(spark, *[1] * 60_000))
+    per_task = [row[1] for row in loaded.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 60_000
+    assert max(per_task) < 60_000 / 3
+
+
 @pytest.mark.parametrize("by", [["g"], []])
 def test_running_totals_and_positions_equal_a_plain_window(values, at_both_scales, by):
     order = [F.desc("x"), "id"]
