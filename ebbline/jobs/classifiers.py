@@ -50,17 +50,14 @@ class Classifier:
     def classify(self, features: DataFrame) -> DataFrame:
         """Add `score` and `predicted` to rows of a feature panel."""
         encoded = self.model.layout.encode(features) if self.model else features
-        return _with_prediction(_with_score(encoded, self.model).select(*features.columns, "score"), self.threshold)
+        scored = _with_score(encoded, self.model).select(*features.columns, "score")
+        return roc.with_prediction(scored, F.lit(self.threshold))
 
 
 def _with_score(encoded: DataFrame, model: Model | None) -> DataFrame:
     return model.transform(encoded) if model else encoded.withColumn("score", F.lit(None).cast("double"))
 
 
-def _with_prediction(scored: DataFrame, threshold: float | None) -> DataFrame:
-    return scored.withColumn("predicted", (F.col("score") > F.lit(threshold)).cast("int"))
-
-
 def _load_threshold(workspace: Workspace) -> float | None:
     chosen = workspace.read("threshold").first()
     return chosen.threshold if chosen else None
@@ -112,7 +109,7 @@ def train_classifier(
             threshold=lambda: roc.youden_threshold(on_train, by),
         )
     threshold = _load_threshold(workspace)
-    scored = workspace.store("scored_rows", lambda: _with_prediction(scores(), threshold))
+    scored = workspace.store("scored_rows", lambda: roc.with_prediction(scores(), F.lit(threshold)))
 
     def evaluation() -> DataFrame:
         joined = (

@@ -1,4 +1,4 @@
-"""The unpenalised Cox model with Efron's ties, and its inference."""
+"""The unpenalised Cox model and its inference."""
 
 import logging
 import math
@@ -32,15 +32,15 @@ class CoxFit:
     estimates: tuple[tuple[str, float, float], ...] = ()
 
     @classmethod
-    def fit(cls, table: DataFrame, covariates: Sequence[str]) -> "CoxFit":
-        """Maximise the partial likelihood. Constant covariates are left out."""
+    def fit(cls, table: DataFrame, covariates: Sequence[str], efron: bool = True) -> "CoxFit":
+        """Maximise the partial likelihood, with Efron's ties or else Breslow's. Constant covariates are left out."""
         scaling = Scaling.fit(table, covariates)
         varying = scaling.deviation > 0
         passes: list[Derivatives] = []
         with survival_blocks(table, scaling) as blocks:
 
             def measure(_, coefficients: np.ndarray) -> Derivatives:
-                passes.append(negative_log_likelihood(blocks, coefficients, efron=True))
+                passes.append(negative_log_likelihood(blocks, coefficients, efron=efron))
                 return passes[-1]
 
             no_penalty = np.zeros((1, len(covariates)))

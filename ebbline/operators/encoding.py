@@ -3,7 +3,7 @@
 A row has at most one indicator set per category, so the matrix holds only that indicator's slot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -73,7 +73,7 @@ class FeatureLayout:
 
     @cached_property
     def names(self) -> list[str]:
-        return [*self.numbers, *(f"{category}_{level}" for category, level in self.levels)]
+        return [*self.numbers, *map("_".join, self.levels)]
 
     @property
     def width(self) -> int:
@@ -86,6 +86,12 @@ class FeatureLayout:
     def slots_of(self, category: str) -> list[int]:
         return [slot for slot, (owner, _) in enumerate(self.levels) if owner == category]
 
+    def only(self, names: Collection[str]) -> "FeatureLayout":
+        """The layout of just these features, such as those that a forest selected. Rows need encoding anew."""
+        levels = tuple(level for level in self.levels if "_".join(level) in names)
+        categories = tuple(dict.fromkeys(category for category, _ in levels))
+        return FeatureLayout(tuple(name for name in self.numbers if name in names), categories, levels)
+
     def encode(self, df: DataFrame) -> DataFrame:
         """Add each category's slot. It is null for an unknown level, which sets no indicator."""
         for category in self.categories:

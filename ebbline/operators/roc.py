@@ -98,16 +98,20 @@ def youden_threshold(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def apply_thresholds(
-    scored: DataFrame, thresholds: DataFrame, by: Sequence[str], inclusive: bool = False
-) -> DataFrame:
-    """Add the `threshold` of each row's group, if it has one, and the 0/1 class `predicted` at it.
+def with_prediction(scored: DataFrame, threshold: Column, inclusive: bool = False) -> DataFrame:
+    """Add the 0/1 class `predicted`. A failed score becomes null, and so does its class.
 
     A score equal to the threshold is class 0, unless `inclusive`, which matches how thresholds are chosen.
     """
+    score = F.col("score")
+    churns = score >= threshold if inclusive else score > threshold
+    return scored.withColumn("score", finite_or("score")).withColumn("predicted", churns.cast("int"))
+
+
+def apply_thresholds(scored: DataFrame, thresholds: DataFrame, by: Sequence[str], inclusive: bool = False) -> DataFrame:
+    """Add the `threshold` of each row's group, if it has one, and the class `predicted` at it."""
     matched = join_lookup(scored, materialize(thresholds.select(*by, "threshold")), by, "left")
-    predicted = F.expr(f"int(score {'>=' if inclusive else '>'} threshold)")
-    return matched.withColumn("score", finite_or("score")).withColumn("predicted", predicted)
+    return with_prediction(matched, F.col("threshold"), inclusive)
 
 
 def confusion_cell(name: str) -> Column:

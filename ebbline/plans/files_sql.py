@@ -3,7 +3,7 @@
 from pyspark.sql import types as T
 
 from ebbline.plans.panels_sql import FINITE_WEEKS, NEWEST_FIRST, loaded_from
-from ebbline.schemas import ACTIVITY_EXPORT
+from ebbline.schemas import ACTIVITY_EXPORT, FIRST_ORDERS
 
 _MISSING = "('', 'NA', 'NaN', 'nan', 'NULL')"
 _NUMBER = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
@@ -28,13 +28,17 @@ from parted window file as (partition by file_name order by place)
 """
 
 
-def _text(name: str) -> str:
-    field = f"fields[list_position(names, '{name}')]"
-    return f"if({field} in {_MISSING}, null, {field})"
+def _texts_of(archive: str, columns: list[str]) -> str:
+    """`_lines_of`, with each column's field as `text_<name>`."""
+    texts = ", ".join(f"present[list_position(names, '{name}')] as text_{name}" for name in columns)
+    return f"""
+select *, {texts}
+from (select *, [if(field in {_MISSING}, null, field) for field in fields] as present from ({_lines_of(archive)}))
+"""
 
 
 def _value(column: T.StructField) -> str:
-    text = _text(column.name)
+    text = f"text_{column.name}"
     if isinstance(column.dataType, T.StringType):
         return text
     number = f"try_cast({text} as double)"
@@ -50,18 +54,18 @@ _ACTIVITY_LINES = f"""
 select file_name, {", ".join(f"{_value(column)} as {column.name}" for column in ACTIVITY_EXPORT)},
        exported_at, number, names,
        {_IS_RECORD} and year is not null and week is not null
-       and {" and ".join(f"({_text(name)} is null or {name} is not null)" for name in ACTIVITY_EXPORT.names)}
+       and {" and ".join(f"(text_{name} is null or {name} is not null)" for name in ACTIVITY_EXPORT.names)}
        as good
-from ({_lines_of("activity_files")})
+from ({_texts_of("activity_files", ACTIVITY_EXPORT.names)})
 """
 
 ACTIVITY_FILE_ROWS = f"select * exclude (number, names, good) from ({_ACTIVITY_LINES}) where good"
 
 FIRST_ORDER_FILE_ROWS = rf"""
 select file_name, {_value(ACTIVITY_EXPORT["rider_id"])} as rider_id,
-       if(regexp_full_match({_text("first_order")}, '\d\d\d\d-\d\d-\d\d') and {_text("first_order")} >= '0001',
-          try_cast({_text("first_order")} as date), null) as first_order
-from ({_lines_of("first_order_files")})
+       if(regexp_full_match(text_first_order, '\d\d\d\d-\d\d-\d\d') and text_first_order >= '0001',
+          try_cast(text_first_order as date), null) as first_order
+from ({_texts_of("first_order_files", FIRST_ORDERS.names)})
 where {_IS_RECORD} and rider_id is not null
 """
 

@@ -43,7 +43,8 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session is tuned to spread a large shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:

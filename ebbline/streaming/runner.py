@@ -45,10 +45,11 @@ class TableStream:
     source: DataFrame
     apply: Callable[[DataFrame, str], None]
     table: Table
+    output_mode: str = "append"
 
     def start(self, **trigger) -> StreamingQuery:
         """Start with the arguments of `DataStreamWriter.trigger`, such as processingTime='10 minutes'."""
-        writer = self.source.writeStream.foreachBatch(self._apply_batch)
+        writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(self._apply_batch)
         return writer.option("checkpointLocation", f"{self.table.folder}_checkpoint").trigger(**trigger).start()
 
     def drain(self) -> DataFrame:

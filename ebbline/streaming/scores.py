@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.roc import apply_thresholds, confusion_cell
+from ebbline.operators.roc import confusion_cell, with_prediction
 from ebbline.schemas import PERIOD
 from ebbline.storage.scratch import materialize
 from ebbline.storage.workspace import Workspace
@@ -13,26 +13,21 @@ from ebbline.streaming.runner import TableStream
 def monitor_scores(scores: DataFrame, thresholds: DataFrame, workspace: Workspace) -> TableStream:
     """Keep `score_counts`: alerts, failures and errors per model, split and week, at fixed `thresholds`.
 
-    Models without a threshold are left out. A row counts in its own week, however late it comes.
+    Models without a threshold are left out. A row counts in its own week, however late it comes, so there
+    is no watermark. None is needed: the state is one row per model, split and week, whatever the riders.
     """
     table = workspace.table("score_counts", ("model", "split", *PERIOD))
+    classified = with_prediction(scores.join(thresholds.select("model", "threshold"), "model"), F.col("threshold"))
+    counts = classified.groupBy(*table.keys).agg(
+        F.count("*").alias("n_rows"),
+        F.expr("count_if(predicted is null) as failed"),
+        F.expr("count_if(predicted = 1) as alerts"),
+        F.expr("count_if(predicted is not null and (label in (0, 1)) is not true) as unlabelled"),
+        *map(confusion_cell, ("tp", "fp", "fn", "tn")),
+    )
 
-    def apply(batch: DataFrame, tag: str) -> None:
-        if table.last_tag() == tag:
-            return
-        classified = apply_thresholds(batch, thresholds, ["model"]).where("threshold is not null")
-        counts = classified.groupBy(*table.keys).agg(
-            F.count("*").alias("n_rows"),
-            F.expr("count_if(predicted is null) as failed"),
-            F.expr("count_if(predicted = 1) as alerts"),
-            F.expr("count_if(predicted is not null and (label in (0, 1)) is not true) as unlabelled"),
-            *map(confusion_cell, ("tp", "fp", "fn", "tn")),
-        )
-        if table.last_tag():
-            counts = materialize(counts)
-            both = counts.unionByName(table.read().join(counts, table.keys, "left_semi"))
-            sums = [F.sum(name).alias(name) for name in counts.columns if name not in table.keys]
-            counts = both.groupBy(*table.keys).agg(*sums)
-        table.upsert(counts, tag)
+    def apply(updated: DataFrame, tag: str) -> None:
+        # Spark commits its state only when the batch is computed, even a replayed one that the table skips.
+        table.upsert(materialize(updated), tag)
 
-    return TableStream(scores, apply, table)
+    return TableStream(counts, apply, table, output_mode="update")

@@ -36,7 +36,10 @@ def table(spark, planted):
 
 def test_a_small_fit_worked_by_hand(spark):
     listed = zip([1, 2, 2, 2, 3, 4, 5, 6], map(bool, [1, 1, 1, 0, 1, 0, 1, 0]), [3, 1, 2, 2, 0, 1, 2, 0])
-    fit = CoxFit.fit(local_frame(spark, listed, "duration int, event boolean, x int"), ["x"])
+    riders = local_frame(spark, listed, "duration int, event boolean, x int")
+    assert CoxFit.fit(riders, ["x"], efron=False).estimates[0][1:] == pytest.approx((0.706024, 0.576845), abs=1e-6)
+    assert PenaltyPath.fit(riders, ["x"], PathSettings(standardize=False)).alphas[0] == pytest.approx(0.359623)
+    fit = CoxFit.fit(riders, ["x"])
     assert (fit.null_log_likelihood, fit.log_likelihood) == pytest.approx((-7.896553, -6.999611), abs=1e-6)
     expected = (0.713132, 2.040372, 0.574077, -0.412038, 1.838302, 1.242224, 0.214154)
     assert fit.summary(spark).first()[1:] == pytest.approx(expected, abs=1e-5)
