@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.joins import join_null_safe
+from ebbline.operators.joins import union_by_name
 from ebbline.operators.loading import null_non_finite
-from ebbline.operators.quantiles import exact_quantiles
+from ebbline.operators.quantiles import quantile_aggregates
+from ebbline.operators.ranking import running_totals
 from ebbline.schemas import PERIOD
 from ebbline.session import local_frame
 
@@ -18,17 +19,32 @@ def stacked(df: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str
     return doubles.unpivot(list(keep), list(columns), name, "value")
 
 
+def _with_every_name(values: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Add a row of nulls per column to `stacked` values, so that an empty table is still profiled."""
+    return union_by_name(values, local_frame(values.sparkSession, [(column,) for column in columns], f"{name} string"))
+
+
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column: counts, mean, sample deviation, extremes and exact quartiles."""
-    records = [
-        f"struct('{name}' as column_name, count(*) as n_rows, count(`{name}`) as n_values,"
-        f" avg(`{name}`) as mean, stddev_samp(`{name}`) as std)"
-        for name in columns
-    ]
-    moments = df.selectExpr(f"array({', '.join(records)}) as records").select(F.inline("records"))
-    points = {"minimum": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "maximum": 1}
-    quantiles = exact_quantiles(stacked(df, columns, "column_name"), "value", points, ["column_name"])
-    return join_null_safe(moments, quantiles.drop("n_values"), ["column_name"], "left")
+    """One row per column: counts, mean, sample deviation, extremes and exact quartiles. One pass over the rows."""
+    values = stacked(df, columns, "column_name").withColumn("is_row", F.lit(True))
+    counts = (
+        _with_every_name(values, columns, "column_name")
+        .groupBy("column_name", "value")
+        .agg(F.count("is_row").alias("n_rows"), F.count("value").alias("rows"))
+        .withColumn("mass", F.col("value") * F.col("rows"))
+    )
+    squares = "sum(rows * pow(value - if(rows = total_rows, value, total_mass / total_rows), 2))"
+    return (
+        running_totals(counts, ["column_name"], ["value"], ["rows", "mass"])
+        .groupBy("column_name")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("rows").alias("n_values"),
+            F.expr("try_divide(sum(mass), sum(rows)) as mean"),
+            F.expr(f"sqrt(try_divide({squares}, sum(rows) - 1)) as std"),
+            *quantile_aggregates("value", {"minimum": 0, "p25": 0.25, "p50": 0.5, "p75": 0.75, "maximum": 1}),
+        )
+    )
 
 
 def null_counts(df: DataFrame) -> DataFrame:
@@ -59,10 +75,8 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per column and percent, a finite value whose rank is off by at most n / accuracy. One pass."""
     shares = [percent / 100 for percent in percents]
-    without_values = local_frame(df.sparkSession, [(name, None) for name in columns], "a string, b double")
     return (
-        stacked(null_non_finite(df), columns, "measure")
-        .union(without_values)
+        _with_every_name(stacked(null_non_finite(df), columns, "measure"), columns, "measure")
         .groupBy("measure")
         .agg(F.count("value").alias("n_values"), F.percentile_approx("value", shares, accuracy).alias("values"))
         .select("*", F.posexplode(F.lit(list(percents))).alias("index", "percent"))

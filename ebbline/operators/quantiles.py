@@ -6,7 +6,7 @@ first, which also flattens hot values, and then rank the counts with `running_to
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import exact_share
@@ -31,12 +31,18 @@ def quantiles_of_counts(
     counts: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """`exact_quantiles` from `value_counts`."""
+    quantiles = quantile_aggregates(value, probabilities)
+    return _ranked_groups(counts, value, by).agg(F.sum("rows").alias("n_values"), *quantiles)
+
+
+def quantile_aggregates(value: str, probabilities: Mapping[str, float]) -> list[Column]:
+    """The quantiles as aggregates over `value_counts` that carry the `running_totals` of their `rows`."""
     quantiles = []
     for name, probability in probabilities.items():
         below, above, fraction = _neighbours(value, probability)
         between = f"{below} + (double({above}) - {below}) * {fraction}"
         quantiles.append(F.expr(f"if({above} = {below}, {below}, {between}) as `{name}`"))
-    return _ranked_groups(counts, value, by).agg(F.sum("rows").alias("n_values"), *quantiles)
+    return quantiles
 
 
 def with_quantile_bucket(
