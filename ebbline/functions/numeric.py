@@ -46,8 +46,9 @@ def linear_score(columns: Iterable[str], weights: Iterable[float], centers: Iter
     terms = [
         f"double('{weight}') * (`{name}` - double('{center}'))"
         for name, weight, center in zip(columns, weights, centers, strict=True)
+        if weight != 0
     ]
-    return F.expr(" + ".join(terms))
+    return F.expr(" + ".join(terms) or "0D")
 
 
 def exact_share(share: float) -> Fraction:
@@ -59,7 +60,7 @@ def exact_share(share: float) -> Fraction:
 
 
 def rounded(column: str, decimals: int) -> Column:
-    """A double rounded with halves away from zero. Spark's `round` goes through text, at ten times the cost."""
+    """A double rounded with halves away from zero. Spark's `round` goes through text, which is slow."""
     scaled = f"(`{column}` * 1e{decimals})"
     nearest = f"if(abs({scaled} - rint({scaled})) = 0.5D, {scaled} + signum({scaled}) / 2, rint({scaled}))"
     return F.expr(f"if(abs({scaled}) < {2**53}, {nearest} / 1e{decimals}, `{column}`)")

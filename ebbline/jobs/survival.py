@@ -27,7 +27,6 @@ from ebbline.storage.workspace import Workspace
 EXAMPLE_PENALTIES = 5
 
 _RISK_COLUMNS = ("rider_key", "split", "duration", "event", "risk")
-_MODEL = ["model"]
 
 
 def survival_table(panel: DataFrame, settings: SurvivalSettings = SurvivalSettings(), *extra: Column) -> DataFrame:
@@ -50,9 +49,8 @@ def tuning_folds(split: DataFrame, settings: SurvivalSettings = SurvivalSettings
 
 def cross_validate(split: DataFrame, settings: SurvivalSettings = SurvivalSettings()) -> CrossValidation:
     """Cross-validate the tuned model's penalty on the train riders of a split table."""
-    return CrossValidation.run(
-        materialize(tuning_folds(split, settings)), COVARIATES, settings.folds, settings.tuned_path
-    )
+    train = materialize(tuning_folds(split, settings))
+    return CrossValidation.run(train, COVARIATES, settings.folds, settings.tuned_path)
 
 
 def _concordance(risks: DataFrame) -> DataFrame:
@@ -130,26 +128,25 @@ def fit_tuned_model(
     workspace.store("penalty_path", lambda: tuning().path.to_frame(spark))
     card = workspace.store("model", lambda: tuning().path.at(tuning().best_step).to_score_card(spark, "cox_tuned"))
     alpha = scores.where("best").select("alpha").scalar().alias("alpha")
-    risks = workspace.store(
-        "risks", lambda: CoxModel.from_score_card(card).transform(split).select(*_RISK_COLUMNS, alpha)
-    )
-    named = risks.withColumn("model", F.lit("cox_tuned"))
+    model = CoxModel.from_score_card(card)
+    risks = workspace.store("risks", lambda: model.transform(split).select(*_RISK_COLUMNS, alpha))
+    _assess_over_time(risks.withColumn("model", F.lit("cox_tuned")), workspace, settings)
+    return risks
 
-    def test_curves() -> DataFrame:
-        baseline = workspace.store(
-            "baseline_hazard", lambda: curves.baseline_hazard(named.where("split = 'train'"), _MODEL)
-        )
-        return curves.survival_curves(
-            named.where("split = 'test'"), baseline, _MODEL, "rider_key", settings.curve_weeks
-        )
+
+def _assess_over_time(risks: DataFrame, workspace: Workspace, settings: SurvivalSettings) -> None:
+    by = ["model"]
+    train, test = risks.where("split = 'train'"), risks.where("split = 'test'")
+
+    def predicted_curves() -> DataFrame:
+        baseline = workspace.store("baseline_hazard", lambda: curves.baseline_hazard(train, by))
+        return curves.survival_curves(test, baseline, by, "rider_key", settings.curve_weeks)
 
     def mean_auc() -> DataFrame:
-        return mean_dynamic_auc(
-            workspace.store("weekly_auc", lambda: dynamic_auc(named, _MODEL, settings.auc_weeks)), _MODEL
-        )
+        weekly = workspace.store("weekly_auc", lambda: dynamic_auc(risks, by, settings.auc_weeks))
+        return mean_dynamic_auc(weekly, by)
 
-    workspace.store_all(concordance=lambda: _concordance(risks), survival_curves=test_curves, mean_auc=mean_auc)
-    return risks
+    workspace.store_all(concordance=lambda: _concordance(risks), survival_curves=predicted_curves, mean_auc=mean_auc)
 
 
 def study_survival(

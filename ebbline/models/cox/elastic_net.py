@@ -114,7 +114,7 @@ def _penalties(blocks: RowBlocks, scaling: Scaling, settings: PathSettings) -> n
 def _fit_paths(
     blocks: RowBlocks, packed: Scaling, scalings: dict[int, Scaling], settings: PathSettings
 ) -> dict[int, PenaltyPath]:
-    """One path per held-out fold, each with its own scaling, on blocks that were standardised by `packed`.
+    """One path per held-out fold, each with its own scaling, on blocks that were scaled by `packed`.
 
     A Cox model ignores shifts of a covariate, and a change of unit only rescales its penalty. So one copy
     of the rows serves every fold.

@@ -26,15 +26,18 @@ _EXACT_TIES = 8192
 
 @contextmanager
 def survival_blocks(table: DataFrame, scaling: Scaling) -> Iterator[RowBlocks]:
-    """The table's standardised covariates as blocks, with its `fold` if it has one.
+    """The table's covariates, in units of their deviation, as blocks, with its `fold` if it has one.
 
     Partitions are ranges of durations, so each reports on only a few. A crowded duration is split by hash.
     """
-    covariates, mean, factor = scaling.columns, scaling.mean, scaling.inverse_deviation
+    covariates, factor = scaling.columns, scaling.inverse_deviation
+    # Any centre gives the same model. A wild value can drag the mean so far that exp(risk) overflows.
+    medians = table.selectExpr(*[f"percentile_approx(double(`{name}`), 0.5, 20)" for name in covariates])
+    center = np.array(medians.first(), dtype=float)
 
     def convert(columns: Block) -> Block:
         order = np.argsort(columns["duration"], kind="stable")
-        x = (np.column_stack([columns[name] for name in covariates]) - mean) * factor
+        x = (np.column_stack([columns[name] for name in covariates]) - center) * factor
         return {"x": x[order], **{name: columns[name][order] for name in ("duration", "event", "fold")}}
 
     fold = F.col("fold") if "fold" in table.columns else F.lit(0)

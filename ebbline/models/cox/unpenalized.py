@@ -44,16 +44,16 @@ class CoxFit:
                 return passes[-1]
 
             no_penalty = np.zeros((1, len(covariates)))
-            solution = minimize(measure, no_penalty, no_penalty)
-            (loss,), (gradient,), (hessian,) = measure(None, solution.coefficients)
+            (weight,) = minimize(measure, no_penalty, no_penalty).coefficients
+            (loss,), (gradient,), (hessian,) = measure(None, weight[None])
 
         information = hessian[np.ix_(varying, varying)]
-        status = _diagnose(information, gradient[varying], solution.converged[0])
+        status = _diagnose(information, gradient[varying], weight[varying], scaling.rows)
         outcome = (scaling.columns, status, int(varying.sum()), 0 - passes[0].loss[0])
         if status != "converged":
             log.warning("the Cox likelihood has no unique finite maximum: the fit is %s", status)
             return cls(*outcome)
-        spread, weight = np.where(varying, scaling.deviation, 1), solution.coefficients[0]
+        spread = np.where(varying, scaling.deviation, 1)
         errors = np.sqrt(np.diag(np.linalg.inv(information))) / spread[varying]
         estimates = zip(np.compress(varying, covariates).tolist(), (weight / spread)[varying], errors)
         return cls(*outcome, 0 - loss, CoxModel(scaling.columns, scaling.mean, spread, weight), tuple(estimates))
@@ -92,16 +92,19 @@ class CoxFit:
         )
 
 
-def _diagnose(information: np.ndarray, gradient: np.ndarray, converged: bool) -> str:
-    """A likelihood that rises for ever flattens out too, but its Newton steps do not shrink."""
+def _diagnose(information: np.ndarray, gradient: np.ndarray, coefficients: np.ndarray, riders: int) -> str:
+    """Judged without regard to the covariates' scales, which a single wild value can distort."""
     if not information.size:
         return "converged"
-    if not (converged and np.isfinite(information).all()):
+    if not np.isfinite(information).all():
         return "unconverged"
-    eigenvalues = np.linalg.eigvalsh(information)
-    if eigenvalues[0] <= 1e-11 * max(eigenvalues[-1], 1):
+    curvature = np.diag(information)
+    lost_in_rounding = curvature.min() < 1e-14 * riders
+    if lost_in_rounding or np.linalg.eigvalsh(information / np.sqrt(np.outer(curvature, curvature)))[0] < 1e-11:
         return "singular"
-    return "converged" if np.abs(np.linalg.solve(information, gradient)).max() < 1e-5 else "unconverged"
+    # A likelihood that rises for ever flattens out too, but its Newton steps do not shrink.
+    settled = np.abs(np.linalg.solve(information, gradient)) < 1e-5 * np.maximum(np.abs(coefficients), 1)
+    return "converged" if settled.all() else "unconverged"
 
 
 def chi_squared_tail(statistic: float, degrees: int) -> float:

@@ -10,8 +10,10 @@ from typing import NamedTuple
 import numpy as np
 
 MAX_PASSES = 100
-# A fit is done when its next step promises less than this share of the objective.
+# A fit is done when its next step is short, and promises less than this share of the objective.
 TOLERANCE = 1e-12
+# Long steps that promise as little are followed this often, because a wild value causes such a plateau.
+MAX_FLAT_STEPS = 20
 _MAX_SWEEPS = 500
 
 
@@ -36,7 +38,7 @@ def minimize(measure: Callable[[np.ndarray, np.ndarray], Derivatives], l1: np.nd
     """
     accepted, trial = np.zeros(l1.shape), np.zeros(l1.shape)
     lowest = np.full(len(l1), np.inf)
-    converged = np.zeros(len(l1), dtype=bool)
+    converged, flat_steps = np.zeros(len(l1), dtype=bool), np.zeros(len(l1), dtype=int)
     for _ in range(MAX_PASSES):
         fits = np.flatnonzero(~converged)
         if not fits.size:
@@ -54,7 +56,10 @@ def minimize(measure: Callable[[np.ndarray, np.ndarray], Derivatives], l1: np.nd
         gradient = gradient[better] + l2[fits] * point
         trial[fits] = _newton_target(_with_diagonal(hessian[better], l2[fits]), gradient, l1[fits], point)
         promised = gradient * (point - trial[fits]) + l1[fits] * (np.abs(point) - np.abs(trial[fits]))
-        converged[fits] = promised.sum(axis=1) <= noise[better]
+        flat = promised.sum(axis=1) <= noise[better]
+        flat_steps[fits] += flat
+        short = np.isclose(trial[fits], point, rtol=1e-4, atol=1e-4).all(axis=1)
+        converged[fits] = flat & (short | (flat_steps[fits] > MAX_FLAT_STEPS))
     return Solution(np.where(converged[:, None], trial, accepted), converged)
 
 

@@ -1,5 +1,6 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ebbline.models import blocks
 from ebbline.models.cox import likelihood
@@ -62,6 +63,19 @@ def test_the_fit_maximises_efrons_likelihood_and_skips_constants(spark, planted,
     assert summary.lower_95["down"] < -0.005 < summary.upper_95["down"]
 
 
+@pytest.mark.parametrize("churned", [False, True])
+def test_one_wild_value_does_not_upset_the_fit(planted, table, churned):
+    x, durations, events = planted
+    wild = np.flatnonzero((events == churned) & (durations > 2))[0]
+    x = np.where(np.arange(len(x))[:, None] == wild, [0, 1e9, 0, 0], x)
+    columns = {name: F.expr(f"if(id = {wild}, {value}D, {name})") for name, value in zip(NAMES, x[wild])}
+    fit = CoxFit.fit(table.withColumns(columns), NAMES)
+    assert fit.status == "converged"
+    _, coefficients, errors = map(np.array, zip(*fit.estimates))
+    _, gradient, information = brute_force.cox_likelihood(x, durations, events, coefficients, efron=True)
+    np.testing.assert_allclose(np.linalg.solve(information, gradient) / errors, 0, atol=1e-6)
+
+
 @pytest.mark.parametrize("count", [8193, 3_000_000])
 def test_very_many_ties_are_summed_without_a_term_for_each(count):
     points, weights = likelihood.tie_points(count)
