@@ -32,7 +32,7 @@ _RISK_COLUMNS = ("rider_key", "split", "duration", "event", "risk")
 def survival_table(panel: DataFrame, settings: SurvivalSettings = SurvivalSettings(), *extra: Column) -> DataFrame:
     """One row per `rider_key` of an unbalanced panel. A panel keyed by `rider_id` is hashed once per rider."""
     entity = "rider_key" if "rider_key" in panel.columns else "rider_id"
-    riders = outcomes_and_covariates(panel, entity, settings.early_tenure, *extra)
+    riders = outcomes_and_covariates(panel, entity, settings, *extra)
     keyed = riders if entity == "rider_key" else pseudonymize_riders(riders)
     return trim_longest(materialize(keyed), settings.trim_weeks)
 

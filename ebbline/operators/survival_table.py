@@ -5,27 +5,19 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import rounded, sum_of_squares
 from ebbline.operators.quantiles import with_quantile_bucket
+from ebbline.schemas import COVARIATES, MEASURES
+from ebbline.settings import SurvivalSettings
 
-# How each measure is gathered over a rider's first weeks.
-EARLY_AGGREGATES = {
-    "completed_deliveries": "sum",
-    "cancelled_deliveries": "sum",
-    "avg_distance_pickup_to_vendor_m": "avg",
-    "working_hours": "sum",
-    "stacked_orders": "sum",
-    "rider_delivery_time": "sum",
-    "late_shift_ratio": "sum",
-}
 
-
-def outcomes_and_covariates(panel: DataFrame, entity: str, early_tenure: int, *extra: Column) -> DataFrame:
+def outcomes_and_covariates(panel: DataFrame, entity: str, settings: SurvivalSettings, *extra: Column) -> DataFrame:
     """Each entity's `duration`, `event` and covariates, and any `extra` aggregates, in one grouping.
 
     The duration is the highest tenure reached, not the time to the first churn.
     """
+    aggregates = {name: "avg" if name in settings.averaged else "sum" for name in COVARIATES if name in MEASURES}
     early = [
-        F.expr(f"{aggregate}(if(tenure <= {early_tenure}, {name}, null)) as {name}")
-        for name, aggregate in EARLY_AGGREGATES.items()
+        F.expr(f"{aggregate}(if(tenure <= {settings.early_tenure:d}, {name}, null)) as {name}")
+        for name, aggregate in aggregates.items()
     ]
     effort = sum_of_squares("completed_deliveries", "working_hours")
     return (

@@ -103,6 +103,8 @@ class SurvivalSettings:
 
     # Covariates come from the weeks up to this tenure.
     early_tenure: int = 2
+    # These measures are averaged over those weeks. The others are summed.
+    averaged: tuple[str, ...] = ("avg_distance_pickup_to_vendor_m",)
     # Riders within this many weeks of the longest duration are left out.
     trim_weeks: int = 3
     test_share: float = 0.3
