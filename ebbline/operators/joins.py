@@ -14,16 +14,19 @@ DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 COPIES_PER_STEP = 1024
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join to a table with one row per key. Null is a key like any other.
-
-    The lookup is measured, so it should be cheap to read twice. If it is small it is broadcast. If not,
-    both sides are shuffled, with the rows of each hot key spread over many tasks.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+) -> DataFrame:
+    """Inner or left join to a table with few rows per key. Null is a key like any other.
+
+    Unless the caller knows a bound on its bytes, the lookup is measured, so it should be cheap to read
+    twice. If it is small it is broadcast. If not, both sides are shuffled, with the rows of each hot key
+    spread over many tasks.
     """
     if not on:
         return join_null_safe(rows, lookup, on, how)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if size_in_memory(lookup) <= limit:
+    if (size_in_memory(lookup) if lookup_bytes is None else lookup_bytes) <= limit:
         return join_null_safe(rows, F.broadcast(lookup), on, how)
     return _salted_join(rows, lookup, on, how)
 

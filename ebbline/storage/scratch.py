@@ -1,9 +1,10 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,9 +42,19 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a cache, the Parquet copy survives the loss of executors, lets each reader take only its own
     columns, and gives the optimiser a true size.
     """
-    path = scratch_folder(df.sparkSession)
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _written(df, scratch_folder(df.sparkSession))
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator on a DataFrame: its result is materialized, and its other scratch tables are removed."""
+
+    @wraps(operator)
+    def tidy(df: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_folder(df.sparkSession)
+        with scratch_scope():
+            return _written(operator(df, *args, **kwargs), path)
+
+    return tidy
 
 
 @contextmanager
@@ -58,3 +69,8 @@ def scratch_scope() -> Iterator[None]:
         for files, location in made:
             files.delete(location, True)
             files.cancelDeleteOnExit(location)
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
