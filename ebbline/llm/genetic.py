@@ -7,8 +7,9 @@ from bisect import bisect_left, insort
 
 import numpy as np
 
-# The spread of the noise on the sizes by which all founders but the first order their items.
-FOUNDER_NOISE = 0.03
+# Displaced items are placed largest first, after their sizes are blurred by one of these amounts, chosen at random.
+# Strict order alone would put them back much as they were.
+ORDER_NOISE = (0.0, 0.03, 0.3, 1.0)
 # The most bins that one crossover injects, and that one mutation dissolves of each sort.
 INJECTED_BINS = 12
 DISSOLVED_BINS = 4
@@ -27,7 +28,7 @@ class Island:
         unplaced = np.full(len(self.sizes), -1, np.int32)
         first = self._completed(unplaced)
         others = 0 if self.is_optimal(first) else count - 1
-        return [first, *(self._completed(unplaced, FOUNDER_NOISE) for _ in range(others))]
+        return [first, *(self._completed(unplaced, noise) for noise in self.random.choice(ORDER_NOISE[1:], others))]
 
     def evolve(self, packings: list[np.ndarray], survivors: int, births: int) -> list[np.ndarray]:
         """The population after so many births, best first. A child takes the place of the worst if it is better."""
@@ -37,7 +38,7 @@ class Island:
                 break
             costs = sorted(population)
             donor, receiver = (population[costs[rank]] for rank in self.random.integers(len(costs), size=(2, 2)).min(1))
-            child = self._completed(self.mutate(self.cross(donor, receiver)))
+            child = self._completed(self.mutate(self.cross(donor, receiver)), self.random.choice(ORDER_NOISE))
             population[self.cost(child)] = child
             if len(population) > survivors:
                 del population[max(population)]
@@ -71,7 +72,7 @@ class Island:
     def _completed(self, partial: np.ndarray, noise: float = 0.0) -> np.ndarray:
         """Put each displaced item, largest first, into the bin that it fills best. Bins are then renumbered."""
         displaced = np.flatnonzero(partial < 0)
-        seeming = self.sizes[displaced] * (1 + noise * self.random.standard_normal(len(displaced)))
+        seeming = self.sizes[displaced] * self.random.lognormal(0, noise, len(displaced))
         displaced = displaced[np.argsort(-seeming, kind="stable")]
         loads = self._loads(partial)
         roomy = np.flatnonzero((loads > 0) & (loads < self.capacity))
