@@ -17,26 +17,31 @@ import numpy as np
 # Keeps a pivot's number within 16 bits. Beyond some billion vectors, lists grow longer instead.
 MAX_PIVOTS = 1 << 14
 _SCORES_AT_ONCE = 1 << 20
-_TRIAL_PAIRS = 1000
+_TRIALS = 2000
 
 
 @dataclass(frozen=True)
 class PivotSettings:
-    # Vectors are linked from this cosine on. The other defaults find about 99% of the pairs right at 0.95, or more.
+    # Vectors are linked from this cosine on.
     threshold: float = 0.95
-    # How many pivots of each set describe a vector, and how many lists it enters.
+    # The share of the pairs right at the threshold that is to be found. Closer pairs are found more surely.
+    recall: float = 0.998
+    # How many pivots of each set describe a vector. It also enters at least this many lists.
     nearest: int = 16
-    lists_per_vector: int = 16
-    # The mean length of a list, from which the number of pivots follows.
+    # About the mean length of a list, from which the number of pivots follows.
     list_length: int = 96
     seed: int = 0
 
     def index_for(self, vectors: int) -> "PivotIndex":
-        """An index for so many vectors. It asks for fewer shared pivots than any of many trial pairs has."""
-        needed = math.ceil(math.sqrt(vectors * self.lists_per_vector / self.list_length))
-        index = PivotIndex(self, min(max(needed, 4 * self.nearest), MAX_PIVOTS), min_shared=0)
-        one, other = (index.describe(side)[0] for side in pairs_at(self.threshold, _TRIAL_PAIRS, self.seed + 1))
-        return replace(index, min_shared=int((one[:, :, None] == other[:, None, :]).sum(axis=(1, 2)).min()) - 1)
+        """An index for so many vectors, tuned to the recall on random pairs at the threshold."""
+        needed = math.ceil(math.sqrt(vectors * self.nearest / self.list_length))
+        trial = PivotIndex(self, min(max(needed, 4 * self.nearest), MAX_PIVOTS), 4 * self.nearest, 0)
+        (near, lists), (other_near, other_lists) = map(trial.describe, pairs_at(self.threshold, _TRIALS, self.seed + 1))
+        place = np.arange(1, lists.shape[1] + 1, dtype=np.int16)
+        depth = np.where(lists[:, :, None] == other_lists[:, None, :], np.maximum.outer(place, place), place[-1])
+        enough_lists = max(math.ceil(np.quantile(depth.min(axis=(1, 2)), self.recall)), self.nearest)
+        fewest_shared = (near[:, :, None] == other_near[:, None, :]).sum(axis=(1, 2)).min()
+        return replace(trial, lists_per_vector=enough_lists, min_shared=int(fewest_shared) - 1)
 
 
 @dataclass(frozen=True)
@@ -44,6 +49,7 @@ class PivotIndex:
     settings: PivotSettings
     # The size of each of the two sets.
     pivots: int
+    lists_per_vector: int
     # Two members of a list are candidates if their descriptions have this many pivots in common.
     min_shared: int
 
@@ -66,7 +72,7 @@ class PivotIndex:
         near = np.take_along_axis(near, np.argsort(-np.take_along_axis(scores, near, 2)), 2)
         best = np.take_along_axis(scores, near, 2)
         together = (best[:, 0, :, None] + best[:, 1, None, :]).reshape(len(scores), nearest**2)
-        first, second = np.divmod(np.argsort(-together)[:, : self.settings.lists_per_vector], nearest)
+        first, second = np.divmod(np.argsort(-together)[:, : self.lists_per_vector], nearest)
         lists = np.take_along_axis(near[:, 0], first, 1) * pivots + np.take_along_axis(near[:, 1], second, 1)
         return np.hstack([near[:, 0], near[:, 1] + pivots]).astype(np.int16), lists.astype(np.int32)
 
