@@ -31,34 +31,44 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, texts: np.ndarray, known: np.ndarray, says_toxic: Sequence[bool]) -> "LabelModel":
         """From ballots, the number of `texts` with each, and their label where it is `known`, else NaN.
 
-        Voters are first taken as independent. The tree is chosen under that fit's posteriors, and then fitted.
+        Independent voters would mistake an echo for the label, so there is a second start from the tree of the
+        voters' plain correlations. Each start is fitted, given the tree that then suits it, and fitted again.
         """
         sides = np.array(says_toxic, bool)
         prior = np.where(sides[:, None] == [False, True], PRIOR_RATES["own side"], PRIOR_RATES["other side"])
-        model = cls(PRIOR_TOXIC_SHARE, np.full(len(sides), -1), np.stack([prior, prior], axis=2))
+        believed = cls(PRIOR_TOXIC_SHARE, np.full(len(sides), -1), np.stack([prior, prior], axis=2))
+        ruled_out = np.where(known[:, None] == [1, 0], -np.inf, 0)
 
         def expected(model: LabelModel) -> np.ndarray:
-            toxic = np.where(np.isnan(known), model.posterior(votes), known)
-            return np.column_stack([1 - toxic, toxic])
+            joint = model._log_joint(votes) + ruled_out
+            return np.exp(joint - np.logaddexp(*joint.T)[:, None])
 
-        def converged(shares: np.ndarray, parents: np.ndarray) -> LabelModel:
+        def converged(model: LabelModel, parents: np.ndarray) -> LabelModel:
+            shares = expected(model)
             while True:
                 model = cls._likeliest(votes, texts[:, None] * shares, parents, prior)
                 before, shares = shares, expected(model)
                 if np.abs(shares - before).max(initial=0) < TOLERANCE:
                     return model
 
-        shares = expected(converged(expected(model), model.parents))
-        return converged(shares, _dependency_tree(votes, texts[:, None] * shares))
+        def merit(model: LabelModel) -> float:
+            log_likelihood = texts @ np.logaddexp(*(model._log_joint(votes) + ruled_out).T)
+            return log_likelihood - (model.parents >= 0).sum() * _edge_cost(texts)
+
+        first = [converged(believed, tree) for tree in (believed.parents, _dependency_tree(votes, texts[:, None]))]
+        second = [converged(fit, _dependency_tree(votes, texts[:, None] * expected(fit))) for fit in first]
+        return max(second, key=merit)
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a text with each ballot is toxic."""
-        log_odds = np.full(len(votes), np.log(self.toxic_share / (1 - self.toxic_share)))
-        for voter, given in enumerate(_parent_votes(votes, self.parents).T):
-            rates = self.rates[voter][:, given]
-            harmless, toxic = np.where(votes[:, voter], rates, 1 - rates)
-            log_odds += np.log(toxic / harmless)
-        return np.exp(-np.logaddexp(0, -log_odds))
+        harmless, toxic = self._log_joint(votes).T
+        return np.exp(toxic - np.logaddexp(harmless, toxic))
+
+    def _log_joint(self, votes: np.ndarray) -> np.ndarray:
+        """The log probability of each ballot together with each label."""
+        rates = self.rates[np.arange(len(self.rates)), :, _parent_votes(votes, self.parents)]
+        given_label = np.log(np.where(votes[:, :, None], rates, 1 - rates)).sum(axis=1)
+        return given_label + np.log([1 - self.toxic_share, self.toxic_share])
 
     @classmethod
     def _likeliest(cls, votes: np.ndarray, weights: np.ndarray, parents: np.ndarray, prior: np.ndarray) -> "LabelModel":
@@ -76,8 +86,13 @@ def _parent_votes(votes: np.ndarray, parents: np.ndarray) -> np.ndarray:
     return votes[:, parents] * (parents >= 0)
 
 
+def _edge_cost(texts: np.ndarray) -> float:
+    """The log-likelihood that a dependency must gain for its two parameters, by the Bayesian information criterion."""
+    return np.log(texts.sum() + 2)
+
+
 def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the maximum spanning forest of the dependencies that are worth their two parameters."""
+    """Each voter's parent in the maximum spanning forest of the dependencies that are worth their cost."""
     gain = np.zeros((votes.shape[1],) * 2)
     for texts in weights.T:
         for one in (votes, 1 - votes):
@@ -85,7 +100,7 @@ def _dependency_tree(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
                 together, apart = (one.T * texts) @ other, np.outer(texts @ one, texts @ other)
                 ratio = np.divide(together * texts.sum(), apart, out=np.ones_like(gain), where=together > 1e-9)
                 gain += together * np.log(ratio)
-    parents, best = np.full(len(gain), -1), np.full(len(gain), np.log(weights.sum() + 2))
+    parents, best = np.full(len(gain), -1), np.full(len(gain), _edge_cost(weights))
     waiting = np.ones(len(gain), bool)
     while waiting.any():
         voter = np.where(waiting, best, -np.inf).argmax()

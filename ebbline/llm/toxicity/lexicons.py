@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.llm.ragged import Ragged
 from ebbline.llm.words import families, hash_strings, split_terms, text_slices
 
-# A term's first characters are a feature of their own, which its inflected and compound forms share.
+# The first characters of a longer term are a feature of their own, which inflected and compound forms share.
 STEM_LENGTHS = (5, 7)
 
 # A task sends on its counts when it holds more than this many.
@@ -37,12 +37,12 @@ class Features:
         for length in STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(distinct, 0, length).dictionary_encode()
             columns.append(~hash_strings(stems.dictionary)[stems.indices.to_numpy()])
-        present = lengths[:, None] >= [0, *STEM_LENGTHS]
+        present = lengths[:, None] > [0, *STEM_LENGTHS]
         return cls(texts, terms, Ragged.of_sizes(np.column_stack(columns)[present], present.sum(axis=1)))
 
-    def distinct(self) -> Ragged:
-        """Each text's features, once each."""
-        return self.terms.distinct().expand(self.of_term).distinct()
+    @property
+    def term_hashes(self) -> np.ndarray:
+        return self.of_term.values[self.of_term.offsets[:-1]]
 
     def among(self, vocabulary: np.ndarray) -> Ragged:
         """Each text's features that are in a vocabulary, as ascending positions in it."""
@@ -50,15 +50,12 @@ class Features:
         known = self.of_term.holding(places).where(places >= 0)
         return self.terms.where((known.sizes > 0)[self.terms.values]).expand(known).distinct()
 
-    def families(self) -> np.ndarray:
-        return families(self.terms.holding(self.of_term.values[self.of_term.offsets[self.terms.values]]))
-
 
 @dataclass(frozen=True)
 class Evidence:
     """What it takes for a feature to count as a sign of toxicity."""
 
-    # The unrelated toxic texts that must have it. Copies and near copies count once.
+    # The unrelated toxic texts that must have it. Copies and near copies count once, and a stem once per term.
     min_support: float = 2.5
     # The least share of the texts with it that are toxic.
     min_precision: float = 0.75
@@ -102,13 +99,16 @@ def toxic_features(
 
 
 def _count_slice(features: Features, toxicity: np.ndarray) -> pa.Table:
-    held = features.distinct()
-    coded = pa.array(held.values).dictionary_encode()
-    codes, toxic = coded.indices.to_numpy(), np.repeat(toxicity, held.sizes)
-    sketch = np.zeros(len(coded.dictionary), np.int64)
-    np.bitwise_or.at(sketch, codes[toxic > 0.5], np.repeat(1 << (features.families() & 63), held.sizes)[toxic > 0.5])
-    sums = {"texts": np.bincount(codes), "toxic": np.bincount(codes, toxic).astype(np.float64), "families": sketch}
-    return pa.table({"feature": coded.dictionary, **sums})
+    """Per term, and again for each of its stems: the texts that have it, the toxic ones, and a sketch of those."""
+    held, hashes = features.terms.distinct(), features.term_hashes
+    toxic = np.bincount(held.values, np.repeat(toxicity, held.sizes), len(hashes)).astype(np.float64)
+    rows, sketch = np.flatnonzero(toxicity > 0.5), np.zeros(len(hashes), np.int64)
+    terms = features.terms.take(rows)
+    hashed = terms.holding(hashes[terms.values])
+    np.bitwise_or.at(sketch, terms.values, 1 << ((np.repeat(families(hashed), terms.sizes) ^ hashed.values) & 63))
+    sums = {"texts": np.bincount(held.values, minlength=len(hashes)), "toxic": toxic, "families": sketch}
+    repeated = {name: np.repeat(values, features.of_term.sizes) for name, values in sums.items()}
+    return _summed([pa.table({"feature": features.of_term.values, **repeated})])
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:
