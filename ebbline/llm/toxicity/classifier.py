@@ -25,11 +25,10 @@ _EXAMPLES_PER_TASK = 100_000
 @dataclass(frozen=True)
 class WeakSupervision:
     voters: tuple[Voter, ...] = ENGLISH_VOTERS
-    # How many more lexicon voters are made from labelled texts, and what their features must show there.
+    # How many more lexicon voters are made from labelled texts.
     found_voters: int = 8
-    voter_evidence: Evidence = Evidence(min_precision=0.85)
-    # What the classifier's features must show under the posterior labels of the whole corpus.
-    classifier_evidence: Evidence = Evidence(min_precision=0.75)
+    # What their features must show in those texts, and the classifier's under the posteriors of the whole corpus.
+    evidence: Evidence = Evidence()
     # The classifier is fitted on a hash sample of about this many rows at most. All else is counted on every row.
     max_training_rows: int = 1_000_000
     # The standard deviation of the normal prior on the classifier's weights.
@@ -39,7 +38,7 @@ class WeakSupervision:
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
-    """Log odds of toxicity: the intercept, plus the weight of each feature that a text has."""
+    """Log odds of toxicity: the intercept, plus the weights of the features of each distinct term of a text."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -74,17 +73,16 @@ def train_toxicity_classifier(
     known = materialize(agreed.where("known in (0, 1)"))
     texts = docs.select("doc_id", whole_text().alias("text"))
     labelled = sift(texts, known, "doc_id")[0].join(known, "doc_id")
-    evidence = settings.voter_evidence.among(*known.selectExpr("count(*)", "coalesce(avg(known), 0)").first())
-    found = toxic_features(labelled, lambda batch, _: batch["known"].to_numpy(), evidence)
+    base_rate = known.selectExpr("count(*)", "coalesce(avg(known), 0)").first()
+    found = toxic_features(labelled, lambda batch, _: batch["known"].to_numpy(), *base_rate, settings.evidence)
     panel = Panel([*settings.voters, *dealt_voters(found, settings.found_voters)])
     label_model = fit_label_model(texts, known, panel)
 
     def posterior(features: Features) -> np.ndarray:
         return label_model.posterior(panel.votes(panel.ballots(features)))
 
-    rows = docs.count()
-    evidence = settings.classifier_evidence.among(rows, label_model.toxic_share)
-    implied = toxic_features(texts, lambda _, features: posterior(features), evidence)
+    rows, share = docs.count(), label_model.toxic_share
+    implied = toxic_features(texts, lambda _, features: posterior(features), rows, share, settings.evidence)
     vocabulary = np.union1d(implied, panel.features)
 
     def describe(texts: pa.Array) -> list:
@@ -112,7 +110,7 @@ def _fit_logistic(examples: DataFrame, width: int, spread: float) -> tuple[np.nd
     """Weights and intercept. A text counts as toxic by its posterior, and as harmless by the rest."""
     # Decimals add up alike in any order, and no label is so certain that its other class would vanish.
     toxic = F.expr("double(sum(cast(least(greatest(posterior, 1e-6), 1 - 1e-6) as decimal(12, 7)))) as toxic")
-    distinct = materialize(examples.groupBy("slots").agg(F.count("*").alias("texts"), toxic))
+    distinct = materialize(examples.groupBy(F.sort_array("slots").alias("slots")).agg(F.count("*").alias("texts"), toxic))
     rows, texts = distinct.agg(F.count("*"), F.sum("texts")).first()
     both = distinct.coalesce(rows // _EXAMPLES_PER_TASK + 1).selectExpr(
         "cast(slots as array<string>)", "stack(2, 1D, toxic, 0D, texts - toxic) as (label, weight)"

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +44,16 @@ class Features:
     def term_hashes(self) -> np.ndarray:
         return self.of_term.values[self.of_term.offsets[:-1]]
 
-    def among(self, vocabulary: np.ndarray) -> Ragged:
-        """Each text's features that are in a vocabulary, as ascending positions in it."""
+    def matching(self, vocabulary: np.ndarray) -> tuple[Ragged, Ragged]:
+        """Each text's distinct terms that have features in a vocabulary, and each term's positions in it."""
         places = pc.index_in(self.of_term.values, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
         known = self.of_term.holding(places).where(places >= 0)
-        return self.terms.where((known.sizes > 0)[self.terms.values]).expand(known).distinct()
+        return self.terms.where((known.sizes > 0)[self.terms.values]).distinct(), known
+
+    def among(self, vocabulary: np.ndarray) -> Ragged:
+        """Each text's features as positions in a vocabulary, once for every distinct term that has them."""
+        terms, places = self.matching(vocabulary)
+        return terms.expand(places)
 
 
 @dataclass(frozen=True)
@@ -62,19 +67,20 @@ class Evidence:
     # The size of the model: only so many of the best supported features are used.
     max_features: int = 1 << 14
 
-    def among(self, texts: int, toxic_share: float) -> "Evidence":
-        """With enough support to rule out chance: the more texts, the more rare words lie in toxic ones by luck."""
-        by_chance = math.log(max(texts, 1)) / -math.log(min(max(toxic_share, 0.01), 0.5))
-        return replace(self, min_support=max(self.min_support, by_chance))
-
 
 def toxic_features(
-    docs: DataFrame, toxicity: Callable[[pa.RecordBatch, Features], np.ndarray], evidence: Evidence
+    docs: DataFrame,
+    toxicity: Callable[[pa.RecordBatch, Features], np.ndarray],
+    rows: int,
+    toxic_share: float,
+    evidence: Evidence = Evidence(),
 ) -> np.ndarray:
     """The features that the `text` of all rows shows to be toxic, best supported first.
 
     `toxicity` gives the chance that each row of a slice is toxic. Unrelated texts are counted in a 64-bit sketch
     of their families; once that is nearly full, copies no longer matter and the plain count is used.
+    The more `rows` there are, the more rare words lie in toxic ones by luck. So a feature's counts must also be
+    that many times likelier under its own precision than under the `toxic_share` of all rows.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,8 +99,12 @@ def toxic_features(
     totals = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), bits)
     support = "round(if(bits < 56, least(toxic, -64 * ln(1 - bits / 64)), toxic), 6) as support"
     judged = totals.selectExpr("feature", support, "round(texts - toxic, 6) as harmless")
-    precise = F.col("support") >= evidence.min_precision * (F.col("support") + F.col("harmless"))
-    found = judged.where(precise & (F.col("support") >= evidence.min_support))
+    share = min(max(toxic_share, 0.01), 0.5)
+    precision = F.expr("try_divide(support, support + harmless)")
+    against = F.coalesce(F.col("harmless") * F.log((1 - precision) / (1 - share)), F.lit(0.0))
+    beyond_luck = F.col("support") * F.log(precision / share) + against >= math.log(max(rows, 1))
+    enough = (F.col("support") >= evidence.min_support) & (precision >= evidence.min_precision)
+    found = judged.where(enough & beyond_luck)
     return found.orderBy(F.desc("support"), "feature").limit(evidence.max_features).toArrow()["feature"].to_numpy()
 
 

@@ -11,17 +11,18 @@ from ebbline.llm.toxicity.lexicons import Features
 from ebbline.llm.words import hash_strings
 
 # The votes on a text are the bits of one number, so a corpus has at most 2^MAX_VOTERS different ballots.
-MAX_VOTERS = 18
+MAX_VOTERS = 20
 
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes if a text has one of its `features`, or matches its RE2 `pattern`."""
+    """Votes if `min_terms` distinct terms of a text have one of its `features`, or if it matches its RE2 `pattern`."""
 
     name: str
     features: tuple[int, ...] = ()
     pattern: str | None = None
     says_toxic: bool = True
+    min_terms: int = 1
 
     @classmethod
     def of_words(cls, name: str, words: str, says_toxic: bool = True) -> "Voter":
@@ -44,9 +45,9 @@ ENGLISH_VOTERS = (
 
 
 def dealt_voters(features: np.ndarray, count: int) -> list[Voter]:
-    """Lexicon voters of about equal strength, from features in order of their support."""
-    hands = range(min(count, len(features)))
-    return [Voter(f"found_{hand}", tuple(features[hand::count].tolist())) for hand in hands]
+    """Lexicon voters of about equal strength, from features in order of their support, and one that needs two hits."""
+    hands = [Voter(f"found_{hand}", tuple(features[hand::count].tolist())) for hand in range(min(count, len(features)))]
+    return [*hands, Voter("found_twice", tuple(features.tolist()), min_terms=2)]
 
 
 class Panel:
@@ -63,8 +64,11 @@ class Panel:
 
     def ballots(self, features: Features) -> np.ndarray:
         """For each text, a number in which bit i says whether voter i votes."""
-        found = features.among(self.features)
-        ballots = found.holding(self._bits[found.values]).reduce(np.bitwise_or)
+        terms, places = features.matching(self.features)
+        bits = places.holding(self._bits[places.values]).reduce(np.bitwise_or)[terms.values]
+        ballots = np.zeros(len(terms), np.int64)
+        for place, voter in enumerate(self.voters):
+            ballots[terms.holding(bits >> place & 1).reduce(np.add) >= voter.min_terms] |= 1 << place
         patterns = {place: voter.pattern for place, voter in enumerate(self.voters) if voter.pattern}
         # One scan finds the few texts that match any pattern.
         rows = np.flatnonzero(pc.match_substring_regex(features.texts, "|".join(f"(?:{p})" for p in patterns.values())))

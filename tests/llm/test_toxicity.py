@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ebbline.llm import queries
 from ebbline.llm.toxicity.classifier import train_toxicity_classifier
 from ebbline.llm.toxicity.label_model import LabelModel
-from ebbline.llm.toxicity.lexicons import Evidence, Features, toxic_features
+from ebbline.llm.toxicity.lexicons import Features, toxic_features
 from ebbline.llm.toxicity.voters import ENGLISH_VOTERS, Panel
 from ebbline.llm.words import hash_strings
 from ebbline.session import local_frame
@@ -49,7 +49,7 @@ def test_voters_see_whole_words_and_patterns():
 def test_copies_of_one_toxic_text_do_not_make_its_words_toxic(spark):
     texts = [f"{prose(n)} grax" for n in range(10)] + ["a text about tea"] * 50 + [prose(n, 2000) for n in range(9)]
     docs = documents(spark, enumerate(texts)).selectExpr("text", "double(doc_id < 60) as toxic")
-    found = toxic_features(docs, lambda batch, _: batch["toxic"].to_numpy(), Evidence())
+    found = toxic_features(docs, lambda batch, _: batch["toxic"].to_numpy(), rows=69, toxic_share=0.5)
     assert found.tolist() == hash_strings(pa.array(["grax"])).tolist()
 
 
