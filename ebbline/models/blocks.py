@@ -9,6 +9,7 @@ import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
 from functools import reduce
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ class RowBlocks:
     def __init__(self, spark: SparkSession, rdd: RDD):
         self.spark = spark
         self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._tree_depth = max(1, math.ceil(math.log(max(rdd.getNumPartitions(), 1), FAN_IN)))
+        self.tasks = max(rdd.getNumPartitions(), 1)
+        self._tree_depth = max(1, math.ceil(math.log(self.tasks, FAN_IN)))
         self._updates = 0
         self._outdated: list[RDD] = []
         self._checkpoints: list[RDD] = []
@@ -67,6 +69,23 @@ class RowBlocks:
         self._release(keep_checkpoints=1)
         return sums
 
+    def sum_by_task(self, measure: Callable[[int], Sums]) -> Sums:
+        """`sum` for work that grows with the rows but does not read them. `measure` gets a number below `tasks`."""
+        numbers = self.spark.sparkContext.range(self.tasks, numSlices=self.tasks)
+        return numbers.map(measure).treeAggregate({}, _add, _add, self._tree_depth)
+
+    def regroup(
+        self, emit: Callable[[Block], Iterable[tuple[int, Any]]], finish: Callable[[int, Iterator], Any], groups: int
+    ) -> list:
+        """One pass whose sums are too large for one place. Returns what `finish` makes of each group, in order.
+
+        `emit` yields a block's parts, each with the number of its group. A task streams through a group's parts.
+        """
+        dealt = self._rdd.flatMap(emit).partitionBy(groups, int).values()
+        finished = dealt.mapPartitionsWithIndex(lambda group, parts: [finish(group, parts)]).collect()
+        self._release(keep_checkpoints=1)
+        return finished
+
     def copy(self) -> "RowBlocks":
         """The same blocks, to be updated and freed on their own."""
         return RowBlocks(self.spark, self._rdd.map(dict))

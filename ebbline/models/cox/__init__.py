@@ -1,6 +1,6 @@
 """Proportional-hazards models (Cox 1972) of a table with `duration`, `event` and numeric covariates.
 
-- `likelihood` sums the partial likelihood and its derivatives over distributed rows.
+- `likelihood` and `efron` sum the partial likelihood and its derivatives over distributed rows.
 - `unpenalized` is the classical fit with its standard errors and tests.
 - `elastic_net` traces penalty paths and cross-validates them.
 """

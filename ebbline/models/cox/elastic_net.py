@@ -20,7 +20,7 @@ from ebbline.models.cox.model import CoxModel
 from ebbline.models.newton import Derivatives, minimize
 from ebbline.operators.concordance import concordance_index
 from ebbline.operators.scaling import Scaling
-from ebbline.session import concurrently, local_frame, shuffle_tasks
+from ebbline.session import local_frame, shuffle_tasks
 from ebbline.settings import PathSettings
 
 # What a fold scores when its fit fails or its concordance is undefined.
@@ -31,10 +31,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PenaltyPath:
-    """One model per penalty, from the smallest that keeps all coefficients at 0. Empty without events."""
+    """One model per penalty, from the smallest that keeps all coefficients at 0. Empty without events.
+
+    A fit that has not `converged` keeps the best coefficients that it reached.
+    """
 
     alphas: tuple[float, ...] = ()
     models: tuple[CoxModel, ...] = ()
+    converged: tuple[bool, ...] = ()
 
     @classmethod
     def fit(cls, table: DataFrame, covariates: Sequence[str], settings: PathSettings = PathSettings()) -> "PenaltyPath":
@@ -45,18 +49,18 @@ class PenaltyPath:
             return _fit_paths(blocks, scaling, {NO_FOLD: scaling}, settings)[NO_FOLD]
 
     def at(self, step: int) -> CoxModel:
-        """The model at a step, counted from 1. It has no terms if the path is empty or its fit failed."""
+        """The model at a step, counted from 1. It has no terms if the path is empty."""
         return self.models[step - 1] if self.models else CoxModel()
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row per step and covariate, zeros included."""
         rows = [
-            (step, name, alpha, *term)
+            (step, name, alpha, *term, self.converged[step - 1])
             for step, (alpha, model) in enumerate(zip(self.alphas, self.models), start=1)
             for name, *term in zip(model.covariates, model.weight, model.center, model.spread)
         ]
         ddl = "step int, covariate string, alpha double, coefficient double, center double, spread double"
-        return local_frame(spark, rows, ddl)
+        return local_frame(spark, rows, f"{ddl}, converged boolean")
 
 
 @dataclass(frozen=True)
@@ -73,9 +77,11 @@ class CrossValidation:
         """Refit the path without each `fold` of the table, scaling on the other folds alone."""
         if table.where("event").isEmpty():
             return cls(PenaltyPath(), np.empty((folds, 0)))
-        held_out = [NO_FOLD, *range(folds)]
-        measures = [partial(Scaling.fit, table.where(F.col("fold") != fold), covariates) for fold in held_out]
-        scalings = dict(zip(held_out, concurrently(table.sparkSession, measures)))
+        by_fold = Scaling.fit_by(table, covariates, "fold")
+        scalings = {
+            held_out: Scaling.pooled(covariates, [part for fold, part in by_fold.items() if fold != held_out])
+            for held_out in (NO_FOLD, *range(folds))
+        }
         with survival_blocks(table, scalings[NO_FOLD]) as blocks:
             paths = _fit_paths(blocks, scalings[NO_FOLD], scalings, settings)
         whole = paths.pop(NO_FOLD)
@@ -146,21 +152,19 @@ def _fit_paths(
     paths = {}
     for fold, scaling in scalings.items():
         fitted = partial(CoxModel, scaling.columns, scaling.mean, _spread(scaling, settings))
-        models = [
-            fitted(weights[fit]) if solution.converged[fit] else CoxModel() for fit in np.flatnonzero(held_out == fold)
-        ]
-        paths[fold] = PenaltyPath(tuple(alphas), tuple(models))
+        own = held_out == fold
+        paths[fold] = PenaltyPath(tuple(alphas), tuple(map(fitted, weights[own])), tuple(solution.converged[own]))
     return paths
 
 
 def _held_out_risks(table: DataFrame, covariates: Sequence[str], paths: dict[int, PenaltyPath]) -> DataFrame:
-    """Each rider's risk under every model of their own fold that has a coefficient. Steps count from 0."""
+    """Each rider's risk under every converged model of their fold that has a coefficient. Steps count from 0."""
     slopes = [f"_slope_{index}" for index in range(len(covariates))]
     rows = [
         (fold, step, model.weight / model.spread @ model.center, *(model.weight / model.spread))
         for fold, path in paths.items()
         for step, model in enumerate(path.models)
-        if np.any(model.weight)
+        if path.converged[step] and np.any(model.weight)
     ]
     ddl = f"fold int, step int, _offset double, {' double, '.join(slopes)} double"
     # At most one row per fold and step.

@@ -1,4 +1,4 @@
-"""The Cox partial likelihood, for many coefficient vectors in one pass.
+"""The Cox partial likelihood with Breslow's ties, for many coefficient vectors in one pass.
 
 Each block sums exp(risk), and its products with the covariates, per duration. Risk sets are then running
 sums over durations, so what leaves the executors grows with the calendar and not with the riders.
@@ -20,8 +20,6 @@ from ebbline.session import cores
 NO_FOLD = -1
 # Rows are weighted in runs of this length, which bounds the matrix of rows by coefficient vectors.
 _RUN_ROWS = 2048
-# Efron's sum has one term per tied event. Beyond this many, the smooth remainder is integrated instead.
-_EXACT_TIES = 8192
 
 
 @contextmanager
@@ -48,12 +46,12 @@ def survival_blocks(table: DataFrame, scaling: Scaling) -> Iterator[RowBlocks]:
 
 
 def negative_log_likelihood(
-    blocks: RowBlocks, coefficients: np.ndarray, held_out: np.ndarray | None = None, efron: bool = False
+    blocks: RowBlocks, coefficients: np.ndarray, held_out: np.ndarray | None = None
 ) -> Derivatives:
-    """The loss of each row of `coefficients`, without its `held_out` fold, with Breslow's or Efron's ties."""
+    """The loss of each row of `coefficients`, without its `held_out` fold."""
     fits, size = coefficients.shape
     held_out = np.full(fits, NO_FOLD) if held_out is None else held_out
-    sums = blocks.sum(partial(_duration_sums, coefficients, held_out, efron))
+    sums = blocks.sum(partial(_duration_sums, coefficients, held_out))
     upper = np.triu_indices(size)
     loss, gradient, second = np.zeros(fits), np.zeros((fits, size)), np.zeros((fits, len(upper[0])))
     at_risk = 0
@@ -62,39 +60,37 @@ def negative_log_likelihood(
             at_risk = at_risk + sums["weighted", duration]
             events = sums["events", duration]
             used = events[:, 0] > 0
-            if used.any():
-                terms = (
-                    _efron_terms(events[used, 0], at_risk[used], sums["tied", duration][used], size)
-                    if efron
-                    else events[used, :1] * _log_moments(at_risk[used], size)
-                )
-                loss[used] += terms[:, 0] - (events[used, 1:] * coefficients[used]).sum(axis=1)
-                gradient[used] += terms[:, 1 : size + 1] - events[used, 1:]
-                second[used] += terms[:, size + 1 :]
+            terms = events[used, :1] * _log_moments(at_risk[used], size)
+            loss[used] += terms[:, 0] - (events[used, 1:] * coefficients[used]).sum(axis=1)
+            gradient[used] += terms[:, 1 : size + 1] - events[used, 1:]
+            second[used] += terms[:, size + 1 :]
     hessian = np.zeros((fits, size, size))
     hessian[:, upper[0], upper[1]] = hessian[:, upper[1], upper[0]] = second
     return Derivatives(loss, gradient, hessian)
 
 
-def _duration_sums(coefficients: np.ndarray, held_out: np.ndarray, efron: bool, block: Block) -> Sums:
+def duration_runs(block: Block) -> Iterator[tuple[int, slice]]:
+    """Short runs of a block's rows that share a duration, each with that duration."""
+    durations, starts = np.unique(block["duration"], return_index=True)
+    for duration, first, end in zip(durations.tolist(), starts, [*starts[1:], len(block["x"])]):
+        for start in range(first, end, _RUN_ROWS):
+            yield duration, slice(start, min(start + _RUN_ROWS, end))
+
+
+def _duration_sums(coefficients: np.ndarray, held_out: np.ndarray, block: Block) -> Sums:
     """Per duration and fit: (1, x, x x') summed with weight exp(risk), and (1, x) summed over the events."""
     size = coefficients.shape[1]
     upper = np.triu_indices(size)
-    durations, starts = np.unique(block["duration"], return_index=True)
     sums = {}
-    for duration, first, end in zip(durations.tolist(), starts, [*starts[1:], len(block["x"])]):
-        for start in range(first, end, _RUN_ROWS):
-            run = slice(start, min(start + _RUN_ROWS, end))
-            x, event = block["x"][run], block["event"][run]
-            moments = np.column_stack([np.ones(len(x)), x, x[:, upper[0]] * x[:, upper[1]]])
-            fitted = block["fold"][run] != held_out[:, None]
-            with np.errstate(all="ignore"):
-                weights = np.where(fitted, np.exp(coefficients @ x.T), 0)
-                parts = {"weighted": weights @ moments, "events": fitted[:, event] @ moments[event, : size + 1]}
-                if efron:
-                    parts["tied"] = weights[:, event] @ moments[event]
-            for kind, part in parts.items():
-                sums[kind, duration] = sums.get((kind, duration), 0) + part
+    for duration, run in duration_runs(block):
+        x, event = block["x"][run], block["event"][run]
+        moments = np.column_stack([np.ones(len(x)), x, x[:, upper[0]] * x[:, upper[1]]])
+        fitted = block["fold"][run] != held_out[:, None]
+        with np.errstate(all="ignore"):
+            weights = np.where(fitted, np.exp(coefficients @ x.T), 0)
+            parts = {"weighted": weights @ moments, "events": fitted[:, event] @ moments[event, : size + 1]}
+        for kind, part in parts.items():
+            sums[kind, duration] = sums.get((kind, duration), 0) + part
     return sums
 
 
@@ -105,23 +101,3 @@ def _log_moments(sums: np.ndarray, size: int) -> np.ndarray:
     mean = averages[:, 1 : size + 1]
     covariance = averages[:, size + 1 :] - mean[:, upper[0]] * mean[:, upper[1]]
     return np.column_stack([np.log(sums[:, 0]), mean, covariance])
-
-
-def _efron_terms(counts: np.ndarray, at_risk: np.ndarray, tied: np.ndarray, size: int) -> np.ndarray:
-    """Efron (1977): of d tied events, the k-th from the end finds k / d of their weight still at risk."""
-    terms = []
-    for count, everyone, events in zip(counts, at_risk, tied):
-        remaining, weights = tie_points(int(count))
-        terms.append(weights @ _log_moments(everyone - np.outer(1 - remaining / count, events), size))
-    return np.array(terms)
-
-
-def tie_points(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Points and weights that sum a smooth function over 1..count, using Gauss-Legendre for a long tail."""
-    points = np.arange(1.0, min(count, _EXACT_TIES) + 1)
-    if count <= _EXACT_TIES:
-        return points, np.ones(count)
-    nodes, weights = np.polynomial.legendre.leggauss(128)
-    low, high = np.log([_EXACT_TIES + 0.5, count + 0.5])
-    tail = np.exp(low + (high - low) * (nodes + 1) / 2)
-    return np.concatenate([points, tail]), np.concatenate([np.ones(len(points)), weights * tail * (high - low) / 2])

@@ -9,12 +9,17 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.numeric import Z_95
-from ebbline.models.cox.likelihood import negative_log_likelihood, survival_blocks
+from ebbline.models.blocks import RowBlocks
+from ebbline.models.cox.efron import Likelihood, measure_likelihood
+from ebbline.models.cox.likelihood import survival_blocks
 from ebbline.models.cox.model import CoxModel
-from ebbline.models.newton import Derivatives, minimize
+from ebbline.models.newton import descend
 from ebbline.operators.scaling import Scaling
 from ebbline.session import local_frame
 
+# What is left of a difference of doubles is trusted down to this share of its parts.
+_PRECISION = 1e-12
+
 log = logging.getLogger(__name__)
 
 
@@ -36,27 +41,19 @@ class CoxFit:
         """Maximise the partial likelihood, with Efron's ties or else Breslow's. Constant covariates are left out."""
         scaling = Scaling.fit(table, covariates)
         varying = scaling.deviation > 0
-        passes: list[Derivatives] = []
         with survival_blocks(table, scaling) as blocks:
+            search = _WhitenedSearch(blocks, np.eye(len(covariates))[:, varying], efron)
+            weight, status = descend(np.zeros(len(covariates)), search.measure, search.propose)
 
-            def measure(_, coefficients: np.ndarray) -> Derivatives:
-                passes.append(negative_log_likelihood(blocks, coefficients, efron=efron))
-                return passes[-1]
-
-            no_penalty = np.zeros((1, len(covariates)))
-            (weight,) = minimize(measure, no_penalty, no_penalty).coefficients
-            (loss,), (gradient,), (hessian,) = measure(None, weight[None])
-
-        information = hessian[np.ix_(varying, varying)]
-        status = _diagnose(information, gradient[varying], weight[varying], scaling.rows)
-        outcome = (scaling.columns, status, int(varying.sum()), 0 - passes[0].loss[0])
+        outcome = (scaling.columns, status, int(varying.sum()), 0 - search.passes[0].loss)
         if status != "converged":
             log.warning("the Cox likelihood has no unique finite maximum: the fit is %s", status)
             return cls(*outcome)
         spread = np.where(varying, scaling.deviation, 1)
-        errors = np.sqrt(np.diag(np.linalg.inv(information))) / spread[varying]
-        estimates = zip(np.compress(varying, covariates).tolist(), (weight / spread)[varying], errors)
-        return cls(*outcome, 0 - loss, CoxModel(scaling.columns, scaling.mean, spread, weight), tuple(estimates))
+        errors = np.linalg.norm(search.basis, axis=1) / spread
+        estimates = zip(np.compress(varying, covariates).tolist(), (weight / spread)[varying], errors[varying])
+        model = CoxModel(scaling.columns, scaling.mean, spread, weight)
+        return cls(*outcome, 0 - search.passes[-1].loss, model, tuple(estimates))
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per covariate: coefficient, hazard ratio, standard error, 95% interval and Wald test."""
@@ -92,19 +89,48 @@ class CoxFit:
         )
 
 
-def _diagnose(information: np.ndarray, gradient: np.ndarray, coefficients: np.ndarray, riders: int) -> str:
-    """Judged without regard to the covariates' scales, which a single wild value can distort."""
-    if not information.size:
-        return "converged"
-    if not np.isfinite(information).all():
-        return "unconverged"
-    curvature = np.diag(information)
-    lost_in_rounding = curvature.min() < 1e-14 * riders
-    if lost_in_rounding or np.linalg.eigvalsh(information / np.sqrt(np.outer(curvature, curvature)))[0] < 1e-11:
-        return "singular"
-    # A likelihood that rises for ever flattens out too, but its Newton steps do not shrink.
-    settled = np.abs(np.linalg.solve(information, gradient)) < 1e-5 * np.maximum(np.abs(coefficients), 1)
-    return "converged" if settled.all() else "unconverged"
+class _WhitenedSearch:
+    """Newton steps in a basis in which the information is the identity.
+
+    One wild value can make covariates so nearly collinear that sums of their products lose the other riders to
+    rounding. So each pass turns the rows into the basis that the last pass found, before anything is squared,
+    as in an iterated Cholesky QR decomposition. Rank is judged on that basis, at the precision of the rows.
+    """
+
+    def __init__(self, blocks: RowBlocks, basis: np.ndarray, efron: bool):
+        self._blocks, self._efron = blocks, efron
+        # Once the fit has converged, basis @ basis.T is the covariance of the coefficients.
+        self.basis = basis
+        self.passes: list[Likelihood] = []
+
+    def measure(self, coefficients: np.ndarray) -> float:
+        self.passes.append(found := measure_likelihood(self._blocks, coefficients, self.basis, self._efron))
+        return found.loss if np.isfinite(found.information).all() else np.inf
+
+    def propose(self) -> tuple[np.ndarray, str | None]:
+        _, gradient, information, magnitude = self.passes[-1]
+        no_step = np.zeros(len(self.basis))
+        if not gradient.size:
+            return no_step, "converged"
+        if not magnitude > 0:
+            return no_step, "singular"
+        curvatures, directions = np.linalg.eigh(information)
+        resolved = curvatures > _PRECISION * magnitude
+        whitening = directions / np.sqrt(np.maximum(curvatures, _PRECISION * magnitude))
+        self.basis = self.basis @ whitening
+        rows = self.basis[self.basis.any(axis=1)]
+        independence = np.linalg.svd(rows / np.linalg.norm(rows, axis=1, keepdims=True), compute_uv=False)[-1]
+        if independence < _PRECISION or not resolved.any():
+            return no_step, "singular"
+        if np.abs(rows).max() > _PRECISION**-2:
+            # The information along some direction has run out, as the likelihood rises for ever.
+            return no_step, "unconverged"
+        if not resolved.all():
+            return no_step, None
+        # The step is in standard errors. On a plateau it is short too, but there the information keeps shrinking.
+        step = whitening.T @ gradient
+        settled = np.abs(step).max() < 1e-7 + 1e-14 / independence and np.abs(curvatures - 1).max() < 0.01
+        return -self.basis @ step, "converged" if settled else None
 
 
 def chi_squared_tail(statistic: float, degrees: int) -> float:

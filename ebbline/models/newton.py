@@ -1,4 +1,4 @@
-"""Newton steps for many penalised fits at once, so that they share each pass over the data.
+"""Newton steps on sums from Spark, for one fit or for many penalised fits that share each pass over the data.
 
 Spark sums the loss, gradient and Hessian; only these model-sized arrays are handled here. With an L1
 penalty the step is a proximal Newton step (Lee, Sun and Saunders 2014).
@@ -9,12 +9,13 @@ from typing import NamedTuple
 
 import numpy as np
 
-MAX_PASSES = 100
-# A fit is done when its next step is short, and promises less than this share of the objective.
+# Most fits take under ten passes. One wild value can cause a plateau of about seven passes per digit, and a loss
+# without a minimum an endless one. A fit that is still open after so many is reported as unconverged.
+MAX_PASSES = 150
+# Changes of less than this share of the objective are taken for rounding.
 TOLERANCE = 1e-12
-# Long steps that promise as little are followed this often, because a wild value causes such a plateau.
-MAX_FLAT_STEPS = 20
-_MAX_SWEEPS = 500
+# The work spent on one step. A step that is not exact by then is improved in the next pass.
+_SWEEPS_PER_PASS = 500
 
 
 class Derivatives(NamedTuple):
@@ -30,15 +31,43 @@ class Solution(NamedTuple):
     converged: np.ndarray
 
 
+def rounding_of(objective: np.ndarray | float) -> np.ndarray | float:
+    """The smallest change of an objective that is not put down to rounding."""
+    return TOLERANCE * np.maximum(np.abs(objective), 1)
+
+
+def descend(
+    start: np.ndarray,
+    measure: Callable[[np.ndarray], float],
+    propose: Callable[[], tuple[np.ndarray, str | None]],
+) -> tuple[np.ndarray, str]:
+    """The best point that one smooth fit reaches, and its status, which is 'unconverged' unless `propose` gives one.
+
+    `measure(point)` makes a pass and returns the objective. If that is no worse than before, `propose()` returns
+    the next step, and a status if the fit ends with it. Otherwise the last step is halved.
+    """
+    point, step, lowest = start, np.zeros_like(start), np.inf
+    for _ in range(MAX_PASSES):
+        objective = measure(point + step)
+        if np.isfinite(objective) and objective <= lowest + rounding_of(objective):
+            point, lowest = point + step, objective
+            step, status = propose()
+            if status:
+                return point + step, status
+        else:
+            step = step / 2
+    return point, "unconverged"
+
+
 def minimize(measure: Callable[[np.ndarray, np.ndarray], Derivatives], l1: np.ndarray, l2: np.ndarray) -> Solution:
     """Minimise loss(b) + sum(l1 * |b| + l2 * b^2 / 2), starting from 0, for each row of `l1` and `l2`.
 
     `measure(fits, coefficients)` makes one pass for the fits that are still open. A step that does not
-    lower the objective is halved in the next pass.
+    lower the objective is halved in the next pass. A fit has converged when it meets the conditions of an
+    optimum to within rounding, and its next step is short. Any other keeps the best point that it reached.
     """
     accepted, trial = np.zeros(l1.shape), np.zeros(l1.shape)
-    lowest = np.full(len(l1), np.inf)
-    converged, flat_steps = np.zeros(len(l1), dtype=bool), np.zeros(len(l1), dtype=int)
+    lowest, converged = np.full(len(l1), np.inf), np.zeros(len(l1), dtype=bool)
     for _ in range(MAX_PASSES):
         fits = np.flatnonzero(~converged)
         if not fits.size:
@@ -46,23 +75,27 @@ def minimize(measure: Callable[[np.ndarray, np.ndarray], Derivatives], l1: np.nd
         point = trial[fits]
         loss, gradient, hessian = measure(fits, point)
         objective = loss + (l1[fits] * np.abs(point) + l2[fits] * point**2 / 2).sum(axis=1)
-        noise = TOLERANCE * np.maximum(np.abs(objective), 1)
+        noise = rounding_of(objective)
         better = np.isfinite(objective + hessian.sum(axis=(1, 2))) & (objective <= lowest[fits] + noise)
 
         overshot, fits, point = fits[~better], fits[better], point[better]
         trial[overshot] = (trial[overshot] + accepted[overshot]) / 2
         accepted[fits], lowest[fits] = point, objective[better]
 
-        gradient = gradient[better] + l2[fits] * point
-        trial[fits] = _newton_target(_with_diagonal(hessian[better], l2[fits]), gradient, l1[fits], point)
+        gradient, hessian = gradient[better] + l2[fits] * point, _with_diagonal(hessian[better], l2[fits])
+        trial[fits] = _newton_target(hessian, gradient, l1[fits], point)
         promised = gradient * (point - trial[fits]) + l1[fits] * (np.abs(point) - np.abs(trial[fits]))
-        flat = promised.sum(axis=1) <= noise[better]
-        flat_steps[fits] += flat
-        short = np.isclose(trial[fits], point, rtol=1e-4, atol=1e-4).all(axis=1)
-        converged[fits] = flat & (short | (flat_steps[fits] > MAX_FLAT_STEPS))
+        unmet = _violations(gradient, l1[fits], point) ** 2 / np.diagonal(hessian, axis1=1, axis2=2)
+        optimal = np.maximum(promised.sum(axis=1), unmet.max(axis=1)) <= noise[better]
+        converged[fits] = optimal & np.isclose(trial[fits], point, rtol=1e-4, atol=1e-4).all(axis=1)
     return Solution(np.where(converged[:, None], trial, accepted), converged)
 
 
+def _violations(gradient: np.ndarray, l1: np.ndarray, point: np.ndarray) -> np.ndarray:
+    """At an optimum the L1 penalty balances the slope of each coefficient in use, and outweighs that of the others."""
+    return np.where(point == 0, np.maximum(np.abs(gradient) - l1, 0), gradient + l1 * np.sign(point))
+
+
 def _with_diagonal(hessian: np.ndarray, l2: np.ndarray) -> np.ndarray:
     """Add the penalty's curvature, and a trace of damping that keeps singular systems solvable."""
     curvature = np.diagonal(hessian, axis1=1, axis2=2)
@@ -84,7 +117,7 @@ def _newton_target(hessian: np.ndarray, gradient: np.ndarray, l1: np.ndarray, po
         return point - _solve(hessian, gradient)
     pull = np.einsum("kij,kj->ki", hessian, point) - gradient
     target = point.copy()
-    for _ in range(_MAX_SWEEPS):
+    for _ in range(_SWEEPS_PER_PASS):
         before = target.copy()
         for j in range(target.shape[1]):
             target[:, j] = 0

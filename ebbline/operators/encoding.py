@@ -15,6 +15,11 @@ from ebbline.operators.joins import join_lookup
 from ebbline.operators.ranking import with_position
 from ebbline.session import local_frame
 
+# Every model holds something per level, and sends it to every task. More levels than this are ids, not categories.
+MAX_LEVELS = 200_000
+# A feature that is always 0, and so changes no model. `FeatureLayout.encode` supplies it.
+CONSTANT = "always_zero"
+
 
 def slot_column(category: str) -> str:
     """The column that holds a category's slot, such as `city_slot` for `city_id`."""
@@ -50,7 +55,9 @@ class FeatureLayout:
     @classmethod
     def fit(cls, df: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "FeatureLayout":
         """The layout for the levels that occur in `df`, in the order of `category_levels`."""
-        found = sorted(_level_counts(df, categories).drop("count").collect())
+        found = sorted(_level_counts(df, categories).drop("count").head(MAX_LEVELS + 1))
+        if len(found) > MAX_LEVELS:
+            raise ValueError(f"{', '.join(categories)} have over {MAX_LEVELS} levels, too many to encode one by one")
         levels = tuple((categories[index], level) for index, level in found)
         return cls(tuple(numbers), tuple(categories), levels)
 
@@ -99,7 +106,15 @@ class FeatureLayout:
             slots = local_frame(df.sparkSession, rows, f"_level string, {slot_column(category)} int")
             keyed = df.withColumn("_level", F.col(category).cast("string"))
             df = join_lookup(keyed, slots, ["_level"], "left").drop("_level")
-        return df
+        return df.withColumn(CONSTANT, F.lit(0.0)) if CONSTANT in self.numbers else df
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Replace each category's slot by its level, as text."""
+        for category in self.categories:
+            rows = [(self.levels[slot][1], slot) for slot in self.slots_of(category)]
+            levels = local_frame(encoded.sparkSession, rows, f"{category} string, {slot_column(category)} int")
+            encoded = join_lookup(encoded, levels, [slot_column(category)], "left")
+        return encoded.drop(*self.slot_columns)
 
     def with_vector(self, encoded: DataFrame, name: str = "features") -> DataFrame:
         """Add the features of `encode`d rows as one MLlib vector."""

@@ -40,9 +40,29 @@ class Scaling:
 
         batches = [columns[start : start + _COLUMNS_PER_JOB] for start in range(0, len(columns), _COLUMNS_PER_JOB)]
         found = concurrently(df.sparkSession, [partial(measure, batch) for batch in batches])
-        rows = found[0][0]
-        statistics = np.array([values for row in found for values in row[1:]], dtype=float)
-        mean, deviation, minimum, maximum = np.nan_to_num(statistics.T)
+        return cls._of(columns, found[0][0], [values for row in found for values in row[1:]])
+
+    @classmethod
+    def fit_by(cls, df: DataFrame, columns: Sequence[str], by: str) -> dict[object, "Scaling"]:
+        """The scaling of each of a few groups, such as folds, from one pass."""
+        statistics = [F.expr(_STATISTICS.format(f"double(`{name}`)")) for name in columns]
+        found = df.groupBy(by).agg(F.count("*"), *statistics).collect()
+        return {group: cls._of(columns, rows, values) for group, rows, *values in sorted(found)}
+
+    @classmethod
+    def pooled(cls, columns: Sequence[str], parts: Sequence["Scaling"]) -> "Scaling":
+        """The scaling of the rows of several parts together."""
+        if not parts:
+            return cls._of(columns, 0, np.zeros((len(columns), 4)))
+        rows = [part.rows for part in parts]
+        mean = np.average([part.mean for part in parts], 0, rows)
+        variance = np.average([part.deviation**2 + (part.mean - mean) ** 2 for part in parts], 0, rows)
+        extremes = np.min([part.minimum for part in parts], 0), np.max([part.maximum for part in parts], 0)
+        return cls._of(columns, sum(rows), np.column_stack([mean, np.sqrt(variance), *extremes]))
+
+    @classmethod
+    def _of(cls, columns: Sequence[str], rows: int, statistics: Sequence[Sequence[float]]) -> "Scaling":
+        mean, deviation, minimum, maximum = np.nan_to_num(np.array(statistics, dtype=float).T)
         return cls(tuple(columns), rows, mean, np.where(maximum > minimum, deviation, 0.0), minimum, maximum)
 
     @property
@@ -98,6 +118,26 @@ class PrincipalComponents:
         scores = [linear_score(self.scaling.columns, row, self.scaling.mean) for row in weights]
         return df.withColumns(dict(zip(outputs, scores, strict=True)))
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """Everything that was fitted, with one row per input column."""
+        scaling = self.scaling
+        statistics = np.column_stack([scaling.mean, scaling.deviation, scaling.minimum, scaling.maximum])
+        rows = [
+            (position, name, scaling.rows, *statistics[position], self.loadings[:, position], self.variance_shares)
+            for position, name in enumerate(scaling.columns)
+        ]
+        ddl = (
+            "position int, feature string, n_rows bigint, mean double, deviation double, minimum double,"
+            " maximum double, loadings array<double>, variance_shares array<double>"
+        )
+        return local_frame(spark, rows, ddl)
+
+    @classmethod
+    def from_frame(cls, fitted: DataFrame) -> "PrincipalComponents":
+        """The inverse of `to_frame`."""
+        _, columns, rows, *statistics, loadings, shares = zip(*sorted(fitted.collect()))
+        return cls(Scaling(columns, rows[0], *map(np.array, statistics)), np.array(loadings).T, np.array(shares[0]))
+
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per component and feature, with the shares of variance explained."""
         rows = [

@@ -1,5 +1,7 @@
 """Slow, direct versions of the metrics and models, straight from their definitions."""
 
+from decimal import Decimal, localcontext
+
 import numpy as np
 
 
@@ -8,6 +10,14 @@ def auc(labels, scores) -> float:
     return (np.sign(scores[labels == 1, None] - scores[labels == 0]).mean() + 1) / 2
 
 
+def auc_by_ranks(labels, scores) -> float:
+    """`auc` for too many rows to list their pairs."""
+    labels, scores = np.asarray(labels), np.asarray(scores, dtype=float)
+    stayed = np.sort(scores[labels == 0])
+    below = sum(np.searchsorted(stayed, scores[labels == 1], side) for side in ("left", "right")) / 2
+    return below.mean() / len(stayed)
+
+
 def pair_counts(durations, events, risks) -> tuple[int, int, int]:
     """The comparable, concordant and tied pairs."""
     durations, events, risks = np.asarray(durations), np.asarray(events), np.round(np.asarray(risks), 8)
@@ -25,6 +35,28 @@ def concordance(durations, events, risks) -> float:
     return (concordant + tied / 2) / comparable
 
 
+def mean_dynamic_auc(train, test, weeks) -> float:
+    """The AUC of each week, with cases weighted against censoring, averaged by the drops in the test curve."""
+
+    def still_there(riders, until: int, by_event: bool) -> float:
+        share = 1.0
+        for time in np.unique(riders.duration[(riders.duration <= until) & (riders.event == by_event)]):
+            now = riders.duration == time
+            at_risk = (riders.duration > time) | now & (by_event | ~riders.event)
+            share *= 1 - (now & (riders.event == by_event)).sum() / at_risk.sum()
+        return share
+
+    weight = test.duration[test.event].map(lambda time: 1 / (still_there(train, time, False) or np.inf))
+    aucs, drops = [], []
+    for before, week in zip([-1, *weeks], weeks):
+        cases, controls = test[test.event & (test.duration <= week)], test[test.duration > week]
+        if len(cases) and len(controls):
+            higher = np.sign(cases.risk.round(8).to_numpy()[:, None] - controls.risk.round(8).to_numpy())
+            aucs.append(np.average((higher.mean(axis=1) + 1) / 2, weights=weight[cases.index]))
+            drops.append(still_there(test, before, True) - still_there(test, week, True))
+    return np.average(aucs, weights=drops)
+
+
 def logistic_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     """The weights, then the intercept, that minimise the summed log loss plus half the squared weights."""
     design = np.column_stack([x, np.ones(len(x))])
@@ -52,6 +84,29 @@ def cox_likelihood(x, durations, events, beta, efron: bool) -> tuple[float, np.n
     return value, gradient, information
 
 
+def precise_cox_step(x, durations, events, beta) -> tuple[np.ndarray, np.ndarray]:
+    """The Newton step from `beta` under Efron's ties, and the standard errors there, worked out to 80 digits."""
+    exact = np.vectorize(Decimal)
+    with localcontext(prec=80):
+        x, size = exact(x), len(beta)
+        risk, ones = np.exp(x @ exact(beta)), np.column_stack([exact(np.ones(len(x))), x])
+        gradient, information, at_risk = x[events].sum(axis=0), 0, 0
+        for time in np.unique(durations)[::-1]:
+            leaving, tied = durations == time, events & (durations == time)
+            at_risk = at_risk + ones[leaving].T * risk[leaving] @ ones[leaving]
+            for gone in range(count := int(tied.sum())):
+                moments = at_risk - ones[tied].T * risk[tied] @ ones[tied] * gone / count
+                moments = moments / moments[0, 0]
+                gradient = gradient - moments[0, 1:]
+                information = information + moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:])
+        system = np.column_stack([information, exact(np.eye(size)), gradient])
+        for pivot in range(size):
+            row = system[pivot] / system[pivot, pivot]
+            system = system - np.outer(system[:, pivot], row)
+            system[pivot] = row
+    return system[:, -1].astype(float), np.sqrt(system[:, size:-1].diagonal().astype(float))
+
+
 def elastic_net_cox(x, durations, events, alpha: float, l1_ratio: float) -> np.ndarray:
     """Proximal gradient descent, for standardised covariates."""
     at_risk = durations >= durations[events, None]

@@ -1,17 +1,20 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.models import blocks
-from ebbline.models.cox import likelihood
+from ebbline.models import blocks, newton
+from ebbline.models.cox import efron
 from ebbline.models.cox.elastic_net import CrossValidation, PenaltyPath
 from ebbline.models.cox.model import CoxModel
 from ebbline.models.cox.unpenalized import CoxFit, chi_squared_tail
 from ebbline.operators.score_cards import apply_score_cards
+from ebbline.plans import survival_sql
+from ebbline.schemas import COVARIATES
 from ebbline.session import local_frame
 from ebbline.settings import PathSettings
 from tests import brute_force
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, rows, run_sql
 
 NAMES = ["up", "down", "echo", "noise"]
 
@@ -76,13 +79,48 @@ def test_one_wild_value_does_not_upset_the_fit(planted, table, churned):
     np.testing.assert_allclose(np.linalg.solve(information, gradient) / errors, 0, atol=1e-6)
 
 
-@pytest.mark.parametrize("count", [8193, 3_000_000])
-def test_very_many_ties_are_summed_without_a_term_for_each(count):
-    points, weights = likelihood.tie_points(count)
-    every = np.arange(1.0, count + 1)
-    assert len(points) < 10_000
-    for term in (np.ones_like, np.log, lambda k: 1 / (k + 0.3), lambda k: (k / (k + 5e4)) ** 2):
-        assert weights @ term(points) == pytest.approx(term(every).sum(), rel=1e-9)
+@pytest.mark.parametrize(
+    "riders, churned, measure, value",
+    [
+        (1, True, "working_hours", 1e8),
+        (1, True, "working_hours", 1e9),
+        (1, False, "working_hours", 1e9),
+        (2, True, "completed_deliveries", 4e9),
+    ],
+)
+def test_wild_values_that_are_also_squared_leave_the_maximum_in_reach(
+    spark, small_tables, riders, churned, measure, value
+):
+    table = run_sql(survival_sql.SURVIVAL_TABLE, small_tables).sort_by("rider_key").to_pandas()
+    table.loc[table.index[(table.event == churned) & (table.duration > 2)][:riders], measure] += value
+    table["sqr_orders_working_hours"] = table.completed_deliveries.astype(float) ** 2 + table.working_hours**2
+    table["log_sqr_orders_working_hours"] = np.log(table.sqr_orders_working_hours)
+    fit = CoxFit.fit(spark.createDataFrame(pa.Table.from_pandas(table)), COVARIATES)
+    assert fit.status == "converged"
+    _, coefficients, errors = map(np.array, zip(*fit.estimates))
+    observed = table[list(COVARIATES)].to_numpy(float), table.duration.to_numpy(), table.event.to_numpy()
+    step, expected_errors = brute_force.precise_cox_step(*observed, coefficients)
+    np.testing.assert_allclose(step / expected_errors, 0, atol=1e-6)
+    np.testing.assert_allclose(errors, expected_errors, rtol=1e-6)
+
+
+def test_tens_of_thousands_of_tied_events_are_summed_term_by_term(spark, monkeypatch):
+    monkeypatch.setattr(efron, "_RUN_TERMS", 1000)
+    x, durations, events = np.array([0, 1, 0, 1, 2, 0, 2.0]), np.array([1, 1, 1, 2, 2, 2, 3]), np.arange(7) % 3 != 2
+    copies = np.array([9000, 14_000, 500, 3000, 6000, 4000, 10])
+    riders = {"x": x.repeat(copies), "duration": durations.repeat(copies), "event": events.repeat(copies)}
+    fit = CoxFit.fit(spark.createDataFrame(pa.table(riders)), ["x"])
+    ((_, beta, error),) = fit.estimates
+    value, gradient, information = beta * (copies * x)[events].sum(), (copies * x)[events].sum(), 0
+    for time in (1, 2, 3):
+        tied = events & (durations == time)
+        gone = np.arange(copies[tied].sum())[:, None] / copies[tied].sum()
+        weights = copies * np.exp(beta * x) * ((durations >= time) - tied * gone)
+        total, mean = weights.sum(axis=1), weights @ x / weights.sum(axis=1)
+        value, gradient = value - np.log(total).sum(), gradient - mean.sum()
+        information += (weights @ x**2 / total - mean**2).sum()
+    assert fit.log_likelihood == pytest.approx(value, rel=1e-12) and abs(gradient * error) < 1e-8
+    assert error == pytest.approx(information**-0.5, rel=1e-8)
 
 
 @pytest.mark.parametrize(
@@ -132,6 +170,14 @@ def test_every_point_of_a_path_meets_the_conditions_of_an_optimum(planted, table
         np.testing.assert_allclose(pull[beta != 0], np.sign(beta[beta != 0]), atol=1e-6)
 
 
+def test_unconverged_steps_keep_their_rows_and_say_so(spark, table, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    tuning = CrossValidation.run(table, NAMES, 3, PathSettings(steps=5))
+    steps = tuning.path.to_frame(spark)
+    assert rows(steps, "step", "converged") == [(step, step == 1) for step in range(1, 6) for _ in NAMES]
+    assert tuning.path.at(5).transform(table).where("risk is null").isEmpty() and (tuning.scores[:, 1:] == 0.5).all()
+
+
 def test_cross_validation_equals_separate_fits(spark, planted, table):
     x, durations, events = planted
     tuning = CrossValidation.run(table, NAMES, 3, PathSettings(steps=4, min_ratio=0.1, l1_ratio=0.5))
