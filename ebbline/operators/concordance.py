@@ -1,23 +1,28 @@
 """Harrell's concordance (Harrell et al. 1982), counting every pair without forming any."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from decimal import Decimal
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ebbline.functions.numeric import WIDE_INTEGER, logarithmic_bin, rounded
 from ebbline.operators.curves import rated_rows
 from ebbline.operators.joins import join_lookup
-from ebbline.operators.pair_blocks import blocks_with_summary, is_summary, summarize_groups
-from ebbline.operators.ranking import BLOCK
+from ebbline.operators.pair_blocks import sorted_blocks, summarize_groups
 from ebbline.storage.scratch import materialize
 
 # Risks that agree to this many decimals are tied.
 RISK_DECIMALS = 8
+# A task counts pairs among about this many rows at a time.
+BLOCK_ROWS = 2_000_000
+PAIR_COUNTS = ("comparable", "concordant", "tied")
 
-_COUNTS = ("riders", "comparable", "concordant", "tied")
+_COUNTS = ("riders", *PAIR_COUNTS)
 
 
 def rounded_risk() -> Column:
@@ -30,35 +35,65 @@ def _exit() -> Column:
 
 
 def concordance_index(risks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per group: its riders, its comparable, concordant and tied pairs, and their `concordance`.
+    """Per group: its riders, its comparable, concordant and tied pairs as exact decimals, and their `concordance`.
 
-    A rider who churned is compared with everyone who left later. Pair counts beyond 64 bits are returned
-    as null; the concordance does not depend on that.
+    A rider who churned is compared with everyone who left later. The rows cross one shuffle, into ranges of
+    risk. Each task counts the pairs within its blocks, and passes on only outlines from which the pairs
+    across blocks follow. A risk that very many riders share is spread over tasks too.
     """
-    rated = rated_rows(risks).withColumn("risk", rounded_risk())
-    cells = rated.groupBy(*by, "risk", _exit()).agg(F.count("*").alias("riders"))
-
-    def count_block(block: dict[str, np.ndarray]) -> dict[str, list]:
-        comparable, concordant, tied = count_pairs(block["exit"], block["risk"], block["riders"])
-        if is_summary(block):
-            counts = (int(block["riders"].sum()), comparable, concordant, 0)
-        else:
-            counts = (0, 0, concordant, tied)
-        return {name: [Decimal(count)] for name, count in zip(_COUNTS, counts, strict=True)}
-
-    blocks = blocks_with_summary(cells, by, "risk", "exit", ["riders"])
-    return (
-        summarize_groups(blocks, [*by, BLOCK], count_block, ", ".join(f"{name} {WIDE_INTEGER}" for name in _COUNTS))
-        .groupBy(*by)
-        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
-        .select(
-            *by,
-            *[F.col(name).try_cast("bigint").alias(name) for name in _COUNTS],
-            F.expr("try_divide(double(concordant) + double(tied) / 2, double(comparable)) as concordance"),
-        )
+    keys = [*by, "_group"]
+    rated = rated_rows(risks).select(*by, F.lit(0).alias("_group"), rounded_risk().alias("risk"), _exit())
+    salted = rated.withColumn("_origin", F.spark_partition_id())
+    ranged = salted.repartitionByRange(*by, "risk", "_origin").sortWithinPartitions(*by, "risk").drop("_origin")
+    counts = StructType.fromDDL("riders bigint, concordant bigint, tied bigint")
+    outlines = ranged.mapInArrow(partial(_outline_blocks, keys, BLOCK_ROWS), StructType([*ranged.schema, *counts]))
+
+    def count_group(outline: dict[str, np.ndarray]) -> dict[str, list]:
+        comparable, *across = count_pairs(*_merged(outline["exit"], outline["risk"], outline["riders"]))
+        within = (sum(outline[name].tolist()) for name in ("concordant", "tied"))
+        totals = (int(outline["riders"].sum()), comparable, *map(sum, zip(across, within, strict=True)))
+        return {name: [Decimal(total)] for name, total in zip(_COUNTS, totals, strict=True)}
+
+    ddl = ", ".join(f"{name} {WIDE_INTEGER}" for name in _COUNTS)
+    return summarize_groups(outlines, keys, count_group, ddl).selectExpr(
+        *by,
+        "bigint(riders) as riders",
+        *PAIR_COUNTS,
+        "try_divide(double(concordant) + double(tied) / 2, double(comparable)) as concordance",
     )
 
 
+def as_bigint(count: str) -> Column:
+    """A pair count in 64 bits. Billions of riders in one group raise an error here, in any SQL mode."""
+    overflow = F.raise_error(F.lit(f"{count} pairs exceed 64 bits; use the decimals of concordance_index"))
+    return F.when(F.col(count) > 2**63 - 1, overflow).otherwise(F.col(count).cast("bigint"))
+
+
+def _outline_blocks(keys: list[str], rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's riders per exit at its lowest risk, at its highest, and lumped together in between.
+
+    Only the outer risks can occur in other blocks, so lumping changes no pair across blocks. What it changes
+    within the block is made up for in `concordant` and `tied`.
+    """
+    for block in sorted_blocks(batches, keys, rows):
+        exits, risks, riders = _merged(block["exit"].to_numpy(), block["risk"].to_numpy(), np.ones(len(block), int))
+        inner = (risks > risks[0]) & (risks < risks[-1])
+        outline = _merged(exits, np.where(inner, risks[inner.argmax()], risks), riders)
+        missing = np.zeros((2, len(outline[0])), np.int64)
+        missing[:, 0] = np.subtract(count_pairs(exits, risks, riders)[1:], count_pairs(*outline)[1:])
+        columns = {name: pa.repeat(block[name][0], missing.shape[1]) for name in keys}
+        columns |= {"risk": outline[1], "exit": outline[0], "riders": outline[2]}
+        yield pa.record_batch({**columns, "concordant": missing[0], "tied": missing[1]})
+
+
+def _merged(exits: np.ndarray, risks: np.ndarray, riders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same riders in distinct cells, in order of risk."""
+    order = np.lexsort((exits, risks))
+    exits, risks = exits[order], risks[order]
+    starts = np.flatnonzero(np.append(True, (exits[1:] != exits[:-1]) | (risks[1:] != risks[:-1])))
+    return exits[starts], risks[starts], np.add.reduceat(riders[order], starts)
+
+
 def approx_concordance(risks: DataFrame, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
     """The concordance to within `tolerance`, usually in one pass that shuffles only a histogram.
 

@@ -5,10 +5,12 @@ Pairs across blocks depend only on each block's counts per time, so the same cou
 small summary, with the block number as the risk.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,6 +38,24 @@ def is_summary(block: dict[str, np.ndarray]) -> bool:
     return block[BLOCK][0] < 0
 
 
+def sorted_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows: int) -> Iterator[pa.Table]:
+    """Cut a task's rows, which are sorted by the keys, into blocks of one group and at most so many rows."""
+    waiting, group = None, None
+    for batch in batches:
+        ends = {end for name in keys for end in pc.run_end_encode(batch[name]).run_ends.to_pylist()}
+        for start, end in pairwise([0, *sorted(ends)]):
+            run = pa.Table.from_batches([batch[start:end]])
+            before, group = group, [batch[name][start] for name in keys]
+            if waiting and group != before:
+                yield waiting
+            waiting = pa.concat_tables([waiting, run]) if group == before else run
+            while len(waiting) >= rows:
+                yield waiting[:rows]
+                waiting = waiting[rows:]
+    if waiting:
+        yield waiting
+
+
 def summarize_groups(
     df: DataFrame, by: Sequence[str], summarize: Callable[[dict[str, np.ndarray]], dict[str, Sequence]], ddl: str
 ) -> DataFrame:

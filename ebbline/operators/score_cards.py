@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import is_finite
-from ebbline.operators.concordance import concordance_index
+from ebbline.operators.concordance import as_bigint, concordance_index
 from ebbline.operators.joins import join_lookup
 from ebbline.operators.ranking import with_position
 from ebbline.storage.scratch import materialize
@@ -34,13 +34,14 @@ def apply_score_cards(table: DataFrame, cards: DataFrame, covariates: Sequence[s
 
 def rank_score_cards(risks: DataFrame, cards: DataFrame) -> DataFrame:
     """One row per card, numbered from the one whose risks order the observed lifetimes best."""
-    measured = concordance_index(risks, ["model"]).select("model", "riders", "comparable", "concordance")
+    comparable = as_bigint("comparable").alias("comparable")
+    measured = concordance_index(risks, ["model"]).select("model", "riders", comparable, "concordance")
     every_card = cards.select("model").distinct().join(materialize(measured), "model", "left")
     ranked = with_position(every_card, [], [F.desc_nulls_last("concordance"), "model"])
     return ranked.selectExpr(
         "model",
         "coalesce(riders, 0) as riders",
-        "if(riders is null, 0, comparable) as comparable",
+        "coalesce(comparable, 0) as comparable",
         "concordance",
         "int(position) as position",
     )

@@ -83,7 +83,8 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survival model's exact concordance on each split."""
-    return concordance.concordance_index(_risks(spark, data_dir), _MODEL_AND_SPLIT)
+    measured = concordance.concordance_index(_risks(spark, data_dir), _MODEL_AND_SPLIT)
+    return measured.withColumns({name: concordance.as_bigint(name) for name in concordance.PAIR_COUNTS})
 
 
 def approx_concordance(spark: SparkSession, data_dir: str) -> DataFrame:

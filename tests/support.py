@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -115,3 +116,20 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """Afterwards holds the physical plan of everything that ran in the block, intermediate tables included."""
+
+    def executions() -> Iterator:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        newest_first = spark._jsparkSession.sharedState().statusStore().executionsList().reverseIterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    before, plans = next((execution.executionId() for execution in executions()), -1), []
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    since = takewhile(lambda execution: execution.executionId() > before, executions())
+    plans += reversed([execution.physicalPlanDescription() for execution in since])

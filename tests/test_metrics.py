@@ -74,7 +74,7 @@ def test_baseline_hazard_and_its_step_curves(spark, riders):
 
 
 def test_concordance(riders, at_both_scales):
-    assert rows(concordance.concordance_index(riders, [])) == [near(8, 21, 13, 4, 0.714286)]
+    assert rows(concordance.concordance_index(riders, [])) == [(8, 21, 13, 4, 15 / 21)]
     assert rows(concordance.concordance_index(riders.where("not event"), [])) == [(3, 0, 0, 0, None)]
 
 
@@ -103,6 +103,21 @@ def test_pair_counts_equal_a_pair_by_pair_count(cells):
     assert concordance.count_pairs(2 * durations + ~events, risks, copies) == expected
 
 
+def test_concordance_counts_ties_that_span_blocks_and_tasks(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(concordance, "BLOCK_ROWS", 40)
+    columns = "int(rand(1) * 9) as duration", "rand(2) < 0.6 as event", "if(id % 3 = 0, 0, round(randn(3), 1)) as risk"
+    risks = spark.range(0, 1500, 1, 5).selectExpr("if(id % 2 = 0, 'even', null) as model", *columns)
+    for model, _, *counts, _ in rows(concordance.concordance_index(risks, ["model"])):
+        own = [row[1:] for row in rows(risks) if row[0] == model]
+        assert tuple(map(int, counts)) == brute_force.pair_counts(*zip(*own))
+
+
+def test_a_pair_count_beyond_64_bits_raises_instead_of_vanishing(spark):
+    counts = spark.range(1).selectExpr(f"cast({10**24} as decimal(38, 0)) as tied")
+    with pytest.raises(Exception, match="tied pairs exceed 64 bits"):
+        counts.select(concordance.as_bigint("tied")).collect()
+
+
 def test_pair_counts_do_not_overflow():
     counts = concordance.count_pairs(np.array([0, 1]), np.array([1.0, 0.0]), np.array([10**12, 10**12 + 1]))
     assert counts == (10**24 + 10**12, 10**24 + 10**12, 0)

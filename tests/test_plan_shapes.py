@@ -1,10 +1,12 @@
 """The properties of the physical plans that decide how the queries scale."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
 from ebbline.plans import backtests, exploration, panels, quality, survival
+from tests.support import executed_plans
 
 
 @pytest.fixture
@@ -46,3 +48,24 @@ def test_scans_read_only_what_they_need(plan_of):
 )
 def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    "query", [backtests.roc_curve, backtests.dynamic_auc, panels.feature_panel, survival.hazard_model_backtest]
+)
+def test_intermediate_tables_gather_only_a_row_per_task_or_block(spark, small_tables, as_on_a_cluster, query):
+    with executed_plans(spark) as plans:
+        query(spark, small_tables).write.format("noop").mode("append").save()
+    assert len(plans) > 1
+    for plan in plans:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+        # A formatted plan describes each operator right after its input.
+        for source, operator in pairwise(re.split(r"\n\n(?=\(\d+\) )", plan)):
+            assert "Arguments: SinglePartition" not in operator or re.search(r"partial_|Keys \[1]: \[_block", source)
+
+
+def test_concordance_shuffles_its_rows_once_and_writes_nothing(spark, small_tables):
+    with executed_plans(spark) as plans:
+        measured = backtests.concordance_index(spark, small_tables)
+    below_the_outlines = measured._jdf.queryExecution().executedPlan().toString().split("+- MapInArrow")[1]
+    assert not plans and below_the_outlines.count("Exchange") == 1
