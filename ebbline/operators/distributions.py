@@ -16,8 +16,8 @@ from ebbline.storage.scratch import materialize
 WHISKER_REACH = 1.5
 # The density grid extends this many bandwidths beyond the data.
 GRID_MARGIN = 3
-# A value's kernel is followed until it falls below this density, far under the rounding of the sum.
-NEGLIGIBLE_DENSITY = 1e-18
+# Beyond this many bandwidths a Gaussian kernel is exactly 0 in double precision.
+KERNEL_REACH = 39
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
@@ -86,8 +86,8 @@ def mirrored(bins: DataFrame, flip: Column) -> DataFrame:
 def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 200) -> DataFrame:
     """Each group's Gaussian kernel density on an even grid, with Scott's bandwidth.
 
-    Every value counts, but is paired only with the grid points within its reach. The bandwidth shrinks as
-    rows grow, so that is a handful of points at scale. Groups with one distinct value have no rows.
+    Every value counts, at every grid point where its kernel is not exactly 0. The bandwidth shrinks as rows
+    grow, so these become fewer at scale. Groups with one distinct value have no rows.
     """
     counts = materialize(value_counts(df, value, by))
     bandwidth = F.stddev_samp(value) * F.pow(F.count(value), -0.2)
@@ -106,7 +106,7 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str], points: int = 2
             "bandwidth",
             f"low - {GRID_MARGIN} * bandwidth as start",
             f"(high - low + {2 * GRID_MARGIN} * bandwidth) / {points - 1} as step",
-            f"bandwidth * sqrt(-2 * ln({NEGLIGIBLE_DENSITY} * least(bandwidth, 1))) as reach",
+            f"{KERNEL_REACH} * bandwidth as reach",
         )
     )
     x = F.col("start") + F.col("point") * F.col("step")
