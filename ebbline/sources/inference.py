@@ -6,7 +6,7 @@ from pyspark.sql import types as T
 
 from ebbline.functions.csv_text import field_at, has_open_quote, parse_value, split_fields
 from ebbline.operators.joins import join_lookup
-from ebbline.sources.csv_folder import CsvLayout, first_lines, located_lines, read_text
+from ebbline.sources.csv_folder import CsvLayout, located_lines, read_first_lines, read_text
 from ebbline.storage.scratch import materialize
 
 # A column takes the first of these types that fits its values.
@@ -20,7 +20,7 @@ def profile_csv_columns(spark: SparkSession, path: str, tolerance: float = 0.01)
     that type, so that a few garbled fields do not turn a measure into text. Any fraction rules out bigint.
     """
     lines = located_lines(read_text(spark, path))
-    headers = materialize(first_lines(lines).select("_uri", "_header"))
+    headers = materialize(read_first_lines(spark, path).select("_uri", "_header"))
     values = (
         join_lookup(lines, headers, ["_uri"])
         .where(~has_open_quote("_line"))

@@ -1,18 +1,41 @@
 """The few file system calls that the library needs, on any storage that Spark can reach."""
 
+import re
+from itertools import count, takewhile
+
 from pyspark.sql import SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path in Hadoop's form."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has marked as completely written."""
-    files, location = hadoop_path(spark, folder)
-    if not files.exists(location):
+    return [marker.split("/")[-2] for marker in _paths(spark, _glob(spark, folder, "*/_SUCCESS"))]
+
+
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The files with a suffix that Spark's readers skip, as their name or a folder's starts with `_` or `.`."""
+    found = set()
+    for depth in takewhile(lambda depth: len(_glob(spark, folder, "/".join("*" * depth))), count(1)):
+        for hidden in range(depth):
+            pattern = "/".join("[_.]*" if place == hidden else "*" for place in range(depth))
+            found.update(_paths(spark, _glob(spark, folder, pattern + suffix)))
+    return sorted(found)
+
+
+def _glob(spark: SparkSession, folder: str, pattern: str):
+    """The matches below a folder. They stay in the JVM, and take one call however many they are."""
+    files, location = hadoop_path(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + f"/{pattern}")
+    return files.globStatus(location)
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    if not len(statuses):
         return []
-    children = [status.getPath() for status in files.listStatus(location)]
-    return [child.getName() for child in children if files.exists(child.suffix("/_SUCCESS"))]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return re.split(r",(?=[\w+.-]+:/)", listed[1:-1])
