@@ -1,10 +1,13 @@
 """Keeping stored tables current as new, late and restated rows arrive.
 
 Each delivery has a tag. Every table that a delivery touches is written once under that tag, in a fixed
-order, so a stopped update is finished by running it again before the next delivery.
+order, so a stopped update is finished by running it again before the next delivery. Tables are stored in
+order of rider, and a delivery reads only the parts that hold its riders.
 """
 
+from collections import Counter
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -22,6 +25,18 @@ from ebbline.storage.scratch import materialize
 from ebbline.storage.table import WITHDRAWN, Table
 from ebbline.storage.workspace import Workspace
 
+# Up to this many riders are looked up by name, which lets Parquet skip all others. More are found by a join.
+MAX_NAMED_RIDERS = 1000
+
+
+def _rider_filter(riders: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Selects from stored tables the rows of the riders in a column, which should be cheap to read again."""
+    (entity,) = riders.columns
+    named = [row[0] for row in riders.distinct().head(MAX_NAMED_RIDERS + 1)]
+    if len(named) > MAX_NAMED_RIDERS:
+        return lambda stored: stored.join(riders, entity, "left_semi")
+    return lambda stored: stored.where(F.col(entity).isin(named))
+
 
 def _identified_versions(rows: DataFrame) -> DataFrame:
     return latest_versions(null_non_finite(rows.where("rider_id is not null")))
@@ -34,8 +49,7 @@ def _upsert_versions(table: Table, incoming: DataFrame, tag: str) -> None:
         table.replace(incoming, tag)
     elif last_tag != tag:
         incoming = materialize(incoming)
-        # A small delivery is broadcast by Spark's own size check, and the stored table then is not shuffled.
-        rivals = table.read().join(incoming, table.keys, "left_semi")
+        rivals = _rider_filter(incoming.select(table.keys[0]))(table.read())
         table.upsert(newer_versions(incoming, rivals, table.keys[0]), tag)
 
 
@@ -72,7 +86,7 @@ class LabelStore:
     """A stored table that always equals `view` of the labelled panel of all rows delivered so far.
 
     `view` must derive each rider's rows from that rider's labelled rows alone. A delivery then relabels
-    only the riders whose rows it changed, and those near a horizon that it moved.
+    only the riders whose rows it changed and, if it moved the horizon, those whom that concerns.
     """
 
     def __init__(
@@ -97,47 +111,65 @@ class LabelStore:
         incoming = of_listed_riders(_identified_versions(rows.where(is_full_week(self._rules))), self._lookup)
         _upsert_versions(self._versions, pseudonymize_riders(incoming), tag)
         versions = self._versions.read()
-        marks = self._marks(versions, tag)
+        marks = self._marks(tag)
         if self.table.last_tag() is None:
             self.table.replace(self._derive(versions, marks), tag)
             return
         if self._changes.last_tag() != tag:
-            riders = materialize(self._affected_riders(versions, marks))
-            fresh = self._derive(versions.join(riders, "rider_key", "left_semi"), marks)
-            self._changes.replace(_differences(self.table.read().join(riders, "rider_key", "left_semi"), fresh), tag)
+            affected = _rider_filter(self._affected_riders(versions, marks))
+            fresh = self._derive(affected(versions), marks)
+            self._changes.replace(_differences(affected(self.table.read()), fresh), tag)
         self.table.upsert(self._changes.read().select(*ROW_KEY, "new.*", F.isnull("new").alias(WITHDRAWN)), tag)
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest delivery changed in an existing table, with their `old` and `new` values."""
         return self._changes.read()
 
-    def _marks(self, versions: DataFrame, tag: str) -> Row:
-        """The `latest` period, the `horizon` that follows from it, and the `previous` delivery's horizon."""
+    def _marks(self, tag: str) -> Row:
+        """The `latest` period and the `horizon`, now and before this delivery.
+
+        Both follow from the rows `worked` in each period, a count that needs only the delivery's own changes.
+        """
         last_tag = self._horizons.last_tag()
         if last_tag != tag:
-            worked = dict(versions.groupBy(period_number()).agg(F.bool_or(is_active() & has_tier())).collect())
+            before = self._horizons.read().first() if last_tag else Row(latest=None, horizon=None, worked={})
+            worked, written = Counter(before.worked), self._versions.last_written()
+            worked.update(_worked_rows(written))
+            if "replaced" in written.columns:
+                worked.subtract(_worked_rows(written.select(*PERIOD, "replaced.*")))
             latest = max(worked, default=None)
             complete = [period for period in worked if worked[period] and period < latest]
             horizon = start_of_week(*divmod(max(complete), 100)) if complete else None
-            previous = self._horizons.read().first().horizon if last_tag else None
-            marks = local_frame(
-                self._spark, [(latest, horizon, previous)], "latest bigint, horizon date, previous date"
-            )
-            self._horizons.replace(marks, tag)
+            ddl = "latest bigint, horizon date, latest_before bigint, horizon_before date, worked map<bigint, bigint>"
+            marks = (latest, horizon, before.latest, before.horizon, dict(worked))
+            self._horizons.replace(local_frame(self._spark, [marks], ddl), tag)
         return self._horizons.read().first()
 
     def _affected_riders(self, versions: DataFrame, marks: Row) -> DataFrame:
-        """A row at least the gap before both the old and the new horizon keeps its label, unless its rider changed."""
-        if marks.horizon and marks.previous:
-            days_before = F.datediff(F.lit(min(marks.horizon, marks.previous)), week_start())
-            versions = versions.where(days_before <= 7 * self._rules.gap_weeks)
-        return versions.select("rider_key").union(self._versions.last_written().select("rider_key")).distinct()
+        """The delivery's riders, those who worked in a week that it completed, and those whose last label it turns."""
+        delivered = self._versions.last_written().select("rider_key")
+        if (marks.latest, marks.horizon) == (marks.latest_before, marks.horizon_before):
+            return delivered
+        if not (marks.horizon and marks.horizon_before):
+            return versions.select("rider_key")
+        gap = timedelta(weeks=self._rules.gap_weeks)
+        low, high = sorted([marks.horizon - gap, marks.horizon_before - gap])
+        recent = versions.where((F.col("year") >= low.year - 1) & (week_start() >= low))
+        worked = recent.where(is_active() & has_tier() & (period_number() < marks.latest))
+        last = worked.groupBy("rider_key").agg(F.max(week_start()).alias("start"), F.max(period_number()).alias("last"))
+        turned = (F.col("start") > low) & (F.col("start") <= high)
+        concerned = last.where(turned | (F.col("last") >= marks.latest_before))
+        return materialize(concerned.select("rider_key").union(delivered))
 
     def _derive(self, versions: DataFrame, marks: Row) -> DataFrame:
         cleaned = active_weeks(versions.where(period_number() < F.lit(marks.latest)), self._rules, "rider_key")
         return self._view(label_churn(cleaned, "rider_key", self._rules.gap_weeks, horizon=marks.horizon))
 
 
+def _worked_rows(versions: DataFrame) -> dict[int, int]:
+    return dict(versions.groupBy(period_number()).agg(F.count_if(is_active() & has_tier())).collect())
+
+
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     values = F.struct(*[name for name in fresh.columns if name not in ROW_KEY])
     old, new = stored.select(*ROW_KEY, values.alias("old")), fresh.select(*ROW_KEY, values.alias("new"))

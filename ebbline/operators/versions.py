@@ -1,29 +1,31 @@
 """Choosing among the versions of a rider-week that was sent more than once."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import period_number
 from ebbline.schemas import CATEGORIES, MEASURES, PERIOD
 
-# The latest export wins. The other columns break ties, so that the order of arrival never matters.
+# The latest export wins. The other columns break ties, any extra ones last, so the order of arrival never matters.
 PRECEDENCE = ("exported_at", *MEASURES, "batch_number", "city_id", "country_code")
 VALUES = (*CATEGORIES, *MEASURES, "exported_at")
 
 
-def _version() -> Column:
-    return F.struct(*PRECEDENCE)
+def _version(extras: Sequence[str] = ()) -> Column:
+    return F.struct(*PRECEDENCE, *extras)
 
 
-def latest_versions(weeks: DataFrame, entity: str = "rider_id") -> DataFrame:
+def latest_versions(weeks: DataFrame, entity: str = "rider_id", extras: Sequence[str] = ()) -> DataFrame:
     """The winning row of each rider and week, whole. Copies collapse before the shuffle, however many."""
-    winners = weeks.groupBy(entity, *PERIOD).agg(F.max(_version()).alias("winner"))
-    return winners.select(entity, *PERIOD, *[f"winner.{name}" for name in VALUES])
+    winners = weeks.groupBy(entity, *PERIOD).agg(F.max(_version(extras)).alias("winner"))
+    return winners.select(entity, *PERIOD, *[f"winner.{name}" for name in (*VALUES, *extras)])
 
 
-def latest_versions_by_rider(weeks: DataFrame) -> DataFrame:
+def latest_versions_by_rider(weeks: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """`latest_versions`, left partitioned by rider and sorted by week. No rider may have very many rows."""
-    winners_first = Window.partitionBy("rider_id").orderBy(*PERIOD, *map(F.desc, PRECEDENCE))
+    winners_first = Window.partitionBy("rider_id").orderBy(*PERIOD, *map(F.desc, (*PRECEDENCE, *extras)))
     marked = weeks.withColumn("_previous", F.lag(period_number(), 1, -1).over(winners_first))
     return marked.where(F.col("_previous") != period_number()).drop("_previous")
 
@@ -31,12 +33,12 @@ def latest_versions_by_rider(weeks: DataFrame) -> DataFrame:
 def newer_versions(incoming: DataFrame, stored: DataFrame, entity: str = "rider_id") -> DataFrame:
     """The incoming rows that change the stored ones, with the `action` 'inserted' or 'updated'.
 
-    Both sides hold one row per rider and week.
+    An update also has the `replaced` values. Both sides hold one row per rider and week.
     """
     key = [entity, *PERIOD]
-    known = F.col("_stored").isNotNull()
+    known = F.col("replaced").isNotNull()
     return (
-        incoming.join(stored.select(*key, _version().alias("_stored")), key, "left")
-        .where(~known | (_version() > F.col("_stored")))
-        .select(*key, *VALUES, F.when(known, "updated").otherwise("inserted").alias("action"))
+        incoming.join(stored.select(*key, _version().alias("replaced")), key, "left")
+        .where(~known | (_version() > F.col("replaced")))
+        .select(*key, *VALUES, F.when(known, "updated").otherwise("inserted").alias("action"), "replaced")
     )

@@ -69,7 +69,12 @@ class Table:
         return self.spark.read.parquet(self._current_writes()[-1].path)
 
     def replace(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as stored."""
+        """Make `rows` the table's whole content, and return them as stored.
+
+        They are stored in the order of the first key, so that a filter on it skips most files and pages.
+        """
+        if self.keys:
+            rows = rows.sort(*self.keys)
         return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full", tag, partition_by))
 
     def append(self, rows: DataFrame, tag: str) -> None:

@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 from contextlib import contextmanager
 from datetime import date, datetime
 
@@ -19,7 +20,7 @@ from ebbline.streaming import activity
 from ebbline.streaming.runner import csv_line_stream, parquet_stream
 from ebbline.streaming.scores import monitor_scores
 from tests.awkward_tables import write_awkward_tables
-from tests.support import arrow_table, assert_same_table, lookup, rows, run_sql, table, week
+from tests.support import arrow_table, assert_same_table, executed_plans, lookup, rows, run_sql, table, week
 
 
 class Stopped(Exception):
@@ -164,3 +165,26 @@ def test_a_stopped_merge_can_be_rerun_and_a_repeated_one_changes_nothing(spark,
     again = store.merge_files(folder, "same_files_again")
     assert rows(again.select("action").distinct()) == [("kept",)]
     assert_same_table(again.drop("action"), expected.drop_columns("action"))
+
+
+def test_a_delivery_reads_and_relabels_only_the_riders_that_it_concerns(spark, workspace):
+    last_weeks = {1: 20, 2: 19, 3: 17, 4: 16, 5: 15, 6: 3}
+    relabelled = []
+
+    def watched(labelled):
+        relabelled.append(labelled.select("rider_key").distinct().count())
+        return labelled
+
+    store = LabelStore(workspace, lookup(spark, *last_weeks), view=watched)
+    history = [week(rider, 2021, n) for rider, last in last_weeks.items() for n in range(1, last + 1)]
+    store.apply(table(spark, "rider_weeks", history), "history")
+    with executed_plans(spark) as plans:
+        store.apply(table(spark, "rider_weeks", [week(6, 2021, 5)]), "late")
+    assert rows(label_changes(store.last_changes()), "week", "change") == [(3, "relabelled"), (5, "inserted")]
+    scans = re.findall(r"Location: .*labelled_panel(?:_versions)?/000001-full.*\n(.*)", "\n".join(plans))
+    assert len(scans) >= 3 and all("EqualTo(rider_key," in pushed for pushed in scans)
+
+    # Week 20 is now complete, which concerns rider 1, and rider 4 has been away for four weeks.
+    store.apply(table(spark, "rider_weeks", [week(2, 2021, 21)]), "next")
+    assert rows(label_changes(store.last_changes()), "week", "change") == [(16, "relabelled"), (20, "inserted")]
+    assert relabelled == [6, 1, 3]
