@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbline.jobs.classifiers import Classifier, list_riders_at_risk, tune_boosted_model
 from ebbline.jobs.design import Design
 from ebbline.jobs.incremental import ActivityStore
-from ebbline.jobs.ingest import files_to_feature_panel
+from ebbline.jobs.ingest import files_to_feature_panel, read_exports
+from ebbline.jobs.scoring import saved_preparation, score_exports, walk_forward
+from ebbline.jobs.selection import compare_selected_features
 from ebbline.jobs.study import run_id_for, run_study
+from ebbline.jobs.survival import forecast_current_riders
 from ebbline.session import session_builder
 from ebbline.settings import StudySettings, overridden
 from ebbline.sources.csv_folder import ACTIVITY_LAYOUT, audit_csv_folder
@@ -41,20 +44,53 @@ def _panel(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """search the boosted model's settings on a study's train rows"""
+    return tune_boosted_model(*_design_and_output(spark, args), args.settings.classifiers).orderBy("position")
+
+
+def _select(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """refit a study's classifiers on the features that the forest selects"""
+    report = compare_selected_features(*_design_and_output(spark, args), args.settings.classifiers)
+    return report.orderBy("model", "split")
+
+
+def _design_and_output(spark: SparkSession, args: argparse.Namespace) -> tuple[Design, Workspace]:
     stored = Workspace(spark, args.study).child("classifiers")
-    design, settings = Design.load(stored), args.settings.classifiers
-    run_id = run_id_for(spark, [stored.table("matrices").folder], settings)
-    return tune_boosted_model(design, Workspace(spark, args.output, run_id), settings).orderBy("position")
+    run_id = run_id_for(spark, [stored.table("matrices").folder], args.settings.classifiers)
+    return Design.load(stored), Workspace(spark, args.output, run_id)
+
+
+def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
+    return Classifier.load(Workspace(spark, args.model or f"{args.study}/classifiers/boosted"))
 
 
 def _at_risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """rank the latest week's riders with a study's saved boosted model"""
-    study = Workspace(spark, args.study)
-    classifier = Classifier.load(study.child("classifiers").child("boosted"))
-    ranked = list_riders_at_risk(study.read("feature_panel"), classifier, Workspace(spark, args.output))
+    features = Workspace(spark, args.study).read("feature_panel")
+    ranked = list_riders_at_risk(features, _classifier(spark, args), Workspace(spark, args.output))
     return ranked.orderBy("position", "city_id")
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """score new exports with a study's saved feature preparation and boosted model"""
+    saved = saved_preparation(Workspace(spark, args.study)), _classifier(spark, args)
+    return score_exports(args.activity, args.lookup, *saved, Workspace(spark, args.output), args.settings.panel)
+
+
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """forecast with a study's saved tuned Cox model whether its current riders stay"""
+    study, output = Workspace(spark, args.study), Workspace(spark, args.output)
+    tuned = study.child("survival").child("cox_tuned")
+    return forecast_current_riders(study.read("feature_panel"), tuned, output, args.settings.survival)
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """retrain each half-year on what was known then, and judge the models on the weeks that followed"""
+    workspace = Workspace(spark, args.output, run_id_for(spark, [args.activity, args.lookup], args.settings))
+    activity = read_exports(args.activity, args.lookup, workspace, args.settings.panel)
+    walk_forward(activity, workspace, args.settings.classifiers)
+    return workspace.read("auc_by_cutoff").orderBy("cutoff", "model")
+
+
 def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """check each activity file's columns and lines"""
     workspace = Workspace(spark, args.output)
@@ -77,7 +113,11 @@ _COMMANDS = {
     "study": (_study, ["activity", "lookup", "output"]),
     "panel": (_panel, ["activity", "lookup", "output"]),
     "search": (_search, ["study", "output"]),
+    "select": (_select, ["study", "output"]),
+    "backtest": (_backtest, ["activity", "lookup", "output"]),
     "at-risk": (_at_risk, ["study", "output"]),
+    "score": (_score, ["study", "activity", "lookup", "output"]),
+    "forecast": (_forecast, ["study", "output"]),
     "audit": (_audit, ["activity", "output"]),
     "merge": (_merge, ["activity", "output"]),
     "show": (_show, ["table"]),
@@ -98,7 +138,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for folder in folders:
             command.add_argument(folder, help=_FOLDERS[folder])
-        if run in (_study, _panel, _search):
+        if run in (_at_risk, _score):
+            command.add_argument("--model", help="folder of another trained classifier, such as a search's output")
+        if run not in (_at_risk, _audit, _merge, _show):
             command.add_argument("--settings", type=_settings_file, help="JSON file of settings to change")
         command.add_argument("--rows", type=int, default=20, help="rows of the result to print (default 20)")
         command.set_defaults(run=run, settings=StudySettings())

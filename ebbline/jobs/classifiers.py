@@ -6,6 +6,7 @@ from functools import cache, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.numeric import total
 from ebbline.jobs.design import Design, deal_folds
 from ebbline.models.boosting.model import BoostedModel
 from ebbline.models.boosting.search import random_search, settings_of
@@ -37,6 +38,7 @@ BASELINE = "logistic"
 class Classifier:
     """A model with its decision threshold. Both are None if the train rows lacked a class."""
 
+    layout: FeatureLayout
     model: Model | None
     threshold: float | None
 
@@ -45,16 +47,18 @@ class Classifier:
         """Read what `train_classifier` saved in a workspace."""
         if workspace.table("model/features").last_tag() != workspace.table("threshold").last_tag():
             raise ValueError(f"the training in {workspace.folder} is unfinished; resume it before scoring")
-        return cls(_load_model(workspace), _load_threshold(workspace))
+        layout = FeatureLayout.from_frame(workspace.read("model/features"))
+        return cls(layout, _load_model(workspace), _load_threshold(workspace))
 
     def classify(self, features: DataFrame) -> DataFrame:
-        """Add `score` and `predicted` to rows of a feature panel."""
-        encoded = self.model.layout.encode(features) if self.model else features
-        scored = _with_score(encoded, self.model).select(*features.columns, "score")
-        return roc.with_prediction(scored, F.lit(self.threshold))
+        """Add to rows of a feature panel their `unknown_levels`, which set no indicator, `score` and `predicted`."""
+        unknown = total([F.lit(0), *(F.isnull(slot).cast("int") for slot in self.layout.slot_columns)])
+        scored = with_score(self.layout.encode(features), self.model).withColumn("unknown_levels", unknown)
+        return roc.with_prediction(scored.select(*features.columns, "unknown_levels", "score"), F.lit(self.threshold))
 
 
-def _with_score(encoded: DataFrame, model: Model | None) -> DataFrame:
+def with_score(encoded: DataFrame, model: Model | None) -> DataFrame:
+    """Add the model's `score`, which is null without a model."""
     return model.transform(encoded) if model else encoded.withColumn("score", F.lit(None).cast("double"))
 
 
@@ -97,7 +101,7 @@ def train_classifier(
     @cache
     def scores() -> DataFrame:
         model = fit_model(kind, design, workspace, settings)
-        return materialize(_with_score(design.rows, model).select(*ROW_KEY, "split", "label", "score"))
+        return materialize(with_score(design.rows, model).select(*ROW_KEY, "split", "label", "score"))
 
     by = ["split"]
     if not all(map(workspace.finished, ("train_roc", "auc", "threshold"))):
@@ -158,7 +162,7 @@ def compare_classifiers(
 def tune_boosted_model(
     design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
 ) -> DataFrame:
-    """Store the random search's `candidates` and `best_settings`, and the best model refitted on all train rows."""
+    """Store the random search's `candidates` and `best_settings`, and `train_classifier` with these."""
 
     def search() -> DataFrame:
         folds = deal_folds(design.train, settings.search).drop("label")
@@ -167,10 +171,33 @@ def tune_boosted_model(
 
     candidates = workspace.store("candidates", search)
     best = workspace.store("best_settings", lambda: candidates.where("position = 1")).first()
-    fit_model("boosted", design, workspace, replace(settings, boosting=settings_of(best, settings.boosting)))
+    train_classifier("boosted", design, workspace, replace(settings, boosting=settings_of(best, settings.boosting)))
     return candidates
 
 
+def put_searched_model_to_use(
+    features: DataFrame, design: Design, workspace: Workspace, settings: ClassifierSettings = ClassifierSettings()
+) -> DataFrame:
+    """`tune_boosted_model`, then return `scored_panel`: every row of the panel under the model as it was saved.
+
+    Also stores the `auc_gain` over the baseline, which is trained in a subfolder, and the `riders_at_risk`.
+    """
+    baseline = workspace.child(BASELINE)
+    fits = [partial(tune_boosted_model, design, workspace), partial(train_classifier, BASELINE, design, baseline)]
+    concurrently(workspace.spark, [partial(fit, settings) for fit in fits])
+    both = {"searched": workspace, BASELINE: baseline}
+    evaluations = [own.read("evaluation").select(F.lit(name).alias("model"), "*") for name, own in both.items()]
+    workspace.store("auc_gain", lambda: roc.with_auc_gain(union_by_name(*evaluations), BASELINE, ["split"]))
+
+    classifier = Classifier.load(workspace)
+    list_riders_at_risk(features, classifier, workspace)
+    best = workspace.read("best_settings").first().candidate if classifier.model else None
+    sides = design.rows.select("rider_key", "split").distinct()
+    scored = classifier.classify(features).join(sides, "rider_key", "left")
+    columns = [*ROW_KEY, "split", "label", F.lit(best).cast("int").alias("candidate"), "score", "predicted"]
+    return workspace.store("scored_panel", lambda: scored.select(*columns))
+
+
 def list_riders_at_risk(features: DataFrame, classifier: Classifier, workspace: Workspace) -> DataFrame:
     """Store `riders_at_risk`: everyone who worked in the panel's latest week, ranked by score in their city."""
 

@@ -1,12 +1,14 @@
 """From the feature panel to balanced train and test matrices."""
 
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.identity import row_key
-from ebbline.operators.encoding import FeatureLayout
+from ebbline.operators.encoding import CONSTANT, FeatureLayout
+from ebbline.operators.extras import extra_features
 from ebbline.operators.sampling import balanced_entities, split_by_train_share, with_folds
 from ebbline.schemas import CATEGORIES, NUMERIC_FEATURES, PERIOD, ROW_KEY
 from ebbline.session import local_frame
@@ -38,6 +40,13 @@ class Design:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
+    def only(self, names: Collection[str]) -> "Design":
+        """The same rows with just these features. Models need a number, so indicators alone get a constant."""
+        layout = self.layout.only(names)
+        layout = layout if layout.numbers else replace(layout, numbers=(CONSTANT,))
+        rows = layout.encode(self.layout.decode(self.rows)).withColumn("width", F.lit(layout.width))
+        return Design(layout, rows.select(*_columns(layout)), self.summary)
+
     def has_both_classes(self) -> bool:
         """Whether a classifier can be fitted on the train rows."""
         return not self.summary.where("split = 'train' and churn_share > 0 and churn_share < 1").isEmpty()
@@ -61,8 +70,9 @@ def store_design(
     spark = workspace.spark
     riders = workspace.store("rider_split", lambda: split_riders(features, settings))
     balanced = features.join(riders.select("rider_key", "split"), "rider_key")
+    numbers = (*NUMERIC_FEATURES, *extra_features(features))
     layout = FeatureLayout.from_frame(
-        workspace.store("features", lambda: FeatureLayout.fit(balanced, NUMERIC_FEATURES, CATEGORIES).to_frame(spark))
+        workspace.store("features", lambda: FeatureLayout.fit(balanced, numbers, CATEGORIES).to_frame(spark))
     )
 
     def matrices() -> DataFrame:

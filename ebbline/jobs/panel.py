@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbline import schemas
 from ebbline.operators.cleaning import FeedOutline, clean_activity, is_warm_up
+from ebbline.operators.extras import extra_features
 from ebbline.operators.history import with_effort, with_tenure, with_variations
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.labels import label_churn
@@ -62,8 +63,20 @@ def with_peer_decile(panel: DataFrame) -> DataFrame:
 
 
 def fit_components(panel: DataFrame) -> PrincipalComponents:
-    """The principal components of the measures and effort features."""
-    return PrincipalComponents.fit(panel, Scaling.fit(panel, schemas.COMPONENT_INPUTS), len(schemas.COMPONENT_SCORES))
+    """The principal components of the measures, the effort features and any extra ones."""
+    scaling = Scaling.fit(panel, (*schemas.COMPONENT_INPUTS, *extra_features(panel)))
+    return PrincipalComponents.fit(panel, scaling, len(schemas.COMPONENT_SCORES))
+
+
+def with_fitted_features(panel: DataFrame, components: PrincipalComponents) -> DataFrame:
+    """Set the component scores and min-max measures, by statistics that may come from another panel.
+
+    Nothing is clipped. If that panel was empty, the values are null.
+    """
+    if not components.scaling.rows:
+        unknown = F.lit(None).cast("double")
+        return panel.withColumns(dict.fromkeys([*schemas.COMPONENT_SCORES, *schemas.MINMAX_FEATURES], unknown))
+    return components.scaling.minmax(components.project(panel, schemas.COMPONENT_SCORES), schemas.MINMAX_FEATURES)
 
 
 def add_panel_features(history: DataFrame) -> tuple[DataFrame, PrincipalComponents]:
@@ -72,19 +85,23 @@ def add_panel_features(history: DataFrame) -> tuple[DataFrame, PrincipalComponen
     ranked, components = concurrently(
         panel.sparkSession, [lambda: with_peer_decile(panel), lambda: fit_components(panel)]
     )
-    features = components.scaling.minmax(components.project(ranked, schemas.COMPONENT_SCORES), schemas.MINMAX_FEATURES)
     leading = [*schemas.ROW_KEY, "week_start", *schemas.CATEGORIES, *schemas.MEASURES, "label"]
-    return features.select(*leading, *[name for name in schemas.NUMERIC_FEATURES if name not in leading]), components
+    derived = [name for name in schemas.NUMERIC_FEATURES if name not in leading]
+    return with_fitted_features(ranked, components).select(*leading, *derived, *extra_features(panel)), components
 
 
 def store_feature_panel(history: Callable[[], DataFrame], workspace: Workspace, validate: bool = False) -> DataFrame:
-    """Store `feature_panel` and its `principal_components`. `history` is called only if one is missing."""
+    """Store `feature_panel`, its `principal_components`, and the `feature_preparation` that scoring needs.
+
+    `history` is called only if one is missing.
+    """
     built = cache(lambda: add_panel_features(history()))
 
     def features() -> DataFrame:
         return require_complete_and_unique(built()[0], schemas.ROW_KEY) if validate else built()[0]
 
     workspace.store("principal_components", lambda: built()[1].summary(workspace.spark))
+    workspace.store("feature_preparation", lambda: built()[1].to_frame(workspace.spark))
     return workspace.store("feature_panel", features)
 
 

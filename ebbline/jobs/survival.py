@@ -5,6 +5,7 @@ from functools import cache, partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.functions.calendar import period_number
 from ebbline.jobs.design import SPLITS
 from ebbline.models.cox.elastic_net import CrossValidation, PenaltyPath
 from ebbline.models.cox.model import CoxModel
@@ -149,6 +150,19 @@ def _assess_over_time(risks: DataFrame, workspace: Workspace, settings: Survival
     workspace.store_all(concordance=lambda: _concordance(risks), survival_curves=predicted_curves, mean_auc=mean_auc)
 
 
+def forecast_current_riders(
+    panel: DataFrame, tuned: Workspace, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()
+) -> DataFrame:
+    """Store `forecasts` of staying on, for riders whose last row is not churn, by what `fit_tuned_model` saved."""
+    last = [F.max_by(name, period_number()).alias(name) for name in ("label", "city_id", "tenure")]
+    current = outcomes_and_covariates(panel, "rider_key", settings, *last).where("label = 0")
+    rated = CoxModel.from_score_card(tuned.read("model")).transform(current)
+    forecasts = curves.survival_ahead(rated, tuned.read("baseline_hazard"), settings.forecast_weeks)
+    return workspace.store(
+        "forecasts", lambda: forecasts.select("rider_key", "weeks_ahead", "city_id", "tenure", "risk", "survival")
+    )
+
+
 def study_survival(
     panel: DataFrame, workspace: Workspace, settings: SurvivalSettings = SurvivalSettings()
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import period_number, start_of_week, week_start
+from ebbline.operators.extras import extra_features, with_extra_features
 from ebbline.operators.loading import lookup_copies, null_non_finite, of_listed_riders
 from ebbline.operators.versions import latest_versions, latest_versions_by_rider
 from ebbline.schemas import CATEGORIES, MEASURES, PERIOD
@@ -69,12 +70,12 @@ class FeedOutline:
 
 def active_weeks(versions: DataFrame, rules: PanelRules, entity: str = "rider_id") -> DataFrame:
     """The rows with deliveries and a tier: dated, with tiers merged and missing values as zero."""
-    start = week_start().alias("week_start")
+    start, numbers = week_start().alias("week_start"), (*MEASURES, *extra_features(versions))
     return (
         versions.where(is_active() & has_tier())
-        .select(entity, *PERIOD, start, *CATEGORIES, *MEASURES)
+        .select(entity, *PERIOD, start, *CATEGORIES, *numbers)
         .replace(dict(rules.merged_tiers), subset="batch_number")
-        .fillna({"country_code": "0", **dict.fromkeys(["city_id", *MEASURES], 0)})
+        .fillna({"country_code": "0", **dict.fromkeys(["city_id", *numbers], 0)})
     )
 
 
@@ -89,6 +90,7 @@ def clean_activity(
     """
     outline = outline or FeedOutline.measure(weeks, lookup, rules)
     complete = is_full_week(rules) & (period_number() < F.lit(outline.latest_period))
-    rows = null_non_finite(weeks.where(complete).where("rider_id is not null"))
-    versions = latest_versions(rows) if outline.crowded else latest_versions_by_rider(rows)
+    rows = with_extra_features(weeks, rules.extra_columns).where(complete).where("rider_id is not null")
+    resolve = latest_versions if outline.crowded else latest_versions_by_rider
+    versions = resolve(null_non_finite(rows), extras=extra_features(rows))
     return of_listed_riders(active_weeks(versions, rules), lookup)

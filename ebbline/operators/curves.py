@@ -6,6 +6,7 @@ by the calendar, however many riders a group has.
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -106,3 +107,18 @@ def survival_curves(risks: DataFrame, baseline: DataFrame, by: Sequence[str], ke
             F.expr("exp(-nanvl(hazard * relative, hazard)) as survival"),
         )
     )
+
+
+def survival_ahead(riders: DataFrame, baseline: DataFrame, weeks_ahead: Sequence[int]) -> DataFrame:
+    """Add, for each of `weeks_ahead`, the chance of `survival` from a rider's `tenure` until then, given their `risk`.
+
+    `baseline` is one `baseline_hazard`. It says nothing beyond its longest duration, where the chance is null.
+    """
+    # The hazard that has accrued before each week, as one array that the calendar bounds.
+    steps = sorted(baseline.select("duration", "cumulative_hazard").collect())
+    lengths = np.diff([-1, *(duration for duration, _ in steps)])
+    accrued = F.lit(np.repeat([0.0, *(hazard for _, hazard in steps)][:-1], lengths))
+    start, end = F.get(accrued, F.col("tenure")), F.get(accrued, F.col("tenure") + F.col("weeks_ahead"))
+    unchanged = (start == end) & F.isnotnull("risk")
+    survival = F.when(unchanged, 1.0).otherwise(F.exp((start - end) * F.exp("risk")))
+    return riders.withColumn("weeks_ahead", F.explode(F.lit(list(weeks_ahead)))).withColumn("survival", survival)

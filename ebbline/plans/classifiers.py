@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.jobs import classifiers, design
+from ebbline.jobs import classifiers, design, scoring, selection
+from ebbline.jobs.panel import store_feature_panel
 from ebbline.models.logistic import LogisticModel
 from ebbline.operators import encoding, sampling
 from ebbline.operators.churn_tables import class_counts
@@ -124,3 +125,34 @@ def at_risk_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     features = inputs.features(spark, data_dir)
     classifiers.train_classifier("boosted", design.store_design(features, workspace), workspace)
     return classifiers.list_riders_at_risk(features, classifiers.Classifier.load(workspace), workspace)
+
+
+@scratch_scope()
+def searched_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rider-week, scored and classified by the best of 47 boosted settings, refitted, saved and loaded again."""
+    workspace = Workspace.fresh(spark, "searched_churn_model")
+    features = inputs.features(spark, data_dir)
+    return classifiers.put_searched_model_to_use(features, design.store_design(features, workspace), workspace)
+
+
+@scratch_scope()
+def selected_feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The AUC of the logistic and the boosted model on the features that the forest selects, and on all."""
+    workspace = Workspace.fresh(spark, "selected_feature_report")
+    return selection.compare_selected_features(inputs.design(data_dir, workspace), workspace)
+
+
+@scratch_scope()
+def score_new_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel of the CSV exports, under the boosted model and feature preparation saved from the typed activity."""
+    workspace = Workspace.fresh(spark, "score_new_extracts")
+    features = store_feature_panel(lambda: inputs.history(spark, data_dir), workspace)
+    classifiers.train_classifier("boosted", design.store_design(features, workspace), workspace)
+    saved = scoring.saved_preparation(workspace), classifiers.Classifier.load(workspace)
+    return scoring.score_exports(*inputs.export_folders(spark, data_dir), *saved, workspace)
+
+
+@scratch_scope()
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rider-week under a logistic and a boosted model trained on what was known when its half-year began."""
+    return scoring.walk_forward(inputs.activity(spark, data_dir), Workspace.fresh(spark, "walk_forward_backtest"))

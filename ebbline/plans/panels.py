@@ -21,6 +21,7 @@ from ebbline.storage.workspace import Workspace
 REFRESH_DAYS = 28
 
 
+@scratch_scope()
 def load_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed activity of listed riders, under their pseudonyms."""
     return store_loaded_activity(inputs.activity(spark, data_dir), Workspace.fresh(spark, "load_activity"))

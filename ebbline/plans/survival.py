@@ -94,7 +94,9 @@ def cox_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @scratch_scope()
 def coxnet_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised coefficients over 100 falling penalties, which shows what enters the model first."""
-    return PenaltyPath.fit(inputs.riders(spark, data_dir), COVARIATES).to_frame(spark).drop("center", "spread")
+    path = PenaltyPath.fit(inputs.riders(spark, data_dir), COVARIATES).to_frame(spark)
+    stored = Workspace.fresh(spark, "coxnet_path").store("penalty_path", lambda: path)
+    return stored.select("step", "covariate", "alpha", "coefficient")
 
 
 @scratch_scope()
@@ -126,6 +128,14 @@ def cox_tuned_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.fit_tuned_model(inputs.riders(spark, data_dir), Workspace.fresh(spark, "cox_tuned_model"))
 
 
+@scratch_scope()
+def current_rider_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each current rider's chance of staying 4, 13, 26 and 52 more weeks, under the saved tuned Cox model."""
+    workspace = Workspace.fresh(spark, "current_rider_forecast")
+    survival.fit_tuned_model(inputs.riders(spark, data_dir), workspace)
+    return survival.forecast_current_riders(inputs.history(spark, data_dir), workspace, workspace)
+
+
 @scratch_scope()
 def survival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole survival study, and return each Cox model's concordance per split."""

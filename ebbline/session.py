@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+MAX_CONCURRENT_ACTIONS = 16
+
 # The library gives the same results under any session. These settings only save time.
 RECOMMENDED_SETTINGS = {
     # Over TCP a Python task often idles 40 ms on a delayed acknowledgement, which doubles a boosting pass.
@@ -49,8 +51,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle between stages."""
-    actions = list(actions)
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions
         ]

@@ -21,6 +21,8 @@ class PanelRules:
     warm_up_end: tuple[int, int] = (2020, 11)
     # Stands in for a weekly change that has nothing to compare with.
     undefined_variation: float = 999.0
+    # Further numeric columns of the activity. They feed the principal components and the classifiers.
+    extra_columns: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -116,6 +118,8 @@ class SurvivalSettings:
     fold_seed: int = 0
     last_auc_week: int = 118
     last_curve_week: int = 119
+    # How many weeks ahead current riders are forecast.
+    forecast_weeks: tuple[int, ...] = (4, 13, 26, 52)
 
     @property
     def auc_weeks(self) -> range:

@@ -21,6 +21,7 @@ ROWS_WITHOUT_DATA = {
     classifiers.classifier_report: 6,
     classifiers.forest_feature_importance: 23,
     classifiers.logistic_coefficients: 10,
+    classifiers.selected_feature_report: 4,
     classifiers.split_prevalence: 2,
     survival.cox_fit_statistics: 1,
     survival.cox_summary: 9,

@@ -11,6 +11,7 @@ import pytest
 from ebbline.cli import main
 from ebbline.jobs.study import run_id_for
 from ebbline.plans import files_sql, panels_sql
+from ebbline.schemas import ROW_KEY
 from ebbline.settings import StudySettings, overridden
 from ebbline.storage.table import Table
 from ebbline.storage.workspace import Workspace
@@ -22,6 +23,26 @@ QUICK = {
     "survival": {"base_path": {"steps": 10}, "tuned_path": {"steps": 10}},
 }
 
+CLASSIFIER_TABLES = "model/kind model/features train_roc auc threshold scored_rows evaluation"
+TABLES = {
+    "": "scorecard labelled_panel feature_panel principal_components feature_preparation activity_quarantine",
+    "exploration/": (
+        "churn_shares weekly_churn_odds measure_box_stats measure_scatter feature_shares churn_odds_by_tenure"
+        " tenure_box_stats tenure_histogram log_feature_density variation_density feature_scatter"
+    ),
+    "classifiers/": "rider_split features matrices split_summary classifier_report",
+    "classifiers/logistic/": f"{CLASSIFIER_TABLES} model/coefficients",
+    "classifiers/forest/": f"{CLASSIFIER_TABLES} model/forest feature_importance selected_features",
+    "classifiers/boosted/": f"{CLASSIFIER_TABLES} model/nodes",
+    "survival/": "survival_table retention_curve retention_by_quartile kaplan_meier survival_report",
+    "survival/cox/": "summary model risks concordance statistics",
+    "survival/cox_base/": "split_table penalty_path model risks concordance baseline_hazard example_curves",
+    "survival/cox_tuned/": (
+        "split_table cross_validation penalty_path model risks concordance baseline_hazard survival_curves"
+        " weekly_auc mean_auc"
+    ),
+}
+
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory, medium_tables) -> Path:
@@ -119,6 +140,68 @@ def test_the_search_saves_its_best_candidate(spark, study, folder):
         row.mean_auc for row in search.read("candidates").collect()
     )
     assert search.read("model/nodes").select("tree").distinct().count() == 5
+    assert all(auc > 0.55 for (auc,) in rows(search.read("evaluation"), "auc"))
+
+    main(["at-risk", study.folder, str(folder / "searched"), "--model", search.folder])
+    listed = Workspace(spark, str(folder / "searched")).read("riders_at_risk").toPandas()
+    both = listed.merge(search.read("scored_rows").toPandas(), on=list(ROW_KEY))
+    assert len(both) and (both.score_x == both.score_y).all() and (both.flagged == both.predicted).all()
+
+
+def test_every_table_of_the_study_can_be_read_back_by_name(study):
+    names = [f"{folder}{name}" for folder, listed in TABLES.items() for name in listed.split()]
+    assert [name for name in names if study.read(name).isEmpty()] == []
+
+
+def test_the_mean_auc_of_the_report_equals_a_count_of_pairs(study):
+    risks = study.read("survival/cox_tuned/risks").toPandas()
+    train, test = (risks[risks.split == side] for side in ("train", "test"))
+    (reported,) = study.read("survival/survival_report").where("mean_auc is not null").collect()
+    assert (reported.model, reported.split) == ("cox_tuned", "test")
+    assert reported.mean_auc == pytest.approx(brute_force.mean_dynamic_auc(train, test, range(1, 119)), abs=1e-9)
+
+
+def test_scoring_the_same_exports_again_repeats_the_stored_features_and_scores(spark, study, folder):
+    run(folder, "score", "unbroken", "activity", "lookup", "scored")
+    scored = Workspace(spark, str(folder / "scored")).read("scored_exports")
+    features = scored.drop("unknown_levels", "score", "predicted")
+    assert_same_table(features, study.read("feature_panel").select(features.columns))
+    stored = study.read("classifiers/boosted/scored_rows").drop("split")
+    assert_same_table(scored.join(stored, list(ROW_KEY), "left_semi").select(stored.columns), stored)
+
+
+def test_forecasts_follow_from_the_saved_risks_and_baseline(spark, study, folder):
+    run(folder, "forecast", "unbroken", "forecast")
+    forecasts = Workspace(spark, str(folder / "forecast")).read("forecasts").toPandas()
+    last = study.read("feature_panel").toPandas().sort_values(["year", "week"]).groupby("rider_key").last()
+    current = last[last.label == 0]
+    assert len(forecasts) == 4 * len(current) and set(forecasts.weeks_ahead) == {4, 13, 26, 52}
+    about = ["city_id", "tenure"]
+    assert (current.loc[forecasts.rider_key, about].to_numpy() == forecasts[about].to_numpy()).all()
+    rated = forecasts.merge(study.read("survival/cox_tuned/risks").toPandas(), on="rider_key")
+    np.testing.assert_allclose(rated.risk_x, rated.risk_y, atol=1e-9)
+
+    hazard = dict(rows(study.read("survival/cox_tuned/baseline_hazard"), "duration", "cumulative_hazard"))
+
+    def before(week: int) -> float:
+        return max([0, *(hazard[time] for time in hazard if time < week)]) if week <= max(hazard) else np.nan
+
+    accrued = (forecasts.tenure + forecasts.weeks_ahead).map(before) - forecasts.tenure.map(before)
+    np.testing.assert_allclose(forecasts.survival, np.exp(-accrued * np.exp(forecasts.risk)), atol=1e-12)
+    assert 0 < forecasts.survival.isna().mean() < 0.9
+
+
+def test_models_on_the_selected_features_use_just_those(spark, study, folder):
+    run(folder, "select", "unbroken", "selection")
+    stored = Workspace(spark, str(folder / "selection"))
+    selected, report = rows(stored.read("selected_features"), "feature"), stored.read("selected_feature_report")
+    assert report.count() == 4
+    for line in report.collect():
+        assert rows(stored.read(f"selected/{line.model}/model/features"), "feature") == selected
+        assert line.n_selected == len(selected) and line.auc_change == line.auc - line.full_auc
+        for features, auc in (("selected", line.auc), ("full", line.full_auc)):
+            scored = stored.read(f"{features}/{line.model}/scored_rows").where(f"split = '{line.split}'").toPandas()
+            assert (len(scored), auc) == (line.n_rows, pytest.approx(brute_force.auc(scored.label, scored.score)))
 
 
 def test_files_can_be_audited_merged_and_shown(spark, folder, capsys):
