@@ -13,6 +13,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"[0-9]++(\.[0-9]++\.[0-9]++\.[0-9]++)?")
 _CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_UNSPACED = re.compile(r"[0-9-]+")
 
 
 class Span(NamedTuple):
@@ -62,3 +63,12 @@ def find_identifiers(text: str) -> Iterator[Span]:
     for kind, (needed, pattern, is_valid) in _DETECTORS.items():
         if needed in text:
             yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match))
+
+
+def find_run_together(text: str) -> Iterator[Span]:
+    """Numbers that fail their check only because another number follows or precedes them, as the kind 'number'."""
+    yield from (Span("number", *match.span()) for match in _PHONE.finditer(text) if len(_digits(match)) > 15)
+    for match in _CARD.finditer(text):
+        if " " in match[0] and not _is_card(match):
+            parts = _UNSPACED.finditer(text, *match.span())
+            yield from (Span("number", *part.span()) for part in parts if _is_card(part))

@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ebbline.llm.identifiers import KINDS, TELLTALE, Span, find_identifiers
+from ebbline.llm.identifiers import KINDS, TELLTALE, Span, find_identifiers, find_run_together
 from ebbline.llm.selection import KEY, beside_documents, row_hash, sift
 from ebbline.llm.words import TERM, families, hash_strings, hashed, map_texts, split_terms, whole_text
 from ebbline.storage.scratch import keeps_only_result, materialize
 
 # Spans that start together are listed in this order.
-SPAN_KINDS = (*KINDS, "protected", "removed", "generalised")
+SPAN_KINDS = (*KINDS, "number", "protected", "removed", "generalised")
 
 _MENTIONS = "array<struct<entity: long, family: long, near: array<long>>>"
 _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>"
@@ -48,7 +48,7 @@ class Policy:
 
     def mentions(self, text: str) -> list[Span]:
         """Where the text names a protected entity."""
-        spans = list(find_identifiers(text))
+        spans = [*find_identifiers(text), *find_run_together(text)]
         if self.protected:
             phrases = regex.compile(r"(?<!\w)\L<phrases>(?!\w)", regex.IGNORECASE, phrases=self.protected)
             spans += [Span("protected", *match.span()) for match in phrases.finditer(text)]
