@@ -58,6 +58,7 @@ def resample(docs: DataFrame, model: ImportanceModel, count: int, seed: int = 0)
 
     Texts without words come last. The noise is a hash of the id, so reruns agree. Repeated rows tie, and take
     consecutive positions. The ranking is spread over many tasks, so `count` may be most of a large corpus.
+    `selection.only_documents` turns the kept rows into the documents themselves.
     """
     drawn = docs.select("doc_id", "text", row_hash(), (-F.log(-F.log(uniform_draw(seed)))).alias("gumbel"))
     weighed = materialize(model.weigh(drawn, [*KEY, "gumbel"]))

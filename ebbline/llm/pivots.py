@@ -55,8 +55,9 @@ class PivotIndex:
 
     def describe(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, its nearest pivots of both sets in order, and the numbers of its lists."""
-        points = np.random.default_rng(self.settings.seed).standard_normal((2 * self.pivots, vectors.shape[1]))
-        parts = np.array_split(vectors, math.ceil(len(vectors) * len(points) / _SCORES_AT_ONCE))
+        shape = (2 * self.pivots, vectors.shape[1])
+        points = np.random.default_rng(self.settings.seed).standard_normal(shape, np.float32)
+        parts = np.array_split(vectors.astype(np.float32), math.ceil(len(vectors) * len(points) / _SCORES_AT_ONCE))
         described = [self._describe((part @ points.T).reshape(len(part), 2, self.pivots)) for part in parts]
         return tuple(map(np.concatenate, zip(*described, strict=True)))
 
