@@ -110,7 +110,8 @@ def _fit_logistic(examples: DataFrame, width: int, spread: float) -> tuple[np.nd
     """Weights and intercept. A text counts as toxic by its posterior, and as harmless by the rest."""
     # Decimals add up alike in any order, and no label is so certain that its other class would vanish.
     toxic = F.expr("double(sum(cast(least(greatest(posterior, 1e-6), 1 - 1e-6) as decimal(12, 7)))) as toxic")
-    distinct = materialize(examples.groupBy(F.sort_array("slots").alias("slots")).agg(F.count("*").alias("texts"), toxic))
+    alike = examples.groupBy(F.sort_array("slots").alias("slots"))
+    distinct = materialize(alike.agg(F.count("*").alias("texts"), toxic))
     rows, texts = distinct.agg(F.count("*"), F.sum("texts")).first()
     both = distinct.coalesce(rows // _EXAMPLES_PER_TASK + 1).selectExpr(
         "cast(slots as array<string>)", "stack(2, 1D, toxic, 0D, texts - toxic) as (label, weight)"
