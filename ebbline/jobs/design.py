@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from ebbline.functions.identity import row_key
 from ebbline.operators.encoding import CONSTANT, FeatureLayout
 from ebbline.operators.extras import extra_features
+from ebbline.operators.joins import union_by_name
 from ebbline.operators.sampling import balanced_entities, split_by_train_share, with_folds
 from ebbline.schemas import CATEGORIES, NUMERIC_FEATURES, PERIOD, ROW_KEY
-from ebbline.session import local_frame
+from ebbline.session import concurrently, local_frame
 from ebbline.settings import ClassifierSettings, SearchSettings
 from ebbline.storage.workspace import Workspace
 
@@ -71,17 +72,22 @@ def store_design(
     riders = workspace.store("rider_split", lambda: split_riders(features, settings))
     balanced = features.join(riders.select("rider_key", "split"), "rider_key")
     numbers = (*NUMERIC_FEATURES, *extra_features(features))
-    layout = FeatureLayout.from_frame(
-        workspace.store("features", lambda: FeatureLayout.fit(balanced, numbers, CATEGORIES).to_frame(spark))
-    )
+    if workspace.finished("features"):
+        layout = FeatureLayout.from_frame(workspace.read("features"))
+    else:
+        layout = FeatureLayout.fit(balanced, numbers, CATEGORIES)
 
     def matrices() -> DataFrame:
         traced = balanced.withColumns({"row_key": row_key(*PERIOD, "rider_key"), "width": F.lit(layout.width)})
         return layout.encode(traced).select(*_columns(layout))
 
-    # Without rows, a partitioned write would leave no file to read the schema from.
-    rows = workspace.store("matrices", matrices, partition_by=["split"] if layout.levels else [])
-    summary = workspace.store("split_summary", lambda: summarize_splits(riders))
+    stores = [
+        # Without rows, a partitioned write would leave no file to read the schema from.
+        lambda: workspace.store("matrices", matrices, partition_by=["split"] if layout.levels else []),
+        lambda: workspace.store("split_summary", lambda: summarize_splits(riders)),
+        lambda: workspace.store("features", lambda: layout.to_frame(spark)),
+    ]
+    rows, summary, _ = concurrently(spark, stores)
     return Design(layout, rows.select(*_columns(layout)), summary)
 
 
@@ -91,10 +97,9 @@ def _columns(layout: FeatureLayout) -> list[str]:
 
 def summarize_splits(riders: DataFrame) -> DataFrame:
     """From `split_riders`: the riders, rows and churn share of train and of test, even if one is empty."""
-    sizes = riders.groupBy("split").agg(
-        F.expr("count(*) as riders"),
-        F.expr("sum(n_rows) as n_rows"),
+    both = local_frame(riders.sparkSession, [(name,) for name in SPLITS], "split string")
+    return union_by_name(riders, both).groupBy("split").agg(
+        F.expr("count(n_rows) as riders"),
+        F.expr("coalesce(sum(n_rows), 0) as n_rows"),
         F.expr("sum(churn_rows) / sum(n_rows) as churn_share"),
     )
-    both = local_frame(riders.sparkSession, [(name,) for name in SPLITS], "split string")
-    return both.join(sizes, "split", "left").fillna(0, subset=["riders", "n_rows"])

@@ -11,7 +11,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.operators.joins import join_lookup
+from ebbline.operators.joins import join_lookup, size_in_memory
 from ebbline.operators.ranking import with_position
 from ebbline.session import local_frame
 
@@ -101,11 +101,14 @@ class FeatureLayout:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add each category's slot. It is null for an unknown level, which sets no indicator."""
+        # One table serves all categories, so that Spark broadcasts it once.
+        rows = [("=".join(level), slot) for slot, level in enumerate(self.levels)]
+        slots = local_frame(df.sparkSession, rows, "_level string, _slot int")
+        size = size_in_memory(slots)
         for category in self.categories:
-            rows = [(self.levels[slot][1], slot) for slot in self.slots_of(category)]
-            slots = local_frame(df.sparkSession, rows, f"_level string, {slot_column(category)} int")
-            keyed = df.withColumn("_level", F.col(category).cast("string"))
-            df = join_lookup(keyed, slots, ["_level"], "left").drop("_level")
+            keyed = df.withColumn("_level", F.concat(F.lit(f"{category}="), F.col(category).cast("string")))
+            joined = join_lookup(keyed, slots, ["_level"], "left", size)
+            df = joined.drop("_level").withColumnRenamed("_slot", slot_column(category))
         return df.withColumn(CONSTANT, F.lit(0.0)) if CONSTANT in self.numbers else df
 
     def decode(self, encoded: DataFrame) -> DataFrame:

@@ -67,13 +67,6 @@ def with_approx_quantile_bucket(
     return _with_bucket(df, value, cuts, buckets, name, by)
 
 
-def above_quantile(df: DataFrame, value: str, probability: float) -> DataFrame:
-    """The rows whose value is strictly above the column's exact, interpolated quantile."""
-    lower = F.expr(_neighbours(value, probability)[0])
-    (cut,) = _ranked_groups(value_counts(df, value), value, []).agg(lower).first()
-    return df.where(F.col(value) > F.lit(cut))
-
-
 def _ranked_groups(counts: DataFrame, value: str, by: Sequence[str]) -> GroupedData:
     return running_totals(counts, by, [value], ["rows"]).groupBy(*by)
 

@@ -5,6 +5,7 @@ draw however the rows are ordered or partitioned, which `randomSplit` does not.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ebbline.functions.numeric import exact_share
 from ebbline.operators.churn_tables import entity_odds
 from ebbline.operators.joins import union_by_name
-from ebbline.operators.quantiles import above_quantile
+from ebbline.operators.quantiles import value_counts
 from ebbline.operators.ranking import with_random_position
 from ebbline.storage.scratch import materialize
 
@@ -51,7 +52,13 @@ def _odds(labelled: DataFrame, entity: str) -> DataFrame:
 
 
 def _above_cut(odds: DataFrame, quantile: float) -> DataFrame:
-    return above_quantile(odds.where("churn_rows > 0"), "odds", quantile)
+    """No odds lie between an interpolated quantile and its lower neighbour, so that neighbour serves as the cut."""
+    churners = odds.where("churn_rows > 0")
+    # Odds are ratios of two numbers of weeks, so the calendar bounds how many are distinct.
+    counts = dict(sorted(value_counts(churners, "odds").collect()))
+    position = (sum(counts.values()) - 1) * exact_share(quantile)
+    cut = next((value for value, reached in zip(counts, accumulate(counts.values())) if reached > position), None)
+    return churners.where(F.col("odds") > F.lit(cut))
 
 
 def split_by_train_share(df: DataFrame, key: Sequence[str], share: float, seed: int) -> DataFrame:
