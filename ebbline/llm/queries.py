@@ -10,7 +10,7 @@ from ebbline.llm.near_duplicates import find_near_duplicates
 from ebbline.llm.packing import cut_pieces, pack_pieces
 from ebbline.llm.quality_rules import judge_quality
 from ebbline.llm.sanitisation import find_personal_data
-from ebbline.llm.selection import sift
+from ebbline.llm.selection import labelled_documents
 from ebbline.llm.similar_vectors import find_similar_vectors
 from ebbline.llm.token_counts import CountCache, count_tokens
 from ebbline.llm.tokenizer import Tokenizer
@@ -133,8 +133,8 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_corpus_table(spark, data_dir)
     labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out() & F.col("quality").isin(0, 1))
-    good = labels.where("quality = 1")
-    target = sift(docs.select("doc_id", "text"), good, "doc_id")[0].join(good, "doc_id", "left_semi")
+    good = materialize(labels.where("quality = 1").select("doc_id").distinct())
+    target = labelled_documents(docs.select("doc_id", "text"), good)
     (share,) = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
     drawn = resample(docs, ImportanceModel.fit(docs, target), round(share * docs.count()))
     return drawn.drop("row_hash").withColumn("held_out", is_held_out())

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.operators.joins import join_null_safe, union_by_name
+from ebbline.operators.joins import join_lookup, join_null_safe, union_by_name
 
 # The columns by which a narrow table names a document. The hash tells apart rows that share an id or have none.
 KEY = ["doc_id", "row_hash"]
@@ -56,5 +56,11 @@ def beside_documents(docs: DataFrame, details: DataFrame) -> DataFrame:
     return union_by_name(clear, join_null_safe(suspects, details, KEY, "left")).drop(*KEY)
 
 
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that have a row in `labels`, by `doc_id`, with its columns. Labels are cheap to read twice."""
+    named = labels.where("doc_id is not null")
+    return join_lookup(sift(docs, named, "doc_id")[0], named, ["doc_id"])
+
+
 def _keyed(docs: DataFrame, also: Sequence[str]) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), "doc_id", row_hash(also))
