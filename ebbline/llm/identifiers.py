@@ -67,7 +67,9 @@ def find_identifiers(text: str) -> Iterator[Span]:
 
 def find_run_together(text: str) -> Iterator[Span]:
     """Numbers that fail their check only because another number follows or precedes them, as the kind 'number'."""
-    yield from (Span("number", *match.span()) for match in _PHONE.finditer(text) if len(_digits(match)) > 15)
+    for match in _PHONE.finditer(text):
+        if len(_digits(match)) > 15 and not _is_card(match):
+            yield Span("number", *match.span())
     for match in _CARD.finditer(text):
         if " " in match[0] and not _is_card(match):
             parts = _UNSPACED.finditer(text, *match.span())
