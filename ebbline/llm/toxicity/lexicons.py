@@ -37,7 +37,7 @@ class Features:
         for length in STEM_LENGTHS:
             stems = pc.utf8_slice_codeunits(distinct, 0, length).dictionary_encode()
             columns.append(~hash_strings(stems.dictionary)[stems.indices.to_numpy()])
-        present = lengths[:, None] > [0, *STEM_LENGTHS]
+        present = lengths[:, None] > [-1, *STEM_LENGTHS]
         return cls(texts, terms, Ragged.of_sizes(np.column_stack(columns)[present], present.sum(axis=1)))
 
     @property

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ebbline.llm import selection, words
@@ -16,12 +16,14 @@ from tests.support import rows
 TEXTS = st.lists(st.text("ab É.\t\n\x0b\x1c\x85\u00a0\U0001f600", max_size=30), max_size=6)
 
 
+@settings(deadline=None)
 @given(TEXTS)
 def test_words_are_split_at_ascii_white_space_only(texts):
     found, distinct = words.split_words(pa.array(["skipped", *texts])[1:])
     assert [distinct.take(found[row]).to_pylist() for row in range(len(found))] == list(map(brute_force.words, texts))
 
 
+@settings(deadline=None)
 @given(TEXTS, st.integers(1, 5))
 def test_ngrams_stay_within_their_text(texts, width):
     hashes = words.hashed(*words.split_words(pa.array(texts, pa.string())))

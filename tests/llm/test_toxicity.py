@@ -1,10 +1,13 @@
 """The abuse in these tests is made up, mostly from invented words."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbline.llm import queries
@@ -86,3 +89,11 @@ def test_held_out_accuracy_and_that_held_out_labels_are_not_used(spark, medium_t
     texts.write.parquet(f"{tmp_path}/documents.parquet")
     again = queries.toxicity_scores(spark, str(tmp_path))
     np.testing.assert_allclose(rows(again, "doc_id", "score"), rows(scores, "doc_id", "score"), atol=1e-6)
+
+
+@settings(deadline=None)
+@given(st.lists(st.text("abc .!\n", max_size=25), min_size=1, max_size=4))
+def test_every_term_has_its_own_hash_as_a_feature(texts):
+    features = Features.of(pa.array(texts))
+    terms = pa.array([term for text in texts for term in re.findall("[abc]+", text)], pa.string())
+    assert features.term_hashes[features.terms.values].tolist() == hash_strings(terms).tolist()
