@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.mixing import uniform_draw
-from ebbline.llm.selection import sift
+from ebbline.llm.selection import labelled_documents
 from ebbline.llm.toxicity.label_model import LabelModel
 from ebbline.llm.toxicity.lexicons import Evidence, Features, toxic_features
 from ebbline.llm.toxicity.voters import ENGLISH_VOTERS, Panel, Voter, dealt_voters
@@ -72,7 +72,7 @@ def train_toxicity_classifier(
     agreed = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("known"))
     known = materialize(agreed.where("known in (0, 1)"))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    labelled = sift(texts, known, "doc_id")[0].join(known, "doc_id")
+    labelled = labelled_documents(texts, known)
     base_rate = known.selectExpr("count(*)", "coalesce(avg(known), 0)").first()
     found = toxic_features(labelled, lambda batch, _: batch["known"].to_numpy(), *base_rate, settings.evidence)
     panel = Panel([*settings.voters, *dealt_voters(found, settings.found_voters)])
