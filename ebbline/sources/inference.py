@@ -19,8 +19,9 @@ def profile_csv_columns(spark: SparkSession, path: str, tolerance: float = 0.01)
     All well-formed lines are read. A type fits if at most the share `tolerance` of the values are not of
     that type, so that a few garbled fields do not turn a measure into text. Any fraction rules out bigint.
     """
-    lines = located_lines(read_text(spark, path))
-    headers = materialize(read_first_lines(spark, path).select("_uri", "_header"))
+    text = read_text(spark, path)
+    lines = located_lines(text)
+    headers = materialize(read_first_lines(text, path).select("_uri", "_header"))
     values = (
         join_lookup(lines, headers, ["_uri"])
         .where(~has_open_quote("_line"))
