@@ -34,9 +34,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents until the sources have their weights. Copies keep their `doc_id`."""
-    sizes = mixing.source_sizes(docs)
-    weights = mixing.cycling_weights(sizes, queries.SOURCE_WEIGHTS)
-    return mixing.mix_sources(docs, mixing.repetition_rates(sizes, weights))
+    return mixing.mix_sources(docs, queries.plan_mix(mixing.measure_documents(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,12 +11,22 @@ from ebbline.operators.ranking import running_totals, with_position
 from ebbline.storage.scratch import materialize
 
 
-def uniform_draw(seed: int) -> Column:
+def uniform_draw(seed: int | Column) -> Column:
     """A number strictly between 0 and 1, fixed by the seed and `doc_id`, or by `text` where there is no id."""
     draw = F.xxhash64(F.lit(seed), "doc_id", F.when(F.isnull("doc_id"), F.col("text")))
     return (F.shiftrightunsigned(draw, 12) + 0.5) / float(1 << 52)
 
 
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """A narrow stand-in for the documents that is drawn exactly as they are, so that planning reads no text twice.
+
+    Per row: `doc_id`, `source`, its words as `size`, a unique `row` number, and `text` only where there is no id.
+    """
+    unnamed_text = F.when(F.isnull("doc_id"), F.col("text")).alias("text")
+    row = F.monotonically_increasing_id().alias("row")
+    return materialize(docs.select("doc_id", "source", word_count().alias("size"), unnamed_text, row))
+
+
 def source_sizes(docs: DataFrame, size: Column | None = None) -> DataFrame:
     """Per `source`, null included, its `source_size`: the sum of `size`, by default the number of words."""
     total = F.coalesce(F.sum(word_count() if size is None else size), F.lit(0))
@@ -56,13 +66,36 @@ def repetition_rates(
     return sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
 
 
+def with_closest_seeds(rates: DataFrame, measured: DataFrame, seeds: Sequence[int] = range(32)) -> DataFrame:
+    """Add to `repetition_rates` the `seed` under which each source's draws come nearest its target.
+
+    One seed can miss the target of a small source widely. All seeds are tried in one pass over
+    `measure_documents`, and the first wins a tie. Choosing among them shifts the chance of a document noticeably
+    only if it is a large part of its source. Skip this step to keep each draw the same as the corpus grows.
+    """
+    rated = join_lookup(measured, rates, ["source"])
+    certain = F.floor("rate") * F.sum("size")
+    drawn = [F.sum(F.col("size") * _extra_copy(uniform_draw(seed))) for seed in seeds]
+    misses = F.array(*[F.abs(certain + extra - F.col("target")) for extra in drawn])
+    tried = rated.groupBy(*rates.columns).agg(misses.alias("misses"))
+    closest = F.array_position("misses", F.array_min("misses")).cast("int")
+    return materialize(tried.select(*rates.columns, F.element_at(F.lit(list(seeds)), closest).alias("seed")))
+
+
 def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     """Each document floor(rate) times, and once more with a probability of the rate's fraction.
 
     Copies are equal in every column, `doc_id` included. The draw is a hash, so reruns and retried tasks agree,
     and repeated rows are each taken equally often. Documents of a source that has no rate are left out.
+    A column `seed` in `rates` takes the place of the argument.
     """
-    rows = docs.select(F.struct("*").alias("document"), "source", uniform_draw(seed).alias("draw"))
-    rated = join_lookup(rows, rates.select("source", "rate"), ["source"])
-    copies = F.expr("floor(rate) + int(draw < rate - floor(rate))")
-    return repeat_rows(rated.select("document", copies.alias("copies")), "copies").select("document.*")
+    seeded = rates if "seed" in rates.columns else rates.withColumn("seed", F.lit(seed))
+    rows = docs.select(F.struct("*").alias("document"), "source")
+    rated = join_lookup(rows, seeded.select("source", "rate", "seed"), ["source"])
+    copies = (F.floor("rate") + _extra_copy(uniform_draw(F.col("seed")))).alias("copies")
+    counted = rated.select("*", "document.doc_id", "document.text").select("document", copies)
+    return repeat_rows(counted, "copies").select("document.*")
+
+
+def _extra_copy(draw: Column) -> Column:
+    return (draw < F.col("rate") - F.floor("rate")).cast("int")

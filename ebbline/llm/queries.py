@@ -15,7 +15,6 @@ from ebbline.llm.similar_vectors import find_similar_vectors
 from ebbline.llm.token_counts import CountCache, count_tokens
 from ebbline.llm.tokenizer import Tokenizer
 from ebbline.llm.toxicity.classifier import train_toxicity_classifier
-from ebbline.llm.words import word_count
 from ebbline.operators.joins import join_lookup
 from ebbline.sources.tables import table_path
 from ebbline.storage.scratch import materialize
@@ -47,14 +46,17 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
+def plan_mix(measured: DataFrame) -> DataFrame:
+    """The target, rate and seed of each source of `mixing.measure_documents`, weighted 1, 2, 3 in turn."""
+    sizes = mixing.source_sizes(measured, F.col("size"))
+    rates = mixing.repetition_rates(sizes, mixing.cycling_weights(sizes, SOURCE_WEIGHTS))
+    return mixing.with_closest_seeds(rates, measured)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of the sources, weighted 1, 2, 3 in turn, takes from each document."""
-    docs = read_corpus_table(spark, data_dir)
-    unnamed_text = F.when(F.isnull("doc_id"), F.col("text")).alias("text")
-    row = F.monotonically_increasing_id().alias("row")
-    sized = materialize(docs.select("doc_id", "source", word_count().alias("size"), unnamed_text, row))
-    sizes = mixing.source_sizes(sized, F.col("size"))
-    rates = materialize(mixing.repetition_rates(sizes, mixing.cycling_weights(sizes, SOURCE_WEIGHTS)))
+    sized = mixing.measure_documents(read_corpus_table(spark, data_dir))
+    rates = plan_mix(sized)
     mixed = mixing.mix_sources(sized, rates)
     emitted = mixed.groupBy("row").agg(F.sum("size").alias("taken"), F.count("*").alias("copies"))
     report = join_lookup(sized, rates, ["source"]).join(emitted, "row", "left").fillna(0, ["taken", "copies"])

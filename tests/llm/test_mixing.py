@@ -55,8 +55,34 @@ def test_odd_rows_pass_through_unchanged(odd_docs, as_on_a_cluster):
     assert sorted(count for row, count in copies.items() if row[3] in ("b", "B", None)) == [3, 3, 3, 3, 6]
 
 
+def test_each_source_takes_the_seed_that_comes_nearest_its_target(spark):
+    docs = documents(spark, [(n, "w " * (n**2 % 97), "en", ("a", "b", None)[n % 3]) for n in range(90)])
+    rates, seeds = cycled_rates(docs), (11, 5, 8, 2)
+    targets = dict(rows(rates, "source", "target"))
+
+    def misses(mixed):
+        taken = Counter()
+        for source, text in rows(mixed, "source", "text"):
+            taken[source] += len(brute_force.words(text))
+        return {source: abs(taken[source] - target) for source, target in targets.items()}
+
+    singly = [misses(mixing.mix_sources(docs, rates, seed)) for seed in seeds]
+    chosen = misses(mixing.mix_sources(docs, mixing.with_closest_seeds(rates, mixing.measure_documents(docs), seeds)))
+    assert chosen == {source: min(missed[source] for missed in singly) for source in targets}
+
+
+def test_measured_odd_rows_are_drawn_as_their_documents_are(odd_docs, as_on_a_cluster):
+    measured = mixing.measure_documents(odd_docs)
+    plan = queries.plan_mix(measured)
+    mixed = mixing.mix_sources(odd_docs, plan)
+    assert mixed.columns == odd_docs.columns
+    assert rows(plan, "source") == rows(odd_docs.select("source").distinct())
+    assert rows(mixed, "doc_id", "source") == rows(mixing.mix_sources(measured, plan), "doc_id", "source")
+
+
 def test_an_empty_table(no_docs):
     assert mixing.mix_sources(no_docs, cycled_rates(no_docs)).isEmpty()
+    assert mixing.mix_sources(no_docs, queries.plan_mix(mixing.measure_documents(no_docs))).isEmpty()
 
 
 def test_the_query_reports_every_document(spark, small_tables):
