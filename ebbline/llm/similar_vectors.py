@@ -1,9 +1,10 @@
 """Groups of near-duplicate embeddings, through a pivot-permutation index.
 
 1. Equal vectors become one node that knows its number of copies.
-2. Each node enters its inverted lists with its nearest pivots, but without its vector. A long list is cut into
-   blocks, and every two blocks form a tile, so that a crowd is shared among many tasks.
-3. Only nodes that share enough pivots with a partner in a tile have their vectors sent there. The task verifies
+2. Each node enters its inverted lists with its nearest pivots, but without its vector. The nodes that crowd a long
+   list are verified against their centre, and those close to it form a clique whose links need no comparing.
+3. A long list is cut into blocks, and every two blocks form a tile, unless both hold only its largest clique.
+4. Only nodes that share enough pivots with a partner in a tile have their vectors sent there. The task verifies
    the cosines, and returns each node's number of links and one link that keeps it connected. It lists no pairs.
 """
 
@@ -16,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.llm.cliques import find_cliques
 from ebbline.llm.components import merge_labels, name_components
 from ebbline.llm.pivots import PivotIndex, PivotSettings, cosines, rescaled
 from ebbline.llm.ragged import as_lists, as_matrix
@@ -57,12 +59,28 @@ def find_similar_vectors(vectors: DataFrame, settings: PivotSettings = PivotSett
 
 
 def _links(nodes: DataFrame, index: PivotIndex) -> DataFrame:
-    """Per tile and linked `node`: the rows that it `links` to there, and an `other` node of its group."""
+    """Per clique or tile and linked `node`: the rows that it `links` to there, and an `other` node of its group."""
     columns = "node long, dimensions int, nearest array<short>, lists array<int>"
     described = materialize(nodes.select("node", "embedding").mapInArrow(partial(_describe, index), columns))
-    retrieved = _tiles(described).groupBy(*_TILE).applyInArrow(lambda tile: _retrieve(tile, index), _PLACED)
-    details = described.drop("dimensions").join(nodes.select("node", "embedding", "copies"), "node")
-    tiles = retrieved.join(details, "node").groupBy(*_TILE)
+    vectors = nodes.select("node", "embedding", "copies")
+    lengths = _entries(described).groupBy(*_LIST).agg(F.count("*").alias("length"))
+    long_lists = materialize(lengths.where(F.col("length") > BLOCK_NODES))
+    if long_lists.isEmpty():
+        return _tile_links(described.withColumn("clique", F.col("node")), long_lists, vectors, index)
+
+    longest = F.max(F.struct("length", *_LIST)).alias("longest")
+    crowds = join_lookup(_entries(described), long_lists, _LIST).groupBy("node").agg(longest)
+    cliques = find_cliques(crowds.select("node", "longest.*").join(vectors, "node"), _LIST, index.settings.threshold)
+    marked = described.join(cliques.drop("links"), "node", "left").withColumn("clique", F.coalesce("clique", "node"))
+    within = cliques.withColumnRenamed("clique", "other")
+    return _tile_links(materialize(marked), long_lists, vectors, index).unionByName(within)
+
+
+def _tile_links(described: DataFrame, long_lists: DataFrame, vectors: DataFrame, index: PivotIndex) -> DataFrame:
+    """The links between nodes that differ in their `clique`."""
+    placed = _tiles(_entries(described), long_lists).groupBy(*_TILE)
+    retrieved = placed.applyInArrow(lambda tile: _retrieve(tile, index), _PLACED)
+    tiles = retrieved.join(described.drop("dimensions").join(vectors, "node"), "node").groupBy(*_TILE)
     return materialize(tiles.applyInArrow(lambda tile: _verify(tile, index), "node long, other long, links long"))
 
 
@@ -76,21 +94,35 @@ def _describe(index: PivotIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[
             yield pa.record_batch(columns, names=["node", "dimensions", "nearest", "lists"])
 
 
-def _tiles(described: DataFrame) -> DataFrame:
+def _entries(described: DataFrame) -> DataFrame:
+    return described.withColumn("list", F.explode("lists"))
+
+
+def _tiles(entries: DataFrame, long_lists: DataFrame) -> DataFrame:
     """Each entry of each list, once for every tile (`low`, `high`) that its `block` is part of."""
-    entries = described.withColumn("list", F.explode("lists"))
-    sizes = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / BLOCK_NODES).alias("blocks"))
-    entries = join_lookup(entries, materialize(sizes.where("blocks > 1")), _LIST, "left").fillna({"blocks": 1})
-    block = "pmod(xxhash64(node), blocks) as block"
-    paired = entries.selectExpr("*", block, "explode(sequence(0, blocks - 1)) as partner")
+    layout = _layout(join_lookup(entries, long_lists, _LIST))
+    laid_out = join_lookup(entries, layout, _LIST, "left").fillna({"open": 1, "closed": 0}).where("open > 0")
+    marked = laid_out.withColumn("settled", F.expr("closed > 0 and clique = core"))
+    block = "if(settled, open + pmod(xxhash64(node), closed), pmod(xxhash64(node), open)) as block"
+    paired = marked.selectExpr("*", block, "explode(sequence(0, open - 1 + if(settled, 0, closed))) as partner")
     tile = "least(block, partner) as low", "greatest(block, partner) as high"
-    return paired.selectExpr(*_LIST, *tile, "block", "node", "nearest", "lists")
+    return paired.selectExpr(*_LIST, *tile, "block", "node", "clique", "nearest", "lists")
+
+
+def _layout(entries: DataFrame) -> DataFrame:
+    """Per list: its largest clique as the `core`, the `closed` blocks that hold only that, and the `open` ones."""
+    cliques = entries.groupBy(*_LIST, "length", "clique").agg(F.count("*").alias("size"))
+    largest = cliques.groupBy(*_LIST, "length").agg(F.max(F.struct("size", "clique")).alias("core"))
+    apart = f"if(2 * core.size > {BLOCK_NODES}, core.size, 0)"
+    blocks = f"ceil({apart} / {BLOCK_NODES}) as closed", f"ceil((length - {apart}) / {BLOCK_NODES}) as open"
+    return materialize(largest.selectExpr(*_LIST, *blocks, "core.clique as core"))
 
 
 def _candidates(tile: pa.Table, index: PivotIndex) -> np.ndarray:
     """The candidate pairs that belong to this tile and to no other."""
     pairs = index.candidates(as_matrix(tile["nearest"]), as_matrix(tile["lists"]), tile["list"][0].as_py())
-    blocks = tile["block"].to_numpy()
+    blocks, cliques = tile["block"].to_numpy(), tile["clique"].to_numpy()
+    pairs &= cliques[:, None] != cliques
     return pairs if tile["low"][0] == tile["high"][0] else pairs & (blocks[:, None] != blocks)
 
 
