@@ -1,44 +1,67 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of (spark, docs, sf_dir) that works on everything its predecessor kept. All but the last
-return the columns of `documents`.
+return the columns of `documents`, and pass on any other column unchanged, whatever its name. An empty table stays
+empty, and texts of any length are read whole.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT --run-id v1
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.llm import mixing, queries
 from ebbline.llm.near_duplicates import drop_near_duplicates
-from ebbline.llm.packing import cut_pieces, pack_pieces
+from ebbline.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from ebbline.llm.quality_rules import drop_low_quality
 from ebbline.llm.sanitisation import sanitise
 from ebbline.llm.tokenizer import Tokenizer
+from ebbline.session import session_builder
 from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.workspace import Workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are too short or repetitive, or outliers within their language and source."""
+    """Drop texts that are too short or repetitive, or outliers within their language and source.
+
+    Null and empty texts are too short. A null language or source is a group of its own. Repeated rows share a verdict.
+    """
     return drop_low_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 between sets of 5-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 between sets of 5-word shingles.
+
+    Null and empty texts are linked with nothing, and stay. Of rows that are equal in id and text, one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them, and count the characters anew."""
+    """Mask identifiers and the terms that reveal them, and count the characters anew.
+
+    Every row stays, and repeated rows are masked alike. Null and empty texts are unchanged; a null one has no length.
+    """
     return sanitise(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and sample documents until the sources have their weights. Copies keep their `doc_id`."""
+    """Repeat and sample documents until the sources have their weights. Copies keep their `doc_id`.
+
+    Null is the last source. Null and empty texts weigh nothing, but are drawn like any other. Repeated rows are each
+    taken equally often.
+    """
     return mixing.mix_sources(docs, queries.plan_mix(mixing.measure_documents(docs)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each row, with its token ids, their checksum and its place in a sequence."""
+    """One row per piece of each row, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is the end token alone. Each of several repeated rows is packed. Other columns are dropped.
+    """
     tokenizer = Tokenizer.load(queries.PACKING_TOKENIZER)
     pieces = cut_pieces(docs, tokenizer, queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), queries.SEQUENCE_TOKENS)
@@ -65,3 +88,21 @@ def run_in(workspace: Workspace, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = workspace.store(name, lambda: stage(workspace.spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages, store the finished `sequences`, and print how many rows each table holds."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables and the sequences")
+    parser.add_argument("--run-id", help="a run that is started again under the same id skips its finished stages")
+    options = parser.parse_args(arguments)
+    workspace = Workspace(session_builder().getOrCreate(), options.output, options.run_id)
+    pieces = run_in(workspace, options.tables)
+    workspace.store("sequences", lambda: assemble_sequences(pieces))
+    for name in [*dict(STAGES), "sequences"]:
+        print(f"{name}: {workspace.read(name).count()} rows")
+
+
+if __name__ == "__main__":
+    main()
