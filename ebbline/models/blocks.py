@@ -5,6 +5,7 @@ the model-sized results in a tree. A boosted model takes about a thousand such p
 DataFrame query for each would cost more than running it, so this one module works on an RDD.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -28,6 +29,8 @@ TASK_ROWS = (32_000, 4_000_000)
 # No step of a sum, the last one included, takes in more partial results than about this.
 FAN_IN = 16
 UPDATES_PER_CHECKPOINT = 10
+# A worker that tracks more objects than this has newly imported libraries. A pass itself makes a few thousand.
+_IMPORTED_OBJECTS = 30_000
 
 
 def task_count(rows: int, cores: int) -> int:
@@ -65,14 +68,14 @@ class RowBlocks:
 
     def sum(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: the arrays that `measure` returns for each block, added up by key."""
-        sums = self._rdd.map(measure).treeAggregate({}, _add, _add, self._tree_depth)
+        sums = self._rdd.mapPartitions(_freeze_imports).map(measure).treeAggregate({}, _add, _add, self._tree_depth)
         self._release(keep_checkpoints=1)
         return sums
 
     def sum_by_task(self, measure: Callable[[int], Sums]) -> Sums:
         """`sum` for work that grows with the rows but does not read them. `measure` gets a number below `tasks`."""
         numbers = self.spark.sparkContext.range(self.tasks, numSlices=self.tasks)
-        return numbers.map(measure).treeAggregate({}, _add, _add, self._tree_depth)
+        return numbers.mapPartitions(_freeze_imports).map(measure).treeAggregate({}, _add, _add, self._tree_depth)
 
     def regroup(
         self, emit: Callable[[Block], Iterable[tuple[int, Any]]], finish: Callable[[int, Iterator], Any], groups: int
@@ -127,6 +130,17 @@ class RowBlocks:
                 files.delete(location, True)
 
 
+def _freeze_imports(items: Iterator) -> Iterator:
+    """Exempt a worker's imported libraries from the full garbage collection that follows each of its tasks.
+
+    Walking them takes longer than measuring a block does, and the next pass would have to wait for it.
+    """
+    if len(gc.get_objects()) > _IMPORTED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return items
+
+
 def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = None
     for batch in batches:
