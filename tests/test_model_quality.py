@@ -1,5 +1,6 @@
 """The models at their full default budgets, on tables large enough for their quality to be judged."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -67,3 +68,22 @@ def test_the_whole_search_ends_in_a_model_that_scores_every_rider_week(spark, sm
     test = scored[scored.split == "test"]
     assert gains.auc_gain["searched"] == pytest.approx(brute_force.auc(test.label, test.score) - gains.auc["logistic"])
     assert not stored.read("riders_at_risk").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def unseen_rows(spark, medium_tables):
+    outcomes = run_queries(spark, [classifiers.score_new_extracts, classifiers.walk_forward_backtest], medium_tables)
+    return {query: outcome.result().to_pandas() for query, outcome in outcomes.items()}
+
+
+def test_the_saved_model_holds_up_on_new_exports(unseen_rows):
+    scored = unseen_rows[classifiers.score_new_extracts]
+    assert brute_force.auc_by_ranks(scored.label, scored.score) >= 0.70
+
+
+@pytest.mark.parametrize("score", ["logistic_score", "boosted_score"])
+def test_replayed_models_hold_up_in_each_following_half_year(unseen_rows, score):
+    scored = unseen_rows[classifiers.walk_forward_backtest]
+    judged = scored[(scored.train_rows >= 5000) & (scored.cutoff >= date(2021, 1, 1))]
+    aucs = {cutoff: brute_force.auc_by_ranks(half.label, half[score]) for cutoff, half in judged.groupby("cutoff")}
+    assert aucs and min(aucs.values()) >= 0.68, aucs
