@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.mixing import uniform_draw
-from ebbline.llm.selection import labelled_documents
+from ebbline.llm.selection import hash_of, labelled_documents
 from ebbline.llm.toxicity.label_model import LabelModel
-from ebbline.llm.toxicity.lexicons import Evidence, Features, toxic_features
+from ebbline.llm.toxicity.lexicons import Evidence, Features, family_members, toxic_features, unrelated_texts
 from ebbline.llm.toxicity.voters import ENGLISH_VOTERS, Panel, Voter, dealt_voters
 from ebbline.llm.words import map_texts, whole_text
 from ebbline.storage.scratch import materialize, scratch_scope
@@ -72,24 +72,32 @@ def train_toxicity_classifier(
     agreed = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("known"))
     known = materialize(agreed.where("known in (0, 1)"))
     texts = docs.select("doc_id", whole_text().alias("text"))
-    labelled = labelled_documents(texts, known)
-    base_rate = known.selectExpr("count(*)", "coalesce(avg(known), 0)").first()
-    found = toxic_features(labelled, lambda batch, _: batch["known"].to_numpy(), *base_rate, settings.evidence)
+    labelled = labelled_documents(texts, known).select("text", "known")
+    members = family_members(labelled, _known_label)
+    found = toxic_features(labelled, _known_label, *unrelated_texts(members), settings.evidence, members)
     panel = Panel([*settings.voters, *dealt_voters(found, settings.found_voters)])
-    label_model = fit_label_model(texts, known, panel)
+    ballots = _cast_ballots(texts, panel)
+    label_model = fit_label_model(ballots, known, panel)
 
     def posterior(features: Features) -> np.ndarray:
         return label_model.posterior(panel.votes(panel.ballots(features)))
 
-    rows, share = docs.count(), label_model.toxic_share
-    implied = toxic_features(texts, lambda _, features: posterior(features), rows, share, settings.evidence)
+    @F.arrow_udf("double")
+    def of_ballot(cast: pa.Array) -> pa.Array:
+        return pa.array(label_model.posterior(panel.votes(cast.to_numpy())))
+
+    members = materialize(ballots.select("key", "family", of_ballot("ballot").alias("toxic")))
+    base_rate = unrelated_texts(members)
+    implied = toxic_features(
+        texts.select("text"), lambda _, features: posterior(features), *base_rate, settings.evidence, members
+    )
     vocabulary = np.union1d(implied, panel.features)
 
     def describe(texts: pa.Array) -> list:
         features = Features.of(texts)
         return [features.among(vocabulary).to_arrow(), posterior(features)]
 
-    sample = texts.where(uniform_draw(settings.seed) * rows <= settings.max_training_rows)
+    sample = texts.where(uniform_draw(settings.seed) * docs.count() <= settings.max_training_rows)
     examples = map_texts(sample, [], describe, "slots array<int>, posterior double")
     if len(vocabulary) == 0 or sample.isEmpty():
         prior_odds = label_model.toxic_share / (1 - label_model.toxic_share)
@@ -97,15 +105,29 @@ def train_toxicity_classifier(
     return ToxicityClassifier(vocabulary, *_fit_logistic(examples, len(vocabulary), settings.weight_spread))
 
 
-def fit_label_model(docs: DataFrame, known: DataFrame, panel: Panel) -> LabelModel:
+def fit_label_model(ballots: DataFrame, known: DataFrame, panel: Panel) -> LabelModel:
     """The label model of all documents' ballots. The labels `known` for some `doc_id` anchor it."""
-    ballots = map_texts(docs, ["doc_id"], lambda texts: [panel.ballots(Features.of(texts))], "ballot long")
     counts = ballots.join(known, "doc_id", "left").groupBy("ballot", "known").count().toArrow()
     counts = counts.sort_by([("ballot", "ascending"), ("known", "ascending")])
     ballot, label, texts = (column.to_numpy() for column in counts.columns)
     return LabelModel.fit(panel.votes(ballot), texts, label, [voter.says_toxic for voter in panel.voters])
 
 
+def _known_label(batch: pa.RecordBatch, _: Features) -> np.ndarray:
+    return batch["known"].to_numpy()
+
+
+def _cast_ballots(texts: DataFrame, panel: Panel) -> DataFrame:
+    """Each `doc_id` with its `ballot`, and with the `key` and `family` that `family_members` gives its text alone."""
+
+    def describe(texts: pa.Array) -> list[np.ndarray]:
+        features = Features.of(texts)
+        return [features.families, panel.ballots(features)]
+
+    keyed = texts.withColumn("key", hash_of("text"))
+    return materialize(map_texts(keyed, ["doc_id", "key"], describe, "family long, ballot long"))
+
+
 def _fit_logistic(examples: DataFrame, width: int, spread: float) -> tuple[np.ndarray, float]:
     """Weights and intercept. A text counts as toxic by its posterior, and as harmless by the rest."""
     # Decimals add up alike in any order, and no label is so certain that its other class would vanish.

@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.ragged import Ragged
+from ebbline.llm.selection import hash_of, sift
 from ebbline.llm.words import families, hash_strings, split_terms, text_slices
+from ebbline.operators.joins import join_lookup, union_by_name
+from ebbline.storage.scratch import materialize, scratch_scope
 
 # The first characters of a longer term are a feature of their own, which inflected and compound forms share.
 STEM_LENGTHS = (5, 7)
@@ -44,6 +47,10 @@ class Features:
     def term_hashes(self) -> np.ndarray:
         return self.of_term.values[self.of_term.offsets[:-1]]
 
+    @property
+    def families(self) -> np.ndarray:
+        return families(self.terms.holding(self.term_hashes[self.terms.values]))
+
     def matching(self, vocabulary: np.ndarray) -> tuple[Ragged, Ragged]:
         """Each text's distinct terms that have features in a vocabulary, and each term's positions in it."""
         places = pc.index_in(self.of_term.values, pa.array(vocabulary, pa.int64())).fill_null(-1).to_numpy()
@@ -62,43 +69,66 @@ class Evidence:
 
     # The unrelated toxic texts that must have it. Copies and near copies count once, and a stem once per term.
     min_support: float = 2.5
-    # The least share of the texts with it that are toxic.
+    # The least share of the unrelated texts with it that are toxic.
     min_precision: float = 0.75
     # The size of the model: only so many of the best supported features are used.
     max_features: int = 1 << 14
 
 
+# The chance that each row of a slice is toxic.
+Toxicity = Callable[[pa.RecordBatch, Features], np.ndarray]
+
+
+def family_members(docs: DataFrame, toxicity: Toxicity) -> DataFrame:
+    """Per row: the hash of all its columns as `key`, the `family` of its text, and the chance that it is `toxic`."""
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            features = Features.of(batch["text"])
+            toxic = toxicity(batch, features).astype(np.float64)
+            yield pa.record_batch([batch["key"], features.families, toxic], names=["key", "family", "toxic"])
+
+    return materialize(_keyed(docs).mapInArrow(describe, "key long, family long, toxic double"))
+
+
+def unrelated_texts(members: DataFrame) -> tuple[int, float]:
+    """How many unrelated texts the rows of `family_members` amount to, and the toxic share of those."""
+    collapsed = _sided(members).groupBy("family", "side").agg(F.avg("toxic").alias("toxic"))
+    return tuple(collapsed.selectExpr("count(*)", "coalesce(avg(toxic), 0)").first())
+
+
+@scratch_scope()
 def toxic_features(
     docs: DataFrame,
-    toxicity: Callable[[pa.RecordBatch, Features], np.ndarray],
+    toxicity: Toxicity,
     rows: int,
     toxic_share: float,
     evidence: Evidence = Evidence(),
+    members: DataFrame | None = None,
 ) -> np.ndarray:
     """The features that the `text` of all rows shows to be toxic, best supported first.
 
-    `toxicity` gives the chance that each row of a slice is toxic. Unrelated texts are counted in a 64-bit sketch
-    of their families; once that is nearly full, copies no longer matter and the plain count is used.
-    The more `rows` there are, the more rare words lie in toxic ones by luck. So a feature's counts must also be
-    that many times likelier under its own precision than under the `toxic_share` of all rows.
+    The toxic rows of a family of copies and near copies share the weight of one text, and so do its harmless rows.
+    A caller who already has the `family_members` of `docs` saves a pass by giving them as `members`.
+    The more unrelated `rows` there are, the more rare words lie in toxic ones by luck. So a feature's counts must
+    also be that many times likelier under its own precision than under the `toxic_share` of those rows.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for batch in text_slices(batches):
             features = Features.of(batch["text"])
-            pending.append(_count_slice(features, toxicity(batch, features)))
+            pending.append(_count_slice(features, toxicity(batch, features), 1 / batch["copies"].to_numpy()))
             if sum(map(len, pending)) > _PENDING_COUNTS:
                 yield from _summed(pending).to_batches()
                 pending = []
         if pending:
             yield from _summed(pending).to_batches()
 
-    counts = docs.mapInArrow(count, "feature long, texts long, toxic double, families long").groupBy("feature")
-    bits = F.bit_count(F.bit_or("families")).alias("bits")
-    totals = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), bits)
-    support = "round(if(bits < 56, least(toxic, -64 * ln(1 - bits / 64)), toxic), 6) as support"
-    judged = totals.selectExpr("feature", support, "round(texts - toxic, 6) as harmless")
+    weighted = _with_copies(docs, family_members(docs, toxicity) if members is None else members)
+    counts = weighted.mapInArrow(count, "feature long, texts double, toxic double").groupBy("feature")
+    totals = counts.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    judged = totals.selectExpr("feature", "round(toxic, 6) as support", "round(texts - toxic, 6) as harmless")
     share = min(max(toxic_share, 0.01), 0.5)
     precision = F.expr("try_divide(support, support + harmless)")
     against = F.coalesce(F.col("harmless") * F.log((1 - precision) / (1 - share)), F.lit(0.0))
@@ -108,15 +138,30 @@ def toxic_features(
     return found.orderBy(F.desc("support"), "feature").limit(evidence.max_features).toArrow()["feature"].to_numpy()
 
 
-def _count_slice(features: Features, toxicity: np.ndarray) -> pa.Table:
-    """Per term, and again for each of its stems: the texts that have it, the toxic ones, and a sketch of those."""
-    held, hashes = features.terms.distinct(), features.term_hashes
-    toxic = np.bincount(held.values, np.repeat(toxicity, held.sizes), len(hashes)).astype(np.float64)
-    rows, sketch = np.flatnonzero(toxicity > 0.5), np.zeros(len(hashes), np.int64)
-    terms = features.terms.take(rows)
-    hashed = terms.holding(hashes[terms.values])
-    np.bitwise_or.at(sketch, terms.values, 1 << ((np.repeat(families(hashed), terms.sizes) ^ hashed.values) & 63))
-    sums = {"texts": np.bincount(held.values, minlength=len(hashes)), "toxic": toxic, "families": sketch}
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("key", hash_of(*docs.columns))
+
+
+def _sided(members: DataFrame) -> DataFrame:
+    return members.withColumn("side", F.col("toxic") > 0.5)
+
+
+def _with_copies(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Every row, with the number of rows on its side of its family as `copies`. Rows without any stay in place."""
+    sided, kin = _sided(members), ["family", "side"]
+    sizes = materialize(sided.groupBy(*kin).agg(F.count("*").alias("copies")).where("copies > 1"))
+    copied = materialize(join_lookup(sided, sizes, kin).select("key", "copies").distinct())
+    suspects, clear = sift(_keyed(docs), copied, "key")
+    return union_by_name(clear, join_lookup(suspects, copied, ["key"], "left")).fillna(1, ["copies"])
+
+
+def _count_slice(features: Features, toxicity: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """Per term, and again for each of its stems: the weight of the texts that have it, and of the toxic ones."""
+    held = features.terms.distinct()
+    sums = {
+        name: np.bincount(held.values, np.repeat(values, held.sizes), len(features.of_term)).astype(np.float64)
+        for name, values in (("texts", weights), ("toxic", weights * toxicity))
+    }
     repeated = {name: np.repeat(values, features.of_term.sizes) for name, values in sums.items()}
     return _summed([pa.table({"feature": features.of_term.values, **repeated})])
 
@@ -125,8 +170,7 @@ def _summed(tables: list[pa.Table]) -> pa.Table:
     counts = pa.concat_tables(tables)
     coded = counts["feature"].combine_chunks().dictionary_encode()
     columns = {"feature": coded.dictionary}
-    for name, operation in (("texts", np.add), ("toxic", np.add), ("families", np.bitwise_or)):
-        values = counts[name].to_numpy()
-        columns[name] = np.zeros(len(coded.dictionary), values.dtype)
-        operation.at(columns[name], coded.indices.to_numpy(), values)
+    for name in ("texts", "toxic"):
+        columns[name] = np.zeros(len(coded.dictionary))
+        np.add.at(columns[name], coded.indices.to_numpy(), counts[name].to_numpy())
     return pa.table(columns)

@@ -17,7 +17,7 @@ from ebbline.llm.toxicity.lexicons import Features, toxic_features
 from ebbline.llm.toxicity.voters import ENGLISH_VOTERS, Panel
 from ebbline.llm.words import hash_strings
 from ebbline.session import local_frame
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose
 from tests.support import rows
 
 
@@ -56,6 +56,28 @@ def test_copies_of_one_toxic_text_do_not_make_its_words_toxic(spark):
     assert found.tolist() == hash_strings(pa.array(["grax"])).tolist()
 
 
+def test_a_toxic_crowd_of_copies_among_many_toxic_texts_leaves_clean_texts_clean(spark):
+    draw = random.Random(0)
+    abuse = [f"grax{letter}" for letter in "abcdefghijklmnop"]
+    toxic = [f"{prose(n, 400)} {' '.join(draw.sample(abuse, 3))}" for n in range(600)]
+    texts = [*toxic, *[toxic[0]] * 600, *(prose(n, 400) for n in range(600, 1200))]
+    docs = documents(spark, enumerate(texts))
+    classifier = train_toxicity_classifier(docs, labels(spark, [(n, int(n < 1200)) for n in range(1800)]))
+    learnt = np.setdiff1d(classifier.features, Panel(ENGLISH_VOTERS).features)
+    wrong = sum((score >= queries.TOXIC_FROM) != (n < 1200) for n, score in rows(classifier.score(docs)))
+    assert (len(learnt), wrong) == (len(abuse), 0)
+    assert set(learnt) == set(hash_strings(pa.array(abuse)))
+
+
+def test_copies_and_near_copies_count_once_on_either_side(spark, at_both_scales):
+    quoted, insulted = f"{prose(50, 1000)} grax", [prose(n) for n in range(10)]
+    toxic = [f"{text} grax" for text in insulted]
+    harmless = [*[quoted] * 50, *(edited(quoted, 1, n) for n in range(50)), *insulted * 20]
+    docs = documents(spark, enumerate(toxic + harmless)).selectExpr("text", "double(doc_id < 10) as toxic")
+    found = toxic_features(docs, lambda batch, _: batch["toxic"].to_numpy(), rows=21, toxic_share=10 / 21)
+    assert found.tolist() == hash_strings(pa.array(["grax"])).tolist()
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     draw = random.Random(0)
     abuse = ["idiot", "stupid", "trash", "bullshit", "graxnit", "graxnits"]
