@@ -30,7 +30,8 @@ from ebbline.storage.scratch import keeps_only_result, materialize
 # Spans that start together are listed in this order.
 SPAN_KINDS = (*KINDS, "number", "protected", "removed", "generalised")
 
-_MENTIONS = "array<struct<entity: long, family: long, near: array<long>>>"
+_MENTIONS = "array<struct<entity: long, near: array<long>>>"
+_MENTIONING = f"array<struct<family: long, terms: array<long>, mentions: {_MENTIONS}>>"
 _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: long, end: long>>>"
 
 
@@ -38,12 +39,12 @@ _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: long
 class Policy:
     # Names or other phrases to protect besides the direct identifiers. Case is ignored.
     protected: tuple[str, ...] = ()
-    # A term co-occurs with an entity if it lies within so many terms of a mention.
+    # A term that never occurs without an entity needs no `min_support` if it once lies within so many terms of it.
     window: int = 8
     # From these shares of disclosure on, a term gives way to its class of word, or is removed.
     generalise_at: float = 0.95
     remove_at: float = 0.99
-    # A term that also occurs away from an entity counts only if so many unrelated texts have both together.
+    # Any other term counts only if so many unrelated texts have both it and the entity, however far apart.
     min_support: int = 3
 
     def mentions(self, text: str) -> list[Span]:
@@ -78,24 +79,41 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each `term` that reaches `generalise_at` for some entity, with its highest `disclosure`.
 
-    Copies and near copies of a text are no further evidence: as mentions of an entity they count once.
+    A term co-occurs with an entity wherever one text holds both. Copies and near copies of a text are no further
+    evidence: as mentions of an entity they count once.
     """
-    describe = partial(_describe_mentions, policy, to_arrow_type(DataType.fromDDL(_MENTIONS)))
-    mentions = materialize(map_texts(docs, [], describe, f"mentions {_MENTIONS}").select(F.inline("mentions")))
-    entities = materialize(mentions.groupBy("entity").agg(F.count_distinct("family").alias("mentioning")))
-    together = mentions.select("entity", "family", F.explode("near").alias("term")).groupBy("entity", "term")
-    pairs = materialize(together.agg(F.count_distinct("family").alias("support"), F.count("*").alias("beside")))
-    occurrences, _ = sift(_distinct_terms(docs, []), pairs, "term")
+    describe = partial(_describe_mentions, policy, to_arrow_type(DataType.fromDDL(_MENTIONING)))
+    described = map_texts(docs, [], describe, f"described {_MENTIONING}").select(F.inline("described"))
+    texts = materialize(described.withColumn("row", F.monotonically_increasing_id()))
+    mentions = texts.select("row", "family", F.inline("mentions"))
+    held = texts.select("row", F.explode("terms").alias("term"))
+    counts = F.count_distinct("family").alias("mentioning"), F.count("*").alias("naming")
+    entities = materialize(mentions.groupBy("entity").agg(*counts))
+    recurring = mentions.join(entities.where(F.col("mentioning") >= policy.min_support), "entity", "left_semi")
+    together = recurring.join(held, "row").groupBy("entity", "term")
+    pairs = together.agg(F.count_distinct("family").alias("support"), F.count("*").alias("beside"))
+    supported = materialize(pairs.where(F.col("support") >= policy.min_support))
+    near = materialize(mentions.select("entity", F.explode("near").alias("term")).distinct())
+    occurrences, _ = sift(_distinct_terms(docs, []), supported.select("term").union(near.select("term")), "term")
     frequencies = materialize(occurrences.groupBy("term").agg(F.count("*").alias("holding")))
 
-    apart = F.greatest(F.col("holding") - F.col("beside"), F.lit(0))
-    given_term = F.col("support") / (F.col("support") + apart)
+    given_term = F.col("support") / (F.col("support") + F.col("holding") - F.col("beside"))
     disclosure = 1 - F.log(given_term) / F.log(F.col("mentioning") / (docs.count() + 1))
-    credible = pairs.join(frequencies, "term").where((apart == 0) | (F.col("support") >= policy.min_support))
-    worst = credible.join(entities, "entity").groupBy("term").agg(F.max(disclosure).alias("disclosure"))
+    measured = supported.join(frequencies, "term").join(entities, "entity").select("term", disclosure.alias("share"))
+    exclusive = _never_apart(near.join(frequencies, "term").join(entities, "entity"), mentions, held)
+    shares = measured.union(exclusive.select("term", F.lit(1.0)))
+    worst = shares.groupBy("term").agg(F.max("share").alias("disclosure"))
     return worst.where(F.col("disclosure") >= policy.generalise_at)
 
 
+def _never_apart(pairs: DataFrame, mentions: DataFrame, held: DataFrame) -> DataFrame:
+    """The pairs whose `entity` is mentioned in every text that holds their `term`."""
+    # A term that is in more texts than the entity cannot qualify, which keeps common words out of the joins.
+    possible = materialize(pairs.where("holding <= naming").select("entity", "term", "holding"))
+    both = possible.join(held, "term").join(mentions, ["row", "entity"], "left_semi")
+    return both.groupBy("entity", "term", "holding").agg(F.count("*").alias("beside")).where("beside = holding")
+
+
 def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
     """Each row as the struct `document` with its new text, and its `spans`."""
     lexicon = revealing_terms(docs, policy)
@@ -127,14 +145,15 @@ def _distinct_terms(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def _describe_mentions(policy: Policy, result_type: pa.DataType, texts: pa.Array) -> list[pa.Array]:
-    """For each text, its entities with the hashes of the terms near any of their mentions."""
+    """One entry for a text with mentions: its family, its distinct terms, and its entities with the terms near them."""
     rows = np.flatnonzero(policy.may_mention(texts))
     chosen = texts.take(rows)
+    hashes = hashed(*split_terms(chosen))
     described = [[]] * len(texts)
-    for row, text, family in zip(rows, chosen.to_pylist(), families(hashed(*split_terms(chosen))), strict=True):
+    for place, (text, family) in enumerate(zip(chosen.to_pylist(), families(hashes), strict=True)):
         if spans := policy.mentions(text):
-            near = _terms_near(text, spans, policy.window)
-            described[row] = [(entity, family, list(terms)) for entity, terms in near.items()]
+            near = [(entity, list(terms)) for entity, terms in _terms_near(text, spans, policy.window).items()]
+            described[rows[place]] = [(family, np.unique(hashes[place]), near)]
     return [pa.array(described, result_type)]
 
 
