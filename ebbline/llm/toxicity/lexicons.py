@@ -71,8 +71,6 @@ class Evidence:
     min_support: float = 2.5
     # The least share of the unrelated texts with it that are toxic.
     min_precision: float = 0.75
-    # The size of the model: only so many of the best supported features are used.
-    max_features: int = 1 << 14
 
 
 # The chance that each row of a slice is toxic.
@@ -106,7 +104,7 @@ def toxic_features(
     evidence: Evidence = Evidence(),
     members: DataFrame | None = None,
 ) -> np.ndarray:
-    """The features that the `text` of all rows shows to be toxic, best supported first.
+    """All features that the `text` of all rows shows to be toxic, best supported first.
 
     The toxic rows of a family of copies and near copies share the weight of one text, and so do its harmless rows.
     A caller who already has the `family_members` of `docs` saves a pass by giving them as `members`.
@@ -135,7 +133,7 @@ def toxic_features(
     beyond_luck = F.col("support") * F.log(precision / share) + against >= math.log(max(rows, 1))
     enough = (F.col("support") >= evidence.min_support) & (precision >= evidence.min_precision)
     found = judged.where(enough & beyond_luck)
-    return found.orderBy(F.desc("support"), "feature").limit(evidence.max_features).toArrow()["feature"].to_numpy()
+    return found.orderBy(F.desc("support"), "feature").toArrow()["feature"].to_numpy()
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

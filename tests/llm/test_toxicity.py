@@ -78,6 +78,16 @@ def test_copies_and_near_copies_count_once_on_either_side(spark, at_both_scales)
     assert found.tolist() == hash_strings(pa.array(["grax"])).tolist()
 
 
+def test_the_least_supported_word_of_a_large_toxic_vocabulary_is_kept(spark):
+    abuse = [f"x{n:04x}" for n in range(17_000)]
+    toxic = [" ".join(random.Random(n).sample(abuse, len(abuse))) + " grax" * (n < 6) for n in range(8)]
+    docs = documents(spark, enumerate([*toxic, *map(prose, range(8))]))
+    docs = docs.selectExpr("text", "double(doc_id < 8) as toxic")
+    found = toxic_features(docs, lambda batch, _: batch["toxic"].to_numpy(), rows=16, toxic_share=0.5)
+    assert len(found) == len(abuse) + 1
+    assert found[-1] == hash_strings(pa.array(["grax"]))[0]
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     draw = random.Random(0)
     abuse = ["idiot", "stupid", "trash", "bullshit", "graxnit", "graxnits"]
