@@ -22,6 +22,8 @@ from ebbline.llm.ragged import Ragged
 MAX_FILE_BYTES = 64 << 20
 # Each Python worker remembers the ids of recent chunks of text, in about this much memory.
 MEMO_BYTES = 48 << 20
+# Raise this with any change to how texts are cut into chunks, so that stored counts are not reused.
+ENCODER_VERSION = 2
 
 _CHUNKS_PER_CALL = 1024
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
@@ -61,8 +63,9 @@ class Tokenizer:
 
     @property
     def digest(self) -> str:
-        """Changes whenever the ids might: with the file, and with the version of its library."""
-        return hashlib.sha256(f"{self.library} {version(self.library)} ".encode() + self.definition).hexdigest()
+        """Changes whenever the ids might: with the file, the version of its library, and that of `Encoder`."""
+        versions = f"{self.library} {version(self.library)} {ENCODER_VERSION} "
+        return hashlib.sha256(versions.encode() + self.definition).hexdigest()
 
     @property
     def ignores_spacing(self) -> bool:
@@ -111,9 +114,11 @@ class Encoder:
         data, bounds = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
         allowed = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = allowed == _CUT_BETWEEN
-        is_cut[:-2] |= allowed == _CUT_BEFORE
         is_cut[bounds] = True
+        # The last byte of one text and the first of the next are no pair.
+        allowed[is_cut[1:-1]] = 0
+        is_cut[1:-1] |= allowed == _CUT_BETWEEN
+        is_cut[:-2] |= allowed == _CUT_BEFORE
         cuts = np.flatnonzero(is_cut)
         chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         coded = chunks.dictionary_encode()
@@ -160,7 +165,8 @@ def _safe_cuts(config: dict | None) -> np.ndarray:
     """For each pair of bytes, whether a text can be cut before or between them without changing its ids.
 
     The known word patterns always start a new word at the last white space before a visible character, and
-    at punctuation that follows a letter.
+    at punctuation that follows a letter. Special tokens are taken out before that, so the white space before one
+    ends a text, and stays together.
     """
     cuts = np.zeros((256, 256), np.uint8)
     if _splits_locally(config):
@@ -170,6 +176,7 @@ def _safe_cuts(config: dict | None) -> np.ndarray:
         for token in config["added_tokens"]:
             content = list(token["content"].encode())
             cuts[content[:-1], content[1:]] = 0
+            cuts[list(string.whitespace.encode()), content[0]] = 0
     return cuts
 
 

@@ -1,5 +1,6 @@
 import json
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -48,6 +49,25 @@ def test_encoding_in_chunks_gives_the_ids_of_the_library(name, texts):
     assert ids.to_arrow().to_pylist() == list(map(library(name), texts))
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_white_space_stays_together_at_the_end_of_a_text_and_before_a_special_token(name):
+    texts = ["".join(parts) for parts in product(["", "a", ".", " ", "\n", "\n\n", "<", "<|endoftext|>"], repeat=4)]
+    assert encoder(name).encode(pa.array(texts)).to_arrow().to_pylist() == list(map(library(name), texts))
+
+
+@pytest.mark.parametrize("order", [1, -1], ids=["forwards", "backwards"])
+def test_a_count_does_not_depend_on_the_next_row(spark, tmp_path, order):
+    texts = list(enumerate(["End.\n\n", "End.\n\n<|endoftext|>Next", *(prose(n, 9) + "\n\n" for n in range(20)), " x"]))
+    documents(spark, texts[::order]).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(queries.token_counts(spark, str(tmp_path)).drop("over_limit")) == expected_counts(BYTES, texts)
+
+
+def test_counts_of_an_earlier_encoder_are_not_reused(monkeypatch):
+    current = Tokenizer.load(BYTES).digest
+    monkeypatch.setattr(tokenizer, "ENCODER_VERSION", tokenizer.ENCODER_VERSION - 1)
+    assert Tokenizer.load(BYTES).digest != current
+
+
 def test_a_full_memo_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizer, "MEMO_BYTES", 100)
     for text in map(prose, range(3)):
