@@ -40,7 +40,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
 
     A document is its text's ids and then `end_id`, so a null or empty text is one token. Only a document longer
     than `capacity` is cut, into full pieces and a rest. Each of several repeated rows gives its own pieces.
-    `ids` holds little-endian unsigned 32-bit numbers, ready for `numpy.frombuffer`.
+    `doc_id` keeps its type. `ids` holds little-endian unsigned 32-bit numbers, ready for `numpy.frombuffer`.
     """
     encode = tokenizer.encoder(docs.sparkSession)
 
@@ -56,8 +56,8 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
             packed = pa.Array.from_buffers(pa.binary(), len(pieces), buffers)
             yield pa.record_batch([*columns, packed], names=["doc_id", "piece", "start", "length", "ids"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    ddl = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids binary"
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(cut, ddl)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:

@@ -96,3 +96,9 @@ def test_the_query_needs_no_more_sequences_than_its_tokens_fill(spark, small_tab
     expected = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(stored_texts(small_tables).items(), 4096)]
     assert rows(placed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     assert sequence_count(rows(placed, *PLACE), 4096) == math.ceil(sum(piece[3] for piece in expected) / 4096)
+
+
+def test_ids_may_be_text(spark):
+    docs = local_frame(spark, [("page-1", "one"), ("page-2", None)], "doc_id string, text string")
+    placed = pack_pieces(cut_pieces(docs, Tokenizer.load(WORDS), 16, 1), 16)
+    assert rows(assemble_sequences(placed), "doc_ids", "offsets") == [(["page-1", "page-2"], [0, 2])]
