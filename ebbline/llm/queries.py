@@ -1,5 +1,7 @@
 """Ready-made corpus queries, each `query(spark, data_dir)` over whole Parquet tables."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,13 +10,16 @@ from ebbline.llm.importance import ImportanceModel, resample
 from ebbline.llm.minhash import MinHash
 from ebbline.llm.near_duplicates import find_near_duplicates
 from ebbline.llm.packing import cut_pieces, pack_pieces
+from ebbline.llm.prefix_trie import PrefixTrie, digest_endings
 from ebbline.llm.quality_rules import judge_quality
 from ebbline.llm.sanitisation import find_personal_data
 from ebbline.llm.selection import labelled_documents
 from ebbline.llm.similar_vectors import find_similar_vectors
+from ebbline.llm.tiered_packing import balance_steps, pack_in_tiers, pieces_of
 from ebbline.llm.token_counts import CountCache, count_tokens
 from ebbline.llm.tokenizer import Tokenizer
 from ebbline.llm.toxicity.classifier import train_toxicity_classifier
+from ebbline.llm.vector_codes import Codebooks
 from ebbline.operators.joins import join_lookup
 from ebbline.sources.tables import table_path
 from ebbline.storage.scratch import materialize
@@ -140,3 +145,29 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     (share,) = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()
     drawn = resample(docs, ImportanceModel.fit(docs, target), round(share * docs.count()))
     return drawn.drop("row_hash").withColumn("held_out", is_held_out())
+
+
+def tiered_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece's place in windows of 128, 512 or 2,048 tokens, a checksum of its ids, and its step and device."""
+    sequences = pack_in_tiers(read_corpus_table(spark, data_dir), Tokenizer.load(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "window"]
+    pieces = pieces_of(sequences).withColumn("ids_crc32", F.crc32("ids")).select(*columns)
+    return pieces.join(balance_steps(sequences), "sequence_id").select(*columns, "step", "device")
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie of conversations, each with a digest of the ids of those that end there."""
+    digested = trie.nodes.join(digest_endings(trie.endings), "node", "left").drop("node")
+    return digested.fillna(hashlib.sha256().hexdigest(), ["ends_sha256"])
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's code of 8 parts, its squared error, that of its whole label, and a digest of the codebooks."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    books = Codebooks.fit(vectors)
+    coded = materialize(books.encode(vectors, ["vec_id", "label"]))
+    by_label = materialize(coded.groupBy("label").agg(F.try_sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    return join_lookup(coded, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )

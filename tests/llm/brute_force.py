@@ -1,5 +1,7 @@
 """Plain, slow versions of the corpus operators, straight from their definitions."""
 
+import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -113,3 +115,53 @@ def sequence_count(placed: Iterable[tuple[int, int, int]], capacity: int) -> int
         assert offset == ends[sequence] and offset + length <= capacity
         ends[sequence] += length
     return len(ends)
+
+
+def ordered_turns(rows: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """Each conversation's (role, text) in order, from rows of (conv_id, turn, role, text)."""
+    found = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        found[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: [turn[2:] for turn in sorted(turns)] for conv_id, turns in found.items() if conv_id is not None}
+
+
+def trie_nodes(conversations: Mapping[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The rows of a trie's report, from listing the members of every prefix."""
+    members, children, leaves, saved = defaultdict(list), Counter(), Counter(), Counter()
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+    nodes = []
+    for prefix, ids in sorted(members.items(), key=lambda node: -len(node[0])):
+        leaves[prefix] += not children[prefix]
+        if prefix:
+            saved[prefix] += (len(ids) - 1) * len(words(prefix[-1][1]))
+            children[prefix[:-1]] += 1
+            leaves[prefix[:-1]] += leaves[prefix]
+            saved[prefix[:-1]] += saved[prefix]
+        ended = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(prefix))
+        place = ids[0], len(prefix), members[prefix[:-1]][0] if prefix else None
+        totals = len(ids), children[prefix], leaves[prefix], saved[prefix]
+        nodes.append((*place, *totals, hashlib.sha256(ended.encode()).hexdigest()))
+    return sorted(nodes, key=lambda node: node[:2])
+
+
+def product_codes(vectors: list[list[float]], parts: int = 8, entries: int = 16, rounds: int = 6) -> tuple[list, list]:
+    """The codebooks, and each vector's code and error, from measuring every entry. The first vectors are the seeds."""
+
+    def nearest(point: list[int], book: list[list[int]]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(point, entry)), index) for index, entry in enumerate(book))
+
+    width, books, assigned = len(vectors[0]) // parts, [], []
+    for part in range(parts):
+        points = [[math.floor(4096 * x) for x in vector[part * width : (part + 1) * width]] for vector in vectors]
+        book = points[:entries]
+        for _ in range(rounds):
+            groups = defaultdict(list)
+            for point in points:
+                groups[nearest(point, book)[1]].append(point)
+            for index, group in groups.items():
+                book[index] = [sum(column) // len(group) for column in zip(*group)]
+        books.append(book)
+        assigned.append([nearest(point, book) for point in points])
+    return books, [(bytes(index for _, index in own), sum(error for error, _ in own)) for own in zip(*assigned)]
