@@ -11,7 +11,6 @@ one unfinished window moves on, to be packed again with those of other tasks.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import chain, count
 
 import numpy as np
@@ -71,6 +70,9 @@ def pack_in_tiers(docs: DataFrame, tokenizer: Tokenizer, end_id: int, tiers: Tie
             columns = [batch["doc_id"], np.zeros_like(ended.sizes), ended.sizes, _as_binary(ended)]
             yield pa.record_batch(columns, names=_LOOSE_COLUMNS)
 
+    def repack(loose: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_sequences(*_laid_out(loose.to_batches(), tiers)))
+
     numbers = ", ".join(f"{name}: long" for name in _PIECE_FIELDS[1:])
     piece = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, {numbers}>"
     ddl = f"window long, n_tokens long, cost long, pieces array<{piece}>, ids binary"
@@ -85,8 +87,9 @@ def pack_in_tiers(docs: DataFrame, tokenizer: Tokenizer, end_id: int, tiers: Tie
         if unfinished <= 1:
             return union_by_name(*finished, sequences)
         finished.append(sequences.where(~is_open))
-        gathered = sequences.where(is_open).repartition(math.ceil(loose_tokens / tiers.pool_tokens), "sequence_id")
-        packed = pieces_of(gathered).select(*_LOOSE_COLUMNS).mapInArrow(partial(_pack_pools, tiers), ddl)
+        pool = F.pmod(F.xxhash64("sequence_id"), F.lit(math.ceil(loose_tokens / tiers.pool_tokens))).alias("pool")
+        loose = pieces_of(sequences.where(is_open)).select(*_LOOSE_COLUMNS, pool)
+        packed = loose.groupBy("pool").applyInArrow(repack, ddl)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
