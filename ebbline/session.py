@@ -1,12 +1,13 @@
 """Small helpers around the Spark session."""
 
+import pickle
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +15,11 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 16
+# Models are sent to the tasks in parts of about the first size. With its code, no part may exceed the second.
+PART_BYTES = 32 << 20
+MAX_SHIPPED_BYTES = 64 << 20
+# Up to this size a part rides in the broadcast that Spark makes of every stage.
+INLINE_BYTES = 64 << 10
 
 # The library gives the same results under any session. These settings only save time.
 RECOMMENDED_SETTINGS = {
@@ -49,6 +55,30 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+class Pickled:
+    """A function that is pickled only once, however many passes send it. Tasks receive the function itself."""
+
+    def __init__(self, function: Callable):
+        self._function, self.content = function, cloudpickle.dumps(function)
+
+    def __call__(self, *arguments):
+        return self._function(*arguments)
+
+    def __reduce__(self):
+        return pickle.loads, (self.content,)
+
+
+def shipped(spark: SparkSession, function: Callable[..., Result]) -> Callable[..., Result]:
+    """A function that holds part of a model, measured and broadcast for the tasks. Callers divide larger models."""
+    pickled = Pickled(function)
+    if len(pickled.content) > MAX_SHIPPED_BYTES:
+        raise ValueError(f"{len(pickled.content)} bytes are too many to send to every task")
+    if len(pickled.content) <= INLINE_BYTES:
+        return pickled
+    shared = spark.sparkContext.broadcast(pickled)
+    return lambda *arguments: shared.value(*arguments)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions side by side, so that none leaves the cluster idle between stages."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

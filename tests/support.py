@@ -133,3 +133,19 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
         yield plans
     since = takewhile(lambda execution: execution.executionId() > before, executions())
     plans += reversed([execution.physicalPlanDescription() for execution in since])
+
+
+@contextmanager
+def stage_counts(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """Afterwards holds a metric of each stage that ran in the block, such as the `inputRecords` read from files."""
+    context = spark._jsc.sc()
+
+    def last_stage() -> int:
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().jobsList(None).head().stageIds().head()
+
+    first, counts = last_stage(), []
+    yield counts
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, range(first + 1, last_stage()))
+    counts += [getattr(context.statusStore().lastStageAttempt(stage), metric)() for stage in known]
