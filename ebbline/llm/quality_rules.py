@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.robust_covariance import RobustCovariance, chi_square_quantile
 from ebbline.llm.selection import hash_of, row_hash, without_documents
-from ebbline.llm.text_statistics import text_statistics
+from ebbline.llm.text_statistics import REPEAT_WINDOW, text_statistics
 from ebbline.llm.words import whole_text
 from ebbline.operators.joins import join_lookup
 from ebbline.storage.scratch import keeps_only_result, materialize
 
-# The transformed statistics, each with a floor under its standard deviation. Most clean texts have no symbol and
-# no repeat at all, so without floors the first one would be infinitely far out. Length is no sign of quality.
+# The transformed statistics, each with the number of independent trials behind it. The arcsine of the root of a share
+# of n trials has the variance 1 / 4n, whatever the share, and the log of n words' mean length about the same. That
+# is all the regularisation there is. Length is no sign of quality.
 FEATURES = {
-    "word_length": ("ln(word_chars / n_words)", 0.10),
-    "symbols": ("asin(sqrt(n_symbols / word_chars))", 0.05),
-    "capitals": ("asin(sqrt(n_upper / word_chars))", 0.08),
-    "nonletters": ("asin(sqrt(n_nonletters / word_chars))", 0.12),
-    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", 0.18),
-    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", 0.18),
-    "echoes": ("asin(sqrt(n_echo_words / n_words))", 0.11),
+    "word_length": ("ln(word_chars / n_words)", "n_words"),
+    "symbols": ("asin(sqrt(n_symbols / word_chars))", "n_words"),
+    "capitals": ("asin(sqrt(n_upper / word_chars))", "n_words"),
+    "nonletters": ("asin(sqrt(n_nonletters / word_chars))", "n_words"),
+    "repeated_lines": ("asin(sqrt(n_dup_lines / n_lines))", "n_lines"),
+    "repeated_words": ("asin(sqrt(n_repeat_words / n_words))", f"n_words / {REPEAT_WINDOW}"),
+    "echoes": ("asin(sqrt(n_echo_words / n_words))", "n_words"),
 }
 
 
@@ -34,8 +35,6 @@ class QualityRules:
     max_repeat_percent: int = 30
     # Documents are compared with those that equal them in these columns. Null is a value like any other.
     peers: tuple[str, ...] = ("lang", "source")
-    # With fewer peers than this, the last of the columns is ignored, then the one before it, and so on.
-    min_peers: int = 30
     # The share of normally distributed documents that would lie within the cut-off.
     coverage: float = 0.9999
 
@@ -47,20 +46,26 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     A text with too few words, null and empty ones included, or with too many repeated words is `base_failed`.
     It is not kept, has no distance and is nobody's peer. Any other text is kept unless its Mahalanobis distance
     from the robust estimate of its peers is beyond the cut-off. Repeated rows all count and share a verdict.
-    If the whole table has fewer than `min_peers` such texts, there are no distances and the limits decide alone.
+
+    The estimate of a source leans on that of its language, and that on the corpus's, the more the fewer texts it has.
+    So a lone text is judged mostly by its language, while a handful that resemble each other set their own norm.
     """
-    circles = [hash_of(*rules.peers[:columns]) for columns in range(len(rules.peers), -1, -1)]
+    circles = {f"circle_{columns}": hash_of(*rules.peers[:columns]) for columns in range(len(rules.peers) + 1)}
     statistics = text_statistics(whole_text()).alias("statistics")
-    counted = materialize(docs.select("doc_id", statistics, row_hash(rules.peers), F.array(*circles).alias("circles")))
+    named = [circle.alias(name) for name, circle in circles.items()]
+    counted = materialize(docs.select("doc_id", statistics, row_hash(rules.peers), *named))
     failed = f"n_words < {rules.min_words} or 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     features = [f"if(base_failed, null, {value}) as {name}" for name, (value, _) in FEATURES.items()]
-    points = counted.selectExpr("*", "statistics.*", "circles[0] as peers").selectExpr("*", f"{failed} as base_failed")
+    points = counted.selectExpr("*", "statistics.*").selectExpr("*", f"{failed} as base_failed")
     points = points.selectExpr("*", *features)
 
-    covariance = RobustCovariance({name: floor for name, (_, floor) in FEATURES.items()})
-    estimates = _estimates_by_peers(points.where("not base_failed"), covariance, rules.min_peers)
-    placed = join_lookup(points, estimates, ["peers"], "left")
-    measured = placed.withColumn("squared_distance", covariance.squared_distance())
+    judged = points.where("not base_failed")
+    variances = [f"try_divide(0.25D, {trials})" for _, trials in FEATURES.values()]
+    # Rounding keeps the order of the rows from mattering.
+    noise = judged.selectExpr(*[f"coalesce(round(sqrt(avg({variance})), 6), 1)" for variance in variances]).first()
+    covariance = RobustCovariance(dict(zip(FEATURES, noise, strict=True)))
+    placed = join_lookup(points, covariance.fit(judged, *circles), list(circles)[-1:], "left")
+    measured = covariance.with_squared_distance(placed, variances)
     return measured.select("doc_id", "statistics.*", "base_failed", _kept(rules), "squared_distance", "row_hash")
 
 
@@ -69,16 +74,6 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return without_documents(docs, judge_quality(docs, rules).where("not kept"), rules.peers)
 
 
-def _estimates_by_peers(points: DataFrame, covariance: RobustCovariance, min_peers: int) -> DataFrame:
-    """For each group of peers, the estimate of the narrowest circle around it that holds enough documents."""
-    members = points.select("peers", F.posexplode("circles").alias("width", "circle"), *FEATURES)
-    counts = materialize(members.groupBy("peers", "width", "circle").count())
-    large = counts.groupBy("circle").agg(F.sum("count").alias("size")).where(F.col("size") >= min_peers)
-    chosen = materialize(counts.join(large, "circle").groupBy("peers").agg(F.min_by("circle", "width").alias("circle")))
-    needed = join_lookup(members.drop("peers"), materialize(chosen.select("circle").distinct()), ["circle"])
-    return materialize(chosen.join(covariance.fit(needed, "circle"), "circle").drop("circle"))
-
-
 def _kept(rules: QualityRules) -> Column:
     outlying = F.col("squared_distance") > chi_square_quantile(rules.coverage, len(FEATURES))
     return (~F.col("base_failed") & ~F.coalesce(outlying, F.lit(False))).alias("kept")

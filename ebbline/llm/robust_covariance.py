@@ -1,22 +1,26 @@
-"""Minimum-covariance-determinant estimates for any number of groups, in Spark SQL alone.
+"""Minimum-covariance-determinant estimates for any number of nested groups, in Spark SQL alone.
 
 The estimate of a group is the mean and covariance of that half of its points whose covariance has the
 smallest determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from two starts,
-the classical estimate and the ball around the medians, and then reweighted. A floor under each variance keeps
-it defined where most points agree exactly, as in the regularised form of Boudt et al. (2020).
+the classical estimate and the ball around the medians, and then reweighted. The noise of measurement is added to
+each variance, which keeps it defined where most points agree exactly, as in the regularised form of Boudt et al.
+(2020).
+
+Every group is fitted, whatever its size, and drawn towards the estimate of the next wider group as by a
+normal-inverse-Wishart prior. So the weight of its own points grows smoothly with their number.
 
 Points stay where they are. A step is one scan that adds up moments per group and thin shell of distance, so
 a group of any size sends on a bounded number of rows.
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbline.operators.joins import join_lookup, size_in_memory
+from ebbline.operators.joins import join_lookup, size_in_memory, union_by_name
 from ebbline.storage.scratch import materialize
 
 # Squared distances within 1% of each other count as tied, and share the last places of the half equally.
@@ -24,105 +28,149 @@ SHELLS_PER_LOG = 100
 # A start has converged when a step lowers its log determinant by less than this.
 TOLERANCE = 0.01
 REWEIGHTING_COVERAGE = 0.975
+# The wider group's mean, and its covariance, weigh as much as so many of a group's own points.
+MEAN_PRIOR, COVARIANCE_PRIOR = 2, 100
 
 
 class RobustCovariance:
-    """Estimates over the columns named in `floors`, which gives each its smallest standard deviation.
+    """Estimates over the columns named in `noise`, which gives the standard deviation with which each is measured.
 
-    An estimate is a row with `mean_i`, the upper triangle `inverse_i_j` of the inverse covariance, and `log_det`.
+    An estimate is a row with `mean_i` and the upper triangle `cell_i_j` of the covariance, without that noise.
     """
 
-    def __init__(self, floors: Mapping[str, float]):
-        self.names, self.floors = list(floors), list(floors.values())
-        self.axes = range(len(floors))
+    def __init__(self, noise: Mapping[str, float]):
+        self.names, self.noise = list(noise), list(noise.values())
+        self.axes = range(len(noise))
         self.pairs = list(combinations_with_replacement(self.axes, 2))
-        self.columns = [*(f"mean_{i}" for i in self.axes), *(f"inverse_{i}_{j}" for i, j in self.pairs), "log_det"]
+        self.columns = [*(f"mean_{i}" for i in self.axes), *(_cell(i, j) for i, j in self.pairs)]
         self.moments = {
             "points": "1D",
             **{f"sum_{i}": self.names[i] for i in self.axes},
             **{f"sum_{i}_{j}": f"{self.names[i]} * {self.names[j]}" for i, j in self.pairs},
         }
 
-    def fit(self, points: DataFrame, group: str) -> DataFrame:
-        """One estimate per value of the column `group`. `points` is scanned once per step, and holds no nulls."""
-        moving = materialize(self._starts(points, group))
-        size = size_in_memory(moving)
-        found = moving
-        while not moving.isEmpty():
-            stepped = materialize(self._concentrate(join_lookup(points, moving, [group], lookup_bytes=size), group))
-            found = found.unionByName(stepped.drop("before"))
-            moving = stepped.where(F.col("log_det") < F.col("before") - TOLERANCE).drop("before")
-        best = found.groupBy(group).agg(F.min(F.struct("log_det", *self.columns[:-1])).alias("best"))
-        placed = join_lookup(points, best.select(group, "best.*"), [group], lookup_bytes=size)
-        return materialize(self._reweight(placed, group))
-
-    def squared_distance(self) -> Column:
-        """The squared Mahalanobis distance of a point from the estimate in the same row."""
-        offset = [f"({name} - mean_{i})" for i, name in enumerate(self.names)]
-        terms = (f"{1 + (i != j)} * inverse_{i}_{j} * {offset[i]} * {offset[j]}" for i, j in self.pairs)
-        return F.expr(" + ".join(terms))
+    def fit(self, points: DataFrame, *groups: str) -> DataFrame:
+        """One estimate per value of the last of the columns `groups`, each of which subdivides the one before.
+
+        `points` is scanned once per step, and holds no nulls.
+        """
+        ids = F.array(*[F.xxhash64(F.lit(level), group) for level, group in enumerate(groups)])
+        members = points.select(F.explode(ids).alias("circle"), *self.names)
+        narrowest = materialize(points.select(*groups).distinct())
+        levels = narrowest.select("*", F.posexplode(ids).alias("level", "circle"))
+        family = levels.select("level", "circle", F.get(ids, F.col("level") - 1).alias("parent")).distinct()
+
+        halves = self._shrunk(self._best_halves(members), family, len(groups), 0.5)
+        placed = join_lookup(members, materialize(self._inverted(union_by_name(*halves))), ["circle"])
+        plausible = placed.where(self._squared_distance() <= chi_square_quantile(REWEIGHTING_COVERAGE, len(self.axes)))
+        summed = materialize(plausible.groupBy("circle").agg(*self._sums()))
+        *_, estimates = self._shrunk(summed, family, len(groups), REWEIGHTING_COVERAGE)
+        named = narrowest.withColumn("circle", ids[len(groups) - 1]).join(estimates, "circle")
+        return materialize(named.select(groups[-1], *self.columns))
+
+    def with_squared_distance(self, placed: DataFrame, own_variances: Sequence[str] = ()) -> DataFrame:
+        """Add the `squared_distance`, by Mahalanobis, of each point from the estimate in the same row.
+
+        Where a point's `own_variances` of measurement, in SQL, exceed those of the usual noise, they replace them.
+        """
+        keep = [name for name in placed.columns if name not in self.columns]
+        # The offset borders the covariance. Eliminating every axis leaves minus the distance in the corner.
+        border, own = len(self.axes), own_variances or [0] * len(self.axes)
+        cells = {(i, j): _cell(i, j) for i, j in self.pairs} | {(border, border): "0D"}
+        cells |= {(i, i): f"{_cell(i, i)} + greatest({self.noise[i] ** 2}D, {own[i]})" for i in self.axes}
+        cells |= {(i, border): f"{self.names[i]} - mean_{i}" for i in self.axes}
+        for axis in self.axes:
+            placed = placed.selectExpr(*keep, *(f"{value} as {_cell(*pair)}" for pair, value in cells.items()))
+            cells = {(i, j): _eliminated(i, j, axis) for i, j in cells if i > axis}
+        return placed.selectExpr(*keep, f"-({cells[border, border]}) as squared_distance")
 
-    def _starts(self, points: DataFrame, group: str) -> DataFrame:
-        # Rounding to a tenth of the floor bounds the distinct values that a median has to hold.
-        steps = [floor / 10 for floor in self.floors]
+    def _best_halves(self, members: DataFrame) -> DataFrame:
+        """Per circle, the moments of the half with the smallest determinant."""
+        moving, found = materialize(self._starts(members)), []
+        size = size_in_memory(moving)
+        while not (found and moving.isEmpty()):
+            found.append(materialize(self._concentrate(join_lookup(members, moving, ["circle"], lookup_bytes=size))))
+            moving = found[-1].where(F.col("log_det") < F.col("before") - TOLERANCE).select(*moving.columns)
+        best = F.min(F.struct("log_det", *self.moments)).alias("best")
+        return materialize(union_by_name(*found).groupBy("circle").agg(best).select("circle", "best.*"))
+
+    def _starts(self, members: DataFrame) -> DataFrame:
+        # Rounding to a tenth of the noise bounds the distinct values that a median has to hold.
+        steps = [noise / 10 for noise in self.noise]
         medians = [f"median(rint({self.names[i]} / {steps[i]}D)) * {steps[i]}D as median_{i}" for i in self.axes]
-        summed = points.groupBy(group).agg(*self._sums(), *map(F.expr, medians))
-        both = self._estimate(summed, [group, *(f"median_{i}" for i in self.axes)])
+        both = self._inverted(self._estimate(members.groupBy("circle").agg(*self._sums(), *map(F.expr, medians))))
         ball = {f"mean_{i}": f"median_{i}" for i in self.axes}
-        ball |= {f"inverse_{i}_{j}": f"{(i == j) / self.floors[i] ** 2}D" for i, j in self.pairs}
+        ball |= {f"inverse_{i}_{j}": f"{(i == j) / self.noise[i] ** 2}D" for i, j in self.pairs}
         chosen = [f"if(start = 'ball', {value}, {name}) as {name}" for name, value in ball.items()]
         starts = both.selectExpr("*", "explode(array('classical', 'ball')) as start")
-        return starts.selectExpr(group, "start", *chosen, "double('inf') as log_det")
-
-    def _concentrate(self, placed: DataFrame, group: str) -> DataFrame:
-        """The estimate from the half of each group that lies nearest to its present estimate."""
-        shell = F.floor(F.log(self.squared_distance() + 1e-3) * SHELLS_PER_LOG).alias("shell")
-        shells = placed.groupBy(group, "start", shell).agg(*self._sums(), F.max("log_det").alias("before"))
-        run = Window.partitionBy(group, "start")
-        half = F.floor((F.sum("points").over(run) + len(self.names) + 1) / 2)
+        return starts.selectExpr("circle", "start", *chosen, "double('inf') as log_det")
+
+    def _concentrate(self, placed: DataFrame) -> DataFrame:
+        """The moments and the inverted estimate of the half of each circle that lies nearest to its present one."""
+        shell = F.floor(F.log(self._squared_distance() + 1e-3) * SHELLS_PER_LOG).alias("shell")
+        shells = placed.groupBy("circle", "start", shell).agg(*self._sums(), F.max("log_det").alias("before"))
+        run = Window.partitionBy("circle", "start")
+        half = F.ceil(F.sum("points").over(run) / 2)
         nearer = F.sum("points").over(run.orderBy("shell")) - F.col("points")
         inside = shells.withColumn("share", F.least((half - nearer) / F.col("points"), F.lit(1.0))).where("share > 0")
         sums = [F.expr(f"sum(share * {name}) as {name}") for name in self.moments]
-        summed = inside.groupBy(group, "start").agg(*sums, F.max("before").alias("before"))
-        return self._estimate(summed, [group, "start", "before"])
-
-    def _reweight(self, placed: DataFrame, group: str) -> DataFrame:
-        """The estimate from all points that are plausible under the best half's."""
-        cutoff = chi_square_quantile(REWEIGHTING_COVERAGE, len(self.names)) * self._consistency(0.5)
-        summed = placed.where(self.squared_distance() <= cutoff).groupBy(group).agg(*self._sums())
-        return self._estimate(summed, [group], self._consistency(REWEIGHTING_COVERAGE))
-
-    def _consistency(self, coverage: float) -> float:
-        """By how much a normal distribution's covariance exceeds that of its innermost points."""
-        degrees = len(self.names)
-        return coverage / chi_square_probability(chi_square_quantile(coverage, degrees), degrees + 2)
+        summed = inside.groupBy("circle", "start").agg(*sums, F.max("before").alias("before"))
+        return self._inverted(self._estimate(summed))
+
+    def _shrunk(self, summed: DataFrame, family: DataFrame, levels: int, coverage: float) -> list[DataFrame]:
+        """Level by level, the estimates from the moments of the innermost `coverage` of each circle's points."""
+        degrees = len(self.axes)
+        # By this much a normal distribution's covariance exceeds that of its innermost points.
+        scale = coverage / chi_square_probability(chi_square_quantile(coverage, degrees), degrees + 2)
+        own = family.join(self._estimate(summed, scale), "circle", "left").fillna(0)
+        weight, offset = f"(points / (points + {MEAN_PRIOR}))", [f"(mean_{i} - wider_mean_{i})" for i in self.axes]
+        drawn = [f"wider_mean_{i} + {weight} * {offset[i]} as mean_{i}" for i in self.axes]
+        for i, j in self.pairs:
+            pooled = f"points * {_cell(i, j)} + {COVARIANCE_PRIOR} * wider_{_cell(i, j)}"
+            apart = f"{MEAN_PRIOR} * {weight} * {offset[i]} * {offset[j]}"
+            drawn.append(f"({pooled} + {apart}) / (points + {COVARIANCE_PRIOR}) as {_cell(i, j)}")
+        estimates = [own.where("level = 0").select("circle", *self.columns)]
+        for level in range(1, levels):
+            wider = estimates[-1].toDF("parent", *(f"wider_{name}" for name in self.columns))
+            estimates.append(own.where(F.col("level") == level).join(wider, "parent").selectExpr("circle", *drawn))
+        return estimates
 
     def _sums(self) -> list[Column]:
         return [F.expr(f"sum({value}) as {name}") for name, value in self.moments.items()]
 
-    def _estimate(self, summed: DataFrame, keep: list[str], scale: float = 1.0) -> DataFrame:
-        """From moments to estimates. Sweeping every axis turns a covariance into minus its inverse."""
+    def _estimate(self, summed: DataFrame, scale: float = 1.0) -> DataFrame:
+        centred = {_cell(i, j): f"sum_{i}_{j} - sum_{i} * sum_{j} / points" for i, j in self.pairs}
+        cells = [f"{scale}D * ({value}) / points as {name}" for name, value in centred.items()]
+        return summed.selectExpr("*", *(f"sum_{i} / points as mean_{i}" for i in self.axes), *cells)
 
-        def cell(i: int, j: int) -> str:
-            return f"cell_{min(i, j)}_{max(i, j)}"
-
-        def covariance(i: int, j: int) -> str:
-            floor = (i == j) * self.floors[i] ** 2
-            return f"{scale}D * (sum_{i}_{j} - sum_{i} * sum_{j} / points) / points + {floor}D"
+    def _inverted(self, estimates: DataFrame) -> DataFrame:
+        """Replace the cells by `inverse_i_j` and `log_det`, noise included, by sweeping every axis."""
 
         def swept(i: int, j: int, axis: int) -> str:
             if axis in (i, j):
-                return f"{-1 if i == j else cell(i, j)} / {cell(axis, axis)}"
-            return f"{cell(i, j)} - {cell(i, axis)} * {cell(axis, j)} / {cell(axis, axis)}"
+                return f"{-1 if i == j else _cell(i, j)} / {_cell(axis, axis)}"
+            return _eliminated(i, j, axis)
 
-        means = [f"sum_{i} / points as mean_{i}" for i in self.axes]
-        cells = [f"{covariance(i, j)} as {cell(i, j)}" for i, j in self.pairs]
-        matrix = summed.selectExpr(*keep, *means, *cells, "0D as log_det")
-        keep = [*keep, *(f"mean_{i}" for i in self.axes)]
+        keep = [name for name in estimates.columns if not name.startswith("cell_")]
+        cells = [f"{_cell(i, j)} + {(i == j) * self.noise[i] ** 2}D as {_cell(i, j)}" for i, j in self.pairs]
+        matrix = estimates.selectExpr(*keep, *cells, "0D as log_det")
         for axis in self.axes:
-            cells = [f"{swept(i, j, axis)} as {cell(i, j)}" for i, j in self.pairs]
-            matrix = matrix.selectExpr(*keep, *cells, f"log_det + ln({cell(axis, axis)}) as log_det")
-        return matrix.selectExpr(*keep, *(f"-{cell(i, j)} as inverse_{i}_{j}" for i, j in self.pairs), "log_det")
+            cells = [f"{swept(i, j, axis)} as {_cell(i, j)}" for i, j in self.pairs]
+            matrix = matrix.selectExpr(*keep, *cells, f"log_det + ln({_cell(axis, axis)}) as log_det")
+        return matrix.selectExpr(*keep, *(f"-{_cell(i, j)} as inverse_{i}_{j}" for i, j in self.pairs), "log_det")
+
+    def _squared_distance(self) -> Column:
+        offset = [f"({name} - mean_{i})" for i, name in enumerate(self.names)]
+        terms = (f"{1 + (i != j)} * inverse_{i}_{j} * {offset[i]} * {offset[j]}" for i, j in self.pairs)
+        return F.expr(" + ".join(terms))
+
+
+def _cell(i: int, j: int) -> str:
+    return f"cell_{min(i, j)}_{max(i, j)}"
+
+
+def _eliminated(i: int, j: int, axis: int) -> str:
+    return f"{_cell(i, j)} - {_cell(i, axis)} * {_cell(axis, j)} / {_cell(axis, axis)}"
 
 
 def chi_square_probability(value: float, degrees: int) -> float:

@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import string
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from itertools import combinations
@@ -165,3 +166,85 @@ def product_codes(vectors: list[list[float]], parts: int = 8, entries: int = 16,
         books.append(book)
         assigned.append([nearest(point, book) for point in points])
     return books, [(bytes(index for _, index in own), sum(error for error, _ in own)) for own in zip(*assigned)]
+
+
+def revealing_terms(texts: list[tuple]) -> dict[str, float]:
+    """Each term's highest disclosure from 0.95 on, from pairing every entity of a text with every term of it.
+
+    A text is (language, family, terms, entities), where `entities` has the terms near each.
+    """
+    holding, sizes = Counter(term for *_, terms, _ in texts for term in terms), Counter(text[0] for text in texts)
+    naming, found = defaultdict(list), defaultdict(float)
+    for text in texts:
+        for entity in text[3]:
+            naming[entity].append(text)
+    for entity, own in naming.items():
+        usual = sum(count**2 / (sizes[lang] + 1) for lang, count in Counter(text[0] for text in own).items()) / len(own)
+        mentioning = len({family for _, family, *_ in own})
+        for term in {term for *_, terms, _ in own for term in terms}:
+            beside = [text for text in own if term in text[2]]
+            support = len({family for _, family, *_ in beside})
+            chance = support / (support + holding[term] - len(beside))
+            exclusive = chance == 1 and 4 * len(beside) >= len(own) and any(term in text[3][entity] for text in own)
+            if (exclusive or support >= max(3, mentioning / 4)) and chance >= 2 * usual:
+                found[term] = max(found[term], 1 - math.log(chance) / math.log(mentioning / (len(texts) + 1)))
+    return {term: share for term, share in found.items() if share >= 0.95}
+
+
+def quality_features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """A text's transformed statistics, and the variance with which each is measured."""
+    n_words, chars, symbols, repeated_lines, repeated_words = text_counts(text)
+    found, lines = words(text), sum(bool(words(line)) for line in text.split("\n"))
+    kinds = Counter(map(unicodedata.category, "".join(found)))
+    nonletters = sum(count for kind, count in kinds.items() if kind[0] not in "LM")
+    echoes = sum(one == other for one, other in zip(found, found[1:]))
+    counts = symbols, kinds["Lu"], nonletters, repeated_lines, repeated_words, echoes
+    shares = np.divide(counts, [chars, chars, chars, lines, n_words, n_words])
+    trials = np.array([n_words] * 4 + [lines, n_words / 8, n_words])
+    return np.append(np.log(chars / n_words), np.arcsin(np.sqrt(shares))), 0.25 / trials
+
+
+def robust_distances(x: np.ndarray, variances: np.ndarray, groups: list[tuple]) -> np.ndarray:
+    """Each of the points' squared distance, in seven dimensions, from the estimate of its nested groups."""
+    # For seven degrees of freedom: the consistency factors of the inner 50% and 97.5%, and the quantile of the latter.
+    of_half, of_most, cutoff = 1.694174129, 1.044585608, 16.012764275
+    noise = np.sqrt(variances.mean(axis=0)).round(6)
+
+    def moments(points, weights, scale=1.0):
+        if not weights.any():
+            return 0, 0, 0
+        covariance = np.cov(points.T, aweights=weights, bias=True)
+        return weights.sum(), np.average(points, axis=0, weights=weights), scale * covariance
+
+    def distances(points, estimate, added=noise**2):
+        offsets = points - estimate[1]
+        return (offsets @ np.linalg.inv(estimate[2] + np.diag(added)) * offsets).sum(axis=-1)
+
+    def best_half(points):
+        ball, tried = (0, np.median(np.rint(points / (noise / 10)), axis=0) * (noise / 10), 0), []
+        for estimate in (moments(points, np.ones(len(points))), ball):
+            before, log_det = np.inf, 1e9
+            while log_det < before - 0.01:
+                shells = np.floor(100 * np.log(distances(points, estimate) + 1e-3))
+                nearer, tied = (shells < shells[:, None]).sum(axis=1), (shells == shells[:, None]).sum(axis=1)
+                weights = np.clip((math.ceil(len(points) / 2) - nearer) / tied, 0, 1)
+                estimate = moments(points, weights)
+                before, log_det = log_det, np.linalg.slogdet(estimate[2] + np.diag(noise**2))[1]
+                tried.append((log_det, len(tried), weights))
+        return moments(points, min(tried)[2], of_half)
+
+    def shrunk(own, wider):
+        if wider is None:
+            return own
+        count, offset = own[0], own[1] - wider[1]
+        scatter = count * own[2] + 100 * wider[2] + 2 * count / (count + 2) * np.outer(offset, offset)
+        return count, wider[1] + count / (count + 2) * offset, scatter / (count + 100)
+
+    raw, final = {}, {}
+    for circle in sorted({group[:level] for group in groups for level in range(len(group) + 1)}, key=len):
+        points = x[[group[: len(circle)] == circle for group in groups]]
+        wider_raw, wider_final = raw.get(circle[:-1]), final.get(circle[:-1])
+        raw[circle] = shrunk(best_half(points), wider_raw)
+        final[circle] = shrunk(moments(points, 1.0 * (distances(points, raw[circle]) <= cutoff), of_most), wider_final)
+    judged = zip(x, groups, np.maximum(variances, noise**2), strict=True)
+    return np.array([distances(point, final[group], added) for point, group, added in judged])

@@ -21,6 +21,16 @@ def expected_base(texts):
     return in_order((*row, row[1] < 20 or 100 * row[5] > 30 * row[1]) for row in counted)
 
 
+def assert_verdicts_equal_brute_force(docs, verdicts):
+    judged = [row for row in rows(docs, "doc_id", "text", "lang", "source") if not expected_base([row])[0][-1]]
+    x, variances = map(np.array, zip(*(brute_force.quality_features(text) for _, text, *_ in judged)))
+    distances = brute_force.robust_distances(x, variances, [row[2:] for row in judged])
+    expected = in_order((row[0], distance, distance <= 29.8775) for row, distance in zip(judged, distances.tolist()))
+    found = rows(verdicts.where("not base_failed"), "doc_id", "squared_distance", "kept")
+    assert found == [(doc_id, pytest.approx(distance, abs=1e-6), kept) for doc_id, distance, kept in expected]
+    assert verdicts.where("base_failed and (kept or squared_distance is not null)").isEmpty()
+
+
 def test_statistics_equal_brute_force_on_repetitive_texts(spark):
     draw = random.Random(0)
     pieces, weights = ["a ", "b ", "\n", "\r\n", "#é ", "\u00a0", "<\U0001f600>\t"], [30, 8, 3, 1, 1, 1, 1]
@@ -45,11 +55,10 @@ def test_estimates_ignore_a_cluster_of_outliers_that_masks_the_classical_ones(sp
     table = local_frame(spark, points, "band int, x double, y double, z double")
     estimates = estimator.fit(table, "band")
     for row in estimates.collect():
-        covariance = np.linalg.inv([[row[f"inverse_{min(i, j)}_{max(i, j)}"] for j in range(3)] for i in range(3)])
+        covariance = [[row[f"cell_{min(i, j)}_{max(i, j)}"] for j in range(3)] for i in range(3)]
         assert [row[f"mean_{i}"] for i in range(3)] == pytest.approx(clean[row.band].mean(axis=0), abs=0.03)
         np.testing.assert_allclose(covariance, np.cov(clean[row.band].T), rtol=0.1, atol=0.03)
-        assert row.log_det == pytest.approx(np.log(np.linalg.det(covariance)))
-    assert table.join(estimates, "band").where(estimator.squared_distance() > 30).count() == 2400
+    assert estimator.with_squared_distance(table.join(estimates, "band")).where("squared_distance > 30").count() == 2400
 
 
 def test_a_text_is_judged_among_its_own_language_and_source(spark):
@@ -65,10 +74,31 @@ def test_a_text_is_judged_among_its_own_language_and_source(spark):
     assert rows(kept, "doc_id") == [(n,) for n in range(73)]
 
 
-def test_odd_rows_are_too_few_for_estimates_so_the_limits_decide(odd_docs):
+def test_a_source_of_29_texts_is_judged_like_one_of_30(spark):
+    plain = [(n, prose(n), "en", "news") for n in range(200)]
+    loud = [(1000 * size + n, prose(n).upper(), "en", f"loud{size}") for size in (5, 29, 30) for n in range(size)]
+    docs = documents(spark, plain + loud)
+    verdicts = judge_quality(docs)
+    assert_verdicts_equal_brute_force(docs, verdicts)
+    distances = dict(rows(verdicts.where("kept"), "doc_id", "squared_distance"))
+    assert len(distances) == len(plain + loud)
+    assert max(abs(distances[29_000 + n] - distances[30_000 + n]) for n in range(29)) < 0.3
+
+
+def test_a_text_that_is_odd_only_in_its_correlations_is_rejected(spark):
+    def styled(seed, capitals, symbols):
+        marked = [word + "#" * (place < 1000 * symbols) for place, word in enumerate(prose(seed, 1000).split())]
+        return " ".join(word.upper() if place < 1000 * capitals else word for place, word in enumerate(marked))
+
+    in_step = [(n, styled(n, share, share)) for n, share in enumerate(np.linspace(0.1, 0.7, 150).tolist())]
+    strays = [(200, styled(200, 0.25, 0.55)), (201, styled(201, 0.55, 0.25))]
+    assert rows(judge_quality(documents(spark, in_step + strays)).where("not kept"), "doc_id") == [(200,), (201,)]
+
+
+def test_odd_rows_equal_brute_force(odd_docs):
     verdicts = judge_quality(odd_docs)
     assert rows(verdicts, "doc_id", *COUNTS, "base_failed") == expected_base(ODD_ROWS)
-    assert verdicts.where("kept = base_failed or squared_distance is not null").isEmpty()
+    assert_verdicts_equal_brute_force(odd_docs, verdicts)
     assert rows(drop_low_quality(odd_docs)) == [row for row in rows(odd_docs) if len(brute_force.words(row[1])) >= 20]
 
 
@@ -83,7 +113,7 @@ def test_an_empty_table(no_docs):
 def test_the_query_separates_junk_from_clean_text(spark, medium_tables):
     verdicts = queries.quality_outliers(spark, medium_tables)
     assert rows(verdicts, "doc_id", *COUNTS, "base_failed") == expected_base(stored_texts(medium_tables).items())
-    assert verdicts.where("base_failed and kept").isEmpty()
+    assert_verdicts_equal_brute_force(queries.read_corpus_table(spark, medium_tables), verdicts)
     labels = queries.read_corpus_table(spark, medium_tables, "labels")
     labelled = verdicts.where("not base_failed").join(labels, "doc_id")
     kept = dict(rows(labelled.groupBy("quality").agg(F.expr("avg(int(kept))"))))
