@@ -1,11 +1,11 @@
-"""Direct identifiers in one text: e-mail addresses, IP addresses, card numbers and phone numbers."""
+"""Direct identifiers in one text: e-mail addresses, IP addresses, card numbers and phone numbers; and secrets."""
 
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Every identifier holds one of these characters.
-TELLTALE = "[0-9@]"
+# A text with any identifier or secret matches this.
+TELLTALE = "[0-9@=:_]|-----|AKIA|eyJ"
 
 # The first two patterns consume a run that leads nowhere instead of retrying from each of its characters, which
 # keeps the search linear. Such a match lacks group 1, and is dropped.
@@ -15,6 +15,19 @@ _CARD = re.compile(r"[0-9]++(?:[ -][0-9]++)*")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _UNSPACED = re.compile(r"[0-9-]+")
 
+# In each pattern, the last group that takes part is the secret.
+_SECRETS = [
+    # A quoted value, or a long bare one with a digit, that is assigned to a name such as `api_key` or `password`.
+    re.compile(
+        r"(?i:(?:access|api|private|secret)[_-]?key|credentials?|passw(?:or)?d|secret|token)[\"']?[ \t]*+[=:][ \t]*+"
+        r"""(?:["']([^\s"']{6,}+)["']|(?=[\w+/.=-]{0,200}?[0-9])([\w+/.=-]{12,}+))"""
+    ),
+    # Published formats: AWS access key ids, GitHub tokens and JSON web tokens.
+    re.compile(r"(?<![\w-])(AKIA[0-9A-Z]{16}\b|gh[oprsu]_[0-9A-Za-z]{36,}+|eyJ[\w-]++\.eyJ[\w-]++\.[\w-]++)"),
+    # The body of a PEM private key.
+    re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([\s0-9A-Za-z+/=]++)-----END"),
+]
+
 
 class Span(NamedTuple):
     """A part of a text, in code points from 0, with `end` exclusive."""
@@ -74,3 +87,9 @@ def find_run_together(text: str) -> Iterator[Span]:
         if " " in match[0] and not _is_card(match):
             parts = _UNSPACED.finditer(text, *match.span())
             yield from (Span("number", *part.span()) for part in parts if _is_card(part))
+
+
+def find_secrets(text: str) -> list[Span]:
+    """Keys, tokens and passwords that their name or their format gives away, as the kind 'secret'."""
+    matches = (match for pattern in _SECRETS for match in pattern.finditer(text))
+    return sorted({Span("secret", *match.span(match.lastindex)) for match in matches})

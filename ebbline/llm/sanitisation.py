@@ -1,12 +1,8 @@
 """Removing personal data, and the terms that give it away.
 
-Masking an address is of little use if a rare name beside it still points to its owner. Following Sánchez and
-Batet (2016), the share of an entity's information that a term discloses is
-
-    PMI(entity; term) / IC(entity) = 1 - ln p(entity | term) / ln p(entity),
-
-with probabilities estimated from co-occurrence in the whole corpus. Protected entities are the values of all
-direct identifiers, and any phrases that the policy lists.
+Masking an address is of little use if a rare name beside it still points to its owner. So terms whose `disclosure`
+of a protected entity is high are generalised or removed. Protected entities are the values of all direct
+identifiers and secrets, and any phrases that the policy lists.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
@@ -22,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ebbline.llm.identifiers import KINDS, TELLTALE, Span, find_identifiers, find_run_together
-from ebbline.llm.selection import KEY, beside_documents, row_hash, sift
-from ebbline.llm.words import TERM, families, hash_strings, hashed, map_texts, split_terms, whole_text
+from ebbline.llm.disclosure import Evidence, disclosures
+from ebbline.llm.identifiers import KINDS, TELLTALE, Span, find_identifiers, find_run_together, find_secrets
+from ebbline.llm.selection import KEY, beside_documents, hash_of, row_hash, sift
+from ebbline.llm.words import TERM, families, hash_strings, hashed, map_texts, split_terms, text_slices, whole_text
 from ebbline.storage.scratch import keeps_only_result, materialize
 
 # Spans that start together are listed in this order.
-SPAN_KINDS = (*KINDS, "number", "protected", "removed", "generalised")
+SPAN_KINDS = (*KINDS, "number", "secret", "protected", "removed", "generalised")
 
 _MENTIONS = "array<struct<entity: long, near: array<long>>>"
 _MENTIONING = f"array<struct<family: long, terms: array<long>, mentions: {_MENTIONS}>>"
@@ -39,17 +36,18 @@ _SANITISED = "struct<text: string, spans: array<struct<kind: string, start: long
 class Policy:
     # Names or other phrases to protect besides the direct identifiers. Case is ignored.
     protected: tuple[str, ...] = ()
-    # A term that never occurs without an entity needs no `min_support` if it once lies within so many terms of it.
+    # A term is near an entity within so many terms of it.
     window: int = 8
     # From these shares of disclosure on, a term gives way to its class of word, or is removed.
     generalise_at: float = 0.95
     remove_at: float = 0.99
-    # Any other term counts only if so many unrelated texts have both it and the entity, however far apart.
-    min_support: int = 3
+    evidence: Evidence = Evidence()
+    # Texts that agree in these columns, as far as the documents have them, form a circle. Null is a value.
+    circle: tuple[str, ...] = ("lang",)
 
     def mentions(self, text: str) -> list[Span]:
         """Where the text names a protected entity."""
-        spans = [*find_identifiers(text), *find_run_together(text)]
+        spans = [*find_identifiers(text), *find_run_together(text), *find_secrets(text)]
         if self.protected:
             phrases = regex.compile(r"(?<!\w)\L<phrases>(?!\w)", regex.IGNORECASE, phrases=self.protected)
             spans += [Span("protected", *match.span()) for match in phrases.finditer(text)]
@@ -67,12 +65,13 @@ def find_personal_data(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     overlap; terms overlap nothing. A text without spans, null and empty ones included, comes back as it is.
     Repeated rows get the same result.
     """
-    return _sanitised(docs.select("doc_id", "text"), policy).select("document.*", "spans")
+    lexicon = revealing_terms(docs, policy)
+    return _sanitised(docs.select("doc_id", "text"), lexicon, policy).select("document.*", "spans")
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """All rows with all their columns, and with the `text` of `find_personal_data`."""
-    return _sanitised(docs, policy).select("document.*")
+    return _sanitised(docs, revealing_terms(docs, policy), policy).select("document.*")
 
 
 @keeps_only_result
@@ -80,44 +79,23 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each `term` that reaches `generalise_at` for some entity, with its highest `disclosure`.
 
     A term co-occurs with an entity wherever one text holds both. Copies and near copies of a text are no further
-    evidence: as mentions of an entity they count once.
+    evidence: as mentions of an entity they count once. An entity in most texts of its language, such as the address
+    in a footer, is disclosed by no term.
     """
+    circle = hash_of(*[name for name in policy.circle if name in docs.columns]).alias("circle")
     describe = partial(_describe_mentions, policy, to_arrow_type(DataType.fromDDL(_MENTIONING)))
-    described = map_texts(docs, [], describe, f"described {_MENTIONING}").select(F.inline("described"))
-    texts = materialize(described.withColumn("row", F.monotonically_increasing_id()))
-    mentions = texts.select("row", "family", F.inline("mentions"))
-    held = texts.select("row", F.explode("terms").alias("term"))
-    counts = F.count_distinct("family").alias("mentioning"), F.count("*").alias("naming")
-    entities = materialize(mentions.groupBy("entity").agg(*counts))
-    recurring = mentions.join(entities.where(F.col("mentioning") >= policy.min_support), "entity", "left_semi")
-    together = recurring.join(held, "row").groupBy("entity", "term")
-    pairs = together.agg(F.count_distinct("family").alias("support"), F.count("*").alias("beside"))
-    supported = materialize(pairs.where(F.col("support") >= policy.min_support))
-    near = materialize(mentions.select("entity", F.explode("near").alias("term")).distinct())
-    occurrences, _ = sift(_distinct_terms(docs, []), supported.select("term").union(near.select("term")), "term")
-    frequencies = materialize(occurrences.groupBy("term").agg(F.count("*").alias("holding")))
-
-    given_term = F.col("support") / (F.col("support") + F.col("holding") - F.col("beside"))
-    disclosure = 1 - F.log(given_term) / F.log(F.col("mentioning") / (docs.count() + 1))
-    measured = supported.join(frequencies, "term").join(entities, "entity").select("term", disclosure.alias("share"))
-    exclusive = _never_apart(near.join(frequencies, "term").join(entities, "entity"), mentions, held)
-    shares = measured.union(exclusive.select("term", F.lit(1.0)))
-    worst = shares.groupBy("term").agg(F.max("share").alias("disclosure"))
-    return worst.where(F.col("disclosure") >= policy.generalise_at)
-
-
-def _never_apart(pairs: DataFrame, mentions: DataFrame, held: DataFrame) -> DataFrame:
-    """The pairs whose `entity` is mentioned in every text that holds their `term`."""
-    # A term that is in more texts than the entity cannot qualify, which keeps common words out of the joins.
-    possible = materialize(pairs.where("holding <= naming").select("entity", "term", "holding"))
-    both = possible.join(held, "term").join(mentions, ["row", "entity"], "left_semi")
-    return both.groupBy("entity", "term", "holding").agg(F.count("*").alias("beside")).where("beside = holding")
-
-
-def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
+    described = map_texts(docs.select("text", circle), ["circle"], describe, f"described {_MENTIONING}")
+    mentioning = described.select("circle", F.inline("described"))
+    texts = materialize(mentioning.withColumn("row", F.monotonically_increasing_id()))
+    counts = docs.select(whole_text().alias("text")).mapInArrow(_count_terms, "term long, texts long")
+    frequencies = materialize(counts.groupBy("term").agg(F.sum("texts").alias("holding")).where("holding > 1"))
+    circles = materialize(docs.groupBy(circle).count())
+    return disclosures(texts, frequencies, circles, policy.generalise_at, policy.evidence)
+
+
+def _sanitised(docs: DataFrame, lexicon: DataFrame, policy: Policy) -> DataFrame:
     """Each row as the struct `document` with its new text, and its `spans`."""
-    lexicon = revealing_terms(docs, policy)
-    occurrences, _ = sift(_distinct_terms(docs.select("doc_id", "text", row_hash()), KEY), lexicon, "term")
+    occurrences, _ = sift(_distinct_terms(docs.select("doc_id", "text", row_hash())), lexicon, "term")
     kind = F.when(F.col("disclosure") >= policy.remove_at, "removed").otherwise("generalised").alias("kind")
     terms = F.collect_set(F.struct("term", kind)).alias("terms")
     revealing = occurrences.join(lexicon, "term").groupBy(*KEY).agg(terms)
@@ -137,11 +115,18 @@ def _sanitised(docs: DataFrame, policy: Policy) -> DataFrame:
     return rows.select(document.alias("document"), "result.spans")
 
 
-def _distinct_terms(docs: DataFrame, keep: list[str]) -> DataFrame:
+def _distinct_terms(docs: DataFrame) -> DataFrame:
     def describe(texts: pa.Array) -> list[pa.Array]:
         return [hashed(*split_terms(texts)).distinct().to_arrow()]
 
-    return map_texts(docs, keep, describe, "terms array<long>").select(*keep, F.explode("terms").alias("term"))
+    return map_texts(docs, KEY, describe, "terms array<long>").select(*KEY, F.explode("terms").alias("term"))
+
+
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        terms, distinct = split_terms(batch["text"])
+        texts = np.bincount(terms.distinct().values, minlength=len(distinct))
+        yield pa.record_batch({"term": hash_strings(distinct), "texts": texts})
 
 
 def _describe_mentions(policy: Policy, result_type: pa.DataType, texts: pa.Array) -> list[pa.Array]:
