@@ -7,6 +7,9 @@ however many vectors there are.
 
 Pivots are seeded Gaussian points, and nearness to them is the inner product. The chance to find a pair then
 depends on its cosine alone, in any dimension, and a crowd of copies cannot draw the pivots to itself.
+
+Embeddings often share a direction, and would then all choose the same pivots. So the pivots are placed around the
+mean of a sample. Seen from there, pairs lie at wider angles, and the number of lists is tuned to those angles.
 """
 
 import math
@@ -16,6 +19,10 @@ import numpy as np
 
 # Keeps a pivot's number within 16 bits. Beyond some billion vectors, lists grow longer instead.
 MAX_PIVOTS = 1 << 14
+# Vectors whose mean cosine with each other is lower than this need no centre.
+MIN_SHARED_COSINE = 0.02
+# Near the centre, a pair at the threshold could be seen at a lower cosine than this. Such vectors are inner ones.
+_LEAST_SEEN_COSINE = 0.6
 _SCORES_AT_ONCE = 1 << 20
 _TRIALS = 2000
 
@@ -26,22 +33,47 @@ class PivotSettings:
     threshold: float = 0.95
     # The share of the pairs right at the threshold that is to be found. Closer pairs are found more surely.
     recall: float = 0.998
+    # Where the most lists per vector cannot even reach this share, the lists are made fewer and longer.
+    min_recall: float = 0.95
+    # The centre and the tuning come from about this many distinct vectors. All vectors are indexed.
+    sample_size: int = 2000
     # How many pivots of each set describe a vector. It also enters at least this many lists.
     nearest: int = 16
     # About the mean length of a list, from which the number of pivots follows.
     list_length: int = 96
     seed: int = 0
 
-    def index_for(self, vectors: int) -> "PivotIndex":
-        """An index for so many vectors, tuned to the recall on random pairs at the threshold."""
-        needed = math.ceil(math.sqrt(vectors * self.nearest / self.list_length))
-        trial = PivotIndex(self, min(max(needed, 4 * self.nearest), MAX_PIVOTS), 4 * self.nearest, 0)
-        (near, lists), (other_near, other_lists) = map(trial.describe, pairs_at(self.threshold, _TRIALS, self.seed + 1))
-        place = np.arange(1, lists.shape[1] + 1, dtype=np.int16)
-        depth = np.where(lists[:, :, None] == other_lists[:, None, :], np.maximum.outer(place, place), place[-1])
+    def index_for(self, vectors: int, sample: np.ndarray | None = None) -> "PivotIndex":
+        """An index for so many vectors, tuned to the recall on random pairs at the threshold.
+
+        With a `sample` of them it is centred, and those pairs lie as far from the centre as the sample's outer vectors.
+        """
+        index, seen = PivotIndex(self, 0, 0, 0, _shared_direction(sample, self.threshold)), np.array([self.threshold])
+        if index.centre.size and not index.is_inner(sample).all():
+            seen = np.minimum(index.seen_cosines(sample[~index.is_inner(sample)]), self.threshold)
+        pairs = pairs_at(np.resize(seen, _TRIALS), _TRIALS, self.seed + 1)
+
+        def pivots_for(lists_per_vector: int) -> int:
+            needed = math.ceil(math.sqrt(vectors * lists_per_vector / self.list_length))
+            return min(max(needed, 4 * self.nearest), MAX_PIVOTS)
+
+        index, reached = self._tuned(index, pivots_for(self.nearest), pairs)
+        if pivots_for(index.lists_per_vector) > index.pivots:
+            index, reached = self._tuned(index, pivots_for(index.lists_per_vector), pairs)
+        while reached < self.min_recall and index.pivots >= 2 * self.nearest:
+            index, reached = self._tuned(index, index.pivots // 2, pairs)
+        return index
+
+    def _tuned(self, index: "PivotIndex", pivots: int, pairs: tuple[np.ndarray, ...]) -> tuple["PivotIndex", float]:
+        """The index with so many pivots and the fewest lists that find the pairs, and the share that it can find."""
+        trial = replace(index, pivots=pivots, lists_per_vector=4 * self.nearest)
+        (near, lists), (other_near, other_lists) = map(replace(trial, centre=np.empty(0)).describe, pairs)
+        place, shared = np.arange(1, lists.shape[1] + 1, dtype=np.int16), lists[:, :, None] == other_lists[:, None, :]
+        depth = np.where(shared, np.maximum.outer(place, place), place[-1])
         enough_lists = max(math.ceil(np.quantile(depth.min(axis=(1, 2)), self.recall)), self.nearest)
         fewest_shared = (near[:, :, None] == other_near[:, None, :]).sum(axis=(1, 2)).min()
-        return replace(trial, lists_per_vector=enough_lists, min_shared=int(fewest_shared) - 1)
+        tuned = replace(trial, lists_per_vector=enough_lists, min_shared=int(fewest_shared) - 1)
+        return tuned, shared.any(axis=(1, 2)).mean()
 
 
 @dataclass(frozen=True)
@@ -52,12 +84,24 @@ class PivotIndex:
     lists_per_vector: int
     # Two members of a list are candidates if their descriptions have this many pivots in common.
     min_shared: int
+    # Unit vectors of this length are seen from this point, and all others from the origin.
+    centre: np.ndarray
+
+    def seen_cosines(self, vectors: np.ndarray) -> np.ndarray:
+        """The cosine, seen from the centre, of each vector and an equally distant partner right at the threshold."""
+        squares = (self._offsets(vectors) ** 2).sum(axis=1)
+        return 1 - (1 - self.settings.threshold) / np.maximum(squares, 1e-12)
+
+    def is_inner(self, vectors: np.ndarray) -> np.ndarray:
+        """Pairs of two inner vectors are not found reliably, and need an index without a centre."""
+        return (self.seen_cosines(vectors) < _LEAST_SEEN_COSINE) & (vectors.shape[1] == len(self.centre))
 
     def describe(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each vector, its nearest pivots of both sets in order, and the numbers of its lists."""
         shape = (2 * self.pivots, vectors.shape[1])
         points = np.random.default_rng(self.settings.seed).standard_normal(shape, np.float32)
-        parts = np.array_split(vectors.astype(np.float32), math.ceil(len(vectors) * len(points) / _SCORES_AT_ONCE))
+        offsets = self._offsets(vectors).astype(np.float32)
+        parts = np.array_split(offsets, math.ceil(len(vectors) * len(points) / _SCORES_AT_ONCE))
         described = [self._describe((part @ points.T).reshape(len(part), 2, self.pivots)) for part in parts]
         return tuple(map(np.concatenate, zip(*described, strict=True)))
 
@@ -67,6 +111,9 @@ class PivotIndex:
         np.fill_diagonal(enough, False)
         return enough & (_shared_counts(lists, lists < this_list) == 0) if enough.any() else enough
 
+    def _offsets(self, vectors: np.ndarray) -> np.ndarray:
+        return _units(vectors) - (self.centre if vectors.shape[1] == len(self.centre) else 0)
+
     def _describe(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         nearest, pivots = self.settings.nearest, self.pivots
         near = np.argpartition(-scores, nearest - 1)[..., :nearest]
@@ -78,10 +125,11 @@ class PivotIndex:
         return np.hstack([near[:, 0], near[:, 1] + pivots]).astype(np.int16), lists.astype(np.int32)
 
 
-def pairs_at(cosine: float, count: int, seed: int, dimensions: int = 64) -> tuple[np.ndarray, np.ndarray]:
-    """Random unit vectors, and for each a partner at exactly this cosine."""
+def pairs_at(cosine: float | np.ndarray, count: int, seed: int, dimensions: int = 64) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each a partner at exactly this cosine, or at its own."""
     planes, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((count, dimensions, 2)))
-    return planes[..., 0], planes @ [cosine, math.sqrt(1 - cosine**2)]
+    cosine = np.reshape(cosine, (-1, 1))
+    return planes[..., 0], planes[..., 0] * cosine + planes[..., 1] * np.sqrt(1 - cosine**2)
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
@@ -97,6 +145,21 @@ def cosines(vectors: np.ndarray) -> np.ndarray:
     return products / np.sqrt(np.outer(products.diagonal(), products.diagonal()))
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    vectors = rescaled(vectors)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _shared_direction(sample: np.ndarray | None, threshold: float) -> np.ndarray:
+    """The mean unit vector, or nothing if it is too short to matter. A crowd of linked vectors counts about once."""
+    if sample is None:
+        return np.empty(0)
+    unlinked = _units(sample[~np.tril(cosines(sample) >= threshold, -1).any(axis=1)])
+    mean = unlinked.mean(axis=0)
+    # The square of the mean of n unrelated unit vectors is 1 / n.
+    return mean if mean @ mean - 1 / len(unlinked) >= MIN_SHARED_COSINE else np.empty(0)
+
+
 def _shared_counts(items: np.ndarray, counted: np.ndarray) -> np.ndarray:
     """For every two rows, how many of their counted items both have."""
     distinct, columns = np.unique(items[counted], return_inverse=True)

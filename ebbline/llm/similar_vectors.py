@@ -6,6 +6,8 @@
 3. A long list is cut into blocks, and every two blocks form a tile, unless both hold only its largest clique.
 4. Only nodes that share enough pivots with a partner in a tile have their vectors sent there. The task verifies
    the cosines, and returns each node's number of links and one link that keeps it connected. It lists no pairs.
+
+Nodes too near the index's centre are linked with each other by the same steps, on an index without a centre.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm.cliques import find_cliques
 from ebbline.llm.components import merge_labels, name_components
-from ebbline.llm.pivots import PivotIndex, PivotSettings, cosines, rescaled
+from ebbline.llm.pivots import PivotIndex, PivotSettings, cosines
 from ebbline.llm.ragged import as_lists, as_matrix
 from ebbline.operators.joins import join_lookup
 from ebbline.storage.scratch import keeps_only_result, materialize
@@ -27,6 +29,8 @@ from ebbline.storage.scratch import keeps_only_result, materialize
 # A block holds about this many members of a list at most. A task holds one or two blocks.
 BLOCK_NODES = 512
 
+# Inner nodes count as this clique, so that the centred index does not compare them with each other.
+_INNER = -1
 _LIST = ["dimensions", "list"]
 _TILE = [*_LIST, "low", "high"]
 _PLACED = "dimensions int, list int, low long, high long, block long, node long"
@@ -49,7 +53,8 @@ def find_similar_vectors(vectors: DataFrame, settings: PivotSettings = PivotSett
     distinct = rows.groupBy("digest").agg(*first, F.count("*").alias("copies"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    links = _links(nodes, settings.index_for(nodes.count()))
+    total = nodes.count()
+    links = _links(nodes, settings.index_for(total, _sample(nodes, total, settings.sample_size)))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     named = name_components(nodes.drop("embedding"), links).join(counts, "node", "left")
     n_links = "coalesce(links, 0) + copies - 1 as n_links"
@@ -58,22 +63,40 @@ def find_similar_vectors(vectors: DataFrame, settings: PivotSettings = PivotSett
     return linked.unionByName(alone).selectExpr("*", "vec_id <=> component_id as kept")
 
 
+def _sample(nodes: DataFrame, total: int, size: int) -> np.ndarray | None:
+    """About `size` of the nodes' vectors, drawn by their digest. Only those of the commonest length are kept."""
+    drawn = nodes.where(F.pmod(F.xxhash64("digest"), F.lit(max(total, 1))) < size).orderBy("digest").limit(2 * size)
+    vectors = drawn.select("embedding").toArrow()["embedding"]
+    lengths = pc.list_value_length(vectors)
+    return as_matrix(vectors.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"]))) if len(vectors) else None
+
+
 def _links(nodes: DataFrame, index: PivotIndex) -> DataFrame:
     """Per clique or tile and linked `node`: the rows that it `links` to there, and an `other` node of its group."""
-    columns = "node long, dimensions int, nearest array<short>, lists array<int>"
+    columns = "node long, dimensions int, nearest array<short>, lists array<int>, clique long"
     described = materialize(nodes.select("node", "embedding").mapInArrow(partial(_describe, index), columns))
+    inner = described.where(F.col("clique") == _INNER)
+    if not index.centre.size or inner.isEmpty():
+        return _list_links(nodes, described, index)
+    own = materialize(nodes.join(inner, "node", "left_semi"))
+    return _list_links(nodes, described, index).unionByName(_links(own, index.settings.index_for(own.count())))
+
+
+def _list_links(nodes: DataFrame, described: DataFrame, index: PivotIndex) -> DataFrame:
+    """`_links`, but for those between two inner nodes."""
     vectors = nodes.select("node", "embedding", "copies")
     lengths = _entries(described).groupBy(*_LIST).agg(F.count("*").alias("length"))
     long_lists = materialize(lengths.where(F.col("length") > BLOCK_NODES))
     if long_lists.isEmpty():
-        return _tile_links(described.withColumn("clique", F.col("node")), long_lists, vectors, index)
+        return _tile_links(described, long_lists, vectors, index)
 
     longest = F.max(F.struct("length", *_LIST)).alias("longest")
-    crowds = join_lookup(_entries(described), long_lists, _LIST).groupBy("node").agg(longest)
+    outer = described.where(F.col("clique") != _INNER)
+    crowds = join_lookup(_entries(outer), long_lists, _LIST).groupBy("node").agg(longest)
     cliques = find_cliques(crowds.select("node", "longest.*").join(vectors, "node"), _LIST, index.settings.threshold)
-    marked = described.join(cliques.drop("links"), "node", "left").withColumn("clique", F.coalesce("clique", "node"))
     within = cliques.withColumnRenamed("clique", "other")
-    return _tile_links(materialize(marked), long_lists, vectors, index).unionByName(within)
+    marked = described.join(within, "node", "left").withColumn("clique", F.coalesce("other", "clique"))
+    return _tile_links(materialize(marked.select(*described.columns)), long_lists, vectors, index).unionByName(within)
 
 
 def _tile_links(described: DataFrame, long_lists: DataFrame, vectors: DataFrame, index: PivotIndex) -> DataFrame:
@@ -89,9 +112,10 @@ def _describe(index: PivotIndex, batches: Iterable[pa.RecordBatch]) -> Iterator[
         lengths = pc.list_value_length(batch["embedding"])
         for length in lengths.unique():
             alike = batch.filter(pc.equal(lengths, length))
-            nearest, lists = index.describe(rescaled(as_matrix(alike["embedding"])))
-            columns = [alike["node"], pa.repeat(length, len(alike)), as_lists(nearest), as_lists(lists)]
-            yield pa.record_batch(columns, names=["node", "dimensions", "nearest", "lists"])
+            vectors = as_matrix(alike["embedding"])
+            clique = np.where(index.is_inner(vectors), _INNER, alike["node"])
+            columns = [alike["node"], pa.repeat(length, len(alike)), *map(as_lists, index.describe(vectors)), clique]
+            yield pa.record_batch(columns, names=["node", "dimensions", "nearest", "lists", "clique"])
 
 
 def _entries(described: DataFrame) -> DataFrame:
