@@ -16,6 +16,7 @@ from ebbline.llm.toxicity.label_model import LabelModel
 from ebbline.llm.toxicity.lexicons import Evidence, Features, family_members, toxic_features, unrelated_texts
 from ebbline.llm.toxicity.voters import ENGLISH_VOTERS, Panel, Voter, dealt_voters
 from ebbline.llm.words import map_texts, whole_text
+from ebbline.session import shipped
 from ebbline.storage.scratch import materialize, scratch_scope
 
 # The classifier's passes use one task for about this many distinct examples.
@@ -50,14 +51,13 @@ class ToxicityClassifier:
         No weight is negative, so harmless text around an insult cannot hide it. A null or empty text has the
         lowest possible score.
         """
-        shared = docs.sparkSession.sparkContext.broadcast((self.features, self.weights, self.intercept))
 
         def describe(texts: pa.Array) -> list[np.ndarray]:
-            features, weights, intercept = shared.value
-            found = Features.of(texts).among(features)
-            return [np.exp(-np.logaddexp(0, -intercept - found.holding(weights[found.values]).reduce(np.add)))]
+            found = Features.of(texts).among(self.features)
+            log_odds = self.intercept + found.holding(self.weights[found.values]).reduce(np.add)
+            return [np.exp(-np.logaddexp(0, -log_odds))]
 
-        return map_texts(docs, ["doc_id"], describe, "score double")
+        return map_texts(docs, ["doc_id"], shipped(docs.sparkSession, describe), "score double")
 
 
 @scratch_scope()
@@ -79,12 +79,13 @@ def train_toxicity_classifier(
     ballots = _cast_ballots(texts, panel)
     label_model = fit_label_model(ballots, known, panel)
 
-    def posterior(features: Features) -> np.ndarray:
-        return label_model.posterior(panel.votes(panel.ballots(features)))
+    spark = docs.sparkSession
+    judge = shipped(spark, lambda cast: label_model.posterior(panel.votes(cast)))
+    posterior = shipped(spark, lambda features: label_model.posterior(panel.votes(panel.ballots(features))))
 
     @F.arrow_udf("double")
     def of_ballot(cast: pa.Array) -> pa.Array:
-        return pa.array(label_model.posterior(panel.votes(cast.to_numpy())))
+        return pa.array(judge(cast.to_numpy()))
 
     members = materialize(ballots.select("key", "family", of_ballot("ballot").alias("toxic")))
     base_rate = unrelated_texts(members)
@@ -92,10 +93,11 @@ def train_toxicity_classifier(
         texts.select("text"), lambda _, features: posterior(features), *base_rate, settings.evidence, members
     )
     vocabulary = np.union1d(implied, panel.features)
+    slots = shipped(spark, lambda features: features.among(vocabulary).to_arrow())
 
     def describe(texts: pa.Array) -> list:
         features = Features.of(texts)
-        return [features.among(vocabulary).to_arrow(), posterior(features)]
+        return [slots(features), posterior(features)]
 
     sample = texts.where(uniform_draw(settings.seed) * docs.count() <= settings.max_training_rows)
     examples = map_texts(sample, [], describe, "slots array<int>, posterior double")
@@ -124,8 +126,8 @@ def _cast_ballots(texts: DataFrame, panel: Panel) -> DataFrame:
         features = Features.of(texts)
         return [features.families, panel.ballots(features)]
 
-    keyed = texts.withColumn("key", hash_of("text"))
-    return materialize(map_texts(keyed, ["doc_id", "key"], describe, "family long, ballot long"))
+    keyed, vote = texts.withColumn("key", hash_of("text")), shipped(texts.sparkSession, describe)
+    return materialize(map_texts(keyed, ["doc_id", "key"], vote, "family long, ballot long"))
 
 
 def _fit_logistic(examples: DataFrame, width: int, spread: float) -> tuple[np.ndarray, float]:

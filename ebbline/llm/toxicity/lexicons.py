@@ -19,6 +19,9 @@ from ebbline.storage.scratch import materialize, scratch_scope
 # The first characters of a longer term are a feature of their own, which inflected and compound forms share.
 STEM_LENGTHS = (5, 7)
 
+# The model holds every toxic feature, and goes to every task. A corpus that shows more than this is refused.
+MAX_FEATURES = 1_000_000
+
 # A task sends on its counts when it holds more than this many.
 _PENDING_COUNTS = 1 << 20
 
@@ -110,6 +113,7 @@ def toxic_features(
     A caller who already has the `family_members` of `docs` saves a pass by giving them as `members`.
     The more unrelated `rows` there are, the more rare words lie in toxic ones by luck. So a feature's counts must
     also be that many times likelier under its own precision than under the `toxic_share` of those rows.
+    The features are counted before they are fetched. None is ever left out: over `MAX_FEATURES` raise an error.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +136,10 @@ def toxic_features(
     against = F.coalesce(F.col("harmless") * F.log((1 - precision) / (1 - share)), F.lit(0.0))
     beyond_luck = F.col("support") * F.log(precision / share) + against >= math.log(max(rows, 1))
     enough = (F.col("support") >= evidence.min_support) & (precision >= evidence.min_precision)
-    found = judged.where(enough & beyond_luck)
-    return found.orderBy(F.desc("support"), "feature").toArrow()["feature"].to_numpy()
+    found = materialize(judged.where(enough & beyond_luck).select("feature", "support"))
+    if (size := found.count()) > MAX_FEATURES:
+        raise ValueError(f"{size} features are toxic, and a model holds {MAX_FEATURES}; ask for more `Evidence`")
+    return found.toArrow().sort_by([("support", "descending"), ("feature", "ascending")])["feature"].to_numpy()
 
 
 def _keyed(docs: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """The abuse in these tests is made up, mostly from invented words."""
 
+import math
 import random
 import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ebbline.llm import queries
+from ebbline.llm.toxicity import classifier as training
+from ebbline.llm.toxicity import lexicons
 from ebbline.llm.toxicity.classifier import train_toxicity_classifier
 from ebbline.llm.toxicity.label_model import LabelModel
 from ebbline.llm.toxicity.lexicons import Features, toxic_features
@@ -98,6 +103,63 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(spark):
     assert null <= clean < 0.05 and unknown > 0.3 and buried > 0.9
 
 
+def plain_features(text):
+    """For each distinct term of a text, the hashes of the term and of its stems."""
+
+    def hashed(term):
+        return int.from_bytes(xxhash.xxh3_64_digest(term.encode()), signed=True)
+
+    terms = set(regex.findall(r"[\pL\pN\pM]+", text.lower()))
+    return [[hashed(term), *(~hashed(term[:length]) for length in (5, 7) if len(term) > length)] for term in terms]
+
+
+def plain_votes(text, voters):
+    terms = plain_features(text)
+    hits = [sum(not set(voter.features).isdisjoint(term) for term in terms) >= voter.min_terms for voter in voters]
+    return [int(hit or bool(voter.pattern and re.search(voter.pattern, text))) for hit, voter in zip(hits, voters)]
+
+
+def plain_posterior(votes, model):
+    joint = [1 - model.toxic_share, model.toxic_share]
+    for vote, parent, rates in zip(votes, model.parents, model.rates, strict=True):
+        for label in (0, 1):
+            rate = rates[label][votes[parent] if parent >= 0 else 0]
+            joint[label] *= rate if vote else 1 - rate
+    return joint[1] / sum(joint)
+
+
+def test_votes_posteriors_weights_and_scores_equal_plain_python(spark, monkeypatch):
+    draw = random.Random(1)
+    abuse = ["IDIOT!", "you are so stupid", "shut up", "graxnit", "graxnitten", "vorpling", "f**k", "trash, please"]
+    texts = [f"{prose(n, 40)} {' '.join(draw.sample(abuse, 2)) if n % 5 == 0 else 'Thanks'}" for n in range(600)]
+    fit, fitted = training.fit_label_model, []
+    monkeypatch.setattr(training, "fit_label_model", lambda *given: fitted.extend([*given, fit(*given)]) or fitted[-1])
+    docs = documents(spark, enumerate(texts))
+    classifier = train_toxicity_classifier(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(300)]))
+    *_, panel, model = fitted
+
+    votes = [plain_votes(text, panel.voters) for text in texts]
+    assert panel.votes(panel.ballots(Features.of(pa.array(texts)))).tolist() == votes
+    posteriors = np.array([plain_posterior(own, model) for own in votes])
+    np.testing.assert_allclose(model.posterior(np.array(votes)), posteriors)
+
+    held = [[feature for term in plain_features(text) for feature in term] for text in texts]
+    x = np.array([[own.count(feature) for feature in classifier.features.tolist()] for own in held])
+    scores = np.array([1 / (1 + math.exp(-classifier.intercept - row @ classifier.weights)) for row in x])
+    np.testing.assert_allclose([score for _, score in rows(classifier.score(docs))], scores)
+    # The weights minimise the penalised log loss against the posteriors: no slope is left, but at a weight of 0.
+    slopes = (scores - posteriors) @ x + classifier.weights / training.WeakSupervision().weight_spread ** 2
+    assert abs(sum(scores - posteriors)) < 0.01 and slopes.min() > -0.01 and slopes[classifier.weights > 0].max() < 0.01
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(lexicons, "MAX_FEATURES", 1)
+    texts = [f"{prose(n)} grax vorp" for n in range(10)] + [prose(n, 2000) for n in range(10)]
+    docs = documents(spark, enumerate(texts)).selectExpr("text", "double(doc_id < 10) as toxic")
+    with pytest.raises(ValueError, match="2 features"):
+        toxic_features(docs, lambda batch, _: batch["toxic"].to_numpy(), rows=20, toxic_share=0.5)
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs, as_on_a_cluster):
     given = labels(spark, [(1, 1), (2, None), (4, 0), (4, 1), (8, 0), (8, 0), (9, 7), (None, 1), (99, 1)])
     scores = rows(train_toxicity_classifier(odd_docs, given).score(odd_docs))
