@@ -7,7 +7,6 @@ round is one scan: tasks assign their vectors' parts by Orchard's search, and se
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -125,21 +124,17 @@ class Codebooks:
             moved.flat[cell] = int(total) // members
         return replace(self, entries=moved)
 
-    @cached_property
-    def _searches(self) -> list[Orchard]:
-        return list(map(Orchard, self.entries))
-
     def _assigned(
         self, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[Nearest]]]:
         """Runs of rows whose last column holds vectors, with their parts and each part's nearest entries."""
         parts, _, width = self.entries.shape
-        rows = max(1, _RUN_COMPONENTS // (parts * width or 1))
+        rows, searches = max(1, _RUN_COMPONENTS // (parts * width or 1)), list(map(Orchard, self.entries))
         for batch in batches:
             for start in range(0, len(batch), rows):
                 run = batch.slice(start, rows)
                 points = self._cut(run.columns[-1])
-                yield run, points, [search.nearest(own) for search, own in zip(self._searches, points, strict=True)]
+                yield run, points, [search.nearest(own) for search, own in zip(searches, points, strict=True)]
 
     def _cut(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The vectors as integers, shaped (part, vector, position within the part)."""
