@@ -2,23 +2,22 @@
 
 Every fit here repeats one step: each block measures itself against the current model, and Spark adds up
 the model-sized results in a tree. A boosted model takes about a thousand such passes, and planning a
-DataFrame query for each would cost more than running it, so this one module works on an RDD.
+DataFrame query for each would cost more than running it, so the blocks and their states are RDDs.
 """
 
 import gc
 import math
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from functools import reduce
-from typing import Any
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
+from pyspark.serializers import BatchedSerializer, CPickleSerializer
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.storage.files import hadoop_path
-from ebbline.storage.scratch import shared_folder
+from ebbline.session import Pickled
 
 Block = dict[str, np.ndarray]
 Sums = dict[Hashable, np.ndarray]
@@ -28,7 +27,6 @@ BLOCK_ROWS = 65_000
 TASK_ROWS = (32_000, 4_000_000)
 # No step of a sum, the last one included, takes in more partial results than about this.
 FAN_IN = 16
-UPDATES_PER_CHECKPOINT = 10
 # A worker that tracks more objects than this has newly imported libraries. A pass itself makes a few thousand.
 _IMPORTED_OBJECTS = 30_000
 
@@ -40,19 +38,17 @@ def task_count(rows: int, cores: int) -> int:
 
 
 class RowBlocks:
-    """Cached blocks. Use it as a context manager, which frees the cache.
+    """Blocks that are cached once and never change. Use it as a context manager, which frees the cache.
 
-    A block that is lost with its executor is rebuilt from the last checkpoint, or from the input.
+    A block that is lost with its executor is rebuilt from the input.
     """
 
     def __init__(self, spark: SparkSession, rdd: RDD):
         self.spark = spark
-        self._rdd = rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self.rdd = cached_singly(rdd)
         self.tasks = max(rdd.getNumPartitions(), 1)
         self._tree_depth = max(1, math.ceil(math.log(self.tasks, FAN_IN)))
-        self._updates = 0
-        self._outdated: list[RDD] = []
-        self._checkpoints: list[RDD] = []
+        self._total = Pickled(_partition_total)
 
     @classmethod
     def pack(cls, df: DataFrame, convert: Callable[[Block], Block]) -> "RowBlocks":
@@ -68,69 +64,33 @@ class RowBlocks:
 
     def sum(self, measure: Callable[[Block], Sums]) -> Sums:
         """One pass: the arrays that `measure` returns for each block, added up by key."""
-        sums = self._rdd.mapPartitions(_freeze_imports).map(measure).treeAggregate({}, _add, _add, self._tree_depth)
-        self._release(keep_checkpoints=1)
-        return sums
+        return self.add_up(self.rdd, partial(map, measure))
 
     def sum_by_task(self, measure: Callable[[int], Sums]) -> Sums:
         """`sum` for work that grows with the rows but does not read them. `measure` gets a number below `tasks`."""
         numbers = self.spark.sparkContext.range(self.tasks, numSlices=self.tasks)
-        return numbers.mapPartitions(_freeze_imports).map(measure).treeAggregate({}, _add, _add, self._tree_depth)
-
-    def regroup(
-        self, emit: Callable[[Block], Iterable[tuple[int, Any]]], finish: Callable[[int, Iterator], Any], groups: int
-    ) -> list:
-        """One pass whose sums are too large for one place. Returns what `finish` makes of each group, in order.
-
-        `emit` yields a block's parts, each with the number of its group. A task streams through a group's parts.
-        """
-        dealt = self._rdd.flatMap(emit).partitionBy(groups, int).values()
-        finished = dealt.mapPartitionsWithIndex(lambda group, parts: [finish(group, parts)]).collect()
-        self._release(keep_checkpoints=1)
-        return finished
-
-    def copy(self) -> "RowBlocks":
-        """The same blocks, to be updated and freed on their own."""
-        return RowBlocks(self.spark, self._rdd.map(dict))
-
-    def update(self, *changes: Callable[[Block], Block]) -> None:
-        """Apply the changes, in turn, to each block. The work is done as part of the next pass."""
-        self._outdated.append(self._rdd)
-        self._rdd = reduce(RDD.map, changes, self._rdd).persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._updates += 1
-        if self._updates % UPDATES_PER_CHECKPOINT == 0:
-            shared_folder(self.spark)
-            self._rdd.checkpoint()
-            self._checkpoints.append(self._rdd)
-
-    def to_frame(self, columns: Callable[[Block], Block], ddl: str) -> DataFrame:
-        """The rows that `columns` draws from each block. Read them before the blocks are freed."""
-
-        def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for block in batch["block"]:
-                    yield pa.record_batch(pickle.loads(block.as_py()))
-
-        packed = self._rdd.map(lambda block: (pickle.dumps(columns(block)),))
-        return self.spark.createDataFrame(packed, "block binary").mapInArrow(unpack, ddl)
+        return self.add_up(numbers, partial(map, measure))
+
+    def add_up(self, rdd: RDD, measure: Callable[[Iterator], Iterable[Sums]]) -> Sums:
+        """The total of what `measure` yields for each partition of an RDD that has as many as the blocks."""
+        totals = rdd.mapPartitionsWithIndex(partial(self._total, measure))
+        if self._tree_depth == 1:
+            return reduce(add_sums, totals.collect(), {})
+        return totals.treeAggregate({}, add_sums, add_sums, self._tree_depth)
 
     def __enter__(self) -> "RowBlocks":
         return self
 
     def __exit__(self, *_) -> None:
-        self._outdated.append(self._rdd)
-        self._release(keep_checkpoints=0)
+        self.rdd.unpersist()
+
 
-    def _release(self, keep_checkpoints: int) -> None:
-        while self._outdated:
-            self._outdated.pop().unpersist()
-        while len(self._checkpoints) > keep_checkpoints:
-            if written := self._checkpoints.pop(0).getCheckpointFile():
-                files, location = hadoop_path(self.spark, written)
-                files.delete(location, True)
+def cached_singly(rdd: RDD) -> RDD:
+    """Cache each element as a record of its own. Zipping any other RDD first sends it through Python once more."""
+    return rdd._reserialize(BatchedSerializer(CPickleSerializer(), 1)).persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _freeze_imports(items: Iterator) -> Iterator:
+def freeze_imports(items: Iterator) -> Iterator:
     """Exempt a worker's imported libraries from the full garbage collection that follows each of its tasks.
 
     Walking them takes longer than measuring a block does, and the next pass would have to wait for it.
@@ -141,6 +101,10 @@ def _freeze_imports(items: Iterator) -> Iterator:
     return items
 
 
+def _partition_total(measure: Callable[[Iterator], Iterable[Sums]], _: int, items: Iterator) -> list[Sums]:
+    return [reduce(add_sums, measure(freeze_imports(items)), {})]
+
+
 def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     waiting = None
     for batch in batches:
@@ -153,7 +117,7 @@ def _in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield waiting
 
 
-def _add(left: Sums, right: Sums) -> Sums:
+def add_sums(left: Sums, right: Sums) -> Sums:
     """Blocks may report 32-bit numbers, to save bytes; their sums take 64."""
     shared = {
         key: np.add(left[key], right[key], dtype=np.promote_types(left[key].dtype, np.int64))

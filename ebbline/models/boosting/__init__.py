@@ -6,5 +6,5 @@ and stops at depth 30, so it cannot express the churn model or its search space.
 - `binning` turns features into small cell numbers, once.
 - `routing` and `histograms` are what a block of rows does in a pass.
 - `splits` and `growth` turn the summed histograms into trees, one level per pass and many models at a time.
-- `model` fits, scores and saves one model; `search` cross-validates many.
+- `model` fits, scores and saves one model; `search` cross-validates many; `shapley` explains scores.
 """

@@ -1,11 +1,13 @@
 """Elastic-net Cox models with Breslow's ties (Simon, Friedman, Hastie and Tibshirani 2011).
 
 At penalty alpha and L1 ratio r, the coefficients b minimise -L / n + alpha * (r |b| + (1 - r) b^2 / 2).
-Walking down a path with warm starts would take hundreds of passes over the riders. Here every penalty, and
-in cross-validation every fold, takes its Newton steps in the same half dozen passes.
+Walking down a path one penalty at a time would take hundreds of passes over the riders. Here a few anchors along
+the path are fitted side by side, and then all other penalties, each with a warm start between its two anchors. In
+cross-validation, all folds share those dozen passes.
 """
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -17,14 +19,18 @@ from pyspark.sql import functions as F
 from ebbline.models.blocks import RowBlocks
 from ebbline.models.cox.likelihood import NO_FOLD, negative_log_likelihood, survival_blocks
 from ebbline.models.cox.model import CoxModel
-from ebbline.models.newton import Derivatives, minimize
-from ebbline.operators.concordance import concordance_index
+from ebbline.models.newton import Derivatives, Solution, minimize
+from ebbline.operators.concordance import RISK_DECIMALS, concordance_in_ranges
 from ebbline.operators.scaling import Scaling
 from ebbline.session import local_frame, shuffle_tasks
 from ebbline.settings import PathSettings
 
 # What a fold scores when its fit fails or its concordance is undefined.
 CHANCE = 0.5
+# Every so many penalties, and the last, are anchors.
+ANCHOR_SPACING = 9
+# So many sampled riders stand for each range of risk. They only divide the work, and change no result.
+_SAMPLE_PER_RANGE = 60
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +92,7 @@ class CrossValidation:
             paths = _fit_paths(blocks, scalings[NO_FOLD], scalings, settings)
         whole = paths.pop(NO_FOLD)
         scores = np.full((folds, settings.steps), CHANCE)
-        measured = concordance_index(_held_out_risks(table, covariates, paths), ["fold", "step"])
+        measured = _held_out_concordance(table, covariates, paths, scalings[NO_FOLD].rows)
         for fold, step, concordance in measured.select("fold", "step", "concordance").dropna().collect():
             scores[fold, step] = concordance
         return cls(whole, scores)
@@ -135,17 +141,22 @@ def _fit_paths(
     units = per_fit([_spread(scaling, settings) for scaling in scalings.values()]) * packed.inverse_deviation
     strength = np.concatenate([alphas * scaling.rows for scaling in scalings.values()])[:, None]
 
-    def measure(fits: np.ndarray, coefficients: np.ndarray) -> Derivatives:
-        # All the fits of a fold start at 0, and are then measured only once.
-        points, copy = np.unique(np.column_stack([held_out[fits], coefficients]), axis=0, return_inverse=True)
+    def measure(wave: np.ndarray, fits: np.ndarray, coefficients: np.ndarray) -> Derivatives:
+        # Fits of one fold that stand at the same point, as its anchors do at first, are measured only once.
+        points, copy = np.unique(np.column_stack([held_out[wave][fits], coefficients]), axis=0, return_inverse=True)
         loss, gradient, hessian = (
             part[copy.ravel()] for part in negative_log_likelihood(blocks, points[:, 1:], points[:, 0])
         )
-        free = varying[fits]
+        free = varying[wave][fits]
         return Derivatives(loss, gradient * free, hessian * free[:, :, None] * free[:, None, :])
 
-    ratio = settings.l1_ratio
-    solution = minimize(measure, strength * ratio * units, strength * (1 - ratio) * units**2)
+    l1, l2 = strength * settings.l1_ratio * units, strength * (1 - settings.l1_ratio) * units**2
+    solution, places = Solution(np.zeros(l1.shape), np.zeros(len(l1), bool)), np.arange(len(l1))
+    anchors = np.isin(places % len(alphas), [*range(0, len(alphas), ANCHOR_SPACING), len(alphas) - 1])
+    for wave in (anchors, ~anchors):
+        start = [np.interp(places[wave], places[anchors], known) for known in solution.coefficients[anchors].T]
+        found = minimize(partial(measure, wave), l1[wave], l2[wave], np.column_stack(start))
+        solution.coefficients[wave], solution.converged[wave] = found
     if not solution.converged.all():
         log.warning("%d elastic-net Cox fits did not converge", (~solution.converged).sum())
     weights = solution.coefficients * units
@@ -157,21 +168,39 @@ def _fit_paths(
     return paths
 
 
-def _held_out_risks(table: DataFrame, covariates: Sequence[str], paths: dict[int, PenaltyPath]) -> DataFrame:
-    """Each rider's risk under every converged model of their fold that has a coefficient. Steps count from 0."""
-    slopes = [f"_slope_{index}" for index in range(len(covariates))]
-    rows = [
-        (fold, step, model.weight / model.spread @ model.center, *(model.weight / model.spread))
+def _held_out_concordance(
+    table: DataFrame, covariates: Sequence[str], paths: dict[int, PenaltyPath], riders: int
+) -> DataFrame:
+    """Each fold's concordance under every converged model of its path that has a coefficient. Steps count from 0.
+
+    Each rider turns into a row per step. The ranges of risk are therefore cut beforehand, on a sample of riders.
+    """
+    spark = table.sparkSession
+    usable = [
+        (fold, step, model)
         for fold, path in paths.items()
         for step, model in enumerate(path.models)
         if path.converged[step] and np.any(model.weight)
     ]
-    ddl = f"fold int, step int, _offset double, {' double, '.join(slopes)} double"
-    # At most one row per fold and step.
-    models = F.broadcast(local_frame(table.sparkSession, rows, ddl))
+    ranges = math.ceil(shuffle_tasks(spark) / max(len(usable), 1))
+    sample = np.zeros((1, len(covariates)))
+    if ranges > 1:
+        size = ranges * _SAMPLE_PER_RANGE
+        drawn = table.where(F.pmod(F.xxhash64(*table.columns), F.lit(riders)) < size).select(*covariates)
+        sample = np.array(drawn.head(2 * size) or sample, float)
+
+    rows = []
+    for group, (fold, step, model) in enumerate(usable):
+        slope = model.weight / model.spread
+        bounds = np.quantile((sample - model.center) @ slope, np.arange(1, ranges) / ranges, method="lower")
+        rows.append((fold, step, group, bounds.round(RISK_DECIMALS).tolist(), slope @ model.center, *slope))
+    slopes = [f"_slope_{index}" for index in range(len(covariates))]
+    terms = ", ".join(f"{name} double" for name in ("_offset", *slopes))
+    ddl = f"fold int, step int, group_number int, bounds array<double>, {terms}"
+    # At most one row per fold and step, and about one bound per task.
+    models = F.broadcast(local_frame(spark, rows, ddl))
     risk = " + ".join(f"{slope} * `{name}`" for slope, name in zip(slopes, covariates, strict=True))
-    # Each rider turns into a row per step, so riders are spread more thinly than their own size asks for.
-    spread = table.repartition(shuffle_tasks(table.sparkSession), *table.columns)
-    return spread.join(models, "fold").selectExpr(
-        "fold", "step", "duration", "event", f"{risk} - _offset as risk"
-    )
+    # Riders are spread more thinly than their own size asks for.
+    spread = table.repartition(shuffle_tasks(spark), *table.columns)
+    risks = spread.join(models, "fold").withColumn("risk", F.expr(f"{risk} - _offset"))
+    return concordance_in_ranges(risks, ["fold", "step"], len(usable), ranges)

@@ -16,6 +16,7 @@ MAX_PASSES = 150
 TOLERANCE = 1e-12
 # The work spent on one step. A step that is not exact by then is improved in the next pass.
 _SWEEPS_PER_PASS = 500
+_PRODUCTS_PER_STEP = 200
 
 
 class Derivatives(NamedTuple):
@@ -59,14 +60,41 @@ def descend(
     return point, "unconverged"
 
 
-def minimize(measure: Callable[[np.ndarray, np.ndarray], Derivatives], l1: np.ndarray, l2: np.ndarray) -> Solution:
-    """Minimise loss(b) + sum(l1 * |b| + l2 * b^2 / 2), starting from 0, for each row of `l1` and `l2`.
+def conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    precondition: Callable[[np.ndarray], np.ndarray],
+    gradient: np.ndarray,
+    objective: float,
+) -> np.ndarray:
+    """The Newton step for a Hessian that is known only by its products with vectors.
+
+    It is solved roughly while the step promises much of the objective, and ever more exactly towards the optimum.
+    """
+    step, residual, direction = np.zeros_like(gradient), gradient, precondition(gradient)
+    remaining, noise = residual @ direction, rounding_of(objective)
+    enough = max(remaining * min(0.01, remaining * TOLERANCE / noise), noise * TOLERANCE)
+    for _ in range(_PRODUCTS_PER_STEP):
+        if remaining <= enough:
+            break
+        product = multiply(direction)
+        length = remaining / (direction @ product)
+        step, residual = step + length * direction, residual - length * product
+        corrected = precondition(residual)
+        remaining, before = residual @ corrected, remaining
+        direction = corrected + remaining / before * direction
+    return step
+
+
+def minimize(
+    measure: Callable[[np.ndarray, np.ndarray], Derivatives], l1: np.ndarray, l2: np.ndarray, start: np.ndarray
+) -> Solution:
+    """Minimise loss(b) + sum(l1 * |b| + l2 * b^2 / 2) for each row of `l1`, `l2` and `start`.
 
     `measure(fits, coefficients)` makes one pass for the fits that are still open. A step that does not
     lower the objective is halved in the next pass. A fit has converged when it meets the conditions of an
     optimum to within rounding, and its next step is short. Any other keeps the best point that it reached.
     """
-    accepted, trial = np.zeros(l1.shape), np.zeros(l1.shape)
+    accepted, trial = np.zeros(l1.shape), start.copy()
     lowest, converged = np.full(len(l1), np.inf), np.zeros(len(l1), dtype=bool)
     for _ in range(MAX_PASSES):
         fits = np.flatnonzero(~converged)

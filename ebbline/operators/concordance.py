@@ -14,6 +14,8 @@ from ebbline.functions.numeric import WIDE_INTEGER, logarithmic_bin, rounded
 from ebbline.operators.curves import rated_rows
 from ebbline.operators.joins import join_lookup
 from ebbline.operators.pair_blocks import sorted_blocks, summarize_groups
+from ebbline.operators.ranking import with_rank_in_array
+from ebbline.session import shuffle_tasks
 from ebbline.storage.scratch import materialize
 
 # Risks that agree to this many decimals are tied.
@@ -41,10 +43,28 @@ def concordance_index(risks: DataFrame, by: Sequence[str]) -> DataFrame:
     risk. Each task counts the pairs within its blocks, and passes on only outlines from which the pairs
     across blocks follow. A risk that very many riders share is spread over tasks too.
     """
+    salted = rated_rows(risks).withColumns({"risk": rounded_risk(), "_origin": F.spark_partition_id()})
+    return _count_ranges(salted.select(*by, "risk", _exit(), "_origin").repartitionByRange(*by, "risk", "_origin"), by)
+
+
+def concordance_in_ranges(risks: DataFrame, by: Sequence[str], groups: int, ranges: int) -> DataFrame:
+    """`concordance_index` without the pass in which Spark samples its ranges, for risks that are costly to compute.
+
+    Each row also has its `group_number`, below `groups`, and the ascending `bounds` between its group's `ranges`.
+    Any bounds give the same result. A risk that equals several of them is spread over all the ranges between these.
+    """
+    rated = rated_rows(risks).withColumns({"risk": rounded_risk(), "_origin": F.spark_partition_id()})
+    for name, inclusive in (("_lowest", False), ("_highest", True)):
+        rated = with_rank_in_array(rated, "bounds", "risk", ranges - 1, name, inclusive)
+    # A task takes consecutive ranges, so that its blocks do not overlap those of others.
+    tasks, place = shuffle_tasks(risks.sparkSession), "_lowest + _origin % (_highest - _lowest + 1)"
+    task = F.expr(f"int((bigint(group_number) * {ranges} + {place}) * {tasks} div {max(groups * ranges, 1)}) as _task")
+    return _count_ranges(rated.select(*by, "risk", _exit(), task).repartitionById(tasks, "_task"), by)
+
+
+def _count_ranges(partitioned: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [*by, "_group"]
-    rated = rated_rows(risks).select(*by, F.lit(0).alias("_group"), rounded_risk().alias("risk"), _exit())
-    salted = rated.withColumn("_origin", F.spark_partition_id())
-    ranged = salted.repartitionByRange(*by, "risk", "_origin").sortWithinPartitions(*by, "risk").drop("_origin")
+    ranged = partitioned.sortWithinPartitions(*by, "risk").select(*by, F.lit(0).alias("_group"), "risk", "exit")
     counts = StructType.fromDDL("riders bigint, concordant bigint, tied bigint")
     outlines = ranged.mapInArrow(partial(_outline_blocks, keys, BLOCK_ROWS), StructType([*ranged.schema, *counts]))
 

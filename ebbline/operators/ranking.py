@@ -85,6 +85,20 @@ def with_random_position(df: DataFrame, by: Sequence[str], key: Sequence[str], s
     return counted.withColumnsRenamed(_POSITIONS).select(*df.columns, *_POSITIONS.values())
 
 
+def with_rank_in_array(
+    df: DataFrame, array: str, value: str, longest: int, name: str, inclusive: bool = False
+) -> DataFrame:
+    """Add how many elements of an ascending array lie below the value or, if `inclusive`, not above it.
+
+    It is a binary search in generated code. No array may have more than `longest` elements.
+    """
+    ranked = df.withColumn(name, F.lit(0))
+    for bit in reversed(range(longest.bit_length())):
+        passed = f"get(`{array}`, `{name}` + {2**bit - 1}) {'<=' if inclusive else '<'} `{value}`"
+        ranked = ranked.withColumn(name, F.expr(f"`{name}` + if({passed}, {2**bit}, 0)"))
+    return ranked
+
+
 def _sums_within_blocks(
     blocks: DataFrame, tasks: int, by: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
 ) -> DataFrame:

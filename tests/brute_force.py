@@ -1,6 +1,8 @@
 """Slow, direct versions of the metrics and models, straight from their definitions."""
 
 from decimal import Decimal, localcontext
+from itertools import combinations
+from math import comb
 
 import numpy as np
 
@@ -144,3 +146,46 @@ def boosted_margins(splits: np.ndarray, y: np.ndarray, settings, trees: int) ->
         p = 1 / (1 + np.exp(-margin))
         grow(np.ones(len(y), dtype=bool), p - y, p * (1 - p), 0)
     return margin
+
+
+def shapley_values(nodes, features: list[str], x: np.ndarray) -> tuple[float, np.ndarray]:
+    """The worth of no feature, and each row's Shapley value of each, from every subset. `x` holds the train rows."""
+
+    def worth(tree, number, reaching, known):
+        node = tree[number]
+        if node.left == number:
+            return np.full(len(x), node.value)
+        left = (x[:, node.column] >= node.low) & (x[:, node.column] <= node.high)
+        share = left if node.feature in known else left[reaching].mean()
+        sides = worth(tree, node.left, reaching & left, known), worth(tree, node.right, reaching & ~left, known)
+        return share * sides[0] + (1 - share) * sides[1]
+
+    trees, size = [list(tree.itertuples()) for _, tree in nodes.groupby("tree")], len(features)
+    subsets = [frozenset(subset) for length in range(size + 1) for subset in combinations(features, length)]
+    worths = {known: sum(worth(tree, 0, np.ones(len(x), bool), known) for tree in trees) for known in subsets}
+    values = np.zeros((len(x), size))
+    for known in subsets[:-1]:
+        for place, feature in enumerate(features):
+            values[:, place] += (worths[known | {feature}] - worths[known]) / (size * comb(size - 1, len(known)))
+    return worths[frozenset()][0], values
+
+
+def isotonic_values(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct scores and their fitted values, as the max-min of the means of all stretches."""
+    distinct, index = np.unique(scores, return_inverse=True)
+    rows, positives = (np.append(0, np.bincount(index, weights).cumsum()) for weights in (None, labels))
+    values = np.zeros(len(distinct))
+    for start in range(len(distinct)):
+        means = (positives[start + 1 :] - positives[start]) / (rows[start + 1 :] - rows[start])
+        values[start:] = np.maximum(values[start:], np.minimum.accumulate(means[::-1])[::-1])
+    return distinct, values
+
+
+def schoenfeld_residuals(x, durations, events, beta) -> np.ndarray:
+    """Each event's covariates less their expectation under Efron's ties."""
+    risk, expected = np.exp(x @ beta), np.zeros_like(x)
+    for time in np.unique(durations[events]):
+        tied = events & (durations == time)
+        weights = [risk * ((durations >= time) - tied * gone / tied.sum()) for gone in range(tied.sum())]
+        expected[tied] = np.mean([weight @ x / weight.sum() for weight in weights], axis=0)
+    return (x - expected)[events]

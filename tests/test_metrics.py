@@ -147,3 +147,13 @@ def test_approximate_concordance_keeps_its_tolerance_on_any_scale(shaped_scores)
     exact = concordance.concordance_index(risks, ["model"]).select("model", "riders", "concordance")
     assert_same_table(estimates.drop("events"), exact, tolerance=0.001)
     assert rows(estimates, "model", "events") == rows(risks.where("event").groupBy("model").count())
+
+
+def test_any_bounds_between_ranges_give_the_same_concordance(spark):
+    risks = spark.range(0, 3000, 1, 5).selectExpr(
+        "int(id % 2) as group_number", "int(rand(1) * 9) as duration", "id % 7 > 1 as event", "round(randn(3)) as risk"
+    )
+    bounded = risks.selectExpr("*", "if(group_number = 0, array(-1D, 0, 0, 0, 0.5, 9), array_repeat(1D, 6)) as bounds")
+    found = concordance.concordance_in_ranges(bounded, ["group_number"], groups=2, ranges=7)
+    assert_same_table(found, concordance.concordance_index(risks, ["group_number"]))
+    assert "rangepartitioning" not in found._jdf.queryExecution().executedPlan().toString()
