@@ -2,12 +2,13 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.identity import row_key
-from ebbline.operators.encoding import CONSTANT, FeatureLayout
+from ebbline.operators.encoding import CONSTANT, FeatureLayout, FeatureTable
 from ebbline.operators.extras import extra_features
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.sampling import balanced_entities, split_by_train_share, with_folds
@@ -21,17 +22,22 @@ SPLITS = ("train", "test")
 
 @dataclass(frozen=True)
 class Design:
-    """The stored matrices, their feature layout, and a `summary` with one row per split."""
+    """The stored matrices, their `features`, and a `summary` with one row per split."""
 
-    layout: FeatureLayout
+    features: FeatureTable
     rows: DataFrame
     summary: DataFrame
 
     @classmethod
     def load(cls, workspace: Workspace) -> "Design":
         """Read what `store_design` stored in a workspace."""
-        layout = FeatureLayout.from_frame(workspace.read("features"))
-        return cls(layout, workspace.read("matrices").select(*_columns(layout)), workspace.read("split_summary"))
+        table = FeatureTable.from_frame(workspace.read("features"))
+        return cls(table, workspace.read("matrices").select(*_columns(table)), workspace.read("split_summary"))
+
+    @cached_property
+    def layout(self) -> FeatureLayout:
+        """The features as a model holds them."""
+        return FeatureLayout.from_frame(self.features.frame)
 
     @property
     def train(self) -> DataFrame:
@@ -44,9 +50,9 @@ class Design:
     def only(self, names: Collection[str]) -> "Design":
         """The same rows with just these features. Models need a number, so indicators alone get a constant."""
         layout = self.layout.only(names)
-        layout = layout if layout.numbers else replace(layout, numbers=(CONSTANT,))
-        rows = layout.encode(self.layout.decode(self.rows)).withColumn("width", F.lit(layout.width))
-        return Design(layout, rows.select(*_columns(layout)), self.summary)
+        table = replace(layout, numbers=layout.numbers or (CONSTANT,)).to_table(self.rows.sparkSession)
+        rows = table.encode(self.layout.decode(self.rows)).withColumn("width", F.lit(table.width))
+        return Design(table, rows.select(*_columns(table)), self.summary)
 
     def has_both_classes(self) -> bool:
         """Whether a classifier can be fitted on the train rows."""
@@ -73,26 +79,26 @@ def store_design(
     balanced = features.join(riders.select("rider_key", "split"), "rider_key")
     numbers = (*NUMERIC_FEATURES, *extra_features(features))
     if workspace.finished("features"):
-        layout = FeatureLayout.from_frame(workspace.read("features"))
+        table = FeatureTable.from_frame(workspace.read("features"))
     else:
-        layout = FeatureLayout.fit(balanced, numbers, CATEGORIES)
+        table = FeatureTable.fit(balanced, numbers, CATEGORIES)
 
     def matrices() -> DataFrame:
-        traced = balanced.withColumns({"row_key": row_key(*PERIOD, "rider_key"), "width": F.lit(layout.width)})
-        return layout.encode(traced).select(*_columns(layout))
+        traced = balanced.withColumns({"row_key": row_key(*PERIOD, "rider_key"), "width": F.lit(table.width)})
+        return table.encode(traced).select(*_columns(table))
 
     stores = [
         # Without rows, a partitioned write would leave no file to read the schema from.
-        lambda: workspace.store("matrices", matrices, partition_by=["split"] if layout.levels else []),
+        lambda: workspace.store("matrices", matrices, partition_by=["split"] if table.width > len(numbers) else []),
         lambda: workspace.store("split_summary", lambda: summarize_splits(riders)),
-        lambda: workspace.store("features", lambda: layout.to_frame(spark)),
+        lambda: workspace.store("features", lambda: table.frame),
     ]
-    rows, summary, _ = concurrently(spark, stores)
-    return Design(layout, rows.select(*_columns(layout)), summary)
+    rows, summary, stored = concurrently(spark, stores)
+    return Design(replace(table, frame=stored), rows.select(*_columns(table)), summary)
 
 
-def _columns(layout: FeatureLayout) -> list[str]:
-    return [*ROW_KEY, "row_key", "split", "label", *layout.numbers, *layout.slot_columns, "width"]
+def _columns(table: FeatureTable) -> list[str]:
+    return [*ROW_KEY, "row_key", "split", "label", *table.numbers, *table.slot_columns, "width"]
 
 
 def summarize_splits(riders: DataFrame) -> DataFrame:

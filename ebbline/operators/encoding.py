@@ -1,10 +1,11 @@
 """The design matrix: numeric features, followed by one 0/1 indicator per level of each category.
 
-A row has at most one indicator set per category, so the matrix holds only that indicator's slot.
+A row has at most one indicator set per category, so the matrix holds only that indicator's slot. Rows are encoded
+by joining a `FeatureTable`, which may have any number of levels. Only a model loads it, as a `FeatureLayout`.
 """
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 from ebbline.operators.joins import join_lookup, size_in_memory
 from ebbline.operators.ranking import with_position
 from ebbline.session import local_frame
+from ebbline.storage.scratch import materialize
 
-# Every model holds something per level, and sends it to every task. More levels than this are ids, not categories.
-MAX_LEVELS = 200_000
+# Every model holds something per feature, and sends it to every task. Encoding alone has no such limit.
+MAX_FEATURES = 1_000_000
+# Up to this many levels are numbered in one place, which saves a few small jobs.
+FEW_LEVELS = 1000
 # A feature that is always 0, and so changes no model. `FeatureLayout.encode` supplies it.
 CONSTANT = "always_zero"
 
@@ -44,6 +48,53 @@ def category_levels(df: DataFrame, categories: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class FeatureTable:
+    """The features in order: `numbers`, then an indicator per level of the `categories`, `width` in all.
+
+    `frame` has a row for each, with its `position` from 0, its name as `feature`, and any `category` and `level`.
+    """
+
+    numbers: tuple[str, ...]
+    categories: tuple[str, ...]
+    width: int
+    frame: DataFrame
+
+    @classmethod
+    def fit(cls, df: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "FeatureTable":
+        """The features for the levels that occur in `df`, in the order of `category_levels`."""
+        bare = FeatureLayout(tuple(numbers), tuple(categories))
+        found = sorted(_level_counts(df, categories).drop("count").head(FEW_LEVELS + 1))
+        if len(found) <= FEW_LEVELS:
+            few = replace(bare, levels=tuple((categories[index], level) for index, level in found))
+            return few.to_table(df.sparkSession)
+        levels = materialize(category_levels(df, categories))
+        indicators = levels.select(F.col("slot") + len(numbers), "name", "category", "level")
+        frame = bare.to_frame(df.sparkSession).union(indicators)
+        return cls(bare.numbers, bare.categories, len(numbers) + levels.count(), frame)
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame) -> "FeatureTable":
+        numbers = tuple(row.feature for row in sorted(frame.where("category is null").collect()))
+        return cls(numbers, tuple(frame.schema["category"].metadata["categories"]), frame.count(), frame)
+
+    @property
+    def slot_columns(self) -> list[str]:
+        return [slot_column(category) for category in self.categories]
+
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Add each category's slot. It is null for an unknown level, which sets no indicator."""
+        # One table serves all categories, so that Spark broadcasts it once if it is small.
+        slot = (F.col("position") - len(self.numbers)).alias("_slot")
+        slots = self.frame.select(F.concat_ws("=", "category", "level").alias("_level"), slot)
+        size = size_in_memory(self.frame)
+        for category in self.categories:
+            keyed = df.withColumn("_level", F.concat(F.lit(f"{category}="), F.col(category).cast("string")))
+            joined = join_lookup(keyed, slots, ["_level"], "left", size)
+            df = joined.drop("_level").withColumnRenamed("_slot", slot_column(category))
+        return df.withColumn(CONSTANT, F.lit(0.0)) if CONSTANT in self.numbers else df
+
+
 @dataclass(frozen=True)
 class FeatureLayout:
     """The features of a model in order: `numbers`, then an indicator per (category, level) of `levels`."""
@@ -54,17 +105,15 @@ class FeatureLayout:
 
     @classmethod
     def fit(cls, df: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> "FeatureLayout":
-        """The layout for the levels that occur in `df`, in the order of `category_levels`."""
-        found = sorted(_level_counts(df, categories).drop("count").head(MAX_LEVELS + 1))
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{', '.join(categories)} have over {MAX_LEVELS} levels, too many to encode one by one")
-        levels = tuple((categories[index], level) for index, level in found)
-        return cls(tuple(numbers), tuple(categories), levels)
+        """The layout of `FeatureTable.fit`."""
+        return cls.from_frame(FeatureTable.fit(df, numbers, categories).frame)
 
     @classmethod
     def from_frame(cls, features: DataFrame) -> "FeatureLayout":
         """The inverse of `to_frame`."""
-        rows = sorted(features.collect())
+        rows = sorted(features.head(MAX_FEATURES + 1))
+        if len(rows) > MAX_FEATURES:
+            raise ValueError(f"over {MAX_FEATURES} features are too many for a model; select some first")
         return cls(
             tuple(row.feature for row in rows if row.category is None),
             tuple(features.schema["category"].metadata["categories"]),
@@ -78,6 +127,9 @@ class FeatureLayout:
         features = local_frame(spark, rows, "position int, feature string, category string, level string")
         return features.withMetadata("category", {"categories": list(self.categories)})
 
+    def to_table(self, spark: SparkSession) -> FeatureTable:
+        return FeatureTable(self.numbers, self.categories, self.width, self.to_frame(spark))
+
     @cached_property
     def names(self) -> list[str]:
         return [*self.numbers, *map("_".join, self.levels)]
@@ -100,16 +152,8 @@ class FeatureLayout:
         return FeatureLayout(tuple(name for name in self.numbers if name in names), categories, levels)
 
     def encode(self, df: DataFrame) -> DataFrame:
-        """Add each category's slot. It is null for an unknown level, which sets no indicator."""
-        # One table serves all categories, so that Spark broadcasts it once.
-        rows = [("=".join(level), slot) for slot, level in enumerate(self.levels)]
-        slots = local_frame(df.sparkSession, rows, "_level string, _slot int")
-        size = size_in_memory(slots)
-        for category in self.categories:
-            keyed = df.withColumn("_level", F.concat(F.lit(f"{category}="), F.col(category).cast("string")))
-            joined = join_lookup(keyed, slots, ["_level"], "left", size)
-            df = joined.drop("_level").withColumnRenamed("_slot", slot_column(category))
-        return df.withColumn(CONSTANT, F.lit(0.0)) if CONSTANT in self.numbers else df
+        """`FeatureTable.encode` with these features."""
+        return self.to_table(df.sparkSession).encode(df)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Replace each category's slot by its level, as text."""

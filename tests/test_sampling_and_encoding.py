@@ -1,8 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.operators import sampling
-from ebbline.operators.encoding import FeatureLayout, category_levels
+from ebbline.operators import encoding, sampling
+from ebbline.operators.encoding import FeatureLayout, FeatureTable, category_levels
 from ebbline.session import local_frame
 from tests.support import assert_same_table, rows
 
@@ -72,3 +72,21 @@ def test_an_unknown_level_sets_no_indicator(spark, categorised):
     later = local_frame(spark, [(7.0, "🛵", 11), (8.0, "zz", 9)], "x double, country_code string, city_id bigint")
     vectors = sorted(row.features.toArray().tolist() for row in layout.with_vector(layout.encode(later)).collect())
     assert vectors == [[7, 0, 0, 0, 1, 0, 0], [8, 0, 0, 0, 0, 0, 1]]
+
+
+def test_any_number_of_levels_is_encoded_without_collecting_them(spark, workspace, monkeypatch, as_on_a_cluster):
+    collect, collected = type(spark.range(0)).collect, []
+    monkeypatch.setattr(type(spark.range(0)), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    panel = spark.range(400_000).selectExpr("if(id < 250000, id + 100000, 100000) as city_id", "id % 3 as batch_number")
+    fitted = FeatureTable.fit(panel, ["x"], ["city_id", "batch_number"])
+    table = FeatureTable.from_frame(workspace.store("features", lambda: fitted.frame))
+    right = table.encode(panel).where("city_slot = city_id - 100000 and batch_slot = 250000 + batch_number")
+    assert (table.numbers, table.width, fitted.width, right.count()) == (("x",), 250_004, 250_004, 400_000)
+    assert max(map(len, collected)) == encoding.FEW_LEVELS + 1
+
+
+def test_many_levels_are_numbered_as_few_are(spark, monkeypatch):
+    panel = spark.range(300).selectExpr("id % 120 as city_id", "array('b', 'B', 'é', null)[id % 4] as country_code")
+    few = FeatureLayout.fit(panel, ["x"], ["country_code", "city_id"])
+    monkeypatch.setattr(encoding, "FEW_LEVELS", 5)
+    assert FeatureLayout.fit(panel, ["x"], ["country_code", "city_id"]) == few
