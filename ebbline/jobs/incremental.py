@@ -2,40 +2,56 @@
 
 Each delivery has a tag. Every table that a delivery touches is written once under that tag, in a fixed
 order, so a stopped update is finished by running it again before the next delivery. Tables are stored in
-order of rider, and a delivery reads only the parts that hold its riders.
+order of week, and a delivery reads only the weeks that it touches, however long its riders' histories are.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import period_number, start_of_week, week_start
 from ebbline.operators.cleaning import active_weeks, has_tier, is_active, is_full_week
+from ebbline.operators.joins import union_by_name
 from ebbline.operators.labels import label_churn, with_churn_condition
 from ebbline.operators.loading import null_non_finite, of_listed_riders, pseudonymize_riders
 from ebbline.operators.versions import latest_versions, newer_versions
 from ebbline.schemas import ACTIVITY_EXPORT, PERIOD, ROW_KEY
-from ebbline.session import local_frame
+from ebbline.session import concurrently, local_frame
 from ebbline.settings import PanelRules
 from ebbline.sources.csv_folder import ACTIVITY_LAYOUT, read_csv_folder
 from ebbline.storage.scratch import materialize
 from ebbline.storage.table import WITHDRAWN, Table
 from ebbline.storage.workspace import Workspace
 
-# Up to this many riders are looked up by name, which lets Parquet skip all others. More are found by a join.
-MAX_NAMED_RIDERS = 1000
+# Up to this many keys are looked up by their riders' names, which lets Parquet skip all others.
+MAX_NAMED_KEYS = 1000
 
 
-def _rider_filter(riders: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Selects from stored tables the rows of the riders in a column, which should be cheap to read again."""
-    (entity,) = riders.columns
-    named = [row[0] for row in riders.distinct().head(MAX_NAMED_RIDERS + 1)]
-    if len(named) > MAX_NAMED_RIDERS:
-        return lambda stored: stored.join(riders, entity, "left_semi")
-    return lambda stored: stored.where(F.col(entity).isin(named))
+def _weekly_table(workspace: Workspace, name: str, entity: str = "rider_key") -> Table:
+    return workspace.table(name, (entity, *PERIOD), order=(*PERIOD, entity))
+
+
+def _may_hold(keys: DataFrame) -> Column:
+    """A filter that Parquet can apply, and that passes all rows with these keys: a rider, and perhaps a year and week.
+
+    `keys` should be cheap to read again.
+    """
+    entity, *period = keys.columns
+    named = keys.head(MAX_NAMED_KEYS + 1)
+    few = len(named) <= MAX_NAMED_KEYS
+    riders = F.col(entity).isin(list({row[0] for row in named})) if few else F.lit(True)
+    if not period:
+        return riders
+    weeks = defaultdict(set)
+    for *_, year, week in named if few else keys.select(*period).distinct().collect():
+        weeks[year].add(str(week))
+    periods = [f"year = {year} and week in ({', '.join(sorted(own))})" for year, own in weeks.items()]
+    return riders & F.expr(" or ".join(periods) or "false")
 
 
 def _identified_versions(rows: DataFrame) -> DataFrame:
@@ -49,7 +65,8 @@ def _upsert_versions(table: Table, incoming: DataFrame, tag: str) -> None:
         table.replace(incoming, tag)
     elif last_tag != tag:
         incoming = materialize(incoming)
-        rivals = _rider_filter(incoming.select(table.keys[0]))(table.read())
+        keys = incoming.select(*table.keys)
+        rivals = table.read().where(_may_hold(keys)).join(keys, table.keys, "left_semi")
         table.upsert(newer_versions(incoming, rivals, table.keys[0]), tag)
 
 
@@ -58,7 +75,7 @@ class ActivityStore:
 
     def __init__(self, workspace: Workspace):
         self.workspace = workspace
-        self.table = workspace.table("activity", ("rider_id", *PERIOD))
+        self.table = _weekly_table(workspace, "activity", "rider_id")
 
     def upsert(self, rows: DataFrame, tag: str) -> None:
         """Merge typed rows. Those without a rider go to `unidentified_rows`."""
@@ -82,11 +99,25 @@ class ActivityStore:
         return self.table.read().join(actions, self.table.keys, "left").fillna("kept", subset="action")
 
 
+class _Marks(NamedTuple):
+    """The `latest` period, which is incomplete, and the `horizon`: after a delivery, and before it."""
+
+    latest: int | None = None
+    horizon: date | None = None
+    latest_before: int | None = None
+    horizon_before: date | None = None
+    # The rows worked in each period, from which the others follow.
+    worked: dict[int, int] | None = None
+
+
 class LabelStore:
     """A stored table that always equals `view` of the labelled panel of all rows delivered so far.
 
-    `view` must derive each rider's rows from that rider's labelled rows alone. A delivery then relabels
-    only the riders whose rows it changed and, if it moved the horizon, those whom that concerns.
+    A label depends only on the rider's next worked week or, for their last one, on the horizon. So a table of
+    riders keeps each one's worked `weeks`, in order of the `last_worked`. A delivery relabels the rows that it
+    changed and the worked week before each. A moved horizon finds the riders whom it turns by their last week.
+
+    `view` must derive each of its rows from the labelled row with the same key and that rider's next one.
     """
 
     def __init__(
@@ -97,77 +128,118 @@ class LabelStore:
         name: str = "labelled_panel",
         view: Callable[[DataFrame], DataFrame] = with_churn_condition,
     ):
-        self.table = workspace.table(name, ROW_KEY)
+        self.table = _weekly_table(workspace, name)
         self._changes = workspace.table(f"{name}_changes")
         # Idle weeks and the incomplete latest week are kept too, since later rows can make them count.
-        self._versions = workspace.table(f"{name}_versions", ROW_KEY)
+        self._versions = _weekly_table(workspace, f"{name}_versions")
+        self._riders = workspace.table(f"{name}_riders", ["rider_key"], order=["last_worked", "rider_key"])
         self._horizons = workspace.table(f"{name}_horizon")
         self._spark, self._lookup, self._rules, self._view = workspace.spark, lookup, rules, view
 
     def apply(self, rows: DataFrame, tag: str) -> None:
         """Take in a delivery of raw weekly rows."""
-        if self.table.last_tag() == tag:
+        done = self._riders.last_tag(), self.table.last_tag()
+        if done == (tag, tag):
             return
         incoming = of_listed_riders(_identified_versions(rows.where(is_full_week(self._rules))), self._lookup)
         _upsert_versions(self._versions, pseudonymize_riders(incoming), tag)
-        versions = self._versions.read()
         marks = self._marks(tag)
-        if self.table.last_tag() is None:
-            self.table.replace(self._derive(versions, marks), tag)
-            return
-        if self._changes.last_tag() != tag:
-            affected = _rider_filter(self._affected_riders(versions, marks))
-            fresh = self._derive(affected(versions), marks)
-            self._changes.replace(_differences(affected(self.table.read()), fresh), tag)
-        self.table.upsert(self._changes.read().select(*ROW_KEY, "new.*", F.isnull("new").alias(WITHDRAWN)), tag)
+        complete = self._versions.read().where(period_number() < F.lit(marks.latest))
+        if None in done:
+            riders = _with_last_worked(_periods_by_rider(complete).selectExpr("rider_key", "worked as weeks"))
+            changes = self._derive(complete, marks)
+        else:
+            # The changes are stored before the riders are, as they follow from the riders' earlier weeks.
+            concerned = materialize(self._concerned_riders(complete, marks))
+            if self._changes.last_tag() != tag:
+                self._changes.replace(self._relabelled(concerned, complete, marks), tag)
+            riders = concerned.where("changed").select("rider_key", "weeks", "last_worked")
+            changes = self._changes.read().select(*ROW_KEY, "new.*", F.isnull("new").alias(WITHDRAWN))
+        concurrently(self._spark, [partial(self._riders.upsert, riders, tag), partial(self.table.upsert, changes, tag)])
 
     def last_changes(self) -> DataFrame:
         """The rows that the latest delivery changed in an existing table, with their `old` and `new` values."""
         return self._changes.read()
 
-    def _marks(self, tag: str) -> Row:
-        """The `latest` period and the `horizon`, now and before this delivery.
-
-        Both follow from the rows `worked` in each period, a count that needs only the delivery's own changes.
-        """
+    def _marks(self, tag: str) -> _Marks:
+        """The count of worked rows needs only the delivery's own changes."""
         last_tag = self._horizons.last_tag()
-        if last_tag != tag:
-            before = self._horizons.read().first() if last_tag else Row(latest=None, horizon=None, worked={})
-            worked, written = Counter(before.worked), self._versions.last_written()
-            worked.update(_worked_rows(written))
-            if "replaced" in written.columns:
-                worked.subtract(_worked_rows(written.select(*PERIOD, "replaced.*")))
-            latest = max(worked, default=None)
-            complete = [period for period in worked if worked[period] and period < latest]
-            horizon = start_of_week(*divmod(max(complete), 100)) if complete else None
-            ddl = "latest bigint, horizon date, latest_before bigint, horizon_before date, worked map<bigint, bigint>"
-            marks = (latest, horizon, before.latest, before.horizon, dict(worked))
-            self._horizons.replace(local_frame(self._spark, [marks], ddl), tag)
-        return self._horizons.read().first()
-
-    def _affected_riders(self, versions: DataFrame, marks: Row) -> DataFrame:
-        """The delivery's riders, those who worked in a week that it completed, and those whose last label it turns."""
-        delivered = self._versions.last_written().select("rider_key")
-        if (marks.latest, marks.horizon) == (marks.latest_before, marks.horizon_before):
-            return delivered
-        if not (marks.horizon and marks.horizon_before):
-            return versions.select("rider_key")
-        gap = timedelta(weeks=self._rules.gap_weeks)
-        low, high = sorted([marks.horizon - gap, marks.horizon_before - gap])
-        recent = versions.where((F.col("year") >= low.year - 1) & (week_start() >= low))
-        worked = recent.where(is_active() & has_tier() & (period_number() < marks.latest))
-        last = worked.groupBy("rider_key").agg(F.max(week_start()).alias("start"), F.max(period_number()).alias("last"))
-        turned = (F.col("start") > low) & (F.col("start") <= high)
-        concerned = last.where(turned | (F.col("last") >= marks.latest_before))
-        return materialize(concerned.select("rider_key").union(delivered))
-
-    def _derive(self, versions: DataFrame, marks: Row) -> DataFrame:
-        cleaned = active_weeks(versions.where(period_number() < F.lit(marks.latest)), self._rules, "rider_key")
+        before = _Marks(*self._horizons.read().collect()[0]) if last_tag else _Marks()
+        if last_tag == tag:
+            return before
+        worked = Counter(before.worked)
+        worked.update(_worked_rows(self._versions.last_written()))
+        latest = max(worked, default=None)
+        complete = [period for period in worked if worked[period] and period < latest]
+        horizon = start_of_week(*divmod(max(complete), 100)) if complete else None
+        marks = _Marks(latest, horizon, before.latest, before.horizon, dict(worked))
+        ddl = "latest bigint, horizon date, latest_before bigint, horizon_before date, worked map<bigint, bigint>"
+        self._horizons.replace(local_frame(self._spark, [marks], ddl), tag)
+        return marks
+
+    def _concerned_riders(self, complete: DataFrame, marks: _Marks) -> DataFrame:
+        """The riders of a delivery, of the week that it completed, and those whose last label the horizon turns.
+
+        Each has their new `weeks`, whether these `changed`, and the periods whose rows are `stale`.
+        """
+        arrived = [self._versions.last_written().where(period_number() < F.lit(marks.latest))]
+        if marks.latest_before not in (None, marks.latest):
+            arrived.append(complete.where("year = {} and week = {}".format(*divmod(marks.latest_before, 100))))
+        seen, stored = materialize(_periods_by_rider(union_by_name(*arrived))), self._riders.read()
+        known = stored.where(_may_hold(seen.select("rider_key"))).join(seen, "rider_key", "left_semi")
+        riders, turns = seen.join(known, "rider_key", "left"), F.lit(False)
+        if marks.horizon and marks.horizon_before and marks.horizon != marks.horizon_before:
+            gap = timedelta(weeks=self._rules.gap_weeks)
+            low, high = sorted([marks.horizon - gap, marks.horizon_before - gap])
+            turns = (F.col("last_worked") > low) & (F.col("last_worked") <= high)
+            riders = union_by_name(riders, stored.where(turns).join(seen, "rider_key", "left_anti"))
+
+        filled = riders.withColumns({name: F.coalesce(name, F.array()) for name in ("weeks", "touched", "worked")})
+        weeks = F.expr("sort_array(array_except(weeks, touched) || worked)")
+        updated = _with_last_worked(filled.withColumns({"changed": weeks != F.col("weeks"), "weeks": weeks}))
+        preceding = F.expr("transform(touched, period -> array_max(filter(weeks, earlier -> earlier < period)))")
+        turned = F.array(F.when(turns, F.array_max("weeks")))
+        stale = F.array_distinct(F.array_compact(F.concat("touched", preceding, turned)))
+        return updated.select("rider_key", "weeks", "last_worked", "changed", stale.alias("stale"))
+
+    def _relabelled(self, concerned: DataFrame, complete: DataFrame, marks: _Marks) -> DataFrame:
+        """The differences in the stale rows. Each is labelled beside the rider's next worked week alone."""
+        following = "transform(stale, period -> array_min(filter(weeks, later -> later > period)))"
+        periods = f"explode(array_union(stale, array_compact({following}))) as period"
+        marked = concerned.selectExpr("*", periods).withColumn("is_stale", F.expr("array_contains(stale, period)"))
+        keys = _with_year_and_week(marked, "period").select(*ROW_KEY, "is_stale")
+        wanted, stale = _may_hold(keys.select(*ROW_KEY)), keys.where("is_stale")
+        fresh = self._derive(complete.where(wanted).join(keys, list(ROW_KEY), "left_semi"), marks)
+        old, new = (rows.join(stale, list(ROW_KEY), "left_semi") for rows in (self.table.read().where(wanted), fresh))
+        return _differences(old, new)
+
+    def _derive(self, complete: DataFrame, marks: _Marks) -> DataFrame:
+        cleaned = active_weeks(complete, self._rules, "rider_key")
         return self._view(label_churn(cleaned, "rider_key", self._rules.gap_weeks, horizon=marks.horizon))
 
 
-def _worked_rows(versions: DataFrame) -> dict[int, int]:
-    return dict(versions.groupBy(period_number()).agg(F.count_if(is_active() & has_tier())).collect())
+def _worked_rows(written: DataFrame) -> dict[int, int]:
+    """By how much a write of versions changes the number of worked rows in each period."""
+    signed = [written.withColumn("sign", F.lit(1))]
+    if "replaced" in written.columns:
+        signed.append(written.select(*PERIOD, "replaced.*", F.lit(-1).alias("sign")))
+    change = F.sum(F.when(is_active() & has_tier(), F.col("sign")).otherwise(0))
+    return dict(union_by_name(*signed).groupBy(period_number()).agg(change).collect())
+
+
+def _periods_by_rider(versions: DataFrame) -> DataFrame:
+    """Per rider, the periods that some versions have `touched`, and the `worked` ones. The calendar bounds both."""
+    period = period_number().cast("int")
+    worked = F.sort_array(F.collect_set(F.when(is_active() & has_tier(), period)))
+    return versions.groupBy("rider_key").agg(F.collect_set(period).alias("touched"), worked.alias("worked"))
+
+
+def _with_last_worked(riders: DataFrame) -> DataFrame:
+    return _with_year_and_week(riders, "array_max(weeks)").withColumn("last_worked", week_start()).drop(*PERIOD)
+
+
+def _with_year_and_week(rows: DataFrame, period: str) -> DataFrame:
+    return rows.selectExpr("*", f"int({period} div 100) as year", f"int({period} % 100) as week")
 
 
 def _differences(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from ebbline.operators.loading import pseudonymize_riders
 from ebbline.operators.sampling import balanced_entities
 from ebbline.session import concurrently
 from ebbline.settings import StudySettings
+from ebbline.sources.text_files import TextFiles
 from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.workspace import Workspace
 
@@ -24,7 +25,8 @@ def run_id_for(spark: SparkSession, folders: Sequence[str], settings: object = N
     """An id that stays the same for as long as the settings and the folders' files do. No file is opened."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([str(path) for path in folders])
     listing = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return hashlib.sha256(repr((*listing, settings)).encode()).hexdigest()[:12]
+    hidden = [file for folder in folders for file in TextFiles.below(spark, folder).hidden]
+    return hashlib.sha256(repr((*listing, *hidden, settings)).encode()).hexdigest()[:12]
 
 
 def run_study(

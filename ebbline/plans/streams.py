@@ -9,7 +9,7 @@ from ebbline.sources.tables import read_table, table_path
 from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.workspace import Workspace
 from ebbline.streaming import activity
-from ebbline.streaming.runner import csv_line_stream, parquet_stream
+from ebbline.streaming.runner import file_stream, parquet_stream
 from ebbline.streaming.scores import monitor_scores
 
 
@@ -23,7 +23,7 @@ def stream_load_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.fresh(spark, "stream_load_extracts")
     activity_folder, lookup_folder = inputs.export_folders(spark, data_dir)
     lookup = read_first_order_files(lookup_folder, workspace)
-    return activity.load_extracts(csv_line_stream(spark, activity_folder), lookup, workspace).drain()
+    return activity.load_extracts(file_stream(spark, activity_folder), lookup, workspace).drain()
 
 
 def stream_upsert_activity(spark: SparkSession, data_dir: str) -> DataFrame:

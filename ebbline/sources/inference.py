@@ -6,11 +6,13 @@ from pyspark.sql import types as T
 
 from ebbline.functions.csv_text import field_at, has_open_quote, parse_value, split_fields
 from ebbline.operators.joins import join_lookup
-from ebbline.sources.csv_folder import CsvLayout, located_lines, read_first_lines, read_text
-from ebbline.storage.scratch import materialize
+from ebbline.sources.csv_folder import CsvLayout
+from ebbline.sources.text_files import TextFiles
 
 # A column takes the first of these types that fits its values.
 CANDIDATE_TYPES = {"bigint": T.LongType(), "double": T.DoubleType(), "date": T.DateType(), "string": T.StringType()}
+# Files with more column names than this between them probably lack their headers.
+MAX_COLUMNS = 10_000
 
 
 def profile_csv_columns(spark: SparkSession, path: str, tolerance: float = 0.01) -> DataFrame:
@@ -19,11 +21,10 @@ def profile_csv_columns(spark: SparkSession, path: str, tolerance: float = 0.01)
     All well-formed lines are read. A type fits if at most the share `tolerance` of the values are not of
     that type, so that a few garbled fields do not turn a measure into text. Any fraction rules out bigint.
     """
-    text = read_text(spark, path)
-    lines = located_lines(text)
-    headers = materialize(read_first_lines(text, path).select("_uri", "_header"))
+    files = TextFiles.below(spark, path)
+    headers = files.first_lines().select("_uri", "_header")
     values = (
-        join_lookup(lines, headers, ["_uri"])
+        join_lookup(files.lines(), headers, ["_uri"])
         .where(~has_open_quote("_line"))
         .where("_line != _header")
         .select(split_fields("_header").alias("names"), split_fields("_line").alias("fields"))
@@ -52,5 +53,7 @@ def profile_csv_columns(spark: SparkSession, path: str, tolerance: float = 0.01)
 
 def infer_layout(spark: SparkSession, path: str, tolerance: float = 0.01) -> CsvLayout:
     """A layout for `read_csv_folder` with every column of the files, in order of name."""
-    found = sorted(profile_csv_columns(spark, path, tolerance).select("column_name", "type").collect())
+    found = sorted(profile_csv_columns(spark, path, tolerance).select("column_name", "type").head(MAX_COLUMNS + 1))
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the files below {path} name over {MAX_COLUMNS} columns")
     return CsvLayout(T.StructType([T.StructField(name, CANDIDATE_TYPES[kind]) for name, kind in found if name]))

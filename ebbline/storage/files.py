@@ -1,7 +1,7 @@
 """The few file system calls that the library needs, on any storage that Spark can reach."""
 
 import re
-from itertools import count, takewhile
+from itertools import count
 
 from pyspark.sql import SparkSession
 
@@ -12,24 +12,45 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and authority, escaped as Spark's scans report it."""
+    files, location = hadoop_path(spark, path)
+    return files.makeQualified(location).toUri().toString().rstrip("/")
+
+
 def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has marked as completely written."""
     return [marker.split("/")[-2] for marker in _paths(spark, _glob(spark, folder, "*/_SUCCESS"))]
 
 
-def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """The files with a suffix that Spark's readers skip, as their name or a folder's starts with `_` or `.`."""
-    found = set()
-    for depth in takewhile(lambda depth: len(_glob(spark, folder, "/".join("*" * depth))), count(1)):
-        for hidden in range(depth):
-            pattern = "/".join("[_.]*" if place == hidden else "*" for place in range(depth))
-            found.update(_paths(spark, _glob(spark, folder, pattern + suffix)))
-    return sorted(found)
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    files, location = hadoop_path(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark's readers skip a file or folder of this name."""
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
+def hidden_files(spark: SparkSession, folder: str, suffixes: tuple[str, ...]) -> list[str]:
+    """The files with one of the suffixes that are hidden, or lie in a hidden folder below this one."""
+    found = []
+    for depth in count(1):
+        if not (paths := _paths(spark, _glob(spark, folder, "/".join("*" * depth)))):
+            return sorted(found)
+        found += [path for path in paths if path.endswith(suffixes) and any(map(is_hidden, path.split("/")[-depth:]))]
 
 
 def _glob(spark: SparkSession, folder: str, pattern: str):
     """The matches below a folder. They stay in the JVM, and take one call however many they are."""
-    files, location = hadoop_path(spark, re.sub(r"([\\*?\[\]{}])", r"\\\1", folder) + f"/{pattern}")
+    files, location = hadoop_path(spark, f"{literal_path(folder)}/{pattern}")
     return files.globStatus(location)
 
 

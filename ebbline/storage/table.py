@@ -7,16 +7,22 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ebbline.storage.files import finished_writes
+from ebbline.storage.files import finished_writes, stored_bytes
 
 # A true value in this column of an upsert withdraws the row's key.
 WITHDRAWN = "_withdrawn"
-# After this many upserts the table is written out in full, which keeps reading cheap.
+# A table with keys is divided into so many buckets, by a hash of its first key. Stored tables rely on this number.
+BUCKETS = 32
+# Once the upserts take this share of the table's bytes, each further one first compacts a bucket.
+PENDING_SHARE = 1 / 8
+# More upserts than this are merged with each other, which keeps reading cheap.
 MAX_UPSERTS = 32
 
+_BUCKET = "_bucket"
 _TAG = r"[\w.]+"
-_WRITE_NAME = re.compile(rf"(\d+)-(full|append|upsert)-({_TAG})-\w+")
+_WRITE_NAME = re.compile(rf"(\d+)-(full|append|upsert|merged|bucket\d+)-({_TAG})-\w+")
 
 
 class Write(NamedTuple):
@@ -26,56 +32,60 @@ class Write(NamedTuple):
     path: str
 
 
+class _Contents(NamedTuple):
+    """The writes that make up a table: the one that holds each bucket, any appends, and the changes since then."""
+
+    bases: list[Write]
+    appends: list[Write]
+    changes: list[Write]
+
+
 class Table:
     """A folder with one Parquet subfolder per write, for one writer at a time.
 
     A write counts once Spark has marked it finished, so a stopped job leaves the table as it was. Each
     write carries a tag, such as a batch number, by which a restarted job sees that it has been done. No
     write changes or removes an earlier one.
+
+    Within a bucket, rows lie in the `order` of some columns, by default the keys. A filter on the first of
+    them skips most files and pages.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str] = (), order: Sequence[str] = ()):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.keys = list(keys)
+        self._order = list(order or keys)
+        # A write never changes, so its schema need be inferred at most once.
+        self._schemas: dict[str, StructType] = {}
 
     def history(self) -> list[Write]:
-        """The finished writes, oldest first. Those before the last full one are no longer read."""
+        """The finished writes, oldest first, including those that are no longer read."""
         names = filter(None, map(_WRITE_NAME.fullmatch, finished_writes(self.spark, self.folder)))
         return sorted(Write(int(name[1]), name[2], name[3], f"{self.folder}/{name[0]}") for name in names)
 
+    def superseded(self) -> list[Write]:
+        """The writes that are no longer read, which the table's owner may remove."""
+        needed = {self._last_delivery(), *(write for writes in self._contents() for write in writes)}
+        return [write for write in self.history() if write not in needed]
+
     def last_tag(self) -> str | None:
         """The tag of the latest write, or None if the table has not been written."""
         history = self.history()
         return history[-1].tag if history else None
 
     def read(self) -> DataFrame:
-        """The current rows: the last full write, with the appends or upserts since then."""
-        writes = self._current_writes()
-        rows = self.spark.read.parquet(*[write.path for write in writes if write.kind != "upsert"])
-        upserts = [write.path for write in writes if write.kind == "upsert"]
-        if not upserts:
-            return rows
-        changes = self.spark.read.parquet(*upserts)
-        keys = changes.schema["_write"].metadata["keys"]
-        if len(upserts) > 1:
-            newest = changes.groupBy(*keys).agg(F.max_by(F.struct("*"), "_write").alias("row"))
-            changes = newest.select("row.*")
-        untouched = rows.join(changes, keys, "left_anti").select(*rows.columns)
-        return untouched.unionByName(changes.where(~F.col(WITHDRAWN)).select(*rows.columns))
+        """The current rows."""
+        return self._rows(self._contents()).drop(_BUCKET)
 
     def last_written(self) -> DataFrame:
-        """The rows of the latest write alone."""
-        return self.spark.read.parquet(self._current_writes()[-1].path)
+        """The rows of the latest `replace`, `append` or `upsert` alone."""
+        return self._scan([self._last_delivery()]).drop(_BUCKET)
 
     def replace(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as stored.
-
-        They are stored in the order of the first key, so that a filter on it skips most files and pages.
-        """
-        if self.keys:
-            rows = rows.sort(*self.keys)
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full", tag, partition_by))
+        """Make `rows` the table's whole content, and return them as stored."""
+        laid_out = self._bucketed(rows).sort(_BUCKET, *self._order) if self.keys else rows
+        return self.spark.read.schema(rows.schema).parquet(self._write(laid_out, "full", tag, partition_by))
 
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add rows to a table without keys, unless the latest write has this tag."""
@@ -88,32 +98,92 @@ class Table:
     def upsert(self, changes: DataFrame, tag: str) -> None:
         """Insert, update or withdraw rows, unless the latest write has this tag.
 
-        `changes` holds at most one row per key, and no null key. Only these rows are written.
+        `changes` holds at most one row per key, and no null key. Besides changes, at most one bucket is written.
         """
         if not self.keys:
             raise ValueError(f"upserts into {self.folder} need key columns")
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
-        history = self.history()
-        if not history:
+        last_tag = self.last_tag()
+        if last_tag is None:
             self.replace(changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN), tag)
-        elif history[-1].tag != tag:
-            if len(self._current_writes()) > MAX_UPSERTS:
-                self.replace(self.read(), history[-1].tag)
-            order = F.lit(history[-1].number).alias("_write", metadata={"keys": self.keys})
-            self._write(changes.select("*", order), "upsert", tag)
-
-    def _current_writes(self) -> list[Write]:
-        history = self.history()
-        if not history:
+        elif last_tag != tag:
+            self._compact(last_tag)
+            number = F.lit(self._next_number()).alias("_write", metadata={"keys": self.keys})
+            self._write(self._bucketed(changes).select("*", number), "upsert", tag)
+
+    def _compact(self, tag: str) -> None:
+        """Rewrite the bucket that has waited longest, and merge the upserts, if either is due. No row changes."""
+        contents = self._contents()
+        bucket, base = min(enumerate(contents.bases), key=lambda entry: entry[1].number)
+        table_bytes = stored_bytes(self.spark, base.path) * (1 if base.kind == "full" else BUCKETS)
+        if sum(stored_bytes(self.spark, write.path) for write in contents.changes) > PENDING_SHARE * table_bytes:
+            self._write(self._rows(contents).where(F.col(_BUCKET) == bucket).sort(*self._order), f"bucket{bucket}", tag)
+            contents = self._contents()
+        if len(contents.changes) > MAX_UPSERTS:
+            merged = self._changes(contents)[0].withMetadata("_write", {"keys": self.keys})
+            self._write(merged.sortWithinPartitions(*self._order), "merged", tag)
+
+    def _contents(self) -> _Contents:
+        bases, appends, changes = {}, [], []
+        for write in self.history():
+            if write.kind == "full":
+                bases, appends = dict.fromkeys(range(BUCKETS), write), []
+            elif write.kind == "append":
+                appends.append(write)
+            elif write.kind in ("upsert", "merged"):
+                changes = [*changes, write] if write.kind == "upsert" else [write]
+            else:
+                bases[int(write.kind.removeprefix("bucket"))] = write
+        if not bases:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
-        return history[max(index for index, write in enumerate(history) if write.kind == "full") :]
+        pending = [write for write in changes if write > min(bases.values())]
+        return _Contents([bases[bucket] for bucket in range(BUCKETS)], appends, pending)
+
+    def _rows(self, contents: _Contents) -> DataFrame:
+        whole = {bucket: base for bucket, base in enumerate(contents.bases) if base.kind == "full"}
+        compacted = [base for base in contents.bases if base.kind != "full"]
+        rows = self._scan(compacted or [whole[0], *contents.appends])
+        if whole and compacted:
+            rows = rows.unionByName(self._scan([min(whole.values())]).where(F.col(_BUCKET).isin(list(whole))))
+        if not contents.changes:
+            return rows
+        changes, keys = self._changes(contents)
+        untouched = rows.join(changes, keys, "left_anti").select(*rows.columns)
+        return untouched.unionByName(changes.where(~F.col(WITHDRAWN)).select(*rows.columns))
+
+    def _changes(self, contents: _Contents) -> tuple[DataFrame, list[str]]:
+        """The newest change of each key that its bucket has not taken in yet, and the columns that identify it."""
+        changes = self._scan(contents.changes)
+        keys = [_BUCKET, *changes.schema["_write"].metadata["keys"]]
+        if contents.changes[0] < max(contents.bases):
+            numbers = ", ".join(str(base.number) for base in contents.bases)
+            changes = changes.where(f"_write > array({numbers})[{_BUCKET}]")
+        if len(contents.changes) > 1:
+            values = F.struct(*[name for name in changes.columns if name not in keys])
+            changes = changes.groupBy(*keys).agg(F.max_by(values, "_write").alias("row")).select(*keys, "row.*")
+        return changes, keys
+
+    def _last_delivery(self) -> Write:
+        return max(write for write in self.history() if write.kind in ("full", "append", "upsert"))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_BUCKET, F.expr(f"int(pmod(xxhash64(`{self.keys[0]}`), {BUCKETS}))"))
+
+    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+        paths = [write.path for write in writes]
+        rows = self.spark.read.load(paths, "parquet", self._schemas.get(paths[0]))
+        self._schemas[paths[0]] = rows.schema
+        return rows
+
+    def _next_number(self) -> int:
+        return max((write.number for write in self.history()), default=0) + 1
 
     def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()) -> str:
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag holds only letters, digits, underscores and dots: {tag!r}")
-        number = max((write.number for write in self.history()), default=0) + 1
-        path = f"{self.folder}/{number:06d}-{kind}-{tag}-{uuid4().hex[:8]}"
+        path = f"{self.folder}/{self._next_number():06d}-{kind}-{tag}-{uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=list(partition_by) or None)
+        self._schemas[path] = rows.schema
         return path

@@ -35,8 +35,8 @@ class Workspace:
         """A subfolder that belongs to the same run."""
         return Workspace(self.spark, f"{self.folder}/{name}", self.run_id)
 
-    def table(self, name: str, keys: tuple[str, ...] = ()) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}", keys)
+    def table(self, name: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", keys, order)
 
     def read(self, name: str) -> DataFrame:
         """A table's current rows, whichever run wrote them."""

@@ -16,21 +16,25 @@ from ebbline.operators.labels import churn_events
 from ebbline.operators.loading import match_lookup, pseudonymize_riders
 from ebbline.schemas import PEER_GROUP
 from ebbline.settings import PanelRules
-from ebbline.sources.csv_folder import ACTIVITY_LAYOUT, parse_lines
+from ebbline.sources.csv_folder import ACTIVITY_LAYOUT, parse_files
+from ebbline.sources.text_files import TextFiles
+from ebbline.storage.files import literal_path
 from ebbline.storage.workspace import Workspace
 from ebbline.streaming.runner import TableStream
 
 
-def load_extracts(lines: DataFrame, lookup: DataFrame, workspace: Workspace) -> TableStream:
-    """Append the good lines of a `csv_line_stream` to `loaded_activity`, and the bad to `activity_quarantine`."""
+def load_extracts(files: DataFrame, lookup: DataFrame, workspace: Workspace) -> TableStream:
+    """Append the good lines of a `file_stream` to `loaded_activity`, and the bad to `activity_quarantine`."""
     loaded = workspace.table("loaded_activity")
 
     def apply(batch: DataFrame, tag: str) -> None:
-        parsed = parse_lines(batch, ACTIVITY_LAYOUT)
+        # A batch holds only names, which the stream's own log has already listed.
+        paths = [literal_path(row.path) for row in batch.collect()]
+        parsed = parse_files(TextFiles(workspace.spark, paths), ACTIVITY_LAYOUT)
         workspace.table("activity_quarantine").append(parsed.rejected(), tag)
         loaded.append(pseudonymize_riders(match_lookup(parsed.rows().drop("file_name"), lookup)), tag)
 
-    return TableStream(lines, apply, loaded)
+    return TableStream(files, apply, loaded)
 
 
 def upsert_activity(weeks: DataFrame, workspace: Workspace) -> TableStream:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from ebbline.sources.csv_folder import TEXT_OPTIONS, located_lines
 from ebbline.storage.files import hadoop_path
 from ebbline.storage.scratch import scratch_scope
 from ebbline.storage.table import Table
@@ -29,9 +28,11 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per
     return _reader(spark, files_per_batch).schema(schema).parquet(watched)
 
 
-def csv_line_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The `located_lines` of the files that arrive in a folder. A batch always holds whole files."""
-    return located_lines(_reader(spark, files_per_batch).options(**TEXT_OPTIONS).text(str(folder)))
+def file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The `path` of each file that arrives below a folder. None is opened, and names that Spark hides are not seen."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    reader = _reader(spark, files_per_batch).option("recursiveFileLookup", "true")
+    return reader.load(str(folder), "binaryFile", columns).select("path")
 
 
 @dataclass(frozen=True)

@@ -5,22 +5,38 @@ import random
 import re
 from contextlib import contextmanager
 from datetime import date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from ebbline.jobs import incremental
 from ebbline.jobs.incremental import ActivityStore, LabelStore, label_changes
 from ebbline.jobs.ingest import read_first_order_files
+from ebbline.operators import labels
 from ebbline.plans import backtests, files_sql, inputs, panels_sql, streams_sql
 from ebbline.schemas import TABLES
 from ebbline.sources.tables import read_table
 from ebbline.storage.table import Table
 from ebbline.streaming import activity
-from ebbline.streaming.runner import csv_line_stream, parquet_stream
+from ebbline.streaming.runner import file_stream, parquet_stream
 from ebbline.streaming.scores import monitor_scores
 from tests.awkward_tables import write_awkward_tables
-from tests.support import arrow_table, assert_same_table, executed_plans, lookup, rows, run_sql, table, week
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    configured,
+    executed_plans,
+    lookup,
+    rows,
+    run_sql,
+    stage_counts,
+    table,
+    week,
+    write_tables,
+)
 
 
 class Stopped(Exception):
@@ -108,7 +124,7 @@ def test_each_file_is_loaded_once_however_old_it_is(spark, data_dir, workspace,
     (inbox := tmp_path / "inbox").mkdir()
     files = pq.read_table(f"{data_dir}/activity_files.parquet").to_pylist()
     listed = read_first_order_files(inputs.export_folder(spark, data_dir, "first_order_files"), workspace)
-    stream = activity.load_extracts(csv_line_stream(spark, str(inbox)), listed, workspace)
+    stream = activity.load_extracts(file_stream(spark, str(inbox)), listed, workspace)
     assert stream.drain().isEmpty()
     deliver(files[::2], modified=1.7e9)
     stream.drain()
@@ -187,4 +203,44 @@ def test_a_delivery_reads_and_relabels_only_the_riders_that_it_concerns(spark, w
     # Week 20 is now complete, which concerns rider 1, and rider 4 has been away for four weeks.
     store.apply(table(spark, "rider_weeks", [week(2, 2021, 21)]), "next")
     assert rows(label_changes(store.last_changes()), "week", "change") == [(16, "relabelled"), (20, "inserted")]
-    assert relabelled == [6, 1, 3]
+    assert relabelled == [6, 1, 2]
+
+
+def test_random_deliveries_always_leave_the_events_of_all_rows(spark, workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_NAMED_KEYS", 30)
+    draw, riders, delivered = random.Random(3), range(25), []
+    store = LabelStore(workspace, lookup(spark, *riders), view=partial(labels.churn_events, entity="rider_key"))
+    calendar = [(2020, number) for number in range(44, 54)] + [(2021, number) for number in range(1, 20)]
+    for number, (size, weeks) in enumerate([(0, 1), (60, 10), (15, 11), (40, 12), (3, 20), (120, 20), (20, 29)]):
+        sent = {"exported_at": datetime(2023, 1, 1 + number)}
+        delivery = [
+            week(draw.choice(riders), *period, completed_deliveries=draw.choice([0, 5, 9]), **sent)
+            for period in [calendar[weeks - 1], *draw.choices(calendar[:weeks], k=size)][:size]
+        ]
+        store.apply(table(spark, "rider_weeks", delivery), f"d{number}")
+        delivered += delivery
+        everything = write_tables(tmp_path, rider_weeks=delivered, rider_first_orders=[{"rider_id": n} for n in riders])
+        assert_same_table(store.table.read(), run_sql(streams_sql.CHURN_EVENTS, everything))
+
+
+def test_a_weekly_delivery_reads_no_more_after_a_long_history(spark, workspace):
+    def weeks_of(first_year: int, condition: str):
+        """Every tenth of 1,500 riders stops after week 36 of 2019."""
+        periods = f"int({first_year} + id div 1500 div 50) as year", "int(id div 1500 % 50 + 1) as week"
+        grid = spark.range(1500 * 50 * (2020 - first_year)).selectExpr("id % 1500 as rider_id", *periods)
+        worked = grid.where(condition).where("rider_id % 10 > 0 or year * 100 + week <= 201936")
+        usual, fields = week(0, 0, 0), TABLES["rider_weeks"][3:]
+        return worked.withColumns({field.name: F.lit(usual[field.name]).cast(field.dataType) for field in fields})
+
+    def rows_read_since(first_year: int) -> int:
+        store = LabelStore(workspace.child(str(first_year)), lookup(spark, *range(1500)))
+        store.apply(weeks_of(first_year, "year * 100 + week <= 201940"), "history")
+        with stage_counts(spark, "inputRecords") as counts:
+            store.apply(weeks_of(2019, "week = 41"), "weekly")
+        changes = label_changes(store.last_changes()).groupBy("week", "change").count()
+        assert rows(changes) == [(36, "relabelled", 150), (40, "inserted", 1350)]
+        return sum(counts)
+
+    # Pages this short are to these tables what the usual ones are to tables with a thousand times the riders.
+    with configured(spark, {"parquet.page.row.count.limit": "20", "parquet.page.size.row.check.min": "20"}):
+        assert rows_read_since(2016) < 1.05 * rows_read_since(2019)

@@ -1,7 +1,9 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -40,9 +42,9 @@ def test_a_replayed_append_is_skipped(spark, workspace):
     assert rows(table.read()) == [(1, "a"), (1, "b")]
 
 
-@pytest.mark.parametrize("upserts_between_full_writes", [1, 32])
-def test_upserts_insert_update_and_withdraw(spark, workspace, monkeypatch, upserts_between_full_writes):
-    monkeypatch.setattr(table_module, "MAX_UPSERTS", upserts_between_full_writes)
+@pytest.mark.parametrize("upserts_between_merges", [1, 32])
+def test_upserts_insert_update_and_withdraw(spark, workspace, monkeypatch, upserts_between_merges):
+    monkeypatch.setattr(table_module, "MAX_UPSERTS", upserts_between_merges)
     table = workspace.table("t", ("key",))
     deliveries = [
         [(1, "a", False), (2, "a", False), (3, "a", False), (9, None, True)],
@@ -56,6 +58,30 @@ def test_upserts_insert_update_and_withdraw(spark, workspace, monkeypatch, upser
     assert rows(workspace.read("t")) == [(1, None), (2, "back"), (3, "a")]
 
 
+@pytest.mark.parametrize(("pending_share", "max_upserts"), [(0, 32), (0, 2), (1000, 2)])
+def test_compaction_takes_one_bucket_at_a_time_and_changes_no_row(
+    spark, workspace, monkeypatch, pending_share, max_upserts
+):
+    for name, value in {"BUCKETS": 4, "PENDING_SHARE": pending_share, "MAX_UPSERTS": max_upserts}.items():
+        monkeypatch.setattr(table_module, name, value)
+    draw, expected, table = random.Random(0), dict.fromkeys(range(200), "first"), workspace.table("t", ("key",))
+    table.replace(pairs(spark, *expected.items()), "first")
+    for number in range(7):
+        changes = [(key, f"d{number}", draw.random() < 0.3) for key in draw.sample(range(0, 240, 4), 25)]
+        table.upsert(local_frame(spark, changes, f"key int, value string, {WITHDRAWN} boolean"), f"d{number}")
+        expected |= {key: None if withdrawn else value for key, value, withdrawn in changes}
+        assert rows(workspace.read("t")) == sorted(item for item in expected.items() if item[1])
+        assert table.last_written().count() == 25
+
+    first, *later = table.history()
+    compacted = [write.kind for write in later if write.kind.startswith("bucket")]
+    assert compacted == ([] if pending_share else [f"bucket{turn % 4}" for turn in range(6)])
+    assert ("merged" in {write.kind for write in later}) == (max_upserts == 2)
+    assert max(pq.read_table(write.path).num_rows for write in later) < 80
+    assert (first in table.superseded()) == (not pending_share)
+    assert not any(write.path in file for write in table.superseded() for file in table.read().inputFiles())
+
+
 def test_a_run_builds_each_table_once_and_another_run_replaces_it(spark, workspace):
     workspace.store("t", lambda: pairs(spark, (1, "first")))
     resumed = Workspace(spark, workspace.folder, workspace.run_id)
