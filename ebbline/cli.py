@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.jobs import monitoring
 from ebbline.jobs.classifiers import Classifier, list_riders_at_risk, tune_boosted_model
 from ebbline.jobs.design import Design
 from ebbline.jobs.incremental import ActivityStore
@@ -15,6 +16,7 @@ from ebbline.jobs.scoring import saved_preparation, score_exports, walk_forward
 from ebbline.jobs.selection import compare_selected_features
 from ebbline.jobs.study import run_id_for, run_study
 from ebbline.jobs.survival import forecast_current_riders
+from ebbline.operators.forecast_accuracy import forecast_accuracy
 from ebbline.session import session_builder
 from ebbline.settings import StudySettings, overridden
 from ebbline.sources.csv_folder import ACTIVITY_LAYOUT, audit_csv_folder
@@ -59,8 +61,12 @@ def _design_and_output(spark: SparkSession, args: argparse.Namespace) -> tuple[D
     return Design.load(stored), Workspace(spark, args.output, run_id)
 
 
+def _trained(spark: SparkSession, args: argparse.Namespace) -> Workspace:
+    return Workspace(spark, args.model or f"{args.study}/classifiers/boosted")
+
+
 def _classifier(spark: SparkSession, args: argparse.Namespace) -> Classifier:
-    return Classifier.load(Workspace(spark, args.model or f"{args.study}/classifiers/boosted"))
+    return Classifier.load(_trained(spark, args))
 
 
 def _at_risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -70,6 +76,44 @@ def _at_risk(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return ranked.orderBy("position", "city_id")
 
 
+def _explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """show what raises and lowers the boosted score of each rider of the latest week"""
+    study = Workspace(spark, args.study)
+    trained = Design.load(study.child("classifiers")), _classifier(spark, args)
+    reasons = monitoring.explain_riders_at_risk(study.read("feature_panel"), *trained, Workspace(spark, args.output))
+    return reasons.orderBy(reasons.score.desc(), "rider_key", "position")
+
+
+def _calibrate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """turn a trained classifier's scores into probabilities that match its train rows"""
+    scored = _trained(spark, args).read("scored_rows").selectExpr("*", "'classifier' as model")
+    workspace = Workspace(spark, args.output)
+    monitoring.calibrate_scores(scored, workspace)
+    return workspace.read("calibration").orderBy("low")
+
+
+def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """compare the features of new exports with those of a study's panel"""
+    panel, output = Workspace(spark, args.study).read("feature_panel"), Workspace(spark, args.output)
+    report = monitoring.report_drift(panel, args.activity, args.lookup, output, args.settings.panel)
+    return report.orderBy(report.psi.desc())
+
+
+def _ledger(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """account for each city's riders week by week"""
+    labelled = Workspace(spark, args.study).read("labelled_panel")
+    ledger = monitoring.store_rider_ledger(labelled, "rider_key", Workspace(spark, args.output))
+    return ledger.orderBy("city_id", "year", "week")
+
+
+def _diagnose(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """test a study's Cox models: whether hazards are proportional, and whether forecasts come true"""
+    survival, output = Workspace(spark, args.study).child("survival"), Workspace(spark, args.output)
+    risks = survival.read("cox_tuned/risks").selectExpr("*", "'cox_tuned' as model")
+    output.store("forecast_accuracy", lambda: forecast_accuracy(risks, ["model"], args.settings.survival.curve_weeks))
+    return monitoring.check_proportional_hazards(survival.read("survival_table"), output).orderBy("p_value")
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """score new exports with a study's saved feature preparation and boosted model"""
     saved = saved_preparation(Workspace(spark, args.study)), _classifier(spark, args)
@@ -117,7 +161,12 @@ _COMMANDS = {
     "backtest": (_backtest, ["activity", "lookup", "output"]),
     "at-risk": (_at_risk, ["study", "output"]),
     "score": (_score, ["study", "activity", "lookup", "output"]),
+    "explain": (_explain, ["study", "output"]),
+    "calibrate": (_calibrate, ["study", "output"]),
+    "drift": (_drift, ["study", "activity", "lookup", "output"]),
     "forecast": (_forecast, ["study", "output"]),
+    "diagnose": (_diagnose, ["study", "output"]),
+    "ledger": (_ledger, ["study", "output"]),
     "audit": (_audit, ["activity", "output"]),
     "merge": (_merge, ["activity", "output"]),
     "show": (_show, ["table"]),
@@ -138,9 +187,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         for folder in folders:
             command.add_argument(folder, help=_FOLDERS[folder])
-        if run in (_at_risk, _score):
+        if run in (_at_risk, _explain, _calibrate, _score):
             command.add_argument("--model", help="folder of another trained classifier, such as a search's output")
-        if run not in (_at_risk, _audit, _merge, _show):
+        if run not in (_at_risk, _explain, _calibrate, _ledger, _audit, _merge, _show):
             command.add_argument("--settings", type=_settings_file, help="JSON file of settings to change")
         command.add_argument("--rows", type=int, default=20, help="rows of the result to print (default 20)")
         command.set_defaults(run=run, settings=StudySettings())

@@ -198,15 +198,18 @@ def put_searched_model_to_use(
     return workspace.store("scored_panel", lambda: scored.select(*columns))
 
 
+def latest_week(features: DataFrame) -> DataFrame:
+    """The rows of a panel's latest year and week."""
+    year, week = features.agg(F.max(F.struct(*PERIOD))).first()[0] or (None, None)
+    return features.where((F.col("year") == F.lit(year)) & (F.col("week") == F.lit(week)))
+
+
 def list_riders_at_risk(features: DataFrame, classifier: Classifier, workspace: Workspace) -> DataFrame:
     """Store `riders_at_risk`: everyone who worked in the panel's latest week, ranked by score in their city."""
 
     def ranked() -> DataFrame:
-        year, week = features.agg(F.max(F.struct(*PERIOD))).first()[0] or (None, None)
-        latest = features.where((F.col("year") == F.lit(year)) & (F.col("week") == F.lit(week)))
-        scored = materialize(
-            classifier.classify(latest).selectExpr(*ROW_KEY, "city_id", "score", "predicted = 1 as flagged")
-        )
+        classified = classifier.classify(latest_week(features))
+        scored = materialize(classified.selectExpr(*ROW_KEY, "city_id", "score", "predicted = 1 as flagged"))
         positions = with_position(scored, ["city_id"], [F.desc("score"), "rider_key"])
         return positions.selectExpr(*scored.columns, "if(score is null, null, position) as position")
 

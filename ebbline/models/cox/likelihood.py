@@ -4,7 +4,7 @@ Each block sums exp(risk), and its products with the covariates, per duration. R
 sums over durations, so what leaves the executors grows with the calendar and not with the riders.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -22,6 +22,12 @@ NO_FOLD = -1
 _RUN_ROWS = 2048
 
 
+def typical_values(table: DataFrame, covariates: Sequence[str]) -> np.ndarray:
+    """A centre near the medians. Any gives the same model, but a wild value can drag the mean until exp overflows."""
+    medians = table.selectExpr(*[f"percentile_approx(double(`{name}`), 0.5, 20)" for name in covariates])
+    return np.array(medians.first(), dtype=float)
+
+
 @contextmanager
 def survival_blocks(table: DataFrame, scaling: Scaling) -> Iterator[RowBlocks]:
     """The table's covariates, in units of their deviation, as blocks, with its `fold` if it has one.
@@ -29,9 +35,7 @@ def survival_blocks(table: DataFrame, scaling: Scaling) -> Iterator[RowBlocks]:
     Partitions are ranges of durations, so each reports on only a few. A crowded duration is split by hash.
     """
     covariates, factor = scaling.columns, scaling.inverse_deviation
-    # Any centre gives the same model. A wild value can drag the mean so far that exp(risk) overflows.
-    medians = table.selectExpr(*[f"percentile_approx(double(`{name}`), 0.5, 20)" for name in covariates])
-    center = np.array(medians.first(), dtype=float)
+    center = typical_values(table, covariates)
 
     def convert(columns: Block) -> Block:
         order = np.argsort(columns["duration"], kind="stable")

@@ -35,6 +35,8 @@ class CoxFit:
     model: CoxModel = CoxModel()
     # Per fitted covariate: its coefficient and standard error, in its own units.
     estimates: tuple[tuple[str, float, float], ...] = ()
+    # Shaped (covariate, degree). Times its own transpose, it is the covariance of the coefficients in their own units.
+    covariance_root: np.ndarray | None = None
 
     @classmethod
     def fit(cls, table: DataFrame, covariates: Sequence[str], efron: bool = True) -> "CoxFit":
@@ -53,7 +55,7 @@ class CoxFit:
         errors = np.linalg.norm(search.basis, axis=1) / spread
         estimates = zip(np.compress(varying, covariates).tolist(), (weight / spread)[varying], errors[varying])
         model = CoxModel(scaling.columns, scaling.mean, spread, weight)
-        return cls(*outcome, 0 - search.passes[-1].loss, model, tuple(estimates))
+        return cls(*outcome, 0 - search.passes[-1].loss, model, tuple(estimates), search.basis / spread[:, None])
 
     def summary(self, spark: SparkSession) -> DataFrame:
         """One row per covariate: coefficient, hazard ratio, standard error, 95% interval and Wald test."""

@@ -16,6 +16,8 @@ from ebbline.operators.joins import join_lookup
 from ebbline.session import shuffle_tasks
 from ebbline.storage.scratch import materialize
 
+SPLIT_CURVES = ("uncensored", "train_survival", "test_survival")
+
 
 def rated_rows(risks: DataFrame) -> DataFrame:
     """The rows whose `risk` is a finite number."""
@@ -38,6 +40,25 @@ def life_table(table: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame
     return counts.withColumn("at_risk", F.sum("riders").over(from_duration(by)))
 
 
+def split_life_table(riders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and duration: the test `riders` and `events`, and the Kaplan-Meier curves `SPLIT_CURVES`.
+
+    `uncensored` is the train riders' chance of not having been censored by then.
+    """
+    counts = riders.groupBy(*by, "duration").agg(
+        F.expr("count_if(split = 'train') as train_riders"),
+        F.expr("count_if(split = 'train' and event) as train_events"),
+        F.expr("count_if(split = 'test') as riders"),
+        F.expr("count_if(split = 'test' and event) as events"),
+    )
+    in_train, in_test = (F.sum(name).over(from_duration(by)) for name in ("train_riders", "riders"))
+    censoring = F.try_divide(F.col("train_riders") - F.col("train_events"), in_train - F.col("train_events"))
+    churning = F.try_divide("train_events", in_train), F.try_divide("events", in_test)
+    rates = dict(zip(SPLIT_CURVES, (censoring, *churning), strict=True))
+    left = {name: F.product(1 - F.coalesce(name, F.lit(0))).over(up_to_duration(by)) for name in rates}
+    return counts.withColumns(rates).withColumns(left).drop("train_riders", "train_events")
+
+
 def retention_curve(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The share of each group that reaches each duration. Censoring is ignored."""
     counts = table.groupBy(*by, "duration").agg(F.count("*").alias("riders"))

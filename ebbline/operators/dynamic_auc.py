@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import grid_slot, grid_week
 from ebbline.operators.concordance import rounded_risk
-from ebbline.operators.curves import from_duration, rated_rows, up_to_duration
+from ebbline.operators.curves import rated_rows, split_life_table, up_to_duration
 from ebbline.operators.joins import join_lookup, join_null_safe
 from ebbline.operators.pair_blocks import blocks_with_summary, is_summary, summarize_groups
 from ebbline.operators.ranking import BLOCK
@@ -62,31 +62,17 @@ def mean_dynamic_auc(weekly: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _test_durations(rated: DataFrame, by: Sequence[str], weeks: range) -> DataFrame:
     """Per group and test duration: its week slot, riders, events, case weight and drop in survival."""
-    counts = rated.groupBy(*by, "duration").agg(
-        F.expr("count_if(split = 'train') as train_riders"),
-        F.expr("count_if(split = 'train' and event) as train_events"),
-        F.expr("count_if(split = 'test') as riders"),
-        F.expr("count_if(split = 'test' and event) as events"),
-    )
-    later, so_far = from_duration(by), up_to_duration(by)
-    censored = F.col("train_riders") - F.col("train_events")
-    rates = {
-        "censoring_rate": F.try_divide(censored, F.sum("train_riders").over(later) - F.col("train_events")),
-        "churn_rate": F.try_divide("events", F.sum("riders").over(later)),
-    }
-    uncensored = F.product(1 - F.col("censoring_rate")).over(so_far)
-    survived = F.product(1 - F.col("churn_rate")).over(so_far.rowsBetween(Window.unboundedPreceding, -1))
+    survived = F.lag("test_survival", 1, 1.0).over(up_to_duration(by))
     return (
-        counts.withColumns(rates)
-        .fillna(0, subset=list(rates))
+        split_life_table(rated, by)
         .select(
             *by,
             "duration",
             grid_slot(F.col("duration"), weeks).alias("slot"),
             "riders",
             "events",
-            F.try_divide(F.lit(1), uncensored).alias("case_weight"),
-            (F.coalesce(survived, F.lit(1)) * F.col("churn_rate")).alias("survival_drop"),
+            F.try_divide(F.lit(1), "uncensored").alias("case_weight"),
+            (survived - F.col("test_survival")).alias("survival_drop"),
         )
         .where("riders > 0")
     )

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbline.jobs import monitoring
 from ebbline.jobs.classifiers import BASELINE
 from ebbline.operators import concordance, curves, roc
 from ebbline.operators import dynamic_auc as over_time
+from ebbline.operators.forecast_accuracy import forecast_accuracy
 from ebbline.schemas import PERIOD
 from ebbline.settings import SurvivalSettings
 from ebbline.sources.tables import read_table
@@ -66,6 +68,12 @@ def confusion_and_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return roc.confusion_matrix(_predictions(spark, data_dir), _MODEL_AND_SPLIT)
 
 
+@scratch_scope()
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every logged row with the churn probability that its model's train rows give its score."""
+    return monitoring.calibrate_scores(_scores(spark, data_dir), Workspace.fresh(spark, "calibrate_scores"))
+
+
 def baseline_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survival model's cumulative baseline hazard, from its train riders."""
     return curves.baseline_hazard(_risks(spark, data_dir).where("split = 'train'"), _MODEL)
@@ -81,6 +89,11 @@ def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace.fresh(spark, "survival_curves").store("survival_curves", lambda: predicted)
 
 
+def survival_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each survival model's predicted and observed survival of its test riders, and its Brier score, by week."""
+    return forecast_accuracy(_risks(spark, data_dir), _MODEL, _SETTINGS.curve_weeks)
+
+
 def concordance_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survival model's exact concordance on each split."""
     measured = concordance.concordance_index(_risks(spark, data_dir), _MODEL_AND_SPLIT)

@@ -150,3 +150,61 @@ select model, count(auc)::int as weeks_used,
 from (select *, lag(survival, 1, 1) over (partition by model order by week) - survival as weight from weeks)
 group by model
 """
+
+FORECAST_ACCURACY = f"""
+with life as ({_LIFE_TABLES}),
+steps as (
+    select model, time,
+           coalesce(product(1 - censored / (at_risk - events)) filter (in_train and censored > 0), 1) as uncensored,
+           coalesce(product(1 - events / at_risk) filter (in_train), 1) as common,
+           coalesce(product(1 - events / at_risk) filter (split = 'test' and duration <= time), 1) as observed
+    from (
+        select *, split = 'train' and duration <= time as in_train
+        from life
+        join (select model, unnest(range(1, 120)) as time from life union select model, duration from life)
+        using (model)
+    )
+    group by all
+),
+losses as (
+    select curves.model, week, survival, now.observed, now.common, (duration > week)::int as stayed,
+           case when duration > week then now.uncensored when event then own.uncensored else 'inf' end as chance
+    from ({SURVIVAL_CURVES}) as curves
+    join (select distinct model, rider_id, duration, event from {_RATED}) using (model, rider_id)
+    join steps as now on now.model = curves.model and now.time = week
+    join steps as own on own.model = curves.model and own.time = duration
+)
+select model, week, count(*) as riders, avg(survival) as predicted, max(observed) as observed,
+       if(min(chance) > 0, avg(pow(stayed - survival, 2) / nullif(chance, 0)), null) as brier,
+       if(min(chance) > 0, avg(pow(stayed - common, 2) / nullif(chance, 0)), null) as baseline_brier,
+       1 - brier / nullif(baseline_brier, 0) as skill
+from losses
+group by model, week
+"""
+
+# A score's value is the highest, over all stretches' starts up to it, of the lowest mean over their ends from it on.
+CALIBRATED_SCORES = """
+with logged as (select * replace (if(isfinite(score), score, null) as score) from scored_weeks),
+counts as (
+    select model, score, count(*) as n, sum(label) as positives,
+           sum(n) over upwards as running_n, sum(positives) over upwards as running_positives
+    from logged where split = 'train' and label in (0, 1) and score is not null group by model, score
+    window upwards as (partition by model order by score)
+),
+stretches as (
+    select model, b.score,
+           min((b.running_positives - a.running_positives + a.positives) / (b.running_n - a.running_n + a.n))
+               over (partition by model, a.score order by b.score desc) as lowest
+    from counts as a join counts as b using (model) where a.score <= b.score and a.positives > 0
+),
+mapping as (
+    select model, score, coalesce(max(lowest), 0) as value
+    from counts left join stretches using (model, score) group by all
+)
+select logged.*,
+       coalesce(below.value + (above.value - below.value) * (logged.score - below.score) / (above.score - below.score),
+                below.value, above.value) as probability
+from logged
+asof left join mapping as below on below.model = logged.model and logged.score >= below.score
+asof left join mapping as above on above.model = logged.model and logged.score < above.score
+"""

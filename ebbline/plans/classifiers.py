@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.jobs import classifiers, design, scoring, selection
+from ebbline.jobs import classifiers, design, monitoring, scoring, selection
 from ebbline.jobs.panel import store_feature_panel
 from ebbline.models.logistic import LogisticModel
 from ebbline.operators import encoding, sampling
@@ -127,6 +127,16 @@ def at_risk_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return classifiers.list_riders_at_risk(features, classifiers.Classifier.load(workspace), workspace)
 
 
+@scratch_scope()
+def at_risk_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each factor raises or lowers the saved boosted model's score of each rider of the latest week."""
+    workspace = Workspace.fresh(spark, "at_risk_reasons")
+    features = inputs.features(spark, data_dir)
+    matrices = design.store_design(features, workspace)
+    classifiers.train_classifier("boosted", matrices, workspace)
+    return monitoring.explain_riders_at_risk(features, matrices, classifiers.Classifier.load(workspace), workspace)
+
+
 @scratch_scope()
 def searched_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rider-week, scored and classified by the best of 47 boosted settings, refitted, saved and loaded again."""

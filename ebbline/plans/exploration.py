@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.jobs import exploration
+from ebbline.jobs import exploration, monitoring
 from ebbline.jobs.panel import fit_components
 from ebbline.operators import churn_tables, distributions, labels
 from ebbline.operators.loading import pseudonymize_riders
@@ -87,3 +87,10 @@ def feature_exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.explore_features(
         inputs.features(spark, data_dir), Workspace.fresh(spark, "feature_exploration_report")
     )
+
+
+@scratch_scope()
+def rider_base_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each city's riders week by week: who joined, came back, moved, paused and churned."""
+    labelled = inputs.activity(spark, data_dir).labelled()
+    return monitoring.store_rider_ledger(labelled, "rider_id", Workspace.fresh(spark, "rider_base_ledger"))

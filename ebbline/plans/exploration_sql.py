@@ -158,3 +158,31 @@ select section, level, {CLASS_SIZES}, {_SHARES}, {_ODDS}
 from (select label, tenure, decile from panel) unpivot (level for section in (tenure, decile))
 group by section, level
 """
+
+RIDER_LEDGER = f"""
+with panel as (select rider_key, year * 100 + week as period, city_id, label from ({LABELLED_PANEL})),
+every_week as (
+    select *, last_value(city_id ignore nulls) over earlier as last_city,
+           last_value(label ignore nulls) over earlier as last_label
+    from (select distinct rider_key, unnest((select list(distinct period) from panel)) as period from panel)
+    left join panel using (rider_key, period)
+    window earlier as (partition by rider_key order by period rows between unbounded preceding and 1 preceding)
+),
+entries as (
+    select *, city = city_id as works_here, city = home as belongs_here
+    from (select *, if(last_label = 0, last_city, null) as home, unnest(list_distinct([city_id, home])) as city
+          from every_week)
+)
+select city as city_id, (period // 100)::int as year, (period % 100)::int as week,
+       count(*) filter (belongs_here) as opening,
+       count(*) filter (works_here and last_label is null) as joined,
+       count(*) filter (works_here and last_label = 1) as returned,
+       count(*) filter (works_here and not belongs_here) as moved_in,
+       count(*) filter (belongs_here and not works_here) as moved_out,
+       count(*) filter (works_here and label = 1) as churned,
+       count(*) filter (works_here and label = 0 or label is null) as closing,
+       count(*) filter (works_here) as active,
+       count(*) filter (label is null) as paused
+from entries
+group by city, period
+"""

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbline.jobs import ingest
+from ebbline.jobs import ingest, monitoring
 from ebbline.jobs.incremental import ActivityStore
+from ebbline.jobs.scoring import unfitted_panel
 from ebbline.jobs.study import run_study
 from ebbline.plans import inputs
 from ebbline.sources.csv_folder import ACTIVITY_LAYOUT, audit_csv_folder
@@ -59,6 +60,13 @@ def files_to_feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.files_to_feature_panel(*inputs.export_folders(spark, data_dir), workspace)
 
 
+@scratch_scope()
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, feature by feature, how far the exports' panel differs from that of the typed activity."""
+    panel, workspace = unfitted_panel(inputs.activity(spark, data_dir)), Workspace.fresh(spark, "feature_drift_report")
+    return monitoring.report_drift(panel, *inputs.export_folders(spark, data_dir), workspace)
+
+
 @scratch_scope()
 def churn_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on the exports, and return each model's AUC or concordance per split."""

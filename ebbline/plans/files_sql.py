@@ -2,8 +2,10 @@
 
 from pyspark.sql import types as T
 
+from ebbline.jobs.monitoring import COMPARED_NUMBERS
+from ebbline.plans import panels_sql
 from ebbline.plans.panels_sql import FINITE_WEEKS, NEWEST_FIRST, loaded_from
-from ebbline.schemas import ACTIVITY_EXPORT, FIRST_ORDERS
+from ebbline.schemas import ACTIVITY_EXPORT, CATEGORIES, FIRST_ORDERS
 
 _MISSING = "('', 'NA', 'NaN', 'nan', 'NULL')"
 _NUMBER = r"'[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'"
@@ -119,3 +121,54 @@ where rider_id is not null
 window rider_week as (partition by rider_id, year, week)
 qualify row_number() over (rider_week order by {NEWEST_FIRST}, incoming) = 1
 """
+
+
+def _compared_features(panel: str) -> str:
+    return f"""
+with tenured as materialized ({panel})
+select {", ".join(f"round({name}::double, 6) as {name}" for name in COMPARED_NUMBERS)},
+       {", ".join(f"{name}::varchar as {name}" for name in CATEGORIES)}
+from tenured
+natural join ({panels_sql.variation_from("from tenured")})
+natural join ({panels_sql.deciles_from("from tenured")})
+"""
+
+
+FEATURE_DRIFT = f"""
+with sides as materialized (
+    select true as is_old, * from ({_compared_features(panels_sql.TENURE_PANEL)})
+    union all
+    select false, * from ({_compared_features(panels_sql.tenure_panel_from(panels_sql.labelled_from(LOADED_EXPORTS)))})
+),
+numbers as (select is_old, feature, value from sides unpivot (value for feature in {COMPARED_NUMBERS})),
+levels as (select is_old, feature, level from sides unpivot (level for feature in {CATEGORIES})),
+cuts as (
+    select feature, [sorted[(k * len(sorted) + 9) // 10] for k in range(1, 10)] as cuts,
+           sorted[1] as low, sorted[-1] as high
+    from (select feature, list(value order by value) as sorted from numbers where is_old group by feature)
+),
+bins as (
+    select feature, count(*) filter (is_old) as old, count(*) filter (not is_old) as new,
+           count(*) filter (unseen) as unseen,
+           greatest(old / sum(old) over (partition by feature), 0.0001) as p,
+           greatest(new / sum(new) over (partition by feature), 0.0001) as q
+    from (
+        select is_old, feature, len([cut for cut in cuts if cut < value])::varchar as bin,
+               value not between low and high as unseen
+        from numbers join cuts using (feature)
+        union all
+        select *, not bool_or(is_old) over (partition by feature, level) from levels
+    )
+    group by feature, bin
+),
+gaps as (
+    select feature,
+           abs(count(*) filter (is_old) over upwards / count(*) filter (is_old) over whole
+               - count(*) filter (not is_old) over upwards / count(*) filter (not is_old) over whole) as gap
+    from numbers window whole as (partition by feature), upwards as (partition by feature order by value)
+)
+select feature, sum(old)::bigint as old_rows, sum(new)::bigint as new_rows, sum((q - p) * ln(q / p)) as psi,
+       (select max(gap) from gaps where gaps.feature = bins.feature) as ks, sum(unseen)::bigint as unseen_rows
+from bins
+group by feature
+"""

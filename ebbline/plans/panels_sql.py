@@ -106,12 +106,17 @@ _VARIATIONS = ", ".join(
     for name, source in VARIATION_FEATURES.items()
 )
 
-WEEKLY_VARIATION = f"""
+
+def variation_from(panel: str) -> str:
+    return f"""
 select rider_key, year, week, label, {_VARIATIONS}
-from ({TENURE_PANEL})
+from ({panel})
 window history as (partition by rider_key order by year, week)
 """
 
+
+WEEKLY_VARIATION = variation_from(TENURE_PANEL)
+
 ROLLING_MEAN_DELIVERIES = f"""
 select rider_key, year, week, completed_deliveries,
        (count(*) over recent)::int as rows_used, avg(completed_deliveries) over recent as rolling_mean
@@ -126,8 +131,10 @@ from ({TENURE_PANEL})
 group by all
 """
 
-PEER_DECILES = f"""
-with panel as ({TENURE_PANEL}),
+
+def deciles_from(panel: str) -> str:
+    return f"""
+with panel as ({panel}),
 peers as (
     select year, week, city_id, count(*) - 1 as span, list_sort(list(completed_deliveries)) as sorted
     from panel group by all
@@ -143,6 +150,9 @@ select rider_key, year, week, city_id, completed_deliveries,
 from panel join cuts using (year, week, city_id)
 """
 
+
+PEER_DECILES = deciles_from(TENURE_PANEL)
+
 _STANDARDIZED = ", ".join(
     f"coalesce(({name} - avg({name}) over ()) / nullif(stddev_pop({name}) over (), 0), 0) as z_{name}"
     for name in COMPONENT_INPUTS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import period_number
-from ebbline.jobs import survival
+from ebbline.jobs import monitoring, survival
 from ebbline.models.cox.elastic_net import PenaltyPath
 from ebbline.models.cox.unpenalized import CoxFit
 from ebbline.operators import curves
@@ -91,6 +91,13 @@ def cox_fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("status")
 
 
+@scratch_scope()
+def cox_assumption_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each early covariate's effect stays constant over tenure. The residuals behind the test are stored."""
+    workspace = Workspace.fresh(spark, "cox_assumption_check")
+    return monitoring.check_proportional_hazards(inputs.riders(spark, data_dir), workspace)
+
+
 @scratch_scope()
 def coxnet_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised coefficients over 100 falling penalties, which shows what enters the model first."""

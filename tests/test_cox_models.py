@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbline.models import blocks, newton
-from ebbline.models.cox import efron
+from ebbline.models.cox import efron, elastic_net, residuals
 from ebbline.models.cox.elastic_net import CrossValidation, PenaltyPath
 from ebbline.models.cox.model import CoxModel
 from ebbline.models.cox.unpenalized import CoxFit, chi_squared_tail
@@ -14,7 +14,7 @@ from ebbline.schemas import COVARIATES
 from ebbline.session import local_frame
 from ebbline.settings import PathSettings
 from tests import brute_force
-from tests.support import assert_same_table, rows, run_sql
+from tests.support import assert_same_table, configured, rows, run_sql
 
 NAMES = ["up", "down", "echo", "noise"]
 
@@ -210,3 +210,60 @@ def test_a_saved_model_is_a_score_card(spark, table):
     card = model.to_score_card(spark, "saved")
     assert_same_table(CoxModel.from_score_card(card).transform(table), model.transform(table))
     assert_same_table(apply_score_cards(table, card, NAMES).drop("model"), model.transform(table))
+
+
+def test_warm_starts_reach_the_same_path_with_less_work(table, monkeypatch):
+    measure, fits_measured = elastic_net.negative_log_likelihood, []
+
+    def counted(packed, coefficients, *held_out):
+        fits_measured[-1] += len(coefficients)
+        return measure(packed, coefficients, *held_out)
+
+    def weights(spacing):
+        monkeypatch.setattr(elastic_net, "ANCHOR_SPACING", spacing)
+        fits_measured.append(0)
+        return np.array([model.weight for model in PenaltyPath.fit(table, NAMES).models])
+
+    monkeypatch.setattr(elastic_net, "negative_log_likelihood", counted)
+    warm, cold = weights(elastic_net.ANCHOR_SPACING), weights(1)
+    np.testing.assert_allclose(warm, cold, atol=1e-8)
+    assert ((warm == 0) == (cold == 0)).all() and fits_measured[0] < 0.8 * fits_measured[1]
+
+
+def test_cross_validation_does_not_depend_on_the_ranges_of_risk(spark, table):
+    def scores():
+        return CrossValidation.run(table.withColumn("up", F.round("up")), NAMES, 3, PathSettings(steps=4)).scores
+
+    usual = scores()
+    with configured(spark, {"spark.sql.shuffle.partitions": "37"}):
+        np.testing.assert_array_equal(scores(), usual)
+
+
+def test_scaled_residuals_and_their_trends_follow_the_definitions(planted, table, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(residuals, "_RUN_TERMS", 7)
+    fit = CoxFit.fit(table, [*NAMES, "constant"])
+    (_, durations, events), beta = planted, np.array([coefficient for _, coefficient, _ in fit.estimates])
+    covariance = np.linalg.inv(brute_force.cox_likelihood(*planted, beta, efron=True)[2])
+    expected = events.sum() * brute_force.schoenfeld_residuals(*planted, beta) @ covariance
+    found = residuals.scaled_residuals(table, fit, "id")
+    np.testing.assert_allclose([row[1:] for row in rows(found, "id", *NAMES)], expected, rtol=1e-5, atol=1e-5)
+
+    hazards = [(events & (durations == time)).sum() / (durations >= time).sum() for time in range(durations.max() + 1)]
+    time = 1 - np.cumprod(np.subtract(1, hazards))[durations[events]]
+    slope = (time - time.mean()) @ expected / (time.var() * len(time))
+    z = slope * time.std() / np.sqrt(covariance.diagonal())
+    tests = residuals.trend_tests(table, found, fit).toPandas().set_index("covariate")
+    np.testing.assert_allclose(tests.loc[NAMES, ["slope", "z"]], np.column_stack([slope, z]), rtol=1e-5)
+    assert tests.loc["constant"].isna().all() and tests.p_value.min() > 0.01
+
+
+def test_an_effect_that_fades_is_detected_and_one_event_time_is_no_test(spark):
+    def tests(riders):
+        fit = CoxFit.fit(riders, ["x"])
+        return residuals.trend_tests(riders, residuals.scaled_residuals(riders, fit, "id"), fit).first()
+
+    early = spark.range(2000).selectExpr("id % 2 as x", "id", "-10 * ln(rand(1)) / (1 + id % 2 * 3) as time")
+    riders = early.selectExpr("*", "int(if(time < 3, time, 3 - 10 * ln(rand(2)))) as duration", "true as event")
+    fading = tests(riders)
+    assert fading.slope < 0 and fading.p_value < 1e-6
+    assert tuple(tests(riders.withColumn("event", F.col("duration") == 0))) == ("x", None, None, None)

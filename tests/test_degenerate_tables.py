@@ -16,6 +16,7 @@ QUERIES = [
 
 ROWS_WITHOUT_DATA = {
     files.churn_study_run: 11,
+    files.feature_drift_report: 20,
     classifiers.balancing_funnel: 3,
     classifiers.boosted_random_search: 47,
     classifiers.classifier_report: 6,
@@ -23,6 +24,7 @@ ROWS_WITHOUT_DATA = {
     classifiers.logistic_coefficients: 10,
     classifiers.selected_feature_report: 4,
     classifiers.split_prevalence: 2,
+    survival.cox_assumption_check: 9,
     survival.cox_fit_statistics: 1,
     survival.cox_summary: 9,
     survival.survival_report: 5,
@@ -51,8 +53,9 @@ def test_classifiers_are_null_when_every_train_row_is_churn(spark, tmp_path):
     data_dir = write_tables(
         tmp_path, rider_weeks=weeks, rider_first_orders=[{"rider_id": rider} for rider in range(39)]
     )
-    outcomes = run_queries(spark, [classifiers.classifier_report, classifiers.at_risk_riders], data_dir)
-    report, listed = (outcome.result().to_pandas() for outcome in outcomes.values())
+    queries = [classifiers.classifier_report, classifiers.at_risk_riders, classifiers.at_risk_reasons]
+    report, listed, reasons = (found.result().to_pandas() for found in run_queries(spark, queries, data_dir).values())
+    assert len(reasons) == 10 * 26 and reasons.drop(columns=["rider_key", "factor"]).isna().all(axis=None)
     assert sorted(report.n_rows) == [1, 1, 1, 28, 28, 28] and (report.churn_share == 1).all()
     assert report[["auc", "threshold", "tp", "accuracy", "auc_gain"]].isna().all(axis=None)
     assert len(listed) == 10 and listed[["score", "flagged", "position"]].isna().all(axis=None)

@@ -52,12 +52,15 @@ STATED_IN_SQL = {
     exploration.variation_density: exploration_sql.VARIATION_DENSITY,
     exploration.churn_exploration_report: exploration_sql.CHURN_SHARES,
     exploration.feature_exploration_report: exploration_sql.FEATURE_SHARES,
+    exploration.rider_base_ledger: exploration_sql.RIDER_LEDGER,
     backtests.roc_curve: backtests_sql.ROC_CURVES,
     backtests.compare_model_auc: backtests_sql.MODEL_AUC,
     backtests.weekly_model_auc: backtests_sql.WEEKLY_MODEL_AUC,
     backtests.youden_threshold: backtests_sql.YOUDEN_THRESHOLDS,
     backtests.threshold_predictions: backtests_sql.THRESHOLD_PREDICTIONS,
     backtests.confusion_and_accuracy: backtests_sql.CONFUSION_MATRICES,
+    backtests.calibrate_scores: backtests_sql.CALIBRATED_SCORES,
+    backtests.survival_forecast_accuracy: backtests_sql.FORECAST_ACCURACY,
     backtests.baseline_hazard: backtests_sql.BASELINE_HAZARDS,
     backtests.survival_curves: backtests_sql.SURVIVAL_CURVES,
     backtests.concordance_index: backtests_sql.CONCORDANCE,
@@ -77,6 +80,7 @@ STATED_IN_SQL = {
     files.activity_file_columns: files_sql.ACTIVITY_FILE_COLUMNS,
     files.load_extract_folder: files_sql.LOADED_EXPORTS,
     files.merge_extracts: files_sql.MERGED_ACTIVITY,
+    files.feature_drift_report: files_sql.FEATURE_DRIFT,
     streams.stream_load_extracts: files_sql.LOADED_EXPORTS,
     streams.stream_upsert_activity: streams_sql.CURRENT_VERSIONS,
     streams.stream_weekly_activity: streams_sql.WEEKLY_ACTIVITY,

@@ -204,6 +204,26 @@ def test_models_on_the_selected_features_use_just_those(spark, study, folder):
             assert (len(scored), auc) == (line.n_rows, pytest.approx(brute_force.auc(scored.label, scored.score)))
 
 
+def test_a_study_can_be_explained_calibrated_compared_and_diagnosed(spark, study, folder):
+    output = Workspace(spark, str(folder / "monitoring"))
+    for command in ("at-risk", "explain", "calibrate", "diagnose", "ledger"):
+        main([command, study.folder, output.folder])
+    main(["drift", study.folder, str(folder / "activity"), str(folder / "lookup"), output.folder])
+
+    reasons = output.read("risk_reasons").toPandas().sort_values(["rider_key", "position"])
+    riders = reasons.groupby("rider_key").agg({"score": "max", "base_value": "max", "contribution": "sum"})
+    assert list(riders.score.items()) == rows(output.read("riders_at_risk"), "rider_key", "score")
+    np.testing.assert_allclose(riders.base_value + riders.contribution, np.log(riders.score / (1 - riders.score)))
+    ordered = reasons.sort_values(["rider_key", "contribution", "factor"], ascending=[True, False, True])
+    assert list(ordered.position) == list(range(1, 27)) * len(riders)
+
+    train = output.read("calibrated_rows").where("split = 'train'").toPandas()
+    assert train.probability.sum() == pytest.approx(train.label.sum())
+    assert rows(output.read("feature_drift"), "psi", "unseen_rows") == [(0, 0)] * 20
+    assert output.read("rider_ledger").groupBy().sum("active").first()[0] == study.read("labelled_panel").count()
+    assert output.read("proportional_hazards").dropna().count() == 9 and output.read("forecast_accuracy").count() == 119
+
+
 def test_files_can_be_audited_merged_and_shown(spark, folder, capsys):
     main(["audit", str(folder / "activity"), str(folder / "store")])
     main(["merge", str(folder / "activity"), str(folder / "store")])
