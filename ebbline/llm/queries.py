@@ -103,7 +103,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in identifiers.KINDS]
     digest = F.sha2(listed(of_kinds(*identifiers.KINDS)), 256).alias("base_sha256")
     found = find_personal_data(read_corpus_table(spark, data_dir))
-    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"))
+    more = F.size(of_kinds("secret")).cast("long").alias("n_secret"), F.size("spans").cast("long").alias("n_spans")
+    return found.select("doc_id", *counts, digest, listed(F.col("spans")).alias("spans"), *more)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import hashlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ebbline.llm import queries, vector_codes
+from ebbline.llm import queries, queries_sql, vector_codes
 from ebbline.llm.orchard import Orchard
 from ebbline.llm.vector_codes import Codebooks, CodeSettings
 from ebbline.session import local_frame
@@ -86,7 +87,7 @@ def test_a_table_without(spark, vectors):
     assert rows(Codebooks.fit(given).encode(given)) == expected
 
 
-def test_the_query_equals_brute_force(spark, small_tables, tmp_path, as_on_a_cluster):
+def test_the_query_equals_brute_force_and_its_sql(spark, small_tables, tmp_path, as_on_a_cluster):
     stored = pq.read_table(f"{small_tables}/embeddings.parquet").sort_by("vec_id")
     ids, labels = stored["vec_id"].to_pylist(), [label or None for label in stored["label"].to_pylist()]
     relabelled = stored.drop_columns("label").append_column("label", pa.array(labels))
@@ -98,3 +99,6 @@ def test_the_query_equals_brute_force(spark, small_tables, tmp_path, as_on_a_clu
         by_label[label] += error
     expected = [(n, code.hex(), error, by_label[label], digest) for n, label, (code, error) in zip(ids, labels, codes)]
     assert rows(queries.vector_codes(spark, str(tmp_path))) == expected
+    with duckdb.connect() as connection:
+        connection.register("embeddings", relabelled)
+        assert sorted(connection.sql(queries_sql.VECTOR_CODES).fetchall()) == expected
