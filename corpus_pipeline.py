@@ -41,7 +41,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that reveal them, and count the characters anew.
+    """Mask identifiers, secrets and the terms that reveal them, and count the characters anew.
 
     Every row stays, and repeated rows are masked alike. Null and empty texts are unchanged; a null one has no length.
     """
