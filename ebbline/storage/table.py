@@ -1,7 +1,9 @@
 """Parquet tables that can be replaced, appended to or upserted without ever being unreadable."""
 
+import math
 import re
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,14 +17,16 @@ from ebbline.storage.files import finished_writes, stored_bytes
 WITHDRAWN = "_withdrawn"
 # A table with keys is divided into so many buckets, by a hash of its first key. Stored tables rely on this number.
 BUCKETS = 32
-# Once the upserts take this share of the table's bytes, each further one first compacts a bucket.
+# Once the upserts take this share of the table's bytes, each further one first compacts a bucket. After
+# a large upsert it compacts as many as that one is long, but never more than the second share of them.
 PENDING_SHARE = 1 / 8
+MAX_COMPACTED_SHARE = 1 / 4
 # More upserts than this are merged with each other, which keeps reading cheap.
 MAX_UPSERTS = 32
 
 _BUCKET = "_bucket"
 _TAG = r"[\w.]+"
-_WRITE_NAME = re.compile(rf"(\d+)-(full|append|upsert|merged|bucket\d+)-({_TAG})-\w+")
+_WRITE_NAME = re.compile(rf"(\d+)-(full|append|upsert|merged|buckets\d+to\d+)-({_TAG})-\w+")
 
 
 class Write(NamedTuple):
@@ -31,6 +35,13 @@ class Write(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def buckets(self) -> range:
+        """The buckets whose whole content it holds."""
+        if named := re.fullmatch(r"buckets(\d+)to(\d+)", self.kind):
+            return range(int(named[1]), int(named[2]) + 1)
+        return range(BUCKETS if self.kind == "full" else 0)
+
 
 class _Contents(NamedTuple):
     """The writes that make up a table: the one that holds each bucket, any appends, and the changes since then."""
@@ -98,54 +109,58 @@ class Table:
     def upsert(self, changes: DataFrame, tag: str) -> None:
         """Insert, update or withdraw rows, unless the latest write has this tag.
 
-        `changes` holds at most one row per key, and no null key. Besides changes, at most one bucket is written.
+        `changes` holds at most one row per key, and no null key. The table is never rewritten as a whole.
         """
         if not self.keys:
             raise ValueError(f"upserts into {self.folder} need key columns")
         if WITHDRAWN not in changes.columns:
             changes = changes.withColumn(WITHDRAWN, F.lit(False))
-        last_tag = self.last_tag()
-        if last_tag is None:
+        history = self.history()
+        if not history:
             self.replace(changes.where(~F.col(WITHDRAWN)).drop(WITHDRAWN), tag)
-        elif last_tag != tag:
-            self._compact(last_tag)
+        elif history[-1].tag != tag:
+            # A job that was stopped after compacting does not compact again.
+            if history[-1].kind == "upsert":
+                self._compact(history[-1].tag)
             number = F.lit(self._next_number()).alias("_write", metadata={"keys": self.keys})
-            self._write(self._bucketed(changes).select("*", number), "upsert", tag)
+            numbered = self._bucketed(changes).select("*", number)
+            self._write(numbered.sortWithinPartitions(_BUCKET, *self._order), "upsert", tag)
 
     def _compact(self, tag: str) -> None:
-        """Rewrite the bucket that has waited longest, and merge the upserts, if either is due. No row changes."""
+        """Rewrite the buckets that have waited longest, and merge the upserts, if either is due. No row changes."""
         contents = self._contents()
-        bucket, base = min(enumerate(contents.bases), key=lambda entry: entry[1].number)
-        table_bytes = stored_bytes(self.spark, base.path) * (1 if base.kind == "full" else BUCKETS)
-        if sum(stored_bytes(self.spark, write.path) for write in contents.changes) > PENDING_SHARE * table_bytes:
-            self._write(self._rows(contents).where(F.col(_BUCKET) == bucket).sort(*self._order), f"bucket{bucket}", tag)
+        first, base = min(enumerate(contents.bases), key=lambda entry: entry[1].number)
+        bucket_bytes = stored_bytes(self.spark, base.path) / len(base.buckets)
+        pending = [stored_bytes(self.spark, write.path) / bucket_bytes for write in contents.changes]
+        if sum(pending) > PENDING_SHARE * BUCKETS:
+            last = min(first + math.ceil(min(pending[-1], MAX_COMPACTED_SHARE * BUCKETS)), BUCKETS) - 1
+            rows = self._rows(contents).where(F.col(_BUCKET).between(first, last))
+            self._write(rows.sort(_BUCKET, *self._order), f"buckets{first}to{last}", tag)
             contents = self._contents()
         if len(contents.changes) > MAX_UPSERTS:
             merged = self._changes(contents)[0].withMetadata("_write", {"keys": self.keys})
-            self._write(merged.sortWithinPartitions(*self._order), "merged", tag)
+            self._write(merged.sortWithinPartitions(_BUCKET, *self._order), "merged", tag)
 
     def _contents(self) -> _Contents:
         bases, appends, changes = {}, [], []
         for write in self.history():
-            if write.kind == "full":
-                bases, appends = dict.fromkeys(range(BUCKETS), write), []
-            elif write.kind == "append":
-                appends.append(write)
+            bases |= dict.fromkeys(write.buckets, write)
+            if write.kind in ("full", "append"):
+                appends = [*appends, write] if write.kind == "append" else []
             elif write.kind in ("upsert", "merged"):
                 changes = [*changes, write] if write.kind == "upsert" else [write]
-            else:
-                bases[int(write.kind.removeprefix("bucket"))] = write
         if not bases:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         pending = [write for write in changes if write > min(bases.values())]
         return _Contents([bases[bucket] for bucket in range(BUCKETS)], appends, pending)
 
     def _rows(self, contents: _Contents) -> DataFrame:
-        whole = {bucket: base for bucket, base in enumerate(contents.bases) if base.kind == "full"}
-        compacted = [base for base in contents.bases if base.kind != "full"]
-        rows = self._scan(compacted or [whole[0], *contents.appends])
-        if whole and compacted:
-            rows = rows.unionByName(self._scan([min(whole.values())]).where(F.col(_BUCKET).isin(list(whole))))
+        held = {base: [n for n in base.buckets if contents.bases[n] == base] for base in sorted(set(contents.bases))}
+        intact = [base for base, buckets in held.items() if len(buckets) == len(base.buckets)]
+        parts = [self._scan([base]).where(F.col(_BUCKET).isin(held[base])) for base in held if base not in intact]
+        if intact:
+            parts.append(self._scan([*intact, *contents.appends]))
+        rows = reduce(lambda left, right: left.unionByName(right), parts)
         if not contents.changes:
             return rows
         changes, keys = self._changes(contents)

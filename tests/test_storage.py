@@ -74,14 +74,29 @@ def test_compaction_takes_one_bucket_at_a_time_and_changes_no_row(
         assert table.last_written().count() == 25
 
     first, *later = table.history()
-    compacted = [write.kind for write in later if write.kind.startswith("bucket")]
-    assert compacted == ([] if pending_share else [f"bucket{turn % 4}" for turn in range(6)])
+    compacted = [list(write.buckets) for write in later if write.buckets]
+    assert compacted == ([] if pending_share else [[turn % 4] for turn in range(6)])
     assert ("merged" in {write.kind for write in later}) == (max_upserts == 2)
     assert max(pq.read_table(write.path).num_rows for write in later) < 80
     assert (first in table.superseded()) == (not pending_share)
     assert not any(write.path in file for write in table.superseded() for file in table.read().inputFiles())
 
 
+def test_compaction_keeps_pace_with_the_size_of_the_upserts(spark, workspace):
+    def noise(count, seed):
+        return spark.range(0, count, 1, 1).selectExpr("id as key", f"sha2(concat(id, '-{seed}'), 256) as value")
+
+    table, expected = workspace.table("t", ("key",)), {}
+    for number, count in enumerate([10_000, 10, 10, 6000, 10, 5000, 5000, 4000, 4000, 10, 10]):
+        table.upsert(noise(count, number), f"d{number}")
+        expected |= rows(noise(count, number))
+    ends = [(write.buckets[0], write.buckets[-1]) for write in table.history()[1:] if write.buckets]
+    assert ends == [(0, 7), (8, 8), (9, 16), (17, 24), (25, 31), (0, 7), (8, 8)]
+    assert rows(table.read()) == sorted(expected.items())
+    table.upsert(noise(0, 0), "splits_a_compacted_range")
+    assert table.history()[-2].buckets == range(9, 10) and rows(table.read()) == sorted(expected.items())
+
+
 def test_a_run_builds_each_table_once_and_another_run_replaces_it(spark, workspace):
     workspace.store("t", lambda: pairs(spark, (1, "first")))
     resumed = Workspace(spark, workspace.folder, workspace.run_id)
