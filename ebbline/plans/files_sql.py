@@ -163,9 +163,9 @@ bins as (
 ),
 gaps as (
     select feature,
-           abs(count(*) filter (is_old) over upwards / count(*) filter (is_old) over whole
-               - count(*) filter (not is_old) over upwards / count(*) filter (not is_old) over whole) as gap
-    from numbers window whole as (partition by feature), upwards as (partition by feature order by value)
+           abs(sum(old) over upwards / sum(old) over whole - sum(new) over upwards / sum(new) over whole) as gap
+    from (select feature, value, sum(is_old::int) as old, sum((not is_old)::int) as new from numbers group by all)
+    window whole as (partition by feature), upwards as (partition by feature order by value)
 )
 select feature, sum(old)::bigint as old_rows, sum(new)::bigint as new_rows, sum((q - p) * ln(q / p)) as psi,
        (select max(gap) from gaps where gaps.feature = bins.feature) as ks, sum(unseen)::bigint as unseen_rows

@@ -6,7 +6,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from ebbline.plans import classifiers, survival
+from ebbline.jobs.classifiers import latest_week
+from ebbline.plans import classifiers, inputs, survival
 from ebbline.schemas import NUMERIC_FEATURES, ROW_KEY
 from ebbline.storage.workspace import OUTPUT_SETTING, Workspace
 from tests import brute_force
@@ -21,7 +22,8 @@ def output(tmp_path_factory) -> Path:
 @pytest.fixture(scope="module")
 def reports(spark, data_root, output):
     with configured(spark, {OUTPUT_SETTING: str(output)}):
-        outcomes = run_queries(spark, [classifiers.classifier_report, survival.survival_report], f"{data_root}/sf0.1")
+        queries = [classifiers.classifier_report, classifiers.selected_feature_report, survival.survival_report]
+        outcomes = run_queries(spark, queries, f"{data_root}/sf0.1")
     return {query: outcome.result().to_pandas().set_index(["model", "split"]) for query, outcome in outcomes.items()}
 
 
@@ -30,10 +32,14 @@ def stored_by(spark, output: Path, query) -> Workspace:
     return Workspace(spark, str(folder))
 
 
+def best_feature_auc(stored: Workspace) -> float:
+    train = stored.read("matrices").where("split = 'train'").toArrow()
+    return 0.5 + max(abs(brute_force.auc_by_ranks(train["label"], train[name]) - 0.5) for name in NUMERIC_FEATURES)
+
+
 @pytest.fixture(scope="module")
 def best_single_feature(spark, output, reports) -> float:
-    train = stored_by(spark, output, classifiers.classifier_report).read("matrices").where("split = 'train'").toArrow()
-    return 0.5 + max(abs(brute_force.auc_by_ranks(train["label"], train[name]) - 0.5) for name in NUMERIC_FEATURES)
+    return best_feature_auc(stored_by(spark, output, classifiers.classifier_report))
 
 
 @pytest.mark.parametrize(
@@ -45,6 +51,12 @@ def test_each_classifier_beats_every_feature_and_holds_up_on_test(reports, best_
     assert report.n_rows[model, "test"] >= 3000 and report.auc[model, "test"] >= floor
 
 
+@pytest.mark.parametrize("model", ["logistic", "boosted"])
+def test_models_on_the_selected_features_lose_little(reports, model):
+    on_test = reports[classifiers.selected_feature_report].loc[model, "test"]
+    assert on_test.n_rows >= 3000 and on_test.auc >= 0.63 and on_test.auc_change >= -0.05
+
+
 @pytest.mark.parametrize("model, floor", [("cox_base", 0.61), ("cox_tuned", 0.63)])
 def test_each_penalised_cox_model_holds_up_on_test(reports, model, floor):
     report = reports[survival.survival_report]
@@ -52,9 +64,9 @@ def test_each_penalised_cox_model_holds_up_on_test(reports, model, floor):
     assert floor < report.mean_auc["cox_tuned", "test"] < 1
 
 
-def test_the_whole_search_ends_in_a_model_that_scores_every_rider_week(spark, small_tables, output):
+def test_the_whole_search_ends_in_a_model_that_scores_every_rider_week(spark, medium_tables, output):
     with configured(spark, {OUTPUT_SETTING: str(output)}):
-        scored = classifiers.searched_churn_model(spark, small_tables).toPandas()
+        scored = classifiers.searched_churn_model(spark, medium_tables).toPandas()
     stored = stored_by(spark, output, classifiers.searched_churn_model)
     candidates = rows(stored.read("candidates"), "mean_auc", "candidate")
     assert len(candidates) == 47 and set(scored.candidate) == {candidates[-1][1]}
@@ -69,11 +81,24 @@ def test_the_whole_search_ends_in_a_model_that_scores_every_rider_week(spark, sm
     assert gains.auc_gain["searched"] == pytest.approx(brute_force.auc(test.label, test.score) - gains.auc["logistic"])
     assert not stored.read("riders_at_risk").isEmpty()
 
+    train = scored[scored.split == "train"]
+    assert len(train) >= 5000 and 0.66 <= candidates[-1][0] <= 0.78
+    assert brute_force.auc_by_ranks(train.label, train.score) >= best_feature_auc(stored) + 0.05
+
 
 @pytest.fixture(scope="module")
 def unseen_rows(spark, medium_tables):
-    outcomes = run_queries(spark, [classifiers.score_new_extracts, classifiers.walk_forward_backtest], medium_tables)
-    return {query: outcome.result().to_pandas() for query, outcome in outcomes.items()}
+    queries = [classifiers.score_new_extracts, classifiers.walk_forward_backtest, classifiers.at_risk_reasons]
+    return {query: found.result().to_pandas() for query, found in run_queries(spark, queries, medium_tables).items()}
+
+
+def test_reasons_add_up_to_each_score_and_slow_deliveries_raise_it(spark, medium_tables, unseen_rows):
+    reasons = unseen_rows[classifiers.at_risk_reasons]
+    riders = reasons.groupby("rider_key").agg({"score": "max", "base_value": "max", "contribution": "sum"})
+    np.testing.assert_allclose(riders.base_value + riders.contribution, np.log(riders.score / (1 - riders.score)))
+    latest = latest_week(inputs.history(spark, medium_tables)).toPandas()
+    slowness = reasons[reasons.factor == "rider_delivery_time"].merge(latest, on="rider_key")
+    assert len(reasons) == 26 * len(latest) and slowness.contribution.corr(slowness.rider_delivery_time) > 0
 
 
 def test_the_saved_model_holds_up_on_new_exports(unseen_rows):
