@@ -33,7 +33,7 @@ class Evidence:
     min_support: int = 3
     # The share of the entity's texts that have it. Rare words lie in the texts of a common entity by chance.
     min_coverage: float = 0.25
-    # The bits that it tells about the entity beyond what the text's circle, such as its language, already does.
+    # The bits that it tells about the entity beyond what any circle of the text, such as its language, already does.
     min_bits: float = 1.0
 
     def __post_init__(self):
@@ -46,14 +46,14 @@ def disclosures(
 ) -> DataFrame:
     """Each `term` that discloses at least `least_share` of some entity, with its highest `disclosure`.
 
-    - `texts` has those with a mention: a unique `row`, its `family` and `circle`, its distinct `terms`, and as
+    - `texts` has those with a mention: a unique `row`, its `family` and `circles`, its distinct `terms`, and as
       `mentions` each `entity` with the terms `near` it.
     - `frequencies` has the number of texts `holding` each `term` that several hold.
-    - `circles` has the `count` of all texts in each `circle`.
+    - `circles` has the `count` of all texts in each `circle`, and its `place` in those lists. One holds them all.
     """
     parts = F.least(F.ceil(F.size("mentions") / ENTITIES_PER_PART), F.lit(shuffle_tasks(texts.sparkSession)))
     texts = texts.withColumn("parts", parts)
-    mentions = texts.select("row", "family", "circle", "parts", F.inline("mentions"))
+    mentions = texts.select("row", "family", "circles", "parts", F.inline("mentions"))
     kin_of = materialize(mentions.groupBy("entity").agg(F.bit_xor(F.xxhash64("row")).alias("kin")))
     mentions = materialize(mentions.join(kin_of, "entity").drop("entity"))
     named = materialize(mentions.drop("near").distinct())
@@ -78,13 +78,16 @@ def _kins(named: DataFrame, circles: DataFrame, least_share: float, evidence: Ev
     Each has the texts `naming` it, the unrelated ones `mentioning` it, its `prior` chance, the chance that is `needed`
     given a term, and the `fewest` and `most` texts that such a term can be in.
     """
-    per_circle = join_lookup(named.groupBy("kin", "circle").agg(F.count("*").alias("own")), circles, ["circle"])
-    usual = per_circle.groupBy("kin").agg(F.expr("sum(own / (count + 1) * own) / sum(own) as usual"))
+    placed = named.select("kin", F.posexplode("circles").alias("place", "circle"))
+    own = placed.groupBy(*placed.columns).agg(F.count("*").alias("own"))
+    per_circle = join_lookup(own, circles, ["place", "circle"])
+    rates = per_circle.groupBy("kin", "place").agg(F.expr("sum(own / (count + 1) * own) / sum(own) as rate"))
+    usual = rates.groupBy("kin").agg(F.max("rate").alias("usual"))
     needed = F.greatest(F.pow("prior", 1 - least_share), F.col("usual") * 2**evidence.min_bits)
     sizes = named.groupBy("kin").agg(F.count_distinct("family").alias("mentioning"), F.count("*").alias("naming"))
     return (
         sizes.join(usual, "kin")
-        .withColumn("prior", F.col("mentioning") / circles.select(F.sum("count") + 1).scalar())
+        .withColumn("prior", F.col("mentioning") / circles.select(F.max("count") + 1).scalar())
         .withColumn("needed", needed * (1 - _SLACK))
         .where("needed <= 1")
         .withColumn("fewest", F.greatest(F.col("mentioning") * evidence.min_coverage, F.lit(evidence.min_support)))

@@ -42,8 +42,8 @@ class Policy:
     generalise_at: float = 0.95
     remove_at: float = 0.99
     evidence: Evidence = Evidence()
-    # Texts that agree in these columns, as far as the documents have them, form a circle. Null is a value.
-    circle: tuple[str, ...] = ("lang",)
+    # Texts that agree in one of these columns, if the documents have it, form a circle. So do all texts together.
+    circles: tuple[str, ...] = ("lang", "source")
 
     def mentions(self, text: str) -> list[Span]:
         """Where the text names a protected entity."""
@@ -79,17 +79,17 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each `term` that reaches `generalise_at` for some entity, with its highest `disclosure`.
 
     A term co-occurs with an entity wherever one text holds both. Copies and near copies of a text are no further
-    evidence: as mentions of an entity they count once. An entity in most texts of its language, such as the address
-    in a footer, is disclosed by no term.
+    evidence: as mentions of an entity they count once. An entity in most texts of its language or source, such as the
+    address in a footer, is disclosed by no term.
     """
-    circle = hash_of(*[name for name in policy.circle if name in docs.columns]).alias("circle")
+    own = F.array(hash_of(), *[hash_of(name) for name in policy.circles if name in docs.columns]).alias("circles")
     describe = partial(_describe_mentions, policy, to_arrow_type(DataType.fromDDL(_MENTIONING)))
-    described = map_texts(docs.select("text", circle), ["circle"], describe, f"described {_MENTIONING}")
-    mentioning = described.select("circle", F.inline("described"))
+    described = map_texts(docs.select("text", own), ["circles"], describe, f"described {_MENTIONING}")
+    mentioning = described.select("circles", F.inline("described"))
     texts = materialize(mentioning.withColumn("row", F.monotonically_increasing_id()))
     counts = docs.select(whole_text().alias("text")).mapInArrow(_count_terms, "term long, texts long")
     frequencies = materialize(counts.groupBy("term").agg(F.sum("texts").alias("holding")).where("holding > 1"))
-    circles = materialize(docs.groupBy(circle).count())
+    circles = materialize(docs.select(F.posexplode(own).alias("place", "circle")).groupBy("place", "circle").count())
     return disclosures(texts, frequencies, circles, policy.generalise_at, policy.evidence)
 
 

@@ -171,15 +171,17 @@ def product_codes(vectors: list[list[float]], parts: int = 8, entries: int = 16,
 def revealing_terms(texts: list[tuple]) -> dict[str, float]:
     """Each term's highest disclosure from 0.95 on, from pairing every entity of a text with every term of it.
 
-    A text is (language, family, terms, entities), where `entities` has the terms near each.
+    A text is (circles, family, terms, entities), where `entities` has the terms near each.
     """
-    holding, sizes = Counter(term for *_, terms, _ in texts for term in terms), Counter(text[0] for text in texts)
+    holding = Counter(term for *_, terms, _ in texts for term in terms)
+    sizes = list(map(Counter, zip(*(text[0] for text in texts))))
     naming, found = defaultdict(list), defaultdict(float)
     for text in texts:
         for entity in text[3]:
             naming[entity].append(text)
     for entity, own in naming.items():
-        usual = sum(count**2 / (sizes[lang] + 1) for lang, count in Counter(text[0] for text in own).items()) / len(own)
+        counts = zip(map(Counter, zip(*(text[0] for text in own))), sizes, strict=True)
+        usual = max(sum(n**2 / (size[circle] + 1) for circle, n in named.items()) for named, size in counts) / len(own)
         mentioning = len({family for _, family, *_ in own})
         for term in {term for *_, terms, _ in own for term in terms}:
             beside = [text for text in own if term in text[2]]
