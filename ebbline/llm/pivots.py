@@ -33,7 +33,8 @@ class PivotSettings:
     threshold: float = 0.95
     # The share of the pairs right at the threshold that is to be found. Closer pairs are found more surely.
     recall: float = 0.998
-    # Where the most lists per vector cannot even reach this share, the lists are made fewer and longer.
+    # A vector enters more lists than this only to reach `min_recall`. If that takes too many, lists grow instead.
+    usual_lists: int = 40
     min_recall: float = 0.95
     # The centre and the tuning come from about this many distinct vectors. All vectors are indexed.
     sample_size: int = 2000
@@ -70,7 +71,8 @@ class PivotSettings:
         (near, lists), (other_near, other_lists) = map(replace(trial, centre=np.empty(0)).describe, pairs)
         place, shared = np.arange(1, lists.shape[1] + 1, dtype=np.int16), lists[:, :, None] == other_lists[:, None, :]
         depth = np.where(shared, np.maximum.outer(place, place), place[-1])
-        enough_lists = max(math.ceil(np.quantile(depth.min(axis=(1, 2)), self.recall)), self.nearest)
+        wanted, needed = np.quantile(depth.min(axis=(1, 2)), [self.recall, self.min_recall])
+        enough_lists = math.ceil(max(min(wanted, self.usual_lists), needed, self.nearest))
         fewest_shared = (near[:, :, None] == other_near[:, None, :]).sum(axis=(1, 2)).min()
         tuned = replace(trial, lists_per_vector=enough_lists, min_shared=int(fewest_shared) - 1)
         return tuned, shared.any(axis=(1, 2)).mean()
