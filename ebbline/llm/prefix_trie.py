@@ -68,7 +68,8 @@ def number_turns(conversations: DataFrame) -> DataFrame:
         tie_break = F.expr("if(tied, struct(role, text), null) as tie_break")
         turns = join_lookup(rows, materialize(tied), place, "left").select(*place, *content, tie_break)
         order.append("tie_break")
-    numbered = with_position(turns, ["conv_id"], order)
+    # Rows that still tie are equal. Their partition spreads them over tasks, however many they are.
+    numbered = with_position(turns.withColumn("origin", F.spark_partition_id()), ["conv_id"], [*order, "origin"])
     return numbered.selectExpr("conv_id", "position as depth", "group_size as length", "symbol", "words")
 
 

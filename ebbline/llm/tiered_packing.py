@@ -71,7 +71,8 @@ def pack_in_tiers(docs: DataFrame, tokenizer: Tokenizer, end_id: int, tiers: Tie
             yield pa.record_batch(columns, names=_LOOSE_COLUMNS)
 
     def repack(loose: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_sequences(*_laid_out(loose.to_batches(), tiers)))
+        in_order = loose.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+        return pa.Table.from_batches(_sequences(*_laid_out(in_order.to_batches(), tiers)))
 
     numbers = ", ".join(f"{name}: long" for name in _PIECE_FIELDS[1:])
     piece = f"struct<doc_id: {docs.schema['doc_id'].dataType.simpleString()}, {numbers}>"
@@ -87,9 +88,8 @@ def pack_in_tiers(docs: DataFrame, tokenizer: Tokenizer, end_id: int, tiers: Tie
         if unfinished <= 1:
             return union_by_name(*finished, sequences)
         finished.append(sequences.where(~is_open))
-        pool = F.pmod(F.xxhash64("sequence_id"), F.lit(math.ceil(loose_tokens / tiers.pool_tokens))).alias("pool")
-        loose = pieces_of(sequences.where(is_open)).select(*_LOOSE_COLUMNS, pool)
-        packed = loose.groupBy("pool").applyInArrow(repack, ddl)
+        pool = F.pmod(F.xxhash64("sequence_id"), F.lit(math.ceil(loose_tokens / tiers.pool_tokens)))
+        packed = pieces_of(sequences.where(is_open)).withColumn("pool", pool).groupBy("pool").applyInArrow(repack, ddl)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

@@ -69,6 +69,11 @@ def test_two_huge_conversations_that_part_near_their_end(spark):
     assert rows(nodes, "conv_id", "depth", "n_convs", "n_leaves", "saved_tokens") == shared + apart
 
 
+def test_one_row_repeated_across_partitions_is_a_chain_of_turns(spark, as_on_a_cluster):
+    table = spark.range(0, 900, 1, 6).selectExpr("7L as conv_id", "0L as turn", "'user' as role", "'again' as text")
+    assert report(table) == brute_force.trie_nodes({7: [("user", "again")] * 900})
+
+
 def test_many_copies_end_at_one_node(spark, monkeypatch):
     monkeypatch.setattr(prefix_trie, "_ID_RUN_BITS", 4)
     turns = [(conv_id, 0, "user", "hello" if conv_id % 3 else f"hello {conv_id % 7}") for conv_id in range(-300, 1200)]

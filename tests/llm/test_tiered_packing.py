@@ -73,6 +73,11 @@ def test_what_tasks_and_pools_leave_over_is_packed_again(spark, as_on_a_cluster)
     assert_every_id_is_placed_once(sequences, texts)
 
 
+def test_the_same_partitions_give_the_same_sequences(spark):
+    docs = documents(spark, [(n, prose(n, 5 * n)) for n in range(100)])
+    assert rows(pieces_of(packed(docs))) == rows(pieces_of(packed(docs)))
+
+
 def test_only_unfinished_windows_are_shuffled(spark):
     with executed_plans(spark) as plans:
         packed(documents(spark, [(n, prose(n)) for n in range(200)]))
