@@ -14,7 +14,7 @@ a group of any size sends on a bounded number of rows.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,19 +35,15 @@ MEAN_PRIOR, COVARIANCE_PRIOR = 2, 100
 class RobustCovariance:
     """Estimates over the columns named in `noise`, which gives the standard deviation with which each is measured.
 
-    An estimate is a row with `mean_i` and the upper triangle `cell_i_j` of the covariance, without that noise.
+    An estimate is a row with the arrays `mean` and `scatter`: the covariance without that noise, row by row.
     """
 
     def __init__(self, noise: Mapping[str, float]):
-        self.names, self.noise = list(noise), list(noise.values())
-        self.axes = range(len(noise))
+        self.names, self.noise, self.size = list(noise), list(noise.values()), len(noise)
+        self.axes = range(self.size)
         self.pairs = list(combinations_with_replacement(self.axes, 2))
-        self.columns = [*(f"mean_{i}" for i in self.axes), *(_cell(i, j) for i, j in self.pairs)]
-        self.moments = {
-            "points": "1D",
-            **{f"sum_{i}": self.names[i] for i in self.axes},
-            **{f"sum_{i}_{j}": f"{self.names[i]} * {self.names[j]}" for i, j in self.pairs},
-        }
+        # What is added up as the array `sums`.
+        self.moments = ["1D", *self.names, *(f"{self.names[i]} * {self.names[j]}" for i, j in self.pairs)]
 
     def fit(self, points: DataFrame, *groups: str) -> DataFrame:
         """One estimate per value of the last of the columns `groups`, each of which subdivides the one before.
@@ -56,121 +52,118 @@ class RobustCovariance:
         """
         ids = F.array(*[F.xxhash64(F.lit(level), group) for level, group in enumerate(groups)])
         members = points.select(F.explode(ids).alias("circle"), *self.names)
-        narrowest = materialize(points.select(*groups).distinct())
-        levels = narrowest.select("*", F.posexplode(ids).alias("level", "circle"))
-        family = levels.select("level", "circle", F.get(ids, F.col("level") - 1).alias("parent")).distinct()
+        levels = points.select(*groups).distinct().select("*", F.posexplode(ids).alias("level", "circle"))
+        name = F.when(F.col("level") == len(groups) - 1, F.col(groups[-1])).alias("name")
+        parent = F.get(ids, F.col("level") - 1).alias("parent")
+        family = materialize(levels.select("level", "circle", name, parent).distinct())
 
         halves = self._shrunk(self._best_halves(members), family, len(groups), 0.5)
-        placed = join_lookup(members, materialize(self._inverted(union_by_name(*halves))), ["circle"])
-        plausible = placed.where(self._squared_distance() <= chi_square_quantile(REWEIGHTING_COVERAGE, len(self.axes)))
-        summed = materialize(plausible.groupBy("circle").agg(*self._sums()))
+        placed = join_lookup(members, materialize(self._inverted(union_by_name(*halves).drop("name"))), ["circle"])
+        plausible = placed.where(self._squared_distance() <= chi_square_quantile(REWEIGHTING_COVERAGE, self.size))
+        summed = plausible.groupBy("circle").agg(_sums(self.moments))
         *_, estimates = self._shrunk(summed, family, len(groups), REWEIGHTING_COVERAGE)
-        named = narrowest.withColumn("circle", ids[len(groups) - 1]).join(estimates, "circle")
-        return materialize(named.select(groups[-1], *self.columns))
+        return materialize(estimates.select(F.col("name").alias(groups[-1]), "mean", "scatter"))
 
     def with_squared_distance(self, placed: DataFrame, own_variances: Sequence[str] = ()) -> DataFrame:
         """Add the `squared_distance`, by Mahalanobis, of each point from the estimate in the same row.
 
         Where a point's `own_variances` of measurement, in SQL, exceed those of the usual noise, they replace them.
         """
-        keep = [name for name in placed.columns if name not in self.columns]
+        keep = [name for name in placed.columns if name not in ("mean", "scatter")]
         # The offset borders the covariance. Eliminating every axis leaves minus the distance in the corner.
-        border, own = len(self.axes), own_variances or [0] * len(self.axes)
-        cells = {(i, j): _cell(i, j) for i, j in self.pairs} | {(border, border): "0D"}
-        cells |= {(i, i): f"{_cell(i, i)} + greatest({self.noise[i] ** 2}D, {own[i]})" for i in self.axes}
-        cells |= {(i, border): f"{self.names[i]} - mean_{i}" for i in self.axes}
-        for axis in self.axes:
-            placed = placed.selectExpr(*keep, *(f"{value} as {_cell(*pair)}" for pair, value in cells.items()))
-            cells = {(i, j): _eliminated(i, j, axis) for i, j in cells if i > axis}
+        border, own = self.size, own_variances or [0] * self.size
+        cells = {(i, j): f"scatter[{i * self.size + j}]" for i, j in self.pairs} | {(border, border): "0D"}
+        cells |= {(i, i): f"{cells[i, i]} + greatest({self.noise[i] ** 2}D, {own[i]})" for i in self.axes}
+        cells |= {(i, border): f"{self.names[i]} - mean[{i}]" for i in self.axes}
+        for k in self.axes:
+            placed = placed.selectExpr(*keep, *(f"{value} as cell_{i}_{j}" for (i, j), value in cells.items()))
+            cells = {(i, j): f"cell_{i}_{j} - cell_{k}_{i} * cell_{k}_{j} / cell_{k}_{k}" for i, j in cells if i > k}
         return placed.selectExpr(*keep, f"-({cells[border, border]}) as squared_distance")
 
     def _best_halves(self, members: DataFrame) -> DataFrame:
-        """Per circle, the moments of the half with the smallest determinant."""
+        """Per circle, the sums of the half with the smallest determinant."""
         moving, found = materialize(self._starts(members)), []
         size = size_in_memory(moving)
         while not (found and moving.isEmpty()):
             found.append(materialize(self._concentrate(join_lookup(members, moving, ["circle"], lookup_bytes=size))))
             moving = found[-1].where(F.col("log_det") < F.col("before") - TOLERANCE).select(*moving.columns)
-        best = F.min(F.struct("log_det", *self.moments)).alias("best")
-        return materialize(union_by_name(*found).groupBy("circle").agg(best).select("circle", "best.*"))
+        return union_by_name(*found).groupBy("circle").agg(F.expr("min(struct(log_det, sums)).sums as sums"))
 
     def _starts(self, members: DataFrame) -> DataFrame:
         # Rounding to a tenth of the noise bounds the distinct values that a median has to hold.
-        steps = [noise / 10 for noise in self.noise]
-        medians = [f"median(rint({self.names[i]} / {steps[i]}D)) * {steps[i]}D as median_{i}" for i in self.axes]
-        both = self._inverted(self._estimate(members.groupBy("circle").agg(*self._sums(), *map(F.expr, medians))))
-        ball = {f"mean_{i}": f"median_{i}" for i in self.axes}
-        ball |= {f"inverse_{i}_{j}": f"{(i == j) / self.noise[i] ** 2}D" for i, j in self.pairs}
-        chosen = [f"if(start = 'ball', {value}, {name}) as {name}" for name, value in ball.items()]
-        starts = both.selectExpr("*", "explode(array('classical', 'ball')) as start")
-        return starts.selectExpr("circle", "start", *chosen, "double('inf') as log_det")
+        steps = {name: f"{noise / 10}D" for name, noise in zip(self.names, self.noise, strict=True)}
+        medians = _array(f"median(rint({name} / {step})) * {step}" for name, step in steps.items())
+        summed = members.groupBy("circle").agg(_sums(self.moments), F.expr(medians).alias("medians"))
+        ball = _array(f"{(i == j) / self.noise[i] ** 2}D" for i in self.axes for j in self.axes)
+        starts = f"inline(arrays_zip(array(0, 1), array(mean, medians), array(inverse, {ball})))"
+        classical = self._inverted(self._estimate(summed))
+        return classical.selectExpr("circle", f"{starts} as (start, mean, inverse)", "double('inf') as log_det")
 
     def _concentrate(self, placed: DataFrame) -> DataFrame:
-        """The moments and the inverted estimate of the half of each circle that lies nearest to its present one."""
+        """The sums and the inverted estimate of the half of each circle that lies nearest to its present one."""
         shell = F.floor(F.log(self._squared_distance() + 1e-3) * SHELLS_PER_LOG).alias("shell")
-        shells = placed.groupBy("circle", "start", shell).agg(*self._sums(), F.max("log_det").alias("before"))
-        run = Window.partitionBy("circle", "start")
-        half = F.ceil(F.sum("points").over(run) / 2)
-        nearer = F.sum("points").over(run.orderBy("shell")) - F.col("points")
-        inside = shells.withColumn("share", F.least((half - nearer) / F.col("points"), F.lit(1.0))).where("share > 0")
-        sums = [F.expr(f"sum(share * {name}) as {name}") for name in self.moments]
-        summed = inside.groupBy("circle", "start").agg(*sums, F.max("before").alias("before"))
+        shells = placed.groupBy("circle", "start", shell).agg(_sums(self.moments), F.max("log_det").alias("before"))
+        run, points = Window.partitionBy("circle", "start"), F.col("sums")[0]
+        half = F.ceil(F.sum(points).over(run) / 2)
+        nearer = F.sum(points).over(run.orderBy("shell")) - points
+        inside = shells.withColumn("share", F.least((half - nearer) / points, F.lit(1.0))).where("share > 0")
+        sums = _sums(f"share * sums[{place}]" for place in range(len(self.moments)))
+        summed = inside.groupBy("circle", "start").agg(sums, F.max("before").alias("before"))
         return self._inverted(self._estimate(summed))
 
     def _shrunk(self, summed: DataFrame, family: DataFrame, levels: int, coverage: float) -> list[DataFrame]:
-        """Level by level, the estimates from the moments of the innermost `coverage` of each circle's points."""
-        degrees = len(self.axes)
+        """Level by level, the estimates from the sums over the innermost `coverage` of each circle's points."""
         # By this much a normal distribution's covariance exceeds that of its innermost points.
-        scale = coverage / chi_square_probability(chi_square_quantile(coverage, degrees), degrees + 2)
-        own = family.join(self._estimate(summed, scale), "circle", "left").fillna(0)
-        weight, offset = f"(points / (points + {MEAN_PRIOR}))", [f"(mean_{i} - wider_mean_{i})" for i in self.axes]
-        drawn = [f"wider_mean_{i} + {weight} * {offset[i]} as mean_{i}" for i in self.axes]
-        for i, j in self.pairs:
-            pooled = f"points * {_cell(i, j)} + {COVARIANCE_PRIOR} * wider_{_cell(i, j)}"
-            apart = f"{MEAN_PRIOR} * {weight} * {offset[i]} * {offset[j]}"
-            drawn.append(f"({pooled} + {apart}) / (points + {COVARIANCE_PRIOR}) as {_cell(i, j)}")
-        estimates = [own.where("level = 0").select("circle", *self.columns)]
+        scale = coverage / chi_square_probability(chi_square_quantile(coverage, self.size), self.size + 2)
+        sums = F.coalesce("sums", F.array_repeat(F.lit(0.0), len(self.moments)))
+        own = materialize(self._estimate(family.join(summed, "circle", "left").withColumn("sums", sums), scale))
+
+        weight, offset = f"sums[0] / (sums[0] + {MEAN_PRIOR})", "(mean[{0}] - wider_mean[{0}])".format
+        apart = f"{MEAN_PRIOR} * {weight} * {offset(f'k div {self.size}')} * {offset(f'k % {self.size}')}"
+        pooled = f"(sums[0] * own + {COVARIANCE_PRIOR} * wider_scatter[k] + {apart}) / (sums[0] + {COVARIANCE_PRIOR})"
+        mean = f"transform(wider_mean, (wider, k) -> wider + {weight} * {offset('k')}) as mean"
+        scatter = f"transform(scatter, (own, k) -> {pooled}) as scatter"
+        estimates = [own.where("level = 0").select("circle", "name", "mean", "scatter")]
         for level in range(1, levels):
-            wider = estimates[-1].toDF("parent", *(f"wider_{name}" for name in self.columns))
-            estimates.append(own.where(F.col("level") == level).join(wider, "parent").selectExpr("circle", *drawn))
+            wider = estimates[-1].drop("name").toDF("parent", "wider_mean", "wider_scatter")
+            drawn = own.where(F.col("level") == level).join(wider, "parent")
+            estimates.append(drawn.selectExpr("circle", "name", mean, scatter))
         return estimates
 
-    def _sums(self) -> list[Column]:
-        return [F.expr(f"sum({value}) as {name}") for name, value in self.moments.items()]
-
     def _estimate(self, summed: DataFrame, scale: float = 1.0) -> DataFrame:
-        centred = {_cell(i, j): f"sum_{i}_{j} - sum_{i} * sum_{j} / points" for i, j in self.pairs}
-        cells = [f"{scale}D * ({value}) / points as {name}" for name, value in centred.items()]
-        return summed.selectExpr("*", *(f"sum_{i} / points as mean_{i}" for i in self.axes), *cells)
+        places = [1 + self.size + self.pairs.index((min(i, j), max(i, j))) for i in self.axes for j in self.axes]
+        centred = f"sums[place] / greatest(sums[0], 1) - mean[k div {self.size}] * mean[k % {self.size}]"
+        mean = f"transform(slice(sums, 2, {self.size}), total -> total / greatest(sums[0], 1)) as mean"
+        scatter = f"transform({_array(places)}, (place, k) -> {scale}D * ({centred})) as scatter"
+        return summed.selectExpr("*", mean).selectExpr("*", scatter)
 
     def _inverted(self, estimates: DataFrame) -> DataFrame:
-        """Replace the cells by `inverse_i_j` and `log_det`, noise included, by sweeping every axis."""
-
-        def swept(i: int, j: int, axis: int) -> str:
-            if axis in (i, j):
-                return f"{-1 if i == j else _cell(i, j)} / {_cell(axis, axis)}"
-            return _eliminated(i, j, axis)
-
-        keep = [name for name in estimates.columns if not name.startswith("cell_")]
-        cells = [f"{_cell(i, j)} + {(i == j) * self.noise[i] ** 2}D as {_cell(i, j)}" for i, j in self.pairs]
-        matrix = estimates.selectExpr(*keep, *cells, "0D as log_det")
-        for axis in self.axes:
-            cells = [f"{swept(i, j, axis)} as {_cell(i, j)}" for i, j in self.pairs]
-            matrix = matrix.selectExpr(*keep, *cells, f"log_det + ln({_cell(axis, axis)}) as log_det")
-        return matrix.selectExpr(*keep, *(f"-{_cell(i, j)} as inverse_{i}_{j}" for i, j in self.pairs), "log_det")
+        """Replace the scatter by its `inverse` and `log_det`, noise included, by sweeping every axis."""
+        size, row, column = self.size, f"(k div {self.size})", f"(k % {self.size})"
+        pivot = f"state.cells[axis * {size + 1}]"
+        swept = f"""
+            case when {row} = axis and {column} = axis then -1 / {pivot}
+                 when {row} = axis or {column} = axis then cell / {pivot}
+                 else cell - state.cells[{row} * {size} + axis] * state.cells[axis * {size} + {column}] / {pivot} end"""
+        noise = _array(f"{(i == j) * self.noise[i] ** 2}D" for i in self.axes for j in self.axes)
+        start = f"struct(zip_with(scatter, {noise}, (cell, added) -> cell + added) as cells, 0D as log_det)"
+        step = f"struct(transform(state.cells, (cell, k) -> {swept}), state.log_det + ln({pivot}))"
+        done = estimates.selectExpr("*", f"aggregate({_array(self.axes)}, {start}, (state, axis) -> {step}) as swept")
+        inverse = F.transform("swept.cells", lambda cell: -cell)
+        return done.withColumns({"inverse": inverse, "log_det": F.col("swept.log_det")}).drop("scatter", "swept")
 
     def _squared_distance(self) -> Column:
-        offset = [f"({name} - mean_{i})" for i, name in enumerate(self.names)]
-        terms = (f"{1 + (i != j)} * inverse_{i}_{j} * {offset[i]} * {offset[j]}" for i, j in self.pairs)
+        offset = [f"({name} - mean[{i}])" for i, name in enumerate(self.names)]
+        terms = (f"{1 + (i != j)} * inverse[{i * self.size + j}] * {offset[i]} * {offset[j]}" for i, j in self.pairs)
         return F.expr(" + ".join(terms))
 
 
-def _cell(i: int, j: int) -> str:
-    return f"cell_{min(i, j)}_{max(i, j)}"
+def _array(elements: Iterable) -> str:
+    return f"array({', '.join(map(str, elements))})"
 
 
-def _eliminated(i: int, j: int, axis: int) -> str:
-    return f"{_cell(i, j)} - {_cell(i, axis)} * {_cell(axis, j)} / {_cell(axis, axis)}"
+def _sums(values: Iterable[str]) -> Column:
+    return F.expr(_array(f"sum({value})" for value in values)).alias("sums")
 
 
 def chi_square_probability(value: float, degrees: int) -> float:

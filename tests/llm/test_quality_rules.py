@@ -55,8 +55,8 @@ def test_estimates_ignore_a_cluster_of_outliers_that_masks_the_classical_ones(sp
     table = local_frame(spark, points, "band int, x double, y double, z double")
     estimates = estimator.fit(table, "band")
     for row in estimates.collect():
-        covariance = [[row[f"cell_{min(i, j)}_{max(i, j)}"] for j in range(3)] for i in range(3)]
-        assert [row[f"mean_{i}"] for i in range(3)] == pytest.approx(clean[row.band].mean(axis=0), abs=0.03)
+        covariance = np.reshape(row.scatter, (3, 3))
+        assert row.mean == pytest.approx(clean[row.band].mean(axis=0), abs=0.03)
         np.testing.assert_allclose(covariance, np.cov(clean[row.band].T), rtol=0.1, atol=0.03)
     assert estimator.with_squared_distance(table.join(estimates, "band")).where("squared_distance > 30").count() == 2400
 
