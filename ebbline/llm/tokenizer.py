@@ -104,7 +104,7 @@ class Encoder:
         """The unsigned 32-bit ids of each text."""
         chunks, distinct = self._split(texts)
         places = self._learn(distinct)
-        return chunks.expand(Ragged.from_arrow(self._ids.take(places)))
+        return chunks.expand(self._ids.take(places))
 
     def _split(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
         """Each text's chunks as positions in a list of the distinct chunks, and that list."""
@@ -112,7 +112,7 @@ class Encoder:
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data, bounds = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-        allowed = self._cuts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        allowed = self._cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         # The last byte of one text and the first of the next are no pair.
@@ -126,20 +126,32 @@ class Encoder:
 
     def _learn(self, chunks: pa.Array) -> np.ndarray:
         """The places of distinct chunks in the memo, to which the unknown ones are added."""
-        if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
+        if self._chunks.nbytes + self._ids.values.nbytes + self._ids.offsets.nbytes > MEMO_BYTES:
             self._forget()
         matches = pc.index_in(self._chunks, chunks)
         places = np.full(len(chunks), -1)
         places[matches.drop_null().to_numpy()] = np.flatnonzero(matches.is_valid())
         unknown = chunks.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(unknown))
-        calls = (unknown[start : start + _CHUNKS_PER_CALL] for start in range(0, len(unknown), _CHUNKS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *(self._library(asked.to_pylist()) for asked in calls)])
-        self._chunks = pa.concat_arrays([self._chunks, unknown])
+        if len(unknown):
+            calls = (unknown[start : start + _CHUNKS_PER_CALL] for start in range(0, len(unknown), _CHUNKS_PER_CALL))
+            learnt = Ragged.from_arrow(pa.concat_arrays([self._library(asked.to_pylist()) for asked in calls]))
+            # The memo grows in place. A copy for each slice of texts would double a worker's memory.
+            _extend(self._ids.offsets, learnt.offsets[1:] + len(self._ids.values))
+            _extend(self._ids.values, learnt.values)
+            self._chunks = pa.chunked_array([*self._chunks.chunks, unknown])
         return places
 
     def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._chunks = pa.chunked_array([], pa.string())
+        self._ids = Ragged(np.zeros(0, np.uint32), np.zeros(1, np.int32))
+
+
+def _extend(array: np.ndarray, added: np.ndarray) -> None:
+    """Append to an array of which there is no view."""
+    size = len(array)
+    array.resize(size + len(added), refcheck=False)
+    array[size:] = added
 
 
 def _load_library(tokenizer: Tokenizer) -> Callable[[list[str]], pa.ListArray]:

@@ -44,6 +44,8 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = (np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES
         for start, end in pairwise(np.flatnonzero(np.diff(number, prepend=-1, append=-1))):
             yield batch.slice(start, end - start)
+            # Arrow would keep what it has freed, and NumPy cannot use that.
+            pa.default_memory_pool().release_unused()
 
 
 def map_texts(docs: DataFrame, keep: Sequence[str], describe: Callable[[pa.Array], Sequence], ddl: str) -> DataFrame:
