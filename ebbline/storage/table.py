@@ -23,6 +23,8 @@ PENDING_SHARE = 1 / 8
 MAX_COMPACTED_SHARE = 1 / 4
 # More upserts than this are merged with each other, which keeps reading cheap.
 MAX_UPSERTS = 32
+# Parquet skips whole pages only, so a table with keys has short ones.
+PAGE_ROWS = 1024
 
 _BUCKET = "_bucket"
 _TAG = r"[\w.]+"
@@ -199,6 +201,8 @@ class Table:
             raise ValueError(f"a tag holds only letters, digits, underscores and dots: {tag!r}")
         path = f"{self.folder}/{self._next_number():06d}-{kind}-{tag}-{uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.keys:
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self._schemas[path] = rows.schema
         return path

@@ -223,7 +223,7 @@ def test_random_deliveries_always_leave_the_events_of_all_rows(spark, workspace,
         assert_same_table(store.table.read(), run_sql(streams_sql.CHURN_EVENTS, everything))
 
 
-def test_a_weekly_delivery_reads_no_more_after_a_long_history(spark, workspace):
+def test_a_weekly_delivery_reads_no_more_after_a_long_history(spark, workspace, monkeypatch):
     def weeks_of(first_year: int, condition: str):
         """Every tenth of 1,500 riders stops after week 36 of 2019."""
         periods = f"int({first_year} + id div 1500 div 50) as year", "int(id div 1500 % 50 + 1) as week"
@@ -241,6 +241,7 @@ def test_a_weekly_delivery_reads_no_more_after_a_long_history(spark, workspace):
         assert rows(changes) == [(36, "relabelled", 150), (40, "inserted", 1350)]
         return sum(counts)
 
-    # Pages this short are to these tables what the usual ones are to tables with a thousand times the riders.
-    with configured(spark, {"parquet.page.row.count.limit": "20", "parquet.page.size.row.check.min": "20"}):
+    # Pages this short are to these tables what the usual ones are to tables with fifty times the riders.
+    monkeypatch.setattr("ebbline.storage.table.PAGE_ROWS", 20)
+    with configured(spark, {"parquet.page.size.row.check.min": "20"}):
         assert rows_read_since(2016) < 1.05 * rows_read_since(2019)
