@@ -39,10 +39,9 @@ def feature_drift(old: DataFrame, new: DataFrame, numbers: Sequence[str], catego
 
     bins = []
     if numbers:
-        doubles = [side.select(*[F.col(name).cast("double") for name in numbers]) for side in (old, new)]
-        bins.append(_deciles(_value_counts(*doubles, {name: rounded(name, DECIMALS) for name in numbers})))
+        bins.append(_deciles(_value_counts(old, new, numbers, "double", rounded("value", DECIMALS))))
     if categories:
-        levels = _value_counts(old, new, {name: F.col(name).cast("string") for name in categories})
+        levels = _value_counts(old, new, categories, "string", F.col("value"))
         bins.append(levels.selectExpr("feature", "old", "new", "double(null) as gap", "if(old = 0, new, 0) as unseen"))
     p, q = (F.greatest(F.col(side) / rows, F.lit(MIN_SHARE)) for side, rows in (("old", old_rows), ("new", new_rows)))
     psi = F.sum((q - p) * F.log(q / p)).alias("psi")
@@ -50,12 +49,15 @@ def feature_drift(old: DataFrame, new: DataFrame, numbers: Sequence[str], catego
     return report.join(union_by_name(*bins).groupBy("feature").agg(*measures), "feature")
 
 
-def _value_counts(old: DataFrame, new: DataFrame, features: dict[str, Column]) -> DataFrame:
-    """The `old` and `new` rows of each `feature` and `value`."""
-    values = F.posexplode(F.array(*features.values())).alias("index", "value")
+def _value_counts(old: DataFrame, new: DataFrame, features: Sequence[str], kind: str, counted: Column) -> DataFrame:
+    """The `old` and `new` rows of each `feature` and `value`, which is `counted` of the value cast to `kind`.
+
+    It is applied once the features are stacked. A copy per feature makes code too long for the JVM to compile.
+    """
+    values = F.posexplode(F.array(*[F.col(name).cast(kind) for name in features])).alias("index", "value")
     both = old.select(values, F.lit(True).alias("is_old")).union(new.select(values, F.lit(False)))
     sides = F.expr("count_if(is_old) as old"), F.expr("count_if(not is_old) as new")
-    counts = both.groupBy("index", "value").agg(*sides)
+    counts = both.withColumn("value", counted).groupBy("index", "value").agg(*sides)
     return counts.select(F.lit(list(features))[F.col("index")].alias("feature"), "value", "old", "new")
 
 

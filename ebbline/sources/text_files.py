@@ -4,6 +4,7 @@ Spark reads the lines, and splits a large file over many tasks. The first lines
 files, in which each task opens its share of them and reads a few kilobytes of each.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.session import local_frame, shuffle_tasks
+from ebbline.session import cores, local_frame, shuffle_tasks
 from ebbline.sources.direct import UNREACHABLE, DirectFiles, HiddenFile
 from ebbline.storage.files import as_uri, hidden_files
 from ebbline.storage.scratch import materialize
@@ -23,6 +24,9 @@ from ebbline.storage.scratch import materialize
 DATA_SUFFIXES = (".csv", ".csv.gz", ".csv.bz2")
 # Where only Spark can open files, reading one of up to this size to its end is cheaper than a task of its own.
 SMALL_FILE_BYTES = 4 << 20
+# Small files are bundled into tasks of about the first size, in which opening a file counts as the second.
+TASK_BYTES = 32 << 20
+OPENING_BYTES = 16 << 10
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # With these settings at a size that no file reaches, Spark neither splits files nor bundles them.
@@ -57,7 +61,7 @@ class TextFiles:
 
     def lines(self) -> DataFrame:
         """Every non-empty `_line` with the `_uri` of its file, without its line end or a byte-order mark."""
-        lines = _located_lines(self._text).select("_uri", "_line")
+        lines = _located_lines(self._text).select("_uri", "_line").coalesce(self._tasks)
         if not self.hidden:
             return lines
         spread = self._hidden_listing().repartition(min(len(self.hidden), shuffle_tasks(self.spark)))
@@ -67,7 +71,7 @@ class TextFiles:
         """Per file with a line: its `_uri`, the time at which it was `_modified`, and that line as `_header`."""
         # Lines are listed first, so that a file which arrives in between cannot have lines without a header.
         text = self._text
-        files = self.spark.read.options(**_OPTIONS).format("binaryFile").load(list(self.paths)).select(*_origin())
+        files = self._files.select(*_origin()).coalesce(self._tasks)
         files = files.union(self._hidden_listing()) if self.hidden else files
         heads = materialize(self._read_directly(files, whole=False).withColumnRenamed("_line", "_header"))
         unopened = heads.where("_header is null")
@@ -80,6 +84,16 @@ class TextFiles:
     def _text(self) -> DataFrame:
         return _read_text(self.spark, self.paths)
 
+    @cached_property
+    def _files(self) -> DataFrame:
+        return self.spark.read.options(**_OPTIONS).format("binaryFile").load(list(self.paths))
+
+    @cached_property
+    def _tasks(self) -> int:
+        """Left alone, Spark counts each file as 4 MB, and starts a task for every few however small they are."""
+        weight = self._files.coalesce(cores(self.spark)).agg(F.sum(F.col("length") + OPENING_BYTES)).first()[0]
+        return max(cores(self.spark), math.ceil((weight or 0) / TASK_BYTES))
+
     def _hidden_listing(self) -> DataFrame:
         listed = local_frame(self.spark, self.hidden, "_uri string, size long, millis long, buried boolean")
         return listed.select("_uri", F.timestamp_millis("millis").alias("_modified"))

@@ -15,7 +15,7 @@ from ebbline.operators.ledger import require_balanced, rider_ledger
 from ebbline.operators.validation import ValidationError
 from ebbline.session import local_frame
 from tests import brute_force
-from tests.support import INF, NAN, rows
+from tests.support import INF, NAN, executed_plans, rows
 
 
 def test_calibration_pools_violators_and_interpolates_between_pools(spark, workspace):
@@ -89,3 +89,13 @@ def test_forecast_accuracy_worked_by_hand(spark):
     brier, baseline = ((s**2 + (1 - s) ** 2) / (2 / 3) / 3 for s in (math.exp(-1 / 4), 3 / 4))
     assert first[1:] == pytest.approx((1, 3, math.exp(-1 / 4), 2 / 3, brier, baseline, 1 - brier / baseline))
     assert third[1:] == pytest.approx((3, 3, math.exp(-3 / 4), 2 / 3, None, None, None))
+
+
+def test_the_code_that_rounds_for_drift_does_not_grow_with_the_features(spark):
+    def roundings(count: int) -> int:
+        side = spark.range(20).selectExpr(*[f"id / {number + 3} as x{number}" for number in range(count)])
+        with executed_plans(spark) as plans:
+            feature_drift(side, side.where("x0 > 1"), side.columns, [])
+        return "".join(plans).count("rint(")
+
+    assert roundings(17) == roundings(2) > 0
