@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import period_number, start_of_week, week_start
-from ebbline.operators.cleaning import active_weeks, has_tier, is_active, is_full_week
+from ebbline.operators.cleaning import FeedOutline, active_weeks, has_tier, is_active, is_full_week
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.labels import label_churn, with_churn_condition
 from ebbline.operators.loading import null_non_finite, of_listed_riders, pseudonymize_riders
-from ebbline.operators.versions import latest_versions, newer_versions
+from ebbline.operators.sieve import join_sifted
+from ebbline.operators.versions import VALUES, latest_versions, latest_versions_by_rider, newer_versions
 from ebbline.schemas import ACTIVITY_EXPORT, PERIOD, ROW_KEY
 from ebbline.session import concurrently, local_frame
 from ebbline.settings import PanelRules
@@ -66,7 +67,7 @@ def _upsert_versions(table: Table, incoming: DataFrame, tag: str) -> None:
     elif last_tag != tag:
         incoming = materialize(incoming)
         keys = incoming.select(*table.keys)
-        rivals = table.read().where(_may_hold(keys)).join(keys, table.keys, "left_semi")
+        rivals = join_sifted(table.read().where(_may_hold(keys)), keys, table.keys, "left_semi")
         table.upsert(newer_versions(incoming, rivals, table.keys[0]), tag)
 
 
@@ -141,13 +142,17 @@ class LabelStore:
         done = self._riders.last_tag(), self.table.last_tag()
         if done == (tag, tag):
             return
-        incoming = of_listed_riders(_identified_versions(rows.where(is_full_week(self._rules))), self._lookup)
+        is_first = self._versions.last_tag() is None
+        incoming = materialize(self._listed_versions(rows)) if is_first else self._listed_versions(rows)
         _upsert_versions(self._versions, pseudonymize_riders(incoming), tag)
         marks = self._marks(tag)
-        complete = self._versions.read().where(period_number() < F.lit(marks.latest))
+        is_complete = period_number() < F.lit(marks.latest)
+        complete = self._versions.read().where(is_complete)
         if None in done:
-            riders = _with_last_worked(_periods_by_rider(complete).selectExpr("rider_key", "worked as weeks"))
-            changes = self._derive(complete, marks)
+            # A first delivery is the whole history. It still lies by rider, under ids that are cheap to shuffle.
+            history = incoming.where(is_complete) if is_first else complete
+            riders = _with_last_worked(_periods_by_rider(history).selectExpr("rider_key", "worked as weeks"))
+            changes = self._derive(history, marks)
         else:
             # The changes are stored before the riders are, as they follow from the riders' earlier weeks.
             concerned = materialize(self._concerned_riders(complete, marks))
@@ -161,6 +166,13 @@ class LabelStore:
         """The rows that the latest delivery changed in an existing table, with their `old` and `new` values."""
         return self._changes.read()
 
+    def _listed_versions(self, rows: DataFrame) -> DataFrame:
+        """The winning rows of listed riders' full weeks, in one shuffle unless a rider is crowded with copies."""
+        crowded = FeedOutline.measure(rows, self._lookup, self._rules).crowded
+        resolve = latest_versions if crowded else latest_versions_by_rider
+        versions = resolve(null_non_finite(rows.where(is_full_week(self._rules)).where("rider_id is not null")))
+        return of_listed_riders(versions.select("rider_id", *PERIOD, *VALUES), self._lookup)
+
     def _marks(self, tag: str) -> _Marks:
         """The count of worked rows needs only the delivery's own changes."""
         last_tag = self._horizons.last_tag()
@@ -209,13 +221,22 @@ class LabelStore:
         marked = concerned.selectExpr("*", periods).withColumn("is_stale", F.expr("array_contains(stale, period)"))
         keys = _with_year_and_week(marked, "period").select(*ROW_KEY, "is_stale")
         wanted, stale = _may_hold(keys.select(*ROW_KEY)), keys.where("is_stale")
-        fresh = self._derive(complete.where(wanted).join(keys, list(ROW_KEY), "left_semi"), marks)
-        old, new = (rows.join(stale, list(ROW_KEY), "left_semi") for rows in (self.table.read().where(wanted), fresh))
-        return _differences(old, new)
+        fresh = self._derive(join_sifted(complete.where(wanted), keys, ROW_KEY, "left_semi"), marks)
+        old = join_sifted(self.table.read().where(wanted), stale, ROW_KEY, "left_semi")
+        return _differences(old, fresh.join(stale, list(ROW_KEY), "left_semi"))
 
     def _derive(self, complete: DataFrame, marks: _Marks) -> DataFrame:
-        cleaned = active_weeks(complete, self._rules, "rider_key")
-        return self._view(label_churn(cleaned, "rider_key", self._rules.gap_weeks, horizon=marks.horizon))
+        entity = _entity(complete)
+        cleaned = active_weeks(complete, self._rules, entity)
+        return self._view(_by_rider_key(label_churn(cleaned, entity, self._rules.gap_weeks, horizon=marks.horizon)))
+
+
+def _entity(rows: DataFrame) -> str:
+    return "rider_id" if "rider_id" in rows.columns else "rider_key"
+
+
+def _by_rider_key(rows: DataFrame) -> DataFrame:
+    return pseudonymize_riders(rows) if "rider_id" in rows.columns else rows
 
 
 def _worked_rows(written: DataFrame) -> dict[int, int]:
@@ -231,7 +252,8 @@ def _periods_by_rider(versions: DataFrame) -> DataFrame:
     """Per rider, the periods that some versions have `touched`, and the `worked` ones. The calendar bounds both."""
     period = period_number().cast("int")
     worked = F.sort_array(F.collect_set(F.when(is_active() & has_tier(), period)))
-    return versions.groupBy("rider_key").agg(F.collect_set(period).alias("touched"), worked.alias("worked"))
+    periods = versions.groupBy(_entity(versions)).agg(F.collect_set(period).alias("touched"), worked.alias("worked"))
+    return _by_rider_key(periods)
 
 
 def _with_last_worked(riders: DataFrame) -> DataFrame:

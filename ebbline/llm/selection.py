@@ -11,11 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.operators.joins import join_lookup, join_null_safe, union_by_name
+from ebbline.operators.sieve import SIEVE_SLOTS, sift_by
 
 # The columns by which a narrow table names a document. The hash tells apart rows that share an id or have none.
 KEY = ["doc_id", "row_hash"]
-# A sieve has at most this many rows of two longs, 16 MiB in all, which is what allows broadcasting it.
-SIEVE_SLOTS = 1 << 20
 
 
 def hash_of(*columns: str) -> Column:
@@ -30,12 +29,7 @@ def row_hash(also: Sequence[str] = ()) -> Column:
 
 def sift(rows: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose value in `column` may occur in `keys`, and those whose value certainly does not."""
-    slot = F.expr(f"pmod(shiftright(xxhash64(`{column}`), 6), {SIEVE_SLOTS})")
-    bit = F.expr(f"shiftleft(1L, int(xxhash64(`{column}`) & 63))")
-    keys = keys.select(F.col(column).try_cast(rows.schema[column].dataType).alias(column))
-    sieve = F.broadcast(keys.groupBy(slot.alias("sieve_slot")).agg(F.bit_or(bit).alias("sieve_bits")))
-    passes = (slot == F.col("sieve_slot")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
-    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+    return sift_by(rows, keys, [column], SIEVE_SLOTS)
 
 
 def only_documents(docs: DataFrame, keys: DataFrame, also: Sequence[str] = ()) -> DataFrame:

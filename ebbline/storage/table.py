@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbline.operators.sieve import join_sifted
 from ebbline.storage.files import finished_writes, stored_bytes
 
 # A true value in this column of an upsert withdraws the row's key.
@@ -202,7 +203,8 @@ class Table:
         path = f"{self.folder}/{self._next_number():06d}-{kind}-{tag}-{uuid4().hex[:8]}"
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         if self.keys:
-            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+            # Hexadecimal keys make up most of a large table. Zstandard halves them, which the default codec cannot.
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS).option("compression", "zstd")
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self._schemas[path] = rows.schema
         return path
