@@ -96,8 +96,8 @@ class ActivityStore:
         written = self.table.last_written()
         if "action" not in written.columns:
             return written.withColumn("action", F.lit("inserted"))
-        actions = written.select(*self.table.keys, "action")
-        return self.table.read().join(actions, self.table.keys, "left").fillna("kept", subset="action")
+        kept = self.table.untouched().withColumn("action", F.lit("kept"))
+        return kept.unionByName(written.select(*kept.columns))
 
 
 class _Marks(NamedTuple):

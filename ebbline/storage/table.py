@@ -96,6 +96,13 @@ class Table:
         """The rows of the latest `replace`, `append` or `upsert` alone."""
         return self._scan([self._last_delivery()]).drop(_BUCKET)
 
+    def untouched(self) -> DataFrame:
+        """The current rows that the latest `upsert` did not write. Few of them are shuffled on its account."""
+        last, contents = self._last_delivery(), self._contents()
+        rows = self._rows(contents._replace(changes=[write for write in contents.changes if write != last]))
+        others = join_sifted(rows, self._scan([last]).select(*self.keys), self.keys, "left_anti")
+        return others.select(*rows.columns).drop(_BUCKET)
+
     def replace(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
         laid_out = self._bucketed(rows).sort(_BUCKET, *self._order) if self.keys else rows

@@ -19,6 +19,16 @@ def history(spark, as_on_a_cluster, monkeypatch):
     return spark.range(0, RIDERS * WEEKS, 1, 2).selectExpr(*keys).withColumns(values)
 
 
+def test_merging_files_does_not_shuffle_the_rows_that_are_kept(spark, workspace, tmp_path, history):
+    store, export = incremental.ActivityStore(workspace), tmp_path / "export.csv"
+    store.upsert(history, "stored")
+    export.write_text("rider_id,year,week\n" + "".join(f"7,2019,{number}\n" for number in range(1, WEEKS + 2)))
+    with support.stage_counts(spark, "shuffleWriteRecords") as shuffled:
+        actions = support.rows(store.merge_files(str(export), "exports").groupBy("action").count())
+    assert actions == [("inserted", 1), ("kept", (RIDERS - 1) * WEEKS), ("updated", WEEKS)]
+    assert sum(shuffled) < RIDERS * WEEKS / 4
+
+
 def test_late_rows_in_every_week_do_not_shuffle_the_stored_panel(spark, workspace, history):
     store = incremental.LabelStore(workspace, support.lookup(spark, *range(RIDERS)))
     store.apply(history, "history")
