@@ -12,6 +12,7 @@ from ebbline.operators.encoding import CONSTANT, FeatureLayout, FeatureTable
 from ebbline.operators.extras import extra_features
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.sampling import balanced_entities, split_by_train_share, with_folds
+from ebbline.operators.sieve import join_sifted
 from ebbline.schemas import CATEGORIES, NUMERIC_FEATURES, PERIOD, ROW_KEY
 from ebbline.session import concurrently, local_frame
 from ebbline.settings import ClassifierSettings, SearchSettings
@@ -76,7 +77,7 @@ def store_design(
     """Store `rider_split`, the ordered `features`, the `matrices` with a folder per split, and `split_summary`."""
     spark = workspace.spark
     riders = workspace.store("rider_split", lambda: split_riders(features, settings))
-    balanced = features.join(riders.select("rider_key", "split"), "rider_key")
+    balanced = join_sifted(features, riders.select("rider_key", "split"), ["rider_key"])
     numbers = (*NUMERIC_FEATURES, *extra_features(features))
     if workspace.finished("features"):
         table = FeatureTable.from_frame(workspace.read("features"))
