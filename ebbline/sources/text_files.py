@@ -27,6 +27,8 @@ SMALL_FILE_BYTES = 4 << 20
 # Small files are bundled into tasks of about the first size, in which opening a file counts as the second.
 TASK_BYTES = 32 << 20
 OPENING_BYTES = 16 << 10
+# Up to this many files keep the tasks that Spark gives them.
+FEW_FILES = 32
 
 _OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 # With these settings at a size that no file reaches, Spark neither splits files nor bundles them.
@@ -61,7 +63,7 @@ class TextFiles:
 
     def lines(self) -> DataFrame:
         """Every non-empty `_line` with the `_uri` of its file, without its line end or a byte-order mark."""
-        lines = _located_lines(self._text).select("_uri", "_line").coalesce(self._tasks)
+        lines = self._bundled(_located_lines(self._text).select("_uri", "_line"))
         if not self.hidden:
             return lines
         spread = self._hidden_listing().repartition(min(len(self.hidden), shuffle_tasks(self.spark)))
@@ -71,7 +73,7 @@ class TextFiles:
         """Per file with a line: its `_uri`, the time at which it was `_modified`, and that line as `_header`."""
         # Lines are listed first, so that a file which arrives in between cannot have lines without a header.
         text = self._text
-        files = self._files.select(*_origin()).coalesce(self._tasks)
+        files = self._bundled(self._files.select(*_origin()))
         files = files.union(self._hidden_listing()) if self.hidden else files
         heads = materialize(self._read_directly(files, whole=False).withColumnRenamed("_line", "_header"))
         unopened = heads.where("_header is null")
@@ -89,10 +91,13 @@ class TextFiles:
         return self.spark.read.options(**_OPTIONS).format("binaryFile").load(list(self.paths))
 
     @cached_property
-    def _tasks(self) -> int:
+    def _count_and_weight(self) -> tuple[int, int | None]:
+        return self._files.coalesce(cores(self.spark)).agg(F.count("*"), F.sum(F.col("length") + OPENING_BYTES)).first()
+
+    def _bundled(self, scan: DataFrame) -> DataFrame:
         """Left alone, Spark counts each file as 4 MB, and starts a task for every few however small they are."""
-        weight = self._files.coalesce(cores(self.spark)).agg(F.sum(F.col("length") + OPENING_BYTES)).first()[0]
-        return max(cores(self.spark), math.ceil((weight or 0) / TASK_BYTES))
+        count, weight = self._count_and_weight
+        return scan if count <= FEW_FILES else scan.coalesce(max(cores(self.spark), math.ceil(weight / TASK_BYTES)))
 
     def _hidden_listing(self) -> DataFrame:
         listed = local_frame(self.spark, self.hidden, "_uri string, size long, millis long, buried boolean")
