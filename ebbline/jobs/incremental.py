@@ -147,13 +147,14 @@ class LabelStore:
         _upsert_versions(self._versions, pseudonymize_riders(incoming), tag)
         marks = self._marks(tag)
         is_complete = period_number() < F.lit(marks.latest)
-        complete = self._versions.read().where(is_complete)
         if None in done:
             # A first delivery is the whole history. It still lies by rider, under ids that are cheap to shuffle.
-            history = incoming.where(is_complete) if is_first else complete
+            history = (incoming if is_first else self._versions.read()).where(is_complete)
             riders = _with_last_worked(_periods_by_rider(history).selectExpr("rider_key", "worked as weeks"))
             changes = self._derive(history, marks)
         else:
+            kept = self._versions.untouched()
+            complete = kept.unionByName(self._versions.last_written().select(*kept.columns)).where(is_complete)
             # The changes are stored before the riders are, as they follow from the riders' earlier weeks.
             concerned = materialize(self._concerned_riders(complete, marks))
             if self._changes.last_tag() != tag:
