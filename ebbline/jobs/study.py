@@ -10,7 +10,7 @@ from ebbline.jobs.classifiers import compare_classifiers
 from ebbline.jobs.design import store_design
 from ebbline.jobs.exploration import explore_churn, explore_features
 from ebbline.jobs.ingest import read_exports
-from ebbline.jobs.panel import history_panel, store_feature_panel
+from ebbline.jobs.panel import history_panel, store_training_panel, with_rider_odds
 from ebbline.jobs.survival import study_survival
 from ebbline.operators.loading import pseudonymize_riders
 from ebbline.operators.sampling import balanced_entities
@@ -49,11 +49,13 @@ def run_study(
 
     def scorecard() -> DataFrame:
         labelled = workspace.store("labelled_panel", labelled_panel)
-        features = store_feature_panel(lambda: history_panel(labelled, "rider_key", rules), workspace, validate=True)
+        features, for_training = store_training_panel(
+            lambda: with_rider_odds(history_panel(labelled, "rider_key", rules), "rider_key"), workspace, validate=True
+        )
         exploration, classifiers = workspace.child("exploration"), workspace.child("classifiers")
 
         def classify() -> DataFrame:
-            design = store_design(features, classifiers, settings.classifiers)
+            design = store_design(for_training, classifiers, settings.classifiers)
             return compare_classifiers(design, classifiers, settings.classifiers)
 
         parts = [
