@@ -122,7 +122,7 @@ def classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def at_risk_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest week's riders, ranked in each city by the saved boosted model's chance that they churn."""
     workspace = Workspace.fresh(spark, "at_risk_riders")
-    features = inputs.features(spark, data_dir)
+    features = inputs.training_features(spark, data_dir)
     classifiers.train_classifier("boosted", design.store_design(features, workspace), workspace)
     return classifiers.list_riders_at_risk(features, classifiers.Classifier.load(workspace), workspace)
 
