@@ -93,7 +93,8 @@ def with_fitted_features(panel: DataFrame, components: PrincipalComponents) -> D
 
 def add_panel_features(history: DataFrame) -> tuple[DataFrame, PrincipalComponents]:
     """A pseudonymised `history_panel` with the features that depend on the whole panel, and its components."""
-    panel = materialize(history)
+    # The effort features hardly compress, and cost less to work out again than to write and read.
+    panel = with_effort(materialize(history.drop(*schemas.EFFORT_FEATURES)))
     ranked, components = concurrently(
         panel.sparkSession, [lambda: with_peer_decile(panel), lambda: fit_components(panel)]
     )
