@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import period_number, start_of_week, week_start
+from ebbline.functions.identity import pseudonymize
 from ebbline.operators.cleaning import FeedOutline, active_weeks, has_tier, is_active, is_full_week
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.labels import label_churn, with_churn_condition
@@ -119,6 +120,7 @@ class LabelStore:
     changed and the worked week before each. A moved horizon finds the riders whom it turns by their last week.
 
     `view` must derive each of its rows from the labelled row with the same key and that rider's next one.
+    One that is `windowed` by `rider_key` shares the shuffle of the labels.
     """
 
     def __init__(
@@ -128,6 +130,7 @@ class LabelStore:
         rules: PanelRules = PanelRules(),
         name: str = "labelled_panel",
         view: Callable[[DataFrame], DataFrame] = with_churn_condition,
+        windowed: bool = False,
     ):
         self.table = _weekly_table(workspace, name)
         self._changes = workspace.table(f"{name}_changes")
@@ -136,15 +139,19 @@ class LabelStore:
         self._riders = workspace.table(f"{name}_riders", ["rider_key"], order=["last_worked", "rider_key"])
         self._horizons = workspace.table(f"{name}_horizon")
         self._spark, self._lookup, self._rules, self._view = workspace.spark, lookup, rules, view
+        self._windowed = windowed
 
     def apply(self, rows: DataFrame, tag: str) -> None:
         """Take in a delivery of raw weekly rows."""
         done = self._riders.last_tag(), self.table.last_tag()
         if done == (tag, tag):
             return
-        is_first = self._versions.last_tag() is None
-        incoming = materialize(self._listed_versions(rows)) if is_first else self._listed_versions(rows)
-        _upsert_versions(self._versions, pseudonymize_riders(incoming), tag)
+        is_first, incoming = self._versions.last_tag() is None, self._listed_versions(rows)
+        if is_first:
+            incoming = materialize(incoming)
+            self._versions.replace_rekeyed(incoming.withColumnRenamed("rider_id", "rider_key"), tag, pseudonymize)
+        else:
+            _upsert_versions(self._versions, pseudonymize_riders(incoming), tag)
         marks = self._marks(tag)
         is_complete = period_number() < F.lit(marks.latest)
         if None in done:
@@ -229,6 +236,9 @@ class LabelStore:
     def _derive(self, complete: DataFrame, marks: _Marks) -> DataFrame:
         entity = _entity(complete)
         cleaned = active_weeks(complete, self._rules, entity)
+        if self._windowed and entity == "rider_id":
+            # The rows are dealt out by their key, but travel under their id.
+            cleaned, entity = pseudonymize_riders(cleaned.repartition(pseudonymize(F.col(entity)))), "rider_key"
         return self._view(_by_rider_key(label_churn(cleaned, entity, self._rules.gap_weeks, horizon=marks.horizon)))
 
 

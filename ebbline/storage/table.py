@@ -2,12 +2,12 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,6 +108,13 @@ class Table:
         laid_out = self._bucketed(rows).sort(_BUCKET, *self._order) if self.keys else rows
         return self.spark.read.schema(rows.schema).parquet(self._write(laid_out, "full", tag, partition_by))
 
+    def replace_rekeyed(self, rows: DataFrame, tag: str, rekey: Callable[[Column], Column]) -> None:
+        """`replace` for rows whose first key is a short id. `rekey` makes the long, stored one after the shuffle."""
+        first, key = self.keys[0], rekey(F.col(self.keys[0]))
+        ranged = rows.repartitionByRange(_bucket_of(key), *[key if name == first else name for name in self._order])
+        keyed = self._bucketed(ranged.withColumn(first, key))
+        self._write(keyed.sortWithinPartitions(_BUCKET, *self._order), "full", tag)
+
     def append(self, rows: DataFrame, tag: str) -> None:
         """Add rows to a table without keys, unless the latest write has this tag."""
         if self.keys:
@@ -193,7 +200,7 @@ class Table:
         return max(write for write in self.history() if write.kind in ("full", "append", "upsert"))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, F.expr(f"int(pmod(xxhash64(`{self.keys[0]}`), {BUCKETS}))"))
+        return rows.withColumn(_BUCKET, _bucket_of(F.col(f"`{self.keys[0]}`")))
 
     def _scan(self, writes: Sequence[Write]) -> DataFrame:
         paths = [write.path for write in writes]
@@ -215,3 +222,7 @@ class Table:
         writer.parquet(path, partitionBy=list(partition_by) or None)
         self._schemas[path] = rows.schema
         return path
+
+
+def _bucket_of(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), BUCKETS).cast("int")

@@ -47,7 +47,8 @@ def track_churn_events(
     weeks: DataFrame, lookup: DataFrame, workspace: Workspace, rules: PanelRules = PanelRules()
 ) -> TableStream:
     """Keep `churn_events` current: silence creates them as the horizon moves, and late rows can withdraw them."""
-    store = LabelStore(workspace, lookup, rules, "churn_events", partial(churn_events, entity="rider_key"))
+    events = partial(churn_events, entity="rider_key")
+    store = LabelStore(workspace, lookup, rules, "churn_events", events, windowed=True)
     return TableStream(weeks, store.apply, store.table)
 
 

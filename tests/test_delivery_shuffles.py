@@ -3,8 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.functions.identity import pseudonymize
 from ebbline.jobs import incremental
 from ebbline.schemas import TABLES
+from ebbline.streaming.activity import track_churn_events
 from tests import support
 
 RIDERS, WEEKS = 600, 40
@@ -46,3 +48,23 @@ def test_a_first_delivery_resolves_versions_and_the_lookup_in_one_shuffle(spark,
     # One shuffle each finds the versions and the labels, and one lays out each of their tables.
     assert sum(count > RIDERS * WEEKS / 2 for count in shuffled) == 4
     assert store.table.read().count() == RIDERS * (WEEKS - 1)
+
+
+def test_the_first_churn_events_share_the_shuffle_of_the_labels(spark, workspace, history):
+    stream = track_churn_events(history, support.lookup(spark, *range(RIDERS)), workspace)
+    with support.stage_counts(spark, "shuffleWriteRecords") as shuffled:
+        stream.apply(history.where("week not between 11 and 15"), "history")
+    assert support.rows(stream.table.read(), "week", "gap_weeks") == [(10, 6)] * RIDERS
+    assert sum(count > RIDERS * WEEKS / 2 for count in shuffled) == 3
+
+
+def test_keys_made_after_the_shuffle_give_the_same_buckets_and_order(spark, workspace, history):
+    layout = ["rider_id", "year", "week"], ["year", "week", "rider_id"]
+    early, late = workspace.table("early", *layout), workspace.table("late", *layout)
+    early.replace(history.withColumn("rider_id", pseudonymize(F.col("rider_id"))), "all")
+    late.replace_rekeyed(history, "all", pseudonymize)
+
+    def as_stored(table) -> list:
+        return [row for path in sorted(table.read().inputFiles()) for row in spark.read.parquet(path).collect()]
+
+    assert as_stored(late) == as_stored(early)
