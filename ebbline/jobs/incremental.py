@@ -21,7 +21,7 @@ from ebbline.operators.joins import union_by_name
 from ebbline.operators.labels import label_churn, with_churn_condition
 from ebbline.operators.loading import null_non_finite, of_listed_riders, pseudonymize_riders
 from ebbline.operators.sieve import join_sifted
-from ebbline.operators.versions import VALUES, latest_versions, latest_versions_by_rider, newer_versions
+from ebbline.operators.versions import VALUES, latest_versions, newer_versions
 from ebbline.schemas import ACTIVITY_EXPORT, PERIOD, ROW_KEY
 from ebbline.session import concurrently, local_frame
 from ebbline.settings import PanelRules
@@ -176,9 +176,8 @@ class LabelStore:
 
     def _listed_versions(self, rows: DataFrame) -> DataFrame:
         """The winning rows of listed riders' full weeks, in one shuffle unless a rider is crowded with copies."""
-        crowded = FeedOutline.measure(rows, self._lookup, self._rules).crowded
-        resolve = latest_versions if crowded else latest_versions_by_rider
-        versions = resolve(null_non_finite(rows.where(is_full_week(self._rules)).where("rider_id is not null")))
+        identified = null_non_finite(rows.where(is_full_week(self._rules)).where("rider_id is not null"))
+        versions = FeedOutline.measure(rows, self._lookup, self._rules).latest_versions(identified)
         return of_listed_riders(versions.select("rider_id", *PERIOD, *VALUES), self._lookup)
 
     def _marks(self, tag: str) -> _Marks:

@@ -1,5 +1,7 @@
 """From raw weekly exports to one dated row per rider and active week."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,10 +13,13 @@ from ebbline.operators.extras import extra_features, with_extra_features
 from ebbline.operators.loading import lookup_copies, null_non_finite, of_listed_riders
 from ebbline.operators.versions import latest_versions, latest_versions_by_rider
 from ebbline.schemas import CATEGORIES, MEASURES, PERIOD
+from ebbline.session import cores, shuffle_tasks
 from ebbline.settings import PanelRules
 
 # No real history comes near this; only copies of the same weeks do.
 MAX_ROWS_PER_RIDER = 2000
+# A task sorts no more rows than about this. They take some 150 MB, and so are not spilled to disk.
+MAX_SORTED_ROWS = 1_000_000
 
 
 def is_full_week(rules: PanelRules) -> Column:
@@ -46,13 +51,15 @@ class FeedOutline:
     evident_horizon: date | None
     # Whether some rider has too many rows to send to one task.
     crowded: bool
+    # The number of rows with a rider and a full week.
+    rows: int
 
     @classmethod
     def measure(cls, weeks: DataFrame, lookup: DataFrame, rules: PanelRules) -> "FeedOutline":
         # Twice the period, plus 1 for a row that cleaning would drop. A rider's maximum is even only if
         # their last week stays, whichever of its versions wins.
         mark = period_number() * 2 + F.when(is_active() & has_tier(), 0).otherwise(1)
-        most_rows = dict(
+        by_mark = (
             weeks.where(is_full_week(rules))
             .where("rider_id is not null")
             .withColumn("mark", mark)
@@ -60,12 +67,26 @@ class FeedOutline:
             .agg(F.expr("max(mark) as mark"), F.expr("count(*) as rows"))
             .join(lookup_copies(lookup), "rider_id", "left")
             .groupBy(F.expr("if(copies is null, 0, mark)"))
-            .max("rows")
+            .agg(F.max("rows"), F.sum("rows"))
             .collect()
         )
+        most_rows, rows = {mark: most for mark, most, _ in by_mark}, sum(total for *_, total in by_mark)
         latest = max(most_rows, default=0) // 2
         horizon = start_of_week(*divmod(latest - 1, 100)) if 2 * (latest - 1) in most_rows else None
-        return cls(latest or None, horizon, max(most_rows.values(), default=0) > MAX_ROWS_PER_RIDER)
+        return cls(latest or None, horizon, max(most_rows.values(), default=0) > MAX_ROWS_PER_RIDER, rows)
+
+    def latest_versions(self, weeks: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
+        """The winning row of each rider and week of this feed, in tasks that can sort their riders in memory."""
+        thinned = latest_versions(weeks, extras=extras) if self.crowded else weeks
+        # Thinned rows take the window too. Without it, a join that follows may replace their shuffle by its own.
+        return latest_versions_by_rider(self._in_bounded_tasks(thinned), extras)
+
+    def _in_bounded_tasks(self, weeks: DataFrame) -> DataFrame:
+        """Spark merges the small partitions of a window's shuffle, but never divides the large ones."""
+        tasks, at_once = math.ceil(self.rows / MAX_SORTED_ROWS), cores(weeks.sparkSession)
+        if tasks <= shuffle_tasks(weeks.sparkSession):
+            return weeks
+        return weeks.repartition(at_once * math.ceil(tasks / at_once), "rider_id")
 
 
 def active_weeks(versions: DataFrame, rules: PanelRules, entity: str = "rider_id") -> DataFrame:
@@ -91,6 +112,5 @@ def clean_activity(
     outline = outline or FeedOutline.measure(weeks, lookup, rules)
     complete = is_full_week(rules) & (period_number() < F.lit(outline.latest_period))
     rows = with_extra_features(weeks, rules.extra_columns).where(complete).where("rider_id is not null")
-    resolve = latest_versions if outline.crowded else latest_versions_by_rider
-    versions = resolve(null_non_finite(rows), extras=extra_features(rows))
+    versions = outline.latest_versions(null_non_finite(rows), extra_features(rows))
     return of_listed_riders(active_weeks(versions, rules), lookup)

@@ -27,7 +27,8 @@ def pseudonymize_riders(df: DataFrame, salt: str = "") -> DataFrame:
 
 def of_listed_riders(df: DataFrame, lookup: DataFrame) -> DataFrame:
     """The rows of the riders in the lookup. Meant for rows that are already reduced, and so not skewed."""
-    return df.join(lookup.select("rider_id").distinct(), "rider_id", "left_semi")
+    # Spark would move a semi-join below any `repartition` by rider, and so shuffle the rows twice.
+    return df.join(lookup.select("rider_id").distinct(), "rider_id")
 
 
 def lookup_copies(lookup: DataFrame) -> DataFrame:
