@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ebbline.jobs.panel import Activity
+from ebbline.jobs.design import store_design
+from ebbline.jobs.panel import Activity, add_panel_features
 from ebbline.operators import cleaning
+from ebbline.operators.loading import pseudonymize_riders
 from ebbline.storage.scratch import materialize
-from tests.support import configured, lookup, rows, table, week
+from tests.support import assert_same_table, configured, lookup, rows, table, week
 
 
 @pytest.fixture(scope="module")
@@ -37,3 +39,17 @@ def test_a_long_feed_gets_more_tasks_and_the_same_history(spark, activity, monke
         assert rows(history) == usual and max(rows(sizes, "count")) <= (500,)
     of_weeks, *others = re.findall(r"Exchange hashpartitioning\((rider_id#\w+), \d+\)", plan)
     assert of_weeks not in others
+
+
+def test_the_matrices_of_a_long_feed_come_from_bounded_files_and_are_the_same(spark, activity, workspace, monkeypatch):
+    def features():
+        return add_panel_features(pseudonymize_riders(activity.for_training()))[0]
+
+    with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
+        usual = features()
+        monkeypatch.setattr(cleaning, "MAX_SORTED_ROWS", 1000, raising=False)
+        divided = features()
+        assert len(divided.inputFiles()) > divided.count() / 1000
+        before, after = (store_design(panel, workspace.child(name)) for name, panel in [("a", usual), ("b", divided)])
+    assert before.rows.count() > 1000
+    assert_same_table(after.rows, before.rows)
