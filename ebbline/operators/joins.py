@@ -15,19 +15,24 @@ COPIES_PER_STEP = 1024
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    lookup_bytes: int | None = None,
+    unique: bool = False,
 ) -> DataFrame:
     """Inner or left join to a table with few rows per key. Null is a key like any other.
 
     Unless the caller knows a bound on its bytes, the lookup is measured, so it should be cheap to read
     twice. If it is small it is broadcast. If not, both sides are shuffled, with the rows of each hot key
-    spread over many tasks.
+    spread over many tasks. A small lookup whose keys are `unique` is left-joined only for readers of its columns.
     """
     if not on:
         return join_null_safe(rows, lookup, on, how)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if (size_in_memory(lookup) if lookup_bytes is None else lookup_bytes) <= limit:
-        return join_null_safe(rows, F.broadcast(lookup), on, how)
+        return _unique_join(rows, lookup, on, how) if unique else join_null_safe(rows, F.broadcast(lookup), on, how)
     return _salted_join(rows, lookup, on, how)
 
 
@@ -58,6 +63,13 @@ def size_in_memory(df: DataFrame) -> int:
     return per_row.agg(F.sum("size")).first()[0] or 0
 
 
+def _unique_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Spark drops an unused left join only on a plain equality with a grouping key. Within structs, nulls are equal."""
+    values = [F.first(name).alias(name) for name in lookup.columns if name not in on]
+    keyed = lookup.withColumn("_lookup_key", F.struct(*on)).groupBy("_lookup_key").agg(*values)
+    return rows.join(F.broadcast(keyed), F.struct(*on) == F.col("_lookup_key"), how).drop("_lookup_key")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)

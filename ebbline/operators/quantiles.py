@@ -88,5 +88,11 @@ def _neighbours(value: str, probability: float) -> tuple[str, str, str]:
 def _with_bucket(
     df: DataFrame, value: str, cuts: DataFrame, buckets: int, name: str, by: Sequence[str]
 ) -> DataFrame:
-    bucket = " + ".join(["1", *[f"int(_cuts[{index}] < `{value}`)" for index in range(buckets - 1)]])
-    return join_lookup(df, materialize(cuts), by, "left").withColumn(name, F.expr(bucket)).drop("_cuts")
+    if buckets < 2:
+        return df.withColumn(name, F.lit(1))
+    # Plain columns and one `case` keep the generated code short. The JVM compiles no method of over 8,000 bytes.
+    columns = {f"_cut{k}": F.col("_cuts")[k - 1] for k in range(1, buckets)}
+    reached = " ".join(f"when `{value}` <= _cut{k} then {k}" for k in range(1, buckets))
+    bucket = f"case {reached} when `{value}` > _cut{buckets - 1} then {buckets} end"
+    matched = join_lookup(df, materialize(cuts.withColumns(columns).drop("_cuts")), by, "left", unique=True)
+    return matched.withColumn(name, F.expr(bucket)).drop(*columns)
