@@ -88,9 +88,12 @@ def store_design(
         traced = balanced.withColumns({"row_key": row_key(*PERIOD, "rider_key"), "width": F.lit(table.width)})
         return table.encode(traced).select(*_columns(table))
 
+    # Without rows, a partitioned write would leave no file to read the schema from.
+    partition_by = ["split"] if table.width > len(numbers) else []
+    # A pass per split saves a sort, but would repeat the shuffle of rows that come from a join.
+    passes = SPLITS if partition_by and RIDER_ODDS in features.columns else ()
     stores = [
-        # Without rows, a partitioned write would leave no file to read the schema from.
-        lambda: workspace.store("matrices", matrices, partition_by=["split"] if table.width > len(numbers) else []),
+        lambda: workspace.store("matrices", matrices, partition_by, passes),
         lambda: workspace.store("split_summary", lambda: summarize_splits(riders)),
         lambda: workspace.store("features", lambda: table.frame),
     ]

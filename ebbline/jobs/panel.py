@@ -11,7 +11,7 @@ from ebbline import schemas
 from ebbline.operators.churn_tables import with_entity_odds
 from ebbline.operators.cleaning import FeedOutline, clean_activity, is_warm_up
 from ebbline.operators.extras import extra_features
-from ebbline.operators.history import with_effort, with_tenure, with_variations
+from ebbline.operators.history import pack_variations, unpack_variations, with_effort, with_tenure, with_variations
 from ebbline.operators.joins import union_by_name
 from ebbline.operators.labels import label_churn
 from ebbline.operators.loading import match_lookup, pseudonymize_riders
@@ -52,13 +52,13 @@ class Activity:
         return history_panel(self.labelled(), "rider_id", self.rules)
 
     def for_training(self) -> DataFrame:
-        return with_rider_odds(self.with_history(), "rider_id")
+        return with_rider_odds(history_panel(self.labelled(), "rider_id", self.rules, keep_previous=True), "rider_id")
 
 
-def history_panel(labelled: DataFrame, entity: str, rules: PanelRules) -> DataFrame:
+def history_panel(labelled: DataFrame, entity: str, rules: PanelRules, keep_previous: bool = False) -> DataFrame:
     """Cut the warm-up weeks from labelled rows, then add tenure, effort and weekly changes."""
-    panel = with_tenure(labelled.where(~is_warm_up(rules)), entity)
-    return with_variations(with_effort(panel), entity, schemas.VARIATION_FEATURES, rules.undefined_variation)
+    panel = with_effort(with_tenure(labelled.where(~is_warm_up(rules)), entity))
+    return with_variations(panel, entity, schemas.VARIATION_FEATURES, rules.undefined_variation, keep_previous)
 
 
 def with_rider_odds(history: DataFrame, entity: str) -> DataFrame:
@@ -93,8 +93,9 @@ def with_fitted_features(panel: DataFrame, components: PrincipalComponents) -> D
 
 def add_panel_features(history: DataFrame) -> tuple[DataFrame, PrincipalComponents]:
     """A pseudonymised `history_panel` with the features that depend on the whole panel, and its components."""
-    # The effort features hardly compress, and cost less to work out again than to write and read.
-    panel = with_effort(materialize(history.drop(*schemas.EFFORT_FEATURES)))
+    # The effort features and weekly changes hardly compress, and cost less to work out again than to write and read.
+    packed = materialize(pack_variations(history.drop(*schemas.EFFORT_FEATURES), schemas.VARIATION_FEATURES))
+    panel = with_effort(unpack_variations(packed, schemas.VARIATION_FEATURES))
     ranked, components = concurrently(
         panel.sparkSession, [lambda: with_peer_decile(panel), lambda: fit_components(panel)]
     )

@@ -50,7 +50,9 @@ def run_study(
     def scorecard() -> DataFrame:
         labelled = workspace.store("labelled_panel", labelled_panel)
         features, for_training = store_training_panel(
-            lambda: with_rider_odds(history_panel(labelled, "rider_key", rules), "rider_key"), workspace, validate=True
+            lambda: with_rider_odds(history_panel(labelled, "rider_key", rules, keep_previous=True), "rider_key"),
+            workspace,
+            validate=True,
         )
         exploration, classifiers = workspace.child("exploration"), workspace.child("classifiers")
 

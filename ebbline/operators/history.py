@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ebbline.functions.calendar import weeks_between
 from ebbline.functions.numeric import finite_or, sum_of_squares
 from ebbline.schemas import PERIOD
 
+_PREVIOUS = "_previous_"
+
 
 def _history(entity: str) -> WindowSpec:
     return Window.partitionBy(entity).orderBy(*PERIOD)
@@ -29,10 +31,13 @@ def with_effort(panel: DataFrame) -> DataFrame:
     return panel.withColumns({**sums, **{f"log_{name}": F.ln(value) for name, value in sums.items()}})
 
 
-def with_variations(panel: DataFrame, entity: str, sources: Mapping[str, str], undefined: float) -> DataFrame:
+def with_variations(
+    panel: DataFrame, entity: str, sources: Mapping[str, str], undefined: float, keep_previous: bool = False
+) -> DataFrame:
     """Add the relative change of each source column since the previous active week.
 
     It is `undefined` on a first row, on the first row after churn, and where the previous value is 0.
+    With `keep_previous`, the previous values are added too, for `pack_variations`.
     """
     history = _history(entity)
     stayed = F.lag("label").over(history) == 0
@@ -40,7 +45,23 @@ def with_variations(panel: DataFrame, entity: str, sources: Mapping[str, str], u
         name: F.when(stayed, F.try_divide(source, F.lag(source).over(history)) - 1)
         for name, source in sources.items()
     }
-    return panel.withColumns(changes).withColumns({name: finite_or(name, undefined) for name in changes})
+    previous = {_PREVIOUS + source: F.lag(source).over(history) for source in sources.values() if keep_previous}
+    return panel.withColumns(changes | previous).withColumns({name: finite_or(name, undefined) for name in changes})
+
+
+def pack_variations(panel: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """Blank each variation that follows from a previous value on its row. Measures compress; their ratios do not."""
+    return panel.withColumns({name: F.nullif(F.col(name), change) for name, change in _changes(panel, sources).items()})
+
+
+def unpack_variations(packed: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """The exact inverse of `pack_variations`."""
+    return packed.withColumns({name: F.coalesce(name, change) for name, change in _changes(packed, sources).items()})
+
+
+def _changes(panel: DataFrame, sources: Mapping[str, str]) -> dict[str, Column]:
+    kept = {name: source for name, source in sources.items() if _PREVIOUS + source in panel.columns}
+    return {name: F.try_divide(source, _PREVIOUS + source) - 1 for name, source in kept.items()}
 
 
 def with_rolling_mean(panel: DataFrame, entity: str, value: str, rows: int = 3) -> DataFrame:

@@ -103,10 +103,16 @@ class Table:
         others = join_sifted(rows, self._scan([last]).select(*self.keys), self.keys, "left_anti")
         return others.select(*rows.columns).drop(_BUCKET)
 
-    def replace(self, rows: DataFrame, tag: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as stored."""
+    def replace(
+        self, rows: DataFrame, tag: str, partition_by: Sequence[str] = (), values: Sequence[str] = ()
+    ) -> DataFrame:
+        """Make `rows` the table's whole content, and return them as stored.
+
+        Spark sorts whole rows by their partition columns, on disk if a task has many, unless these are constants.
+        If the first holds nothing but a few known `values`, name each once: it then gets its own pass over `rows`.
+        """
         laid_out = self._bucketed(rows).sort(_BUCKET, *self._order) if self.keys else rows
-        return self.spark.read.schema(rows.schema).parquet(self._write(laid_out, "full", tag, partition_by))
+        return self.spark.read.schema(rows.schema).parquet(self._write(laid_out, "full", tag, partition_by, values))
 
     def replace_rekeyed(self, rows: DataFrame, tag: str, rekey: Callable[[Column], Column]) -> None:
         """`replace` for rows whose first key is a short id. `rekey` makes the long, stored one after the shuffle."""
@@ -211,18 +217,26 @@ class Table:
     def _next_number(self) -> int:
         return max((write.number for write in self.history()), default=0) + 1
 
-    def _write(self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str, partition_by: Sequence[str] = (), values: Sequence[str] = ()
+    ) -> str:
         if not re.fullmatch(_TAG, tag):
             raise ValueError(f"a tag holds only letters, digits, underscores and dots: {tag!r}")
         path = f"{self.folder}/{self._next_number():06d}-{kind}-{tag}-{uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        if self.keys:
-            # Hexadecimal keys make up most of a large table. Zstandard halves them, which the default codec cannot.
-            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS).option("compression", "zstd")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        parts = [_with_constant(rows, partition_by[0], value) for value in values] or [rows]
+        for part in parts:
+            writer = part.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", part is parts[-1])
+            if self.keys:
+                # Hexadecimal keys make up most of a large table. Zstandard halves them, which the default codec cannot.
+                writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS).option("compression", "zstd")
+            writer.parquet(path, "error" if part is parts[0] else "append", list(partition_by) or None)
         self._schemas[path] = rows.schema
         return path
 
 
+def _with_constant(rows: DataFrame, column: str, value: str) -> DataFrame:
+    return rows.where(F.col(column) == value).withColumn(column, F.lit(value))
+
+
 def _bucket_of(key: Column) -> Column:
     return F.pmod(F.xxhash64(key), BUCKETS).cast("int")

@@ -46,11 +46,13 @@ class Workspace:
         """Whether this run has stored the table."""
         return self.table(name).last_tag() == self.run_id
 
-    def store(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
-        """The stored table. `build` is called only if this run has not stored it yet."""
+    def store(
+        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = (), values: Sequence[str] = ()
+    ) -> DataFrame:
+        """The table as `Table.replace` stores it. `build` is called only if this run has not stored it yet."""
         if self.finished(name):
             return self.read(name)
-        return self.table(name).replace(build(), self.run_id, partition_by)
+        return self.table(name).replace(build(), self.run_id, partition_by, values)
 
     def store_all(self, **builds: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """`store` for tables that do not depend on each other, side by side."""
